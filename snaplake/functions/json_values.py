@@ -2,6 +2,8 @@
 
 ``from_json`` with a schema would hide the faults that matter here: it drops unknown fields, turns numbers into
 strings and accepts single quotes. A variant keeps every value with the kind it arrived in.
+
+The functions take SQL expressions, such as a column name, and return columns.
 """
 
 from __future__ import annotations
@@ -9,7 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.functions.text import is_uuid
+from snaplake.schema import SPARK_TYPES
+
+_UUID = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+
+# For each field type, the variant types that a JSON value may have. Whole numbers are fine as DOUBLE.
+_ACCEPTED = {
+    "UUID": "'STRING'",
+    "VARCHAR": "'STRING'",
+    "DOUBLE": "'DOUBLE', 'DECIMAL', 'BIGINT'",
+    "BIGINT": "'BIGINT'",
+    "BOOLEAN": "'BOOLEAN'",
+}
 
 
 def accept_repeated_names(spark: SparkSession) -> None:
@@ -17,66 +30,52 @@ def accept_repeated_names(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def json_at(body: Column, path: str, as_type: str) -> Column:
-    """The value at ``path`` (``""`` for the whole body); null if it has another type or the body is malformed.
-
-    Spark stops reading after the first value and so accepts ``[1] oops``. The body is therefore parsed as the first
-    element of an array whose second element, the body's own hash, is in place only if nothing came in between.
-    """
-    seal = F.xxhash64(body)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def unseal(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
-        return F.when(intact, F.try_variant_get(parsed, f"$[0]{path}", as_type))
-
-    return _once(sealed, unseal)
+def json_at(body: str, path: str, as_type: str) -> Column:
+    """The value at ``path`` (``""`` for the whole body); null if it has another type or the body is malformed."""
+    return F.expr(_json_at(body, path, as_type))
 
 
-def json_elements(body: Column) -> Column:
+def json_elements(body: str) -> Column:
     """The elements of a body that is a well-formed JSON array; null for any other body."""
     return json_at(body, "", "array<variant>")
 
 
-def json_members(value: Column) -> Column:
-    """The members of an object by name; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
-
-
-def json_kind(variant_type: Column) -> Column:
-    """The JSON kind that a result of ``schema_of_variant`` stands for."""
-    return (
-        F.when(variant_type == "STRING", "string")
-        .when(variant_type == "VOID", "null")
-        .when(variant_type == "BOOLEAN", "boolean")
-        .when(variant_type.startswith("ARRAY"), "array")
-        .when(variant_type.startswith("OBJECT"), "object")
-        .when(variant_type.isNotNull(), "number")
-    )
+def json_kind(value: str) -> Column:
+    """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
+    kinds = "map('STRING', 'string', 'VOID', 'null', 'BOOLEAN', 'boolean', 'ARRAY', 'array', 'OBJECT', 'object')"
+    return F.expr(f"coalesce({kinds}[substring_index(schema_of_variant({value}), '<', 1)], 'number')")
 
 
-def typed_value(value: Column, field_type: str) -> Column:
+def typed_value(value: str, field_type: str) -> Column:
     """A JSON value as a field of the given type; null if it is of another kind. UUIDs come out in lower case."""
-    variant_type = F.schema_of_variant(value)
-    if field_type == "DOUBLE":
-        is_number = F.substring_index(variant_type, "(", 1).isin("DECIMAL", "BIGINT", "DOUBLE")
-        return F.when(is_number, value.try_cast("double"))
-    if field_type in ("BIGINT", "BOOLEAN"):
-        return F.when(variant_type == field_type, value.try_cast(field_type))
-    text = F.when(variant_type == "STRING", value.cast("string"))
-    return F.when(is_uuid(text), F.lower(text)) if field_type == "UUID" else text
+    if field_type == "UUID":
+        converted = f"lower(regexp_substr(CAST({value} AS STRING), r'{_UUID}'))"
+    else:
+        converted = f"TRY_CAST({value} AS {SPARK_TYPES[field_type].simpleString()})"
+    variant_type = f"substring_index(schema_of_variant({value}), '(', 1)"
+    return F.expr(f"CASE WHEN {variant_type} IN ({_ACCEPTED[field_type]}) THEN {converted} END")
 
 
-def announced_total(body: Column) -> Column:
+def announced_total(body: str) -> Column:
     """The ``total`` of a metadata body, if it is a non-negative integer or a string of digits."""
+    as_count = r"""
+        CASE WHEN schema_of_variant(given) IN ('BIGINT', 'STRING') AND CAST(given AS STRING) RLIKE r'\A[0-9]+\z'
+        THEN TRY_CAST(CAST(given AS STRING) AS BIGINT) END
+    """
+    return F.expr(_let("given", _json_at(body, ".total", "variant"), as_count))
+
 
-    def as_count(total: Column) -> Column:
-        text = F.when(F.schema_of_variant(total).isin("BIGINT", "STRING"), total.cast("string"))
-        return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
+def _json_at(body: str, path: str, as_type: str) -> str:
+    """Spark stops reading after the first value, and so would accept ``[1] oops``.
 
-    return _once(json_at(body, ".total", "variant"), as_count)
+    The body is therefore parsed as the first element of an array whose second element, the body's own hash, is in
+    place only if nothing came in between.
+    """
+    sealed = f"try_parse_json(concat('[', {body}, ',', CAST(xxhash64({body}) AS STRING), ']'))"
+    intact = f"try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({body})"
+    return _let("sealed", sealed, f"CASE WHEN {intact} THEN try_variant_get(sealed, '$[0]{path}', '{as_type}') END")
 
 
-def _once(value: Column, use) -> Column:
-    """Evaluate a costly value once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def _let(name: str, value: str, use: str) -> str:
+    """Evaluate a costly value once, however often ``use`` refers to it by ``name``."""
+    return f"transform(array({value}), {name} -> {use})[0]"

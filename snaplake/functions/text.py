@@ -5,14 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UUID = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 _MIN_PHONE_DIGITS = 7
 
 
-def is_uuid(text: Column) -> Column:
-    return text.rlike(_UUID)
-
-
 def squeeze(text: Column | str) -> Column:
     """Trim the text and turn every inner run of spaces into one."""
     return F.regexp_replace(F.trim(text), " {2,}", " ")

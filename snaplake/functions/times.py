@@ -15,7 +15,7 @@ _EPOCH = datetime(1970, 1, 1)
 
 def moment(value: datetime | None) -> Column:
     """A ``timestamp_ntz`` literal. A plain ``lit`` would pass through the local zone and shift around clock changes."""
-    return F.lit(value and value.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'" if value else "CAST(NULL AS TIMESTAMP_NTZ)")
 
 
 def microseconds(time: Column) -> Column:

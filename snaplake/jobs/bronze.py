@@ -1,19 +1,33 @@
-"""Bronze: fetch a full snapshot of the source, land it unparsed, and publish it if nothing failed."""
+"""Bronze: fetch a full snapshot of the source, land it unparsed, and publish it if nothing failed.
+
+Each feed of a run ends with one of these outcomes. The run may be published if all have one of the first two.
+
+==================== ===============================================================
+``complete``         every planned page landed
+``truncated``        a page after the first had an empty body, which ends the feed
+``empty_first_page`` page 1 had an empty body
+``request_failed``   a page got no answer in any attempt
+``bad_metadata``     the metadata got no answer, or has no usable total
+==================== ===============================================================
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.times import RUN_DIR_FORMAT, moment
 from snaplake.operators.paging import feed_plans, page_requests, run_completeness
-from snaplake.operators.skew import broadcast_if_small
+from snaplake.operators.skew import broadcast_if_few
 from snaplake.operators.snapshots import last_run
+from snaplake.session import local_frame
 from snaplake.sources.http import METADATA_PAGE
 from snaplake.sources.lake import Lake
 from snaplake.sources.paged import PagedSource
@@ -25,31 +39,19 @@ log = logging.getLogger(__name__)
 FIRST_WAVE_PAGES = 1_000
 WAVE_GROWTH = 30
 
-_INGEST_LOG = (
+_FAILURES = ("bad_metadata", "request_failed", "empty_first_page")
+_REPORT = (
     "run_at timestamp_ntz, feed_id bigint, run_dir string, total bigint, planned_pages bigint, landed_pages bigint, "
     "landed_bytes bigint, outcome string, attempts bigint, waited_seconds double, published boolean"
 )
 
 
 def ingest(lake: Lake, source: PagedSource, run_at: datetime, strict: bool = False) -> bool:
-    """Land one run and tell whether it was published. The outcome of each feed is stored as the run's ``report``.
-
-    A feed ends at its first page without an answer (``request_failed``) or with an empty body (``empty_first_page``,
-    or ``truncated`` after page 1); one without a usable total is ``bad_metadata``. The run is published if every feed
-    is ``complete`` or ``truncated``. With ``strict`` it must also pass ``publish_if_complete``.
+    """Land one run, publish it unless a feed failed, and tell whether it was published.
 
-    Calling this again resumes the run: what has landed is neither fetched nor written a second time.
+    With ``strict``, the run must also pass ``publish_if_complete``, which a truncated feed does not.
     """
-    report = lake.landed(run_at, "report")
-    failures = _failures(report.read()) if report.exists() else None
-    if failures != {}:
-        metadata = _land_metadata(lake, source, run_at)
-        plans = feed_plans(metadata, lake.settings.per_page)
-        stops = _land_pages(lake, source, run_at, plans)
-        report.replace(_feed_report(run_at, plans, lake.landed(run_at, "pages").read(), stops))
-        failures = _failures(report.read())
-    if failures:
-        log.error("Run %s is not published; failed feeds by outcome: %s", run_at, failures)
+    if not land(lake, source, run_at):
         return False
     if strict:
         landed = (lake.landed(run_at, part).read() for part in ("metadata", "pages"))
@@ -58,15 +60,37 @@ def ingest(lake: Lake, source: PagedSource, run_at: datetime, strict: bool = Fal
     return True
 
 
-def ingest_runs(lake: Lake, source: PagedSource, runs: Iterable[datetime]) -> DataFrame:
-    """Ingest runs in turn, and return the log of all feed reports with whether each run was ``published``."""
-    journal = lake.table("logs/ingests")
-    for run_at in runs:
-        if run_at.isoformat() > journal.mark("logged_run", ""):
-            published = ingest(lake, source, run_at)
-            entry = lake.landed(run_at, "report").read().withColumn("published", F.lit(published))
-            journal.append(entry, logged_run=run_at.isoformat())
-    return journal.read_or_empty(_INGEST_LOG)
+def ingest_runs(lake: Lake, source: PagedSource, runs: Sequence[datetime], at_once: int = 1) -> DataFrame:
+    """Land several runs, publish the good ones in order, and return all feed reports with ``published`` added.
+
+    ``at_once`` runs are landed side by side. Leave it at 1 for a source with a rate limit, which holds per run.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        in_session = inheritable_thread_target(lake.spark)
+        landings = {run_at: pool.submit(in_session(partial(land, lake, source, run_at))) for run_at in sorted(runs)}
+    reports = []
+    for run_at, landing in landings.items():
+        if landing.result():
+            lake.publish(run_at)
+        reports.append(lake.landed(run_at, "report").read().withColumn("published", F.lit(landing.result())))
+    return reduce(DataFrame.unionByName, reports, local_frame(lake.spark, [], _REPORT))
+
+
+def land(lake: Lake, source: PagedSource, run_at: datetime) -> bool:
+    """Store a run's ``metadata``, ``pages`` and per-feed ``report``, and tell whether no feed failed.
+
+    Calling this again resumes the run: what has landed is neither fetched nor written a second time.
+    """
+    report = lake.landed(run_at, "report")
+    if report.mark("failures") == {}:
+        return True
+    plans = feed_plans(_land_metadata(lake, source, run_at), lake.settings.per_page).drop("body")
+    feeds, outcomes = _land_pages(lake, source, run_at, plans)
+    failures = {outcome: count for outcome, count in outcomes.items() if outcome in _FAILURES}
+    report.replace(_feed_report(run_at, feeds, lake.landed(run_at, "pages").read()), failures=failures)
+    if failures:
+        log.error("Run %s cannot be published; failed feeds by outcome: %s", run_at, failures)
+    return not failures
 
 
 def publish_if_complete(lake: Lake, metadata: DataFrame, pages: DataFrame) -> DataFrame:
@@ -83,13 +107,9 @@ def publish_if_complete(lake: Lake, metadata: DataFrame, pages: DataFrame) -> Da
     return verdicts
 
 
-def _failures(report: DataFrame) -> dict[str, int]:
-    return dict(report.where(~F.col("outcome").isin("complete", "truncated")).groupBy("outcome").count().collect())
-
-
 def _fetch(source: PagedSource, run_at: datetime, requests: DataFrame) -> DataFrame:
     answers = source.fetch(run_at, requests.select("feed_id", "page", "per_page", "sort_by"))
-    return answers.select(moment(run_at).alias("run_at"), "*")
+    return answers.withColumns({"run_at": moment(run_at), "bytes": F.zeroifnull(F.octet_length("body"))})
 
 
 def _land_metadata(lake: Lake, source: PagedSource, run_at: datetime) -> DataFrame:
@@ -99,60 +119,63 @@ def _land_metadata(lake: Lake, source: PagedSource, run_at: datetime) -> DataFra
         {"page": F.lit(METADATA_PAGE), "per_page": F.lit(settings.per_page), "sort_by": F.lit(settings.sort_by)}
     )
     if table.exists():
-        usable = feed_plans(table.read()).where(F.col("total").isNotNull()).drop("total", "planned_pages")
+        usable = feed_plans(table.read()).where("total IS NOT NULL").drop("total", "planned_pages")
         table.replace(usable.unionByName(_fetch(source, run_at, requests.join(usable, "feed_id", "left_anti"))))
     else:
         table.replace(_fetch(source, run_at, requests))
     return table.read()
 
 
-def _land_pages(lake: Lake, source: PagedSource, run_at: datetime, plans: DataFrame) -> DataFrame:
-    """Store each feed's planned pages up to its first bad one, and return that page for the feeds that have one."""
+def _land_pages(lake: Lake, source: PagedSource, run_at: datetime, plans: DataFrame) -> tuple[DataFrame, dict]:
+    """Store each feed's planned pages up to its ``stop``, the first one without a body.
+
+    Returns the plans with their ``stop`` and ``outcome``, and the number of feeds per outcome.
+    """
     table, settings = lake.landed(run_at, "pages"), lake.settings
-    first, last, all_stops = 1, FIRST_WAVE_PAGES, []
+    first, last, unfinished, stops = 1, FIRST_WAVE_PAGES, plans, []
     while True:
-        requests = page_requests(plans, settings.per_page, settings.sort_by, first, last)
+        requests = page_requests(unfinished, settings.per_page, settings.sort_by, first, last)
         if table.exists():
-            requests = requests.join(table.read().select("feed_id", "page"), ["feed_id", "page"], "left_anti")
-        answers = materialize(_fetch(source, run_at, requests).withColumn("bytes", F.octet_length("body")))
-        stops = (
-            answers.where(F.coalesce("bytes", F.lit(0)) == 0)
-            .groupBy("feed_id")
-            .agg(F.min(F.struct("page", "answered", "attempts", "waited_seconds")).alias("stop"))
-        )
-        before_stop = F.col("stop").isNull() | (F.col("page") < F.col("stop.page"))
-        table.append(answers.join(broadcast_if_small(stops), "feed_id", "left").where(before_stop).drop("stop"))
-        all_stops.append(stops)
-
-        plans = plans.where(F.col("planned_pages") > last).join(stops, "feed_id", "left_anti")
-        if plans.isEmpty():
-            return reduce(DataFrame.unionByName, all_stops)
-        first, last = last + 1, last * WAVE_GROWTH
-
-
-def _feed_report(run_at: datetime, plans: DataFrame, pages: DataFrame, stops: DataFrame) -> DataFrame:
-    effort = ("attempts", "waited_seconds")
-    totals = F.struct(F.count("*").alias("pages"), *(F.sum(name).alias(name) for name in ("bytes", *effort)))
-    landed = pages.groupBy("feed_id").agg(totals.alias("landed"))
-    outcome = (
-        F.when(F.col("total").isNull(), "bad_metadata")
-        .when(F.col("stop").isNull(), "complete")
-        .when(~F.col("stop.answered"), "request_failed")
-        .when(F.col("stop.page") == 1, "empty_first_page")
-        .otherwise("truncated")
-    )
-    return (
-        plans.join(landed, "feed_id", "left")
-        .join(stops, "feed_id", "left")
-        .select(
-            "run_at",
-            "feed_id",
-            F.lit(run_at.strftime(RUN_DIR_FORMAT)).alias("run_dir"),
-            "total",
-            "planned_pages",
-            F.zeroifnull("landed.pages").alias("landed_pages"),
-            F.zeroifnull("landed.bytes").alias("landed_bytes"),
-            outcome.alias("outcome"),
-            *((F.col(n) + F.zeroifnull(f"landed.{n}") + F.zeroifnull(f"stop.{n}")).alias(n) for n in effort),
-        )
+            requests = requests.join(table.read(), ["feed_id", "page"], "left_anti")
+        answers = materialize(_fetch(source, run_at, requests))
+        stop = F.min(F.struct("page", "answered", "attempts", "waited_seconds")).alias("stop")
+        stops.append(answers.where("bytes = 0").groupBy("feed_id").agg(stop))
+
+        feeds = plans.join(reduce(DataFrame.union, stops), "feed_id", "left").withColumn("outcome", _outcome(last))
+        tallies = feeds.groupBy("outcome").agg(F.count("*").alias("feeds"), F.count("stop").alias("stops")).collect()
+        new_stops = broadcast_if_few(stops[-1], rows=sum(row.stops for row in tallies))
+        table.append(answers.join(new_stops, "feed_id", "left").where("stop IS NULL OR page < stop.page").drop("stop"))
+
+        outcomes = {row.outcome: row.feeds for row in tallies}
+        if "unfinished" not in outcomes:
+            return feeds, outcomes
+        first, last, unfinished = last + 1, last * WAVE_GROWTH, feeds.where("outcome = 'unfinished'")
+
+
+def _outcome(last_requested: int) -> Column:
+    return F.expr(f"""
+        CASE
+            WHEN total IS NULL THEN 'bad_metadata'
+            WHEN NOT stop.answered THEN 'request_failed'
+            WHEN stop.page = 1 THEN 'empty_first_page'
+            WHEN stop.page > 1 THEN 'truncated'
+            WHEN planned_pages > {last_requested} THEN 'unfinished'
+            ELSE 'complete'
+        END
+    """)
+
+
+def _feed_report(run_at: datetime, feeds: DataFrame, pages: DataFrame) -> DataFrame:
+    totals = "struct(count(*) AS pages, sum(bytes) AS bytes, sum(attempts) AS attempts, sum(waited_seconds) AS waited)"
+    return feeds.join(pages.groupBy("feed_id").agg(F.expr(f"{totals} AS landed")), "feed_id", "left").selectExpr(
+        "run_at",
+        "feed_id",
+        f"'{run_at:{RUN_DIR_FORMAT}}' AS run_dir",
+        "total",
+        "planned_pages",
+        "zeroifnull(landed.pages) AS landed_pages",
+        "zeroifnull(landed.bytes) AS landed_bytes",
+        "outcome",
+        "attempts + zeroifnull(landed.attempts) + zeroifnull(stop.attempts) AS attempts",
+        "waited_seconds + zeroifnull(landed.waited) + zeroifnull(stop.waited_seconds) AS waited_seconds",
     )

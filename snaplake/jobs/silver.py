@@ -15,8 +15,8 @@ from snaplake.functions.times import moment
 from snaplake.operators.drift import Fault, SchemaDriftError, drift_report, snapshot_faults, table_faults
 from snaplake.operators.history import replay
 from snaplake.operators.merge import apply_changes, change_counts, is_change, match, merge, unpack_payload
-from snaplake.operators.pages import PAGE_KEY, READING_ORDER, is_object, judge_pages, parse_pages, rejects
-from snaplake.operators.skew import broadcast_if_small, lookup
+from snaplake.operators.pages import READING_ORDER, is_object, judge_pages, parse_pages, rejects
+from snaplake.operators.skew import broadcast_if_few, lookup
 from snaplake.operators.snapshots import RunCalendar, as_snapshot, key_offenders
 from snaplake.schema import RecordSchema
 from snaplake.session import cached, local_frame
@@ -51,9 +51,7 @@ def current_rows(lake: Lake) -> DataFrame:
     if faults:
         raise SchemaDriftError(faults)
     columns = lake.settings.stored_type
-    rows = lake.silver.read_or_empty(columns)
-    absent = {column.name: F.lit(None).cast(column.dataType) for column in columns if column.name not in rows.columns}
-    return rows.withColumns(absent).select(*columns.names)
+    return lake.silver.read_or_empty(columns).to(columns)
 
 
 def last_merged_run(lake: Lake) -> datetime:
@@ -71,9 +69,12 @@ def sync(lake: Lake) -> MergeCounts | None:
     if run_at is None or run_at <= last_merged_run(lake):
         return _recorded_counts(lake, run_at)
     widest = lake.settings.widest_schema
-    with cached(parse_pages(lake.landed(run_at, "pages").read(), widest).drop("raw_text")) as parsed:
+    # An empty page stands in for a run without any, so that it is refused for lacking every field.
+    no_records = local_frame(lake.spark, [(run_at, "[]")], "run_at timestamp_ntz, body string")
+    pages = lake.landed(run_at, "pages").read().unionByName(no_records, allowMissingColumns=True)
+    with cached(parse_pages(pages, widest).drop("raw_text")) as parsed:
         schema = _validate(lake, parsed, run_at)
-        records = parsed.where(is_object()).select(*PAGE_KEY, "array_position", *widest.names)
+        records = parsed.where(is_object()).drop("held_fields", "mistyped_fields")
         set_aside = key_offenders(records, schema.keys, READING_ORDER).where(F.col("reason").isNotNull())
         lake.landed(run_at, "quarantine").replace(set_aside)
         return merge_snapshot(lake, as_snapshot(records, schema, READING_ORDER), run_at)
@@ -130,8 +131,8 @@ def merge_changed_partitions(lake: Lake, snapshot: DataFrame, run_at: datetime)
     with cached(unpack_payload(labelled, schema, [*stored.columns, "origin", "change_type"])) as merged:
         actions = materialize(_partition_actions(merged, column))
         touched = actions.where(F.col("partition_action") != "untouched")
-        if not touched.isEmpty():
-            rows = lookup(merged.select(*stored.columns), broadcast_if_small(touched), [column], "left_semi")
+        if partitions := touched.count():
+            rows = lookup(merged.select(*stored.columns), broadcast_if_few(touched, partitions), [column], "left_semi")
             table.replace_partitions(rows, covering=touched, merged_run=run_at.isoformat(), merge_counts=None)
     return actions
 
@@ -186,8 +187,6 @@ def _validate(lake: Lake, parsed: DataFrame, run_at: datetime) -> RecordSchema:
             del held[fault.field_name]
         else:
             faults.append(fault)
-    if parsed.isEmpty():
-        faults.append(Fault(f"run {run_at}", "empty", None, "no pages"))
     faults += _stored_faults(lake)
     if faults:
         rows = local_frame(lake.spark, faults, "place string, issue string, field_name string, detail string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection
 from typing import NamedTuple
 
@@ -38,8 +39,8 @@ class SchemaDriftError(ValueError):
 def observed_fields(pages: DataFrame) -> DataFrame:
     """Per run, top-level field and JSON kind: how many records hold it, and in how many pages."""
     members = page_elements(pages).select(*PAGE_KEY, F.explode_outer("members").alias("field_name", "value"))
-    typed = members.where(F.col("field_name").isNotNull()).withColumn("variant_type", F.schema_of_variant("value"))
-    per_page = typed.groupBy(*PAGE_KEY, "field_name", json_kind(F.col("variant_type")).alias("json_kind")).count()
+    held = members.where(F.col("field_name").isNotNull())
+    per_page = held.groupBy(*PAGE_KEY, "field_name", json_kind("value").alias("json_kind")).count()
     return per_page.groupBy("run_at", "field_name", "json_kind").agg(
         F.sum("count").alias("record_count"), F.count("*").alias("page_count")
     )
@@ -53,36 +54,32 @@ def drift_report(parsed: DataFrame, schema: RecordSchema) -> DataFrame:
     """
     bad_page = F.when(~is_object() & F.col("array_position").isNotNull(), F.struct("feed_id", "page"))
     shapes = parsed.groupBy("run_at", "held_fields", "mistyped_fields", bad_page.alias("bad_page")).agg(
-        F.count_if(is_object()).alias("records")
+        F.count("held_fields").alias("records")
     )
     # Every shape speaks about all declared fields, about those it adds, and (under a null name) about its page.
-    field = F.col("field_name")
-    topics = F.array_union(F.lit([*schema.names, None]), F.coalesce("held_fields", F.array()))
-    tallies = (
+    declared = F.from_json(F.lit(json.dumps(dict(schema.fields))), "map<string,string>")
+    topics = F.array_union(F.map_keys(declared), F.expr("array_append(coalesce(held_fields, array()), NULL)"))
+    finding = """
+        CASE
+            WHEN field_name IS NULL THEN IF(bad_pages > 0, struct('unreadable_page' AS issue, bad_pages AS n), NULL)
+            WHEN expected_type IS NULL THEN struct('added' AS issue, holders AS n)
+            WHEN holders = 0 THEN struct('missing' AS issue, records AS n)
+            WHEN mistyped > 0 THEN struct('type_mismatch' AS issue, mistyped AS n)
+        END
+    """
+    return (
         shapes.withColumn("field_name", F.explode(topics))
         .groupBy("run_at", "field_name")
         .agg(
-            F.sum("records").alias("records"),
-            F.sum(F.when(F.array_contains("held_fields", field), F.col("records"))).alias("holders"),
-            F.sum(F.when(F.array_contains("mistyped_fields", field), F.col("records"))).alias("mistyped"),
-            F.count("bad_page").alias("bad_pages"),
+            F.expr("sum(records) AS records"),
+            F.expr("sum(IF(array_contains(held_fields, field_name), records, 0)) AS holders"),
+            F.expr("sum(IF(array_contains(mistyped_fields, field_name), records, 0)) AS mistyped"),
+            F.expr("count(bad_page) AS bad_pages"),
         )
-    )
-    declared_types = F.map_from_arrays(F.lit(schema.names), F.lit(list(schema.fields.values())))
-
-    def finding(issue: str, affected: str) -> F.Column:
-        return F.struct(F.lit(issue).alias("issue"), F.col(affected).alias("affected"))
-
-    found = (
-        F.when(field.isNull(), F.when(F.col("bad_pages") > 0, finding("unreadable_page", "bad_pages")))
-        .when(~field.isin(schema.names), finding("added", "holders"))
-        .when(F.col("holders").isNull(), finding("missing", "records"))
-        .when(F.col("mistyped").isNotNull(), finding("type_mismatch", "mistyped"))
-    )
-    return (
-        tallies.withColumn("found", found)
-        .where(F.col("found").isNotNull())
-        .select("run_at", "found.issue", field, declared_types[field].alias("expected_type"), "found.affected")
+        .withColumn("expected_type", F.try_element_at(declared, "field_name"))
+        .withColumn("found", F.expr(finding))
+        .where("found IS NOT NULL")
+        .selectExpr("run_at", "found.issue", "field_name", "expected_type", "found.n AS affected")
     )
 
 

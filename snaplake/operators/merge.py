@@ -44,7 +44,7 @@ def pack_stored(stored: DataFrame, schema: RecordSchema) -> DataFrame:
 
 def unpack_payload(packed: DataFrame, schema: RecordSchema, columns: list[str]) -> DataFrame:
     """Select ``columns``, taking the payload fields among them from the struct ``payload``."""
-    return packed.select(*(f"payload.`{name}`" if name in schema.payload else f"`{name}`" for name in columns))
+    return packed.selectExpr(*(f"payload.`{name}`" if name in schema.payload else f"`{name}`" for name in columns))
 
 
 def match(snapshot: DataFrame, stored: DataFrame, schema: RecordSchema) -> DataFrame:
@@ -54,16 +54,15 @@ def match(snapshot: DataFrame, stored: DataFrame, schema: RecordSchema) -> DataF
     matches nothing. Payloads compare exactly, with null equal to null.
     """
     incoming = snapshot.select(*schema.keys, F.struct(*schema.payload).alias("incoming"))
-    absent = F.col("incoming").isNull()
-    change_type = (
-        F.when(F.col("stored").isNull(), "new")
-        .when(absent & is_live(), "deleted")
-        .when(absent, "still_deleted")
-        .when(~is_live(), "reinserted")
-        .when(F.col("stored") == F.col("incoming"), "unchanged")
-        .otherwise("updated")
-    )
-    return outer_join(pack_stored(stored, schema), incoming, schema.keys).withColumn("change_type", change_type)
+    change_type = """
+        CASE
+            WHEN stored IS NULL THEN 'new'
+            WHEN incoming IS NULL THEN IF(deleted_at IS NULL, 'deleted', 'still_deleted')
+            WHEN deleted_at IS NOT NULL THEN 'reinserted'
+            ELSE IF(stored <=> incoming, 'unchanged', 'updated')
+        END
+    """
+    return outer_join(pack_stored(stored, schema), incoming, schema.keys).withColumn("change_type", F.expr(change_type))
 
 
 def diff(snapshot: DataFrame, stored: DataFrame, schema: RecordSchema) -> DataFrame:
@@ -104,7 +103,7 @@ def merge(
 def change_counts(merged: DataFrame) -> DataFrame:
     """One row: how many rows a merge changed in each way, and how many the table holds afterwards."""
     return merged.agg(
-        *(F.count_if(is_change(change)).alias(f"{change}_rows") for change in CHANGES),
-        F.count("*").alias("stored_rows"),
-        F.count_if(is_live()).alias("live_rows"),
+        *(F.expr(f"count_if(change_type = '{change}') AS {change}_rows") for change in CHANGES),
+        F.expr("count(*) AS stored_rows"),
+        F.expr("count_if(deleted_at IS NULL) AS live_rows"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.functions.json_values import accept_repeated_names, json_elements, json_members, typed_value
+from snaplake.functions.json_values import accept_repeated_names, json_elements, typed_value
 from snaplake.operators.snapshots import has_key
 from snaplake.schema import RecordSchema
 
@@ -20,17 +20,16 @@ def page_elements(pages: DataFrame) -> DataFrame:
     null position. ``raw_text`` is the element as JSON or the unreadable body; it costs nothing unless selected.
     """
     accept_repeated_names(pages.sparkSession)
-    parsed = pages.select(*PAGE_KEY, "body", json_elements(F.col("body")).alias("elements"))
-    unreadable = F.col("elements").isNull()
-    marked = parsed.select(
-        *PAGE_KEY, "elements", unreadable.alias("unreadable"), F.when(unreadable, F.col("body")).alias("body")
-    )
-    exploded = marked.select(*PAGE_KEY, "unreadable", "body", F.posexplode_outer("elements").alias("index", "element"))
-    return exploded.select(
-        *PAGE_KEY,
-        F.when(F.col("unreadable"), 0).otherwise(F.col("index") + 1).alias("array_position"),
-        json_members(F.col("element")).alias("members"),
-        F.coalesce("body", F.to_json("element")).alias("raw_text"),
+    return (
+        pages.withColumn("elements", json_elements("body"))
+        .selectExpr(*PAGE_KEY, "elements", "elements IS NULL AS unreadable", "IF(elements IS NULL, body, NULL) AS body")
+        .selectExpr(*PAGE_KEY, "unreadable", "body", "posexplode_outer(elements) AS (index, element)")
+        .selectExpr(
+            *PAGE_KEY,
+            "IF(unreadable, 0, index + 1) AS array_position",
+            "try_variant_get(element, '$', 'map<string,variant>') AS members",
+            "coalesce(body, to_json(element)) AS raw_text",
+        )
     )
 
 
@@ -40,17 +39,12 @@ def parse_pages(pages: DataFrame, schema: RecordSchema) -> DataFrame:
     ``held_fields`` lists the names that an object has (null for anything else), and ``mistyped_fields`` the schema
     fields among them whose value is neither null nor of the declared type.
     """
-    members = F.col("members")
-    typed = page_elements(pages).withColumns(
-        {name: typed_value(members[name], field_type) for name, field_type in schema.fields.items()}
+    values = {name: typed_value(f"members['{name}']", field_type) for name, field_type in schema.fields.items()}
+    rejected = ", ".join(
+        f"IF(`{name}` IS NULL AND schema_of_variant(members['{name}']) <> 'VOID', '{name}', '')" for name in values
     )
-    rejected = [
-        F.when(F.col(name).isNull() & members[name].isNotNull() & ~F.is_variant_null(members[name]), name)
-        for name in schema.names
-    ]
-    return typed.withColumns(
-        {"held_fields": F.map_keys(members), "mistyped_fields": F.array_compact(F.array(*rejected))}
-    ).drop("members")
+    account = {"held_fields": F.map_keys("members"), "mistyped_fields": F.expr(f"array_remove(array({rejected}), '')")}
+    return page_elements(pages).withColumns(values).withColumns(account).drop("members")
 
 
 def is_object() -> Column:

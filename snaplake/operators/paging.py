@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.functions.json_values import accept_repeated_names, announced_total, json_elements, typed_value
+from snaplake.functions.json_values import accept_repeated_names, announced_total, json_elements
 from snaplake.operators.pages import PAGE_KEY
 from snaplake.operators.skew import lookup
 from snaplake.settings import PER_PAGE, SORT_BY
@@ -19,7 +19,7 @@ def feed_plans(metadata: DataFrame, per_page: int = PER_PAGE) -> DataFrame:
     """Metadata rows with their ``total`` and ``planned_pages``; both are null if the body has no usable total."""
     accept_repeated_names(metadata.sparkSession)
     pages_needed = F.expr(f"total DIV {per_page} + CAST(total % {per_page} > 0 AS BIGINT)")
-    return metadata.withColumn("total", announced_total(F.col("body"))).withColumn("planned_pages", pages_needed)
+    return metadata.withColumn("total", announced_total("body")).withColumn("planned_pages", pages_needed)
 
 
 def page_requests(
@@ -29,23 +29,19 @@ def page_requests(
 
     Long feeds are cut into blocks that are spread over the cluster before the pages are spelled out.
     """
-    final = F.least("planned_pages", F.lit(last))
-    blocks = plans.where(F.col("planned_pages") >= first).select(
-        *FEED_KEY,
-        "total",
-        final.alias("final"),
-        F.explode(F.sequence(F.lit(first), final, F.lit(_PAGES_PER_BLOCK))).alias("block"),
+    final = "planned_pages" if last is None else f"least(planned_pages, {last})"
+    blocks = plans.where(f"planned_pages >= {first}").selectExpr(
+        *FEED_KEY, "total", f"{final} AS final", f"explode(sequence({first}, {final}, {_PAGES_PER_BLOCK})) AS block"
     )
     if last is None or last - first >= _PAGES_PER_BLOCK:
         blocks = blocks.repartition(plans.sparkSession.sparkContext.defaultParallelism, *FEED_KEY, "block")
-    in_block = F.sequence("block", F.least("final", F.col("block") + _PAGES_PER_BLOCK - 1))
-    remaining = F.col("total") - (F.col("page") - 1) * per_page
-    return blocks.withColumn("page", F.explode(in_block)).select(
+    pages = blocks.selectExpr("*", f"explode(sequence(block, least(final, block + {_PAGES_PER_BLOCK - 1}))) AS page")
+    return pages.withColumn("sort_by", F.lit(sort_by)).selectExpr(
         *FEED_KEY,
-        F.col("page").cast("int"),
-        F.lit(per_page).alias("per_page"),
-        F.lit(sort_by).alias("sort_by"),
-        F.least(remaining, F.lit(per_page)).cast("int").alias("expected_records"),
+        "CAST(page AS INT) AS page",
+        f"{per_page} AS per_page",
+        "sort_by",
+        f"CAST(least(total - (page - 1) * {per_page}, {per_page}) AS INT) AS expected_records",
     )
 
 
@@ -72,7 +68,7 @@ def run_completeness(metadata: DataFrame, pages: DataFrame, per_page: int = PER_
         F.sum("planned_pages").alias("planned_pages"),
         F.sum("total").alias("announced_records"),
     )
-    sizes = pages.select(*PAGE_KEY, F.coalesce(F.array_size(json_elements(F.col("body"))), F.lit(0)).alias("records"))
+    sizes = pages.select(*PAGE_KEY, F.coalesce(F.array_size(json_elements("body")), F.lit(0)).alias("records"))
     landed = (
         lookup(sizes, plans, FEED_KEY, "inner")
         .where(is_planned())
@@ -111,9 +107,10 @@ def page_overlaps(pages: DataFrame, key: str = "id") -> DataFrame:
     accept_repeated_names(pages.sparkSession)
 
     def id_of(element: Column) -> Column:
-        return F.lower(typed_value(F.try_variant_get(element, f"$.{key}", "variant"), "VARCHAR"))
+        value = F.try_variant_get(element, f"$.{key}", "variant")
+        return F.when(F.schema_of_variant(value) == "STRING", F.lower(value.cast("string")))
 
-    listed = pages.select(*PAGE_KEY, F.transform(json_elements(F.col("body")), id_of).alias("listed"))
+    listed = pages.select(*PAGE_KEY, F.transform(json_elements("body"), id_of).alias("listed"))
     slots = (
         listed.withColumn("step", F.explode(F.lit([0, 1])))
         .groupBy(*FEED_KEY, (F.col("page").cast("bigint") + F.col("step")).alias("page"))

@@ -171,12 +171,12 @@ def variant_spellings(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 def reconcile(snapshot: DataFrame, metadata: DataFrame, sections: Mapping[str, str], marts: Marts = MARTS) -> DataFrame:
     """Compare a snapshot's counts with the source's own. ``sections`` names each mart's object in the metadata."""
     accept_repeated_names(metadata.sparkSession)
-    objects = [json_at(F.col("body"), f".{name}", "map<string,variant>").alias(mart) for mart, name in sections.items()]
+    objects = [json_at("body", f".{name}", "map<string,variant>").alias(mart) for mart, name in sections.items()]
     announced = (
         metadata.select(*objects)
         .unpivot([], list(sections), "mart", "entries")
         .select("mart", F.explode_outer("entries").alias("group_value", "entry"))
-        .select(*GROUP, F.lit(0).alias("gold"), typed_value(F.col("entry"), "BIGINT").alias("source"))
+        .select(*GROUP, F.lit(0).alias("gold"), typed_value("entry", "BIGINT").alias("source"))
         .where(F.col("source").isNotNull())
     )
     counted = snapshot.select(each_mart(marts), F.lit(1).alias("gold"), F.lit(0).alias("source"))

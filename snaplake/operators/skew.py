@@ -54,9 +54,9 @@ def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "lef
     return many.join(one.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Count a frame of narrow rows and mark it for broadcast if there are few; otherwise it is shuffled as usual.
+def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
+    """Mark a frame of narrow rows for broadcast if the caller has counted few of them; otherwise it is shuffled.
 
-    This is worth a job of its own only where the other side is too heavy to be written to a shuffle on the off-chance.
+    Adaptive execution would find the same out, but only after writing the other side of the join to a shuffle.
     """
-    return F.broadcast(frame) if frame.count() <= MAX_BROADCAST_ROWS else frame
+    return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else frame

@@ -22,11 +22,14 @@ log = logging.getLogger(__name__)
 
 _REHEARSAL_URL = "https://directory.example/feeds/{feed_id}"
 
+# A response log has no rate limit, so several of its runs can be landed side by side.
+_AT_ONCE = 6
+
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every run of the response log, and tell per feed what landed, how it ended and if the run was published."""
     responses = load(spark, data_dir, "api_responses")
-    reports = bronze.ingest_runs(new_lake(spark), RecordedSource(responses), RunCalendar.of(responses).runs)
+    reports = bronze.ingest_runs(new_lake(spark), RecordedSource(responses), RunCalendar.of(responses).runs, _AT_ONCE)
     return reports.drop("attempts", "waited_seconds")
 
 
@@ -38,7 +41,7 @@ def bronze_live_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = load(spark, data_dir, "api_responses")
     source = RehearsedHttpSource(responses, HttpClient(_REHEARSAL_URL, f"{_REHEARSAL_URL}/meta"))
-    return bronze.ingest_runs(new_lake(spark), source, RunCalendar.of(responses).runs)
+    return bronze.ingest_runs(new_lake(spark), source, RunCalendar.of(responses).runs, _AT_ONCE)
 
 
 def page_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:

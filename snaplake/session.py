@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A raw page is about 90 KB, so the default batch of 4,096 rows would take 370 MB in every task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Recording the Python call site of every column costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

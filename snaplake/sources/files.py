@@ -11,9 +11,9 @@ class Files:
     """The Hadoop file system that holds ``root``. Bulk data never passes through here."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._jvm = spark._jvm
         self._conf = spark._jsc.hadoopConfiguration()
-        self._path = self._hadoop.Path
+        self._path = self._hadoop("Path")
         self._system = self._path(root).getFileSystem(self._conf)
 
     def exists(self, path: str) -> bool:
@@ -41,15 +41,21 @@ class Files:
 
         Unless ``replace`` is set, an existing file makes this fail.
         """
-        draft = self._path(f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        modes = getattr(self._hadoop, "Options$Rename").values()
-        mode = modes[1:2] if replace else modes[0:1]
-        self._hadoop.FileContext.getFileContext(self._system.getUri(), self._conf).rename(draft, self._path(path), mode)
+        if not self.exists(path):
+            self.move(draft, path)
+        elif replace:
+            modes = self._hadoop("Options$Rename")
+            overwrite = modes.values()[modes.OVERWRITE.ordinal() :][:1]
+            context = self._hadoop("FileContext").getFileContext(self._system.getUri(), self._conf)
+            context.rename(self._path(draft), self._path(path), overwrite)
+        else:
+            raise FileExistsError(path)
 
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
@@ -57,3 +63,6 @@ class Files:
 
     def remove_at_exit(self, path: str) -> None:
         self._system.deleteOnExit(self._path(path))
+
+    def _hadoop(self, class_name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.fs.{class_name}")

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +29,7 @@ SILVER = "silver/current_values"
 
 
 class Lake:
-    """Access to the tables under ``root``. A lake holds no state of its own: everything is read from storage.
+    """Access to the tables under ``root``. What the jobs have done so far is always read from storage.
 
     ``before_commit`` is called with the name of a table, or of the pointer, just before a change to it becomes
     visible. It can check the new state or report progress; if it raises, the change does not happen.
@@ -46,9 +47,13 @@ class Lake:
         self.settings = settings or Settings()
         self.files = Files(spark, self.root)
         self._before_commit = before_commit
+        self._tables: dict[tuple[str, ...], Table] = {}
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", partition_by, lambda: self._before_commit(name))
+        key = (name, *partition_by)
+        if key not in self._tables:
+            self._tables[key] = Table(self.spark, f"{self.root}/{name}", partition_by, partial(self._before_commit, name))
+        return self._tables[key]
 
     @property
     def silver(self) -> Table:

@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,9 @@ from snaplake.functions.folders import NULL_FOLDER, folder_name
 from snaplake.session import local_frame, scoped_conf
 from snaplake.sources.files import Files
 
+# On a local disk Hadoop doubles the number of files with checksums that Parquet has anyway. Other storage ignores this.
+_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -41,12 +44,23 @@ class Version:
     def schema(self) -> T.StructType:
         return T.StructType.fromJson(self.columns)
 
+    def stored_as(self, column: str) -> str:
+        return _exact(column) if column in self.partition_by else column
+
 
 def _exact(column: str) -> str:
     """The data column that keeps a partition value as it is, which a folder name cannot always do."""
     return f"{column}_exact"
 
 
+def _holds(column: str, kind: T.DataType, values: Sequence[Any]) -> Column:
+    """The filter for chosen partition values: first on folder names, which Spark prunes by, then on exact values."""
+    wanted = [F.lit(None if value is None else str(value)).cast(kind) for value in values]
+    in_folder = F.coalesce(column, F.lit(NULL_FOLDER)).isin([folder_name(value, kind) for value in wanted])
+    exact = F.col(_exact(column))
+    return in_folder & (exact.isin(wanted) | (exact.isNull() & F.lit(None in values)))
+
+
 class Table:
     """A table under ``root``. ``before_commit`` is called when new files are written but not yet visible."""
 
@@ -62,6 +76,7 @@ class Table:
         self.partition_by = list(partition_by)
         self._before_commit = before_commit
         self._files = Files(spark, root)
+        self._listed: tuple[Version, DataFrame] | None = None
 
     def version(self) -> Version | None:
         """The current version, or None if none was ever committed."""
@@ -85,25 +100,12 @@ class Table:
         version = self.version()
         if version is None:
             raise FileNotFoundError(f"No table has been written at {self.root}")
-        schema = version.schema
         if not set(chosen) <= set(version.partition_by):
             raise ValueError(f"{self.root} is partitioned by {version.partition_by}, not by {list(chosen)}")
-
-        stored_as = {name: _exact(name) if name in version.partition_by else name for name in schema.names}
-        on_disk = [T.StructField(stored_as[field.name], field.dataType) for field in schema]
-        on_disk += [T.StructField(name, T.StringType()) for name in ("write", *version.partition_by)]
-        reader = self.spark.read.schema(T.StructType(on_disk)).option("basePath", self.root)
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with scoped_conf(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-            rows = reader.parquet(*(f"{self.root}/{folder}" for folder in version.folders))
-
+        rows = self._scan(version)
         for column, values in chosen.items():
-            kind = schema[column].dataType
-            wanted = [F.lit(None if value is None else str(value)).cast(kind) for value in values]
-            exact = F.col(_exact(column))
-            rows = rows.where(F.coalesce(column, F.lit(NULL_FOLDER)).isin([folder_name(one, kind) for one in wanted]))
-            rows = rows.where(exact.isin(wanted) | (exact.isNull() & F.lit(None in values)))
-        return rows.select(*stored_as.values()).toDF(*stored_as)
+            rows = rows.where(_holds(column, version.schema[column].dataType, values))
+        return rows.selectExpr(*(f"`{version.stored_as(name)}` AS `{name}`" for name in version.schema.names))
 
     def read_or_empty(self, like: T.StructType | str, **chosen: Sequence[Any]) -> DataFrame:
         return self.read(**chosen) if self.exists() else local_frame(self.spark, [], like)
@@ -145,6 +147,17 @@ class Table:
                 unused.append(write)
         return [f"{self.root}/{folder}" for folder in unused if folder not in used]
 
+    def _scan(self, version: Version) -> DataFrame:
+        """The files of a version. They never change, so they are listed once."""
+        if self._listed is None or self._listed[0] != version:
+            columns = [T.StructField(version.stored_as(field.name), field.dataType) for field in version.schema]
+            columns += [T.StructField(name, T.StringType()) for name in ("write", *version.partition_by)]
+            reader = self.spark.read.schema(T.StructType(columns)).option("basePath", self.root)
+            cores = str(self.spark.sparkContext.defaultParallelism)
+            with scoped_conf(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+                self._listed = version, reader.parquet(*(f"{self.root}/{folder}" for folder in version.folders))
+        return self._listed[1]
+
     def _partition_folders(self, version: Version | None) -> list[str]:
         paths = []
         for folder in version.folders if version else []:
@@ -174,7 +187,7 @@ class Table:
         # cost per file and not per byte, so they are spread over all cores however few bytes they hold.
         laid_out = rows.withColumns({**exact, **names}).hint("rebalance", *self.partition_by)
         with scoped_conf(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-            laid_out.write.partitionBy(*self.partition_by).parquet(f"{self.root}/{folder}")
+            laid_out.write.options(**_NO_SIDE_FILES).partitionBy(*self.partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
     def _commit(self, previous: Version | None, rows: DataFrame, folders: list[str], marks: dict[str, Any]) -> None:
