@@ -2,80 +2,79 @@
 
 ``from_json`` with a schema would hide the faults that matter here: it drops unknown fields, turns numbers into
 strings and accepts single quotes. A variant keeps every value with the kind it arrived in.
-
-The functions take SQL expressions, such as a column name, and return columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.schema import SPARK_TYPES
-
 _UUID = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # For each field type, the variant types that a JSON value may have. Whole numbers are fine as DOUBLE.
 _ACCEPTED = {
-    "UUID": "'STRING'",
-    "VARCHAR": "'STRING'",
-    "DOUBLE": "'DOUBLE', 'DECIMAL', 'BIGINT'",
-    "BIGINT": "'BIGINT'",
-    "BOOLEAN": "'BOOLEAN'",
+    "VARCHAR": ["STRING"],
+    "DOUBLE": ["DOUBLE", "DECIMAL", "BIGINT"],
+    "BIGINT": ["BIGINT"],
+    "BOOLEAN": ["BOOLEAN"],
 }
 
+# JSON's names for the variant types that are no numbers.
+_KINDS = {"STRING": "string", "VOID": "null", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
+
 
 def accept_repeated_names(spark: SparkSession) -> None:
     """Let the last value win when an object repeats a name. JSON allows that, but Spark rejects it by default."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def json_at(body: str, path: str, as_type: str) -> Column:
-    """The value at ``path`` (``""`` for the whole body); null if it has another type or the body is malformed."""
-    return F.expr(_json_at(body, path, as_type))
+def json_at(body: Column | str, path: str, as_type: str) -> Column:
+    """The value at ``path`` (``""`` for the whole body); null if it has another type or the body is malformed.
+
+    Spark stops reading after the first value, and so would accept ``[1] oops``. The body is therefore parsed as the
+    first element of an array whose second element, the body's own hash, is in place only if nothing came in between.
+    """
+    seal = F.xxhash64(body)
+    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
 
+    def unseal(parsed: Column) -> Column:
+        intact = F.try_variant_get(parsed, "$[1]", "bigint") == seal
+        return F.when(intact, F.try_variant_get(parsed, f"$[0]{path}", as_type))
 
-def json_elements(body: str) -> Column:
+    return _evaluated_once(sealed, unseal)
+
+
+def json_elements(body: Column | str) -> Column:
     """The elements of a body that is a well-formed JSON array; null for any other body."""
     return json_at(body, "", "array<variant>")
 
 
-def json_kind(value: str) -> Column:
+def json_kind(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``array``, ``object`` or ``null``."""
-    kinds = "map('STRING', 'string', 'VOID', 'null', 'BOOLEAN', 'boolean', 'ARRAY', 'array', 'OBJECT', 'object')"
-    return F.expr(f"coalesce({kinds}[substring_index(schema_of_variant({value}), '<', 1)], 'number')")
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    return F.coalesce(F.try_element_at(kinds, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
 
 
-def typed_value(value: str, field_type: str) -> Column:
-    """A JSON value as a field of the given type; null if it is of another kind. UUIDs come out in lower case."""
+def fits(value: Column, field_type: str) -> Column:
+    """Whether a JSON value is of the given field type or is JSON's null, which suits every type."""
     if field_type == "UUID":
-        converted = f"lower(regexp_substr(CAST({value} AS STRING), r'{_UUID}'))"
-    else:
-        converted = f"TRY_CAST({value} AS {SPARK_TYPES[field_type].simpleString()})"
-    variant_type = f"substring_index(schema_of_variant({value}), '(', 1)"
-    return F.expr(f"CASE WHEN {variant_type} IN ({_ACCEPTED[field_type]}) THEN {converted} END")
+        return F.is_variant_null(value) | value.cast("string").rlike(_UUID)
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin(*_ACCEPTED[field_type], "VOID")
 
 
-def announced_total(body: str) -> Column:
+def announced_total(body: Column | str) -> Column:
     """The ``total`` of a metadata body, if it is a non-negative integer or a string of digits."""
-    as_count = r"""
-        CASE WHEN schema_of_variant(given) IN ('BIGINT', 'STRING') AND CAST(given AS STRING) RLIKE r'\A[0-9]+\z'
-        THEN TRY_CAST(CAST(given AS STRING) AS BIGINT) END
-    """
-    return F.expr(_let("given", _json_at(body, ".total", "variant"), as_count))
 
+    def as_count(given: Column) -> Column:
+        text = given.cast("string")
+        usable = F.schema_of_variant(given).isin("BIGINT", "STRING") & text.rlike(r"\A[0-9]+\z")
+        return F.when(usable, text.try_cast("bigint"))
 
-def _json_at(body: str, path: str, as_type: str) -> str:
-    """Spark stops reading after the first value, and so would accept ``[1] oops``.
-
-    The body is therefore parsed as the first element of an array whose second element, the body's own hash, is in
-    place only if nothing came in between.
-    """
-    sealed = f"try_parse_json(concat('[', {body}, ',', CAST(xxhash64({body}) AS STRING), ']'))"
-    intact = f"try_variant_get(sealed, '$[1]', 'bigint') = xxhash64({body})"
-    return _let("sealed", sealed, f"CASE WHEN {intact} THEN try_variant_get(sealed, '$[0]{path}', '{as_type}') END")
+    return _evaluated_once(json_at(body, ".total", "variant"), as_count)
 
 
-def _let(name: str, value: str, use: str) -> str:
-    """Evaluate a costly value once, however often ``use`` refers to it by ``name``."""
-    return f"transform(array({value}), {name} -> {use})[0]"
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing a costly value once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

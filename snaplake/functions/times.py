@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # How a run's start is written as the name of its folder.
 RUN_DIR_FORMAT = "%Y%m%d-%H%M%S"
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 
 def moment(value: datetime | None) -> Column:
@@ -20,7 +20,7 @@ def moment(value: datetime | None) -> Column:
 
 def microseconds(time: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to ``time``."""
-    elapsed = time - moment(_EPOCH)
+    elapsed = time - moment(EPOCH)
     return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("bigint")
 
 
@@ -31,4 +31,4 @@ def utc_instant(time: Column) -> Column:
 
 def from_utc_instant(instant: Column) -> Column:
     """The inverse of ``utc_instant``."""
-    return moment(_EPOCH) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
+    return moment(EPOCH) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))

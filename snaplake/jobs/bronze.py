@@ -28,9 +28,8 @@ from snaplake.operators.paging import feed_plans, page_requests, run_completenes
 from snaplake.operators.skew import broadcast_if_few
 from snaplake.operators.snapshots import last_run
 from snaplake.session import local_frame
-from snaplake.sources.http import METADATA_PAGE
 from snaplake.sources.lake import Lake
-from snaplake.sources.paged import PagedSource
+from snaplake.sources.paged import METADATA_PAGE, PagedSource
 from snaplake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)

@@ -12,9 +12,9 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snaplake.errors import RunRefusedError
 from snaplake.functions.times import moment
 from snaplake.jobs import bronze, gold, silver
-from snaplake.operators.drift import SchemaDriftError
 from snaplake.session import local_frame
 from snaplake.sources.lake import Lake
 from snaplake.sources.paged import PagedSource
@@ -40,7 +40,7 @@ class StageRetries:
         for _ in range(self.count):
             try:
                 return stage(*arguments)
-            except SchemaDriftError:
+            except RunRefusedError:
                 raise
             except Exception:
                 log.exception("A stage broke down; running it again in %s seconds", self.delay)
@@ -97,7 +97,7 @@ def _run_stages(lake: Lake, source: PagedSource, run_at: datetime, strict: bool,
         return "bronze_failed"
     try:
         retries.run(silver.sync, lake)
-    except SchemaDriftError as refusal:
+    except RunRefusedError as refusal:
         log.error("%s", refusal)
         return "silver_refused"
     retries.run(gold.publish, lake, True)

@@ -42,8 +42,9 @@ def export_pages(
     """
     pages = materialize(paginate(stored, schema, per_page))
     first_page = F.col("page") - (F.col("page") - 1) % pages_per_file
-    files = pages.withColumn("first_page", first_page).repartition("first_page").sortWithinPartitions("first_page", "page")
-    files.select("first_page", "body").write.partitionBy("first_page").text(f"{target}/pages")
+    by_file = pages.withColumn("first_page", first_page).repartition("first_page")
+    lines = by_file.sortWithinPartitions("first_page", "page").select("first_page", "body")
+    lines.write.partitionBy("first_page").text(f"{target}/pages")
 
     total = pages.agg(F.sum("record_count")).first()[0] or 0
     metadata = {"total": total, "per_page": per_page, "pages_per_file": pages_per_file}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -52,7 +53,8 @@ def apply_changes(lake: Lake, matches: DataFrame, run_at: datetime) -> DataFrame
                 rolled = roll_forward(table.read(), movements(changes, columns), columns)
                 ledger.replace_partitions(rolled.withColumn("run_at", moment(run_at)))
                 after = ledger.read(run_at=[run_at]).select(*columns, F.col("count_after").alias("total_count"))
-                table.replace(after.where(F.col("total_count") > 0).repartition(1), applied_run=run_at.isoformat())
+                remaining = after.where(F.col("total_count") > 0).repartition(1)
+                table.replace(remaining, applied_run=run_at.isoformat(), silver_version=None)
             ledgers[mart] = ledger.read(run_at=[run_at]).drop("run_at")
     return _stack(lake, ledgers)
 
@@ -62,6 +64,11 @@ def counts(lake: Lake) -> DataFrame:
     return _stack(lake, {mart: lake.gold(mart).read() for mart in lake.settings.marts})
 
 
+def in_order(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A gold table ascending by its grouping columns, with null last."""
+    return table.orderBy(*map(F.asc_nulls_last, columns))
+
+
 def report(lake: Lake) -> DataFrame:
     """``counts`` in order, with null last and each row's ``sort_position`` in its mart, which is a single file."""
     position = F.row_number().over(Window.partitionBy("mart").orderBy(F.asc_nulls_last("group_value")))

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snaplake.errors import Fault, MassDeleteError, SchemaDriftError
 from snaplake.functions.times import moment
-from snaplake.operators.drift import Fault, SchemaDriftError, drift_report, snapshot_faults, table_faults
+from snaplake.operators.drift import drift_report, snapshot_faults, table_faults
 from snaplake.operators.history import replay
 from snaplake.operators.merge import apply_changes, change_counts, is_change, match, merge, unpack_payload
 from snaplake.operators.pages import READING_ORDER, is_object, judge_pages, parse_pages, rejects
@@ -41,6 +42,10 @@ class MergeCounts:
     def changed(self) -> bool:
         return self.new_rows + self.updated_rows + self.deleted_rows + self.reinserted_rows > 0
 
+    @property
+    def live_before(self) -> int:
+        return self.live_rows - self.new_rows - self.reinserted_rows + self.deleted_rows
+
 
 def current_rows(lake: Lake) -> DataFrame:
     """The stored table after a check of its columns, with nulls for allowed additions that it does not have yet.
@@ -62,8 +67,9 @@ def last_merged_run(lake: Lake) -> datetime:
 def sync(lake: Lake) -> MergeCounts | None:
     """Merge the run that the pointer names. Returns None if none is published, or the table is already past it.
 
-    Raises ``SchemaDriftError``, having changed nothing, if the pages or the stored table depart from the schema.
-    Records without a key, and all copies of a key but the last, go to the run's ``quarantine``.
+    Raises a ``RunRefusedError``, leaving the table as it was, if the pages or the stored table depart from the schema
+    or the run would delete too much. Records without a key, and all copies of a key but the last, go to the run's
+    ``quarantine``.
     """
     run_at = lake.published_run()
     if run_at is None or run_at <= last_merged_run(lake):
@@ -160,6 +166,7 @@ def _partition_actions(merged: DataFrame, column: str) -> DataFrame:
 def _replace_if_changed(lake: Lake, merged: DataFrame, merged_run: datetime | None) -> MergeCounts:
     with cached(merged):
         counts = MergeCounts(**change_counts(merged).first().asDict())
+        _refuse_mass_delete(lake, counts)
         if counts.changed:
             marks = {"merged_run": merged_run.isoformat(), "merge_counts": asdict(counts)} if merged_run else {}
             lake.silver.replace(merged.drop("change_type"), **marks)
@@ -167,6 +174,12 @@ def _replace_if_changed(lake: Lake, merged: DataFrame, merged_run: datetime | No
     return counts
 
 
+def _refuse_mass_delete(lake: Lake, counts: MergeCounts) -> None:
+    limit = lake.settings.max_delete_share
+    if limit is not None and counts.deleted_rows > limit * counts.live_before:
+        raise MassDeleteError(f"The snapshot lacks {counts.deleted_rows} of {counts.live_before} live rows")
+
+
 def _recorded_counts(lake: Lake, run_at: datetime | None) -> MergeCounts | None:
     """The counts that were committed with the table, if it was last merged with this very run."""
     counts = lake.silver.mark("merge_counts")

@@ -10,6 +10,8 @@ from snaplake.functions.text import tidy
 from snaplake.models.brewery_type import contact_terms
 from snaplake.models.common import score_probability
 
+_HASHED_FEATURES = 4096
+
 
 def delisting_risk(examples: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``risk``, from 0 to 1, to ``rows``, learned from examples that say whether they were ``delisted``."""
@@ -19,4 +21,5 @@ def delisting_risk(examples: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _with_features(rows: DataFrame) -> DataFrame:
     terms = F.array_append(contact_terms(), F.concat_ws(":", F.lit("type"), tidy("brewery_type")))
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=4096).transform(rows.withColumn("terms", terms))
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(rows.withColumn("terms", terms))

@@ -22,16 +22,16 @@ def feed_metrics(records: DataFrame, schema: RecordSchema, calendar: RunCalendar
     The metrics are the ``volume`` (0 in a run that lacks the feed), the ``null_rate`` of every field, and the rates at
     which keys ``arrive``, ``change`` and ``leave`` from one run to the next.
     """
-    rows = (
-        records.groupBy("feed_id", calendar.number_of(F.col("run_at")).alias("run_no"))
-        .agg(F.count("*").alias("rows"), F.array(*(F.count_if(F.col(n).isNull()) for n in schema.names)).alias("nulls"))
+    null_counts = F.array(*(F.count_if(F.col(name).isNull()) for name in schema.names))
+    volumes = records.groupBy("feed_id", calendar.number_of(F.col("run_at")).alias("run_no")).agg(
+        F.count("*").alias("rows"), null_counts.alias("nulls")
     )
     until = F.lead("run_no", default=len(calendar)).over(Window.partitionBy("feed_id").orderBy("run_no")) - 1
-    present = F.col("covered") == F.col("run_no")
+    rows_if_present = F.when(F.col("covered") == F.col("run_no"), F.col("rows")).otherwise(0)
     every_run = (
-        rows.withColumn("until", until)
+        volumes.withColumn("until", until)
         .withColumn("covered", F.explode(F.sequence("run_no", "until")))
-        .select("feed_id", F.col("covered").alias("run_no"), F.when(present, F.col("rows")).otherwise(0).alias("rows"), "nulls")
+        .select("feed_id", F.col("covered").alias("run_no"), rows_if_present.alias("rows"), "nulls")
     )
 
     def metric(name: str, amount: Column, base: Column | None = None) -> Column:
@@ -61,8 +61,10 @@ def anomaly_scores(
     """
     before = Window.partitionBy("feed_id", "metric").orderBy("run_no").rowsBetween(-memory, -1)
     expected, base = F.col("expected"), F.col("base")
-    smoothed = (expected * base + 1) / (base + 2)
-    chance = F.coalesce(F.sqrt(smoothed * (1 - smoothed) / base), _VOLUME_NOISE * expected + F.sqrt(_VOLUME_NOISE * expected + 1))
+    smoothed_rate = (expected * base + 1) / (base + 2)
+    rate_noise = F.sqrt(smoothed_rate * (1 - smoothed_rate) / base)
+    volume_noise = _VOLUME_NOISE * expected + F.sqrt(_VOLUME_NOISE * expected + 1)
+    chance = F.coalesce(rate_noise, volume_noise)
     spread = _MAD_TO_SIGMA * _median(F.transform("history", lambda value: F.abs(value - expected)))
     scored = (
         metrics.withColumn("history", F.collect_list("value").over(before))

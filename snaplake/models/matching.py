@@ -11,6 +11,7 @@ from snaplake.functions.text import phone_digits, tidy_or_null, words
 from snaplake.models.common import score_probability
 from snaplake.operators.skew import lookup
 
+_TEXT_FIELDS = ("name", "street", "city", "postal_code", "website_url", "brewery_type")
 _COMPARED_BY_EDITS = ("name", "street")
 _COMPARED_EXACTLY = ("house_number", "city", "postal_code", "phone", "website_url", "brewery_type")
 _NEARBY_M = 500.0
@@ -22,7 +23,7 @@ def pair_features(pairs: DataFrame, stored: DataFrame) -> DataFrame:
     Every measure is symmetric, so swapping a pair changes nothing.
     """
     profile = F.struct(
-        *(tidy_or_null(name).alias(name) for name in ("name", "street", "city", "postal_code", "website_url", "brewery_type")),
+        *(tidy_or_null(name).alias(name) for name in _TEXT_FIELDS),
         F.regexp_substr("street", F.lit("[0-9]+")).alias("house_number"),
         phone_digits("phone").alias("phone"),
         F.when(is_located(), F.struct("latitude", "longitude")).alias("position"),
@@ -31,7 +32,8 @@ def pair_features(pairs: DataFrame, stored: DataFrame) -> DataFrame:
     described = pairs
     for side in ("left", "right"):
         described = lookup(described, profiles.toDF(f"{side}_id", side), [f"{side}_id"], "inner")
-    return described.select(*pairs.columns, F.array(*_similarities(F.col("left"), F.col("right"))).alias("similarities"))
+    similarities = F.array(*_similarities(F.col("left"), F.col("right")))
+    return described.select(*pairs.columns, similarities.alias("similarities"))
 
 
 def match_scores(examples: DataFrame, rows: DataFrame) -> DataFrame:

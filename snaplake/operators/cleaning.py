@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.text import squeeze
 from snaplake.functions.times import microseconds
+from snaplake.operators.merge import is_live
 from snaplake.operators.skew import lookup
 from snaplake.operators.snapshots import has_key
 from snaplake.schema import AUDIT_COLUMNS, RecordSchema
@@ -20,6 +21,33 @@ def squeeze_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.withColumns({**{name: squeeze(name) for name in fields}, "cleaned_fields": F.lit(changed)})
 
 
+def integrity_faults(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per kind of ``fault`` that a repair puts right, how many rows have it and how many of those are live."""
+    created, updated, deleted = map(F.col, AUDIT_COLUMNS)
+    time_faults = {
+        "missing_times": created.isNull() | updated.isNull(),
+        "disordered_times": (updated < created) | (deleted < created) | (updated < deleted),
+    }
+
+    def tally(applies: Column) -> Column:
+        return F.struct(F.count_if(applies).alias("row_count"), F.count_if(applies & is_live()).alias("live_rows"))
+
+    per_key = stored.groupBy(*keys).agg(
+        tally(F.lit(True)).alias("all_rows"), *(tally(applies).alias(name) for name, applies in time_faults.items())
+    )
+    tallies = {
+        "null_key": F.when(~has_key(keys), F.col("all_rows")),
+        "repeated_key": F.when(has_key(keys) & (F.col("all_rows.row_count") > 1), F.col("all_rows")),
+        **{name: F.col(name) for name in time_faults},
+    }
+
+    def total(fault: str) -> Column:
+        sums = (F.zeroifnull(F.sum(tallies[fault][name])).alias(name) for name in ("row_count", "live_rows"))
+        return F.struct(F.lit(fault).alias("fault"), *sums)
+
+    return per_key.agg(F.array(*map(total, tallies)).alias("totals")).select(F.inline("totals"))
+
+
 def elect_survivors(stored: DataFrame, schema: RecordSchema) -> DataFrame:
     """Per key, the row that a repair keeps (``survivor``), the span of all its audit times, and its ``source_rows``.
 

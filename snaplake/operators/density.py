@@ -48,10 +48,8 @@ def density_clusters(points: DataFrame, near_m: int, min_neighbours: int) -> Dat
     to_cores = lookup(contacts, cores.toDF("b"), ["b"], "left_semi").select("a", "b")
     edges = reduce(DataFrame.unionByName, _heavy_links(heavy, side, near_m), to_cores.join(cores, "a", "left_semi"))
 
-    components = connected_components(edges)
-    labels = materialize(
-        cores.toDF("node").join(components, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
-    )
+    linked_cores = cores.toDF("node").join(connected_components(edges), "node", "left")
+    labels = materialize(linked_cores.select("node", F.coalesce("component", "node").alias("label")))
     borders = (
         lookup(contacts.join(cores, "a", "left_anti"), labels.toDF("b", "label"), ["b"], "inner")
         .groupBy(F.col("a").alias("node"))
@@ -65,9 +63,9 @@ def density_clusters(points: DataFrame, near_m: int, min_neighbours: int) -> Dat
 
 def _pairs_in_reach(left: DataFrame, right: DataFrame, reach_m: float) -> DataFrame:
     """Whole rows of both sides, as the structs ``a`` and ``b``, whose points are within reach of each other."""
-    point = F.col("point")
-    probes = left.select(F.struct(*left.columns).alias("a"), F.explode(cubes_around(point, reach_m, 2 * reach_m)).alias("at"))
-    index = right.select(F.struct(*right.columns).alias("b"), cube_of(point, 2 * reach_m).alias("at"))
+    point, side = F.col("point"), 2 * reach_m
+    probes = left.select(F.struct(*left.columns).alias("a"), F.explode(cubes_around(point, reach_m, side)).alias("at"))
+    index = right.select(F.struct(*right.columns).alias("b"), cube_of(point, side).alias("at"))
     return probes.join(index, "at").where(within_reach(F.col("a.point"), F.col("b.point"), reach_m)).drop("at")
 
 
@@ -90,11 +88,7 @@ def _heavy_links(heavy: DataFrame, side: float, near_m: int) -> list[DataFrame]:
     """
     boxes = _boxes(heavy, side)
     pairs = _pairs_in_reach(boxes, boxes, 3 * near_m + 1).where(F.col("a.node") < F.col("b.node"))
-    gaps = (
-        F.greatest(F.col(f"a.low.{axis}") - F.col(f"b.high.{axis}"), F.col(f"b.low.{axis}") - F.col(f"a.high.{axis}"), F.lit(0))
-        for axis in AXES
-    )
-    may_touch = F.sqrt(sum(gap**2 for gap in gaps)) <= chord_m(near_m + 0.5) + _PRECISION_M
+    may_touch = _gap_m(F.col("a"), F.col("b")) <= chord_m(near_m + 0.5) + _PRECISION_M
     link = F.struct(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
     links, undecided = [], heavy
@@ -106,14 +100,23 @@ def _heavy_links(heavy: DataFrame, side: float, near_m: int) -> list[DataFrame]:
         side /= _BOX_STEP
         parts = _boxes(heavy, side).select(F.col("parent").alias("split"), F.struct("*").alias("part"))
         for end in ("a", "b"):
-            pairs = pairs.join(parts, F.col(f"{end}.box") == F.col("split")).withColumn(end, F.col("part")).select("a", "b")
+            refined = pairs.join(parts, F.col(f"{end}.box") == F.col("split"))
+            pairs = refined.withColumn(end, F.col("part")).select("a", "b")
     return links
 
 
 def _boxes(heavy: DataFrame, side: float) -> DataFrame:
+    """Per node and cube of the given side, one of its points and the corners of the box that holds them all."""
     point = F.col("point")
-    return heavy.groupBy("node", cube_of(point, side * _BOX_STEP).alias("parent"), cube_of(point, side).alias("box")).agg(
+    parent, box = cube_of(point, side * _BOX_STEP).alias("parent"), cube_of(point, side).alias("box")
+    return heavy.groupBy("node", parent, box).agg(
         F.min(point).alias("point"),
         F.struct(*(F.min(point[axis]).alias(axis) for axis in AXES)).alias("low"),
         F.struct(*(F.max(point[axis]).alias(axis) for axis in AXES)).alias("high"),
     )
+
+
+def _gap_m(a: Column, b: Column) -> Column:
+    """The shortest straight line between two boxes."""
+    gaps = (F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0)) for axis in AXES)
+    return F.sqrt(sum(gap**2 for gap in gaps))

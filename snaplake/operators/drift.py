@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snaplake.errors import Fault, SchemaDriftError
 from snaplake.functions.json_values import json_kind
 from snaplake.operators.pages import PAGE_KEY, is_object, page_elements
 from snaplake.schema import RecordSchema
@@ -17,30 +17,11 @@ from snaplake.schema import RecordSchema
 MAX_NAMED_FAULTS = 10_000
 
 
-class Fault(NamedTuple):
-    place: str
-    issue: str
-    field_name: str | None
-    detail: str
-
-    def __str__(self) -> str:
-        field = "" if self.field_name is None else f" {self.field_name!r}"
-        return f"{self.place}: {self.issue}{field} ({self.detail})"
-
-
-class SchemaDriftError(ValueError):
-    """The data does not have the declared schema. The message names every fault."""
-
-    def __init__(self, faults: list[Fault]) -> None:
-        super().__init__("Schema check failed:\n" + "\n".join(f"  {fault}" for fault in faults))
-        self.faults = faults
-
-
 def observed_fields(pages: DataFrame) -> DataFrame:
     """Per run, top-level field and JSON kind: how many records hold it, and in how many pages."""
     members = page_elements(pages).select(*PAGE_KEY, F.explode_outer("members").alias("field_name", "value"))
     held = members.where(F.col("field_name").isNotNull())
-    per_page = held.groupBy(*PAGE_KEY, "field_name", json_kind("value").alias("json_kind")).count()
+    per_page = held.groupBy(*PAGE_KEY, "field_name", json_kind(F.col("value")).alias("json_kind")).count()
     return per_page.groupBy("run_at", "field_name", "json_kind").agg(
         F.sum("count").alias("record_count"), F.count("*").alias("page_count")
     )

@@ -34,7 +34,8 @@ def contact_clusters(snapshot: DataFrame) -> DataFrame:
     """
     tidied = snapshot.select("id", "phone", *(tidy_or_null(name).alias(name) for name in ADDRESS))
     address = F.when(has_key(ADDRESS), F.to_json(F.array(*ADDRESS)))
-    listings = materialize(tidied.select("id", F.array_compact(F.array(phone_digits("phone"), address)).alias("contacts")))
+    usable_contacts = F.array_compact(F.array(phone_digits("phone"), address))
+    listings = materialize(tidied.select("id", usable_contacts.alias("contacts")))
     contacts = listings.select("id", F.explode("contacts").alias("contact"))
     shared = contacts.groupBy("contact").agg(F.min("id").alias("first_id"), F.count("*").alias("holders"))
     links = lookup(contacts, shared.where(F.col("holders") > 1), ["contact"], "inner").select("id", "first_id")

@@ -86,7 +86,8 @@ def replay(
     is_new, is_seen = F.col("stored").isNull(), F.col("seen").isNotNull()
     first_run_no, last_run_no = F.col("seen.first_run_no"), F.coalesce("seen.last_run_no", F.lit(-1))
     # This matters only for keys that never changed later, whose first payload is therefore also their last.
-    written_on_arrival = is_new | ~is_live() | (first_run_no >= delete_after) | (F.col("stored") != F.col("seen.payload"))
+    arrived_changed = F.col("stored") != F.col("seen.payload")
+    written_on_arrival = is_new | ~is_live() | (first_run_no >= delete_after) | arrived_changed
     written_at = calendar.time_of(F.coalesce("seen.changed_run_no", F.when(written_on_arrival, first_run_no)))
     deleted_at = F.when(is_seen | is_live(), calendar.time_of(last_run_no + delete_after))
     replayed = outer_join(pack_stored(stored, schema), summaries, schema.keys).withColumns(
@@ -123,7 +124,7 @@ def change_events(records: DataFrame, schema: RecordSchema, calendar: RunCalenda
 
 
 def versions(records: DataFrame, schema: RecordSchema, calendar: RunCalendar) -> DataFrame:
-    """One row per unbroken stretch of runs with the same payload. ``valid_to`` is exclusive, and null while it lasts."""
+    """One row per unbroken stretch of runs with the same payload. ``valid_to`` is exclusive; null while it lasts."""
     window = in_run_order(schema.keys)
     whole_key = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = (

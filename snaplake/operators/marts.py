@@ -30,7 +30,7 @@ def mart_columns(marts: Marts = MARTS) -> list[str]:
 
 
 def group_value(columns: Sequence[str], within: str | None = None) -> Column:
-    """A group as text: its value, or a JSON array if it has several. ``within`` names a struct that holds the columns."""
+    """A group as text: its value, or a JSON array if it has several. ``within`` names the columns' struct."""
     values = [(F.col(within)[name] if within else F.col(name)).cast("string") for name in columns]
     return values[0] if len(values) == 1 else F.to_json(F.array(*values))
 

@@ -39,7 +39,8 @@ def nearest_neighbours(points: DataFrame, count: int, within_m: int) -> DataFram
     speck = cube_of(F.col("point"), _SPECK_M)
     crowds = top_per_group(points.withColumn("speck", speck), ["speck"], ["id"], count + 1).where(F.col("rank") > count)
     searching = _with_reach(points, count, within_m).withColumn("speck", speck)
-    members = materialize(lookup(searching, crowds.select("speck", F.col("id").alias("delegate")), ["speck"]).drop("speck"))
+    delegates = crowds.select("speck", F.col("id").alias("delegate"))
+    members = materialize(lookup(searching, delegates, ["speck"]).drop("speck"))
     on_its_own = F.col("delegate").isNull()
     searchers = members.where(on_its_own | (F.col("id") == F.col("delegate"))).withColumn(
         "reach", F.when(on_its_own, F.col("reach")).otherwise(_MARGIN_M + _SPECK_M * math.sqrt(3))

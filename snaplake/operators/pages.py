@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.functions.json_values import accept_repeated_names, json_elements, typed_value
+from snaplake.functions.json_values import accept_repeated_names, fits, json_elements
 from snaplake.operators.snapshots import has_key
 from snaplake.schema import RecordSchema
 
@@ -14,10 +14,10 @@ READING_ORDER = ("feed_id", "page", "array_position")
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per array element, with its ``array_position`` from 1 and, if it is an object, its ``members``.
+    """One row per array ``element``, with its ``array_position`` from 1 and, if it is an object, its ``members``.
 
-    Every page leaves a trace: a body that is no JSON array gives one row at position 0, and ``[]`` one row with a
-    null position. ``raw_text`` is the element as JSON or the unreadable body; it costs nothing unless selected.
+    Every page leaves a trace: one that is no JSON array gives a row at position 0, which alone keeps its ``body``, and
+    ``[]`` gives a row with a null position.
     """
     accept_repeated_names(pages.sparkSession)
     return (
@@ -27,8 +27,9 @@ def page_elements(pages: DataFrame) -> DataFrame:
         .selectExpr(
             *PAGE_KEY,
             "IF(unreadable, 0, index + 1) AS array_position",
+            "element",
             "try_variant_get(element, '$', 'map<string,variant>') AS members",
-            "coalesce(body, to_json(element)) AS raw_text",
+            "body",
         )
     )
 
@@ -37,35 +38,43 @@ def parse_pages(pages: DataFrame, schema: RecordSchema) -> DataFrame:
     """``page_elements`` with the schema's fields as typed columns, null where absent or of the wrong kind.
 
     ``held_fields`` lists the names that an object has (null for anything else), and ``mistyped_fields`` the schema
-    fields among them whose value is neither null nor of the declared type.
+    fields among them whose value is neither null nor of the declared type. UUIDs come out in lower case.
+    ``raw_text`` is the element as JSON, or the unreadable body; it costs nothing unless selected.
     """
-    values = {name: typed_value(f"members['{name}']", field_type) for name, field_type in schema.fields.items()}
-    rejected = ", ".join(
-        f"IF(`{name}` IS NULL AND schema_of_variant(members['{name}']) <> 'VOID', '{name}', '')" for name in values
+
+    def column(name: str) -> str:
+        value = f"lower(coerced.`{name}`)" if schema.fields[name] == "UUID" else f"coerced.`{name}`"
+        return f"IF(array_contains(mistyped_fields, '{name}'), NULL, {value}) AS `{name}`"
+
+    # Checking and converting a whole record at a time keeps the generated code small enough for the JVM to compile.
+    checked = page_elements(pages).withColumns(
+        {
+            "held_fields": F.map_keys("members"),
+            "mistyped_fields": _mistyped_members(schema),
+            "coerced": F.try_variant_get("element", "$", schema.record_type().toDDL()),
+        }
     )
-    account = {"held_fields": F.map_keys("members"), "mistyped_fields": F.expr(f"array_remove(array({rejected}), '')")}
-    return page_elements(pages).withColumns(values).withColumns(account).drop("members")
+    account = ("held_fields", "mistyped_fields", "coalesce(body, to_json(element)) AS raw_text")
+    return checked.selectExpr(*PAGE_KEY, "array_position", *map(column, schema.names), *account)
 
 
 def is_object() -> Column:
     return F.col("held_fields").isNotNull()
 
 
-def verdict(schema: RecordSchema) -> Column:
-    """Whether a parsed element is a usable record (``ok``), or else the first reason why not; null for ``[]``."""
-    return (
-        F.when(F.col("array_position").isNull(), None)
-        .when(F.col("array_position") == 0, "unreadable_page")
+def judge_pages(pages: DataFrame, schema: RecordSchema) -> DataFrame:
+    """One row per element and per unreadable page, with a ``verdict``: ``ok``, or the first reason why it is unusable.
+
+    Only rejected rows keep their ``raw_text``.
+    """
+    verdict = (
+        F.when(F.col("array_position") == 0, "unreadable_page")
         .when(~is_object(), "not_object")
         .when(~has_key(schema.keys), "bad_id")
         .when(F.size("mistyped_fields") > 0, "bad_type")
         .otherwise("ok")
     )
-
-
-def judge_pages(pages: DataFrame, schema: RecordSchema) -> DataFrame:
-    """One row per element and per unreadable page, with a ``verdict``. Only rejected rows keep their ``raw_text``."""
-    judged = parse_pages(pages, schema).where(F.col("array_position").isNotNull()).withColumn("verdict", verdict(schema))
+    judged = parse_pages(pages, schema).where(F.col("array_position").isNotNull()).withColumn("verdict", verdict)
     raw_text = F.when(F.col("verdict") != "ok", F.col("raw_text")).alias("raw_text")
     return judged.select(*PAGE_KEY, "array_position", "verdict", *schema.names, raw_text)
 
@@ -73,3 +82,13 @@ def judge_pages(pages: DataFrame, schema: RecordSchema) -> DataFrame:
 def rejects(judged: DataFrame) -> DataFrame:
     """The rows of ``judge_pages`` that belong in quarantine."""
     return judged.where(F.col("verdict") != "ok").select(*PAGE_KEY, "array_position", "verdict", "raw_text")
+
+
+def _mistyped_members(schema: RecordSchema) -> Column:
+    def is_mistyped(name: Column, value: Column) -> Column:
+        mistyped = F.lit(False)
+        for field_type in dict.fromkeys(schema.fields.values()):
+            mistyped |= name.isin(schema.names_of_type(field_type)) & ~fits(value, field_type)
+        return mistyped
+
+    return F.map_keys(F.map_filter("members", is_mistyped))

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.functions.json_values import accept_repeated_names, json_at, typed_value
+from snaplake.functions.json_values import accept_repeated_names, fits, json_at
 from snaplake.functions.text import squeeze, tidy
 from snaplake.operators.history import in_run_order, payload_changed, runs_missed_before, runs_per_key, timeline
 from snaplake.operators.marts import GROUP, Marts, each_mart
@@ -172,11 +172,12 @@ def reconcile(snapshot: DataFrame, metadata: DataFrame, sections: Mapping[str, s
     """Compare a snapshot's counts with the source's own. ``sections`` names each mart's object in the metadata."""
     accept_repeated_names(metadata.sparkSession)
     objects = [json_at("body", f".{name}", "map<string,variant>").alias(mart) for mart, name in sections.items()]
+    whole_number = F.when(fits(F.col("entry"), "BIGINT"), F.col("entry").try_cast("bigint"))
     announced = (
         metadata.select(*objects)
         .unpivot([], list(sections), "mart", "entries")
         .select("mart", F.explode_outer("entries").alias("group_value", "entry"))
-        .select(*GROUP, F.lit(0).alias("gold"), typed_value("entry", "BIGINT").alias("source"))
+        .select(*GROUP, F.lit(0).alias("gold"), whole_number.alias("source"))
         .where(F.col("source").isNotNull())
     )
     counted = snapshot.select(each_mart(marts), F.lit(1).alias("gold"), F.lit(0).alias("source"))

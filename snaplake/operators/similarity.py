@@ -29,7 +29,8 @@ def similar_pairs(rows: DataFrame, key: str, block: Sequence[str], text: str, ma
 
     ``rows`` has one row per key. The search runs over distinct texts, and keys come back in only for the matches.
     """
-    members = rows.select(F.col(key).alias("key"), F.struct(F.struct(*block).alias("block"), F.col(text).alias("text")).alias("entry"))
+    entry = F.struct(F.struct(*block).alias("block"), F.col(text).alias("text"))
+    members = rows.select(F.col(key).alias("key"), entry.alias("entry"))
     tiles = F.ceil(F.count("*") / TILE_ROWS).alias("tiles")
     entries = materialize(members.groupBy("entry").agg(tiles, (F.count("*") > 1).alias("shared")))
     item = F.struct("entry", "tiles")

@@ -20,7 +20,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def catalogue() -> dict[str, Query]:
     """All queries by name: the public functions of the packages in this one."""
-    areas = [importlib.import_module(f"{__name__}.{area.name}") for area in pkgutil.iter_modules(__path__) if area.ispkg]
+    packages = [module.name for module in pkgutil.iter_modules(__path__) if module.ispkg]
+    areas = [importlib.import_module(f"{__name__}.{package}") for package in packages]
     return {
         name: function
         for area in areas

@@ -7,13 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaplake.errors import SchemaDriftError
 from snaplake.jobs import archive, bronze
-from snaplake.operators.drift import SchemaDriftError, drift_report, observed_fields, require_no_drift
+from snaplake.operators.drift import drift_report, observed_fields, require_no_drift
 from snaplake.operators.pages import parse_pages
 from snaplake.operators.paging import feed_plans, mark_landed, page_overlaps, page_requests
 from snaplake.operators.request_log import request_summary
 from snaplake.operators.snapshots import RunCalendar, of_run
-from snaplake.plans.inputs import load, new_lake
+from snaplake.plans.inputs import load, new_lake, pages_to_parse
 from snaplake.schema import BREWERIES
 from snaplake.sources.http import HttpClient
 from snaplake.sources.recorded import RecordedSource, RehearsedHttpSource
@@ -40,7 +41,8 @@ def bronze_live_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     network, and the waits are counted without being sat out. ``snaplake bronze --pages-url ...`` fetches for real.
     """
     responses = load(spark, data_dir, "api_responses")
-    source = RehearsedHttpSource(responses, HttpClient(_REHEARSAL_URL, f"{_REHEARSAL_URL}/meta"))
+    client = HttpClient(_REHEARSAL_URL, f"{_REHEARSAL_URL}/meta", workers=spark.sparkContext.defaultParallelism)
+    source = RehearsedHttpSource(responses, client)
     return bronze.ingest_runs(new_lake(spark), source, RunCalendar.of(responses).runs, _AT_ONCE)
 
 
@@ -56,19 +58,19 @@ def page_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run landed everything that it announced. The pointer is set to the latest one that did."""
-    metadata, pages = load(spark, data_dir, "bronze_metadata"), load(spark, data_dir, "bronze_pages")
+    metadata, pages = load(spark, data_dir, "bronze_metadata"), pages_to_parse(spark, data_dir)
     return bronze.publish_if_complete(new_lake(spark), metadata, pages)
 
 
 def observed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and kinds of value that the raw pages of each run really hold."""
-    return observed_fields(load(spark, data_dir, "bronze_pages"))
+    return observed_fields(pages_to_parse(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each run departs from the declared schema. Each such run is also put through the gate, and its refusal logged."""
+    """Where each run departs from the declared schema. The gate's refusal of each such run is logged."""
     table = new_lake(spark).table("logs/drift")
-    table.replace(drift_report(parse_pages(load(spark, data_dir, "bronze_pages"), BREWERIES), BREWERIES))
+    table.replace(drift_report(parse_pages(pages_to_parse(spark, data_dir), BREWERIES), BREWERIES))
     report = table.read()
     for run_at in RunCalendar.of(report).runs:
         try:
@@ -80,7 +82,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, whether it overlaps the one before because the source shifted while it was read."""
-    return page_overlaps(load(spark, data_dir, "bronze_pages"))
+    return page_overlaps(pages_to_parse(spark, data_dir))
 
 
 def request_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,5 +93,5 @@ def request_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the raw pages of all runs into one typed archive, and return every element with its verdict."""
     lake = new_lake(spark)
-    archive.compact(lake, load(spark, data_dir, "bronze_pages"))
+    archive.compact(lake, pages_to_parse(spark, data_dir))
     return archive.contents(lake)

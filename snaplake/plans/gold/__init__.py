@@ -8,21 +8,29 @@ from snaplake.jobs import gold, silver
 from snaplake.jobs.export import export_pages
 from snaplake.operators.marts import count_history, largest_members, level_rollup, monthly_flow
 from snaplake.operators.merge import match
-from snaplake.plans.inputs import first_snapshot, kept_runs, lake_with_table, load, new_lake
+from snaplake.plans.inputs import (
+    first_snapshot,
+    kept_runs,
+    lake_with_partitioned_table,
+    lake_with_table,
+    load,
+    new_lake,
+)
 from snaplake.schema import BREWERIES
 from snaplake.settings import LOCATION_LEVELS, Settings
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the live counts by state and by type, and report both in order."""
-    lake = lake_with_table(spark, data_dir)
+    lake = lake_with_partitioned_table(spark, data_dir)
     gold.publish(lake)
     return gold.report(lake)
 
 
 def location_layout_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the table by country, state and city, and publish the live counts at that grain."""
-    lake = lake_with_table(spark, data_dir, Settings(partition_by=LOCATION_LEVELS, marts={"location": LOCATION_LEVELS}))
+    settings = Settings(partition_by=LOCATION_LEVELS, marts={"location": LOCATION_LEVELS})
+    lake = lake_with_partitioned_table(spark, data_dir, settings)
     gold.publish(lake)
     return lake.gold("location").read()
 

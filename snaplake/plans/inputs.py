@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snaplake.functions.times import EPOCH
 from snaplake.operators.snapshots import RunCalendar, as_snapshot, first_run, last_run, of_run
 from snaplake.schema import BREWERIES
 from snaplake.settings import Settings
@@ -15,9 +16,39 @@ from snaplake.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
+_RECORD = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in BREWERIES.record_type())
+
+# The tables that a data folder holds, each as <name>.parquet.
+TABLES = {
+    # What the source answered to each attempt at a request. Page 0 is the metadata.
+    "api_responses": (
+        "run_at timestamp_ntz, feed_id bigint, page int, attempt int, requested_at timestamp_ntz, http_status int, "
+        "elapsed_ms bigint, body string"
+    ),
+    # Every run, and when the pointer was moved to it; null if it was aborted.
+    "bronze_runs": "run_at timestamp_ntz, published_at timestamp_ntz",
+    # The landed metadata and pages, unparsed.
+    "bronze_metadata": "run_at timestamp_ntz, feed_id bigint, landed_at timestamp_ntz, body string",
+    "bronze_pages": "run_at timestamp_ntz, feed_id bigint, page int, landed_at timestamp_ntz, body string",
+    # The kept snapshots, parsed but never cleaned. Within a run, record_id rises in reading order.
+    "snapshot_records": f"record_id bigint, run_at timestamp_ntz, feed_id bigint, loaded_at timestamp_ntz, {_RECORD}",
+    # The current-state table that the merges start from.
+    "silver_breweries": f"{_RECORD}, created_at timestamp_ntz, updated_at timestamp_ntz, deleted_at timestamp_ntz",
+    # Ids that operators ask to look up, purge, prefix or retire.
+    "key_requests": "request_id bigint, id string, request_kind string, requested_at timestamp_ntz",
+    # Pairs of stored listings that may be one brewery, with a label once somebody has checked.
+    "match_reviews": "review_id bigint, left_id string, right_id string, same_brewery boolean",
+}
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
+def pages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed pages. They compress so well that a file of few splits can hold work for every core."""
+    pages, cores = load(spark, data_dir, "bronze_pages"), spark.sparkContext.defaultParallelism
+    return pages.repartition(cores, "feed_id", "page") if pages.rdd.getNumPartitions() < cores else pages
 
 
 def kept_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RunCalendar]:
@@ -26,10 +57,10 @@ def kept_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RunCalenda
     return records, RunCalendar.of(records)
 
 
-def first_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, datetime | None]:
-    """The oldest kept snapshot, which is the next one for the stored table, and its run."""
+def first_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, datetime]:
+    """The oldest kept snapshot, which is the next one for the stored table, and its run; empty if none is kept."""
     records = load(spark, data_dir, "snapshot_records")
-    run_at = first_run(records)
+    run_at = first_run(records) or EPOCH
     return as_snapshot(of_run(records, run_at), BREWERIES), run_at
 
 
@@ -51,7 +82,14 @@ def new_lake(spark: SparkSession, settings: Settings | None = None) -> Lake:
 
 
 def lake_with_table(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> Lake:
-    """A new lake whose current-state table is the exported one."""
+    """A new lake that starts from the exported current-state table where it lies. The first change partitions it."""
+    lake = new_lake(spark, settings)
+    lake.silver.adopt(f"{data_dir}/silver_breweries.parquet")
+    return lake
+
+
+def lake_with_partitioned_table(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> Lake:
+    """A new lake with a partitioned copy of the exported current-state table, as an earlier merge would have left."""
     lake = new_lake(spark, settings)
     lake.silver.replace(load(spark, data_dir, "silver_breweries"))
     return lake

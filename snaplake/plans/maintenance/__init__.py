@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.jobs import maintenance, silver
+from snaplake.operators.cleaning import integrity_faults
 from snaplake.operators.keyed import edit_where, match_keys, of_kind, prefixed, requested_kinds, retired
 from snaplake.operators.merge import match
 from snaplake.operators.ordering import ordered_slice
 from snaplake.operators.skew import lookup
-from snaplake.plans.inputs import first_snapshot, lake_with_table, load
+from snaplake.plans.inputs import first_snapshot, lake_with_partitioned_table, lake_with_table, load
 from snaplake.schema import BREWERIES
 
 # What a "prefix" request puts in front of a row's values, so that the next merge sees an update.
@@ -36,8 +37,8 @@ def purge_by_key_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_by_key_set(spark: SparkSession, data_dir: str, as_of: datetime = EDIT_TIME) -> DataFrame:
-    """The stored table after the ``prefix`` and ``retire`` requests are carried out."""
-    lake = lake_with_table(spark, data_dir)
+    """The stored table after the ``prefix`` and ``retire`` requests are carried out. Prefixed rows change partition."""
+    lake = lake_with_partitioned_table(spark, data_dir)
     edits = {"prefix": prefixed(EDIT_PREFIXES), "retire": retired(as_of)}
     maintenance.edit(lake, load(spark, data_dir, "key_requests"), edits)
     return silver.current_rows(lake)
@@ -50,7 +51,7 @@ def ordered_key_slice(spark: SparkSession, data_dir: str, offset: int = 12, limi
 
 
 def key_edits_then_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the next snapshot would treat the rows after each id's strongest request, and so which edits it would undo."""
+    """How the next snapshot would treat the rows after each id's strongest request, and which edits it would undo."""
     kinds = requested_kinds(load(spark, data_dir, "key_requests"), ["id"], ["purge", "retire", "prefix"])
     strongest = kinds.select("id", F.col("kinds")[0].alias("edit_kind"))
     kind = F.coalesce("edit_kind", F.lit("none"))
@@ -70,6 +71,11 @@ def clean_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.clean_text(lake_with_table(spark, data_dir))
 
 
+def silver_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored rows with broken ids or audit times, to tell whether a repair is worth its rewrite."""
+    return integrity_faults(load(spark, data_dir, "silver_breweries"), BREWERIES.keys)
+
+
 def silver_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a stored table that has null ids, repeated ids and missing or disordered audit times."""
     return maintenance.repair(lake_with_table(spark, data_dir))

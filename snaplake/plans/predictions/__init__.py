@@ -48,9 +48,11 @@ def predict_delisting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the pairs that still wait for review, having learned from the reviewed ones."""
-    pairs = materialize(pair_features(load(spark, data_dir, "match_reviews"), load(spark, data_dir, "silver_breweries")))
+    reviews, stored = load(spark, data_dir, "match_reviews"), load(spark, data_dir, "silver_breweries")
+    pairs = materialize(pair_features(reviews, stored))
     to_score = is_held_out(F.least("left_id", "right_id")) | F.col("same_brewery").isNull()
-    return match_scores(pairs.where(~to_score), pairs.where(to_score)).select("review_id", "same_brewery", "match_score")
+    scored = match_scores(pairs.where(~to_score), pairs.where(to_score))
+    return scored.select("review_id", "same_brewery", "match_score")
 
 
 def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

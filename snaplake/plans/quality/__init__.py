@@ -13,7 +13,7 @@ from snaplake.operators.marts import mart_columns
 from snaplake.operators.merge import is_live
 from snaplake.operators.pages import READING_ORDER, parse_pages
 from snaplake.operators.snapshots import as_snapshot, key_offenders, last_run, of_run
-from snaplake.plans.inputs import kept_runs, load, new_lake, published_runs
+from snaplake.plans.inputs import kept_runs, load, new_lake, pages_to_parse, published_runs
 from snaplake.schema import BREWERIES, RecordSchema
 from snaplake.settings import LOCATION_LEVELS
 from snaplake.sources.scratch import materialize
@@ -41,7 +41,7 @@ def cosmetic_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grouping values that split the gold counts because they differ only in case or spaces, with the usual spelling."""
+    """Grouping values that split the gold counts by differing only in case or spaces, with the usual spelling."""
     live = load(spark, data_dir, "silver_breweries").where(is_live())
     return quality.variant_spellings(live, [*LOCATION_LEVELS, "brewery_type"])
 
@@ -50,7 +50,7 @@ def gold_metadata_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """The gold counts of the latest published run beside the counts that the source gave in its metadata."""
     run_at = last_run(published_runs(spark, data_dir))
     any_text_id = RecordSchema(dict.fromkeys(["id", *mart_columns()], "VARCHAR"), ("id",))
-    records = parse_pages(of_run(load(spark, data_dir, "bronze_pages"), run_at), any_text_id)
+    records = parse_pages(of_run(pages_to_parse(spark, data_dir), run_at), any_text_id)
     snapshot = as_snapshot(records.withColumn("id", F.lower("id")), any_text_id, READING_ORDER)
     return quality.reconcile(snapshot, of_run(load(spark, data_dir, "bronze_metadata"), run_at), METADATA_SECTIONS)
 

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snaplake.errors import SchemaDriftError
 from snaplake.jobs import silver
-from snaplake.operators.drift import SchemaDriftError
 from snaplake.operators.history import replay
 from snaplake.operators.merge import diff
 from snaplake.operators.snapshots import RunCalendar, last_run
 from snaplake.plans.inputs import (
     first_snapshot,
     kept_runs,
+    lake_with_partitioned_table,
     lake_with_table,
     last_snapshot,
     load,
     new_lake,
+    pages_to_parse,
     published_runs,
     restore_run,
 )
@@ -28,10 +31,12 @@ from snaplake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+CHOSEN_STATES = ("Veskamond", "01", "")
+
 
 def silver_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the latest published run is validated and merged. A refused run changes nothing."""
-    return _sync_latest(lake_with_table(spark, data_dir), data_dir)
+    return _sync_latest(lake_with_partitioned_table(spark, data_dir), data_dir)
 
 
 def silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +47,7 @@ def silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_evolution_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all published runs in order, accepting the new field ``rating`` and refusing any other drift."""
     lake = lake_with_table(spark, data_dir, Settings(allowed_additions={"rating": "DOUBLE"}))
-    pages = load(spark, data_dir, "bronze_pages")
+    pages = pages_to_parse(spark, data_dir)
     with_pages = set(RunCalendar.of(pages).runs)
     for run_at in RunCalendar.of(published_runs(spark, data_dir)).runs:
         if run_at in with_pages:
@@ -52,7 +57,7 @@ def schema_evolution_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the usable records of the newest run, published or not, are upserted."""
-    lake, pages = lake_with_table(spark, data_dir), load(spark, data_dir, "bronze_pages")
+    lake, pages = lake_with_table(spark, data_dir), pages_to_parse(spark, data_dir)
     if run_at := last_run(pages):
         restore_run(lake, pages, run_at, publish=False)
         silver.salvage(lake, run_at)
@@ -82,17 +87,18 @@ def grace_period_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_partition_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the next snapshot while rewriting only the states that change, and tell what happened to each state."""
-    return silver.merge_changed_partitions(lake_with_table(spark, data_dir), *first_snapshot(spark, data_dir))
+    lake = lake_with_partitioned_table(spark, data_dir)
+    return silver.merge_changed_partitions(lake, *first_snapshot(spark, data_dir))
 
 
-def state_partition_read(spark: SparkSession, data_dir: str, states=("Veskamond", "01", "")) -> DataFrame:
+def state_partition_read(spark: SparkSession, data_dir: str, states: Sequence[str | None] = CHOSEN_STATES) -> DataFrame:
     """The stored rows of some states, read without opening the files of the others."""
-    return lake_with_table(spark, data_dir).silver.read(state=states)
+    return lake_with_partitioned_table(spark, data_dir).silver.read(state=states)
 
 
 def _sync_latest(lake: Lake, data_dir: str) -> DataFrame:
     if run_at := last_run(published_runs(lake.spark, data_dir)):
-        _sync_run(lake, load(lake.spark, data_dir, "bronze_pages"), run_at)
+        _sync_run(lake, pages_to_parse(lake.spark, data_dir), run_at)
     return silver.current_rows(lake)
 
 

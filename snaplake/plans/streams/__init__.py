@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.jobs import silver
-from snaplake.plans.inputs import lake_with_table, load, new_lake
+from snaplake.plans.inputs import lake_with_table, load, new_lake, pages_to_parse
 from snaplake.streaming import alerts, key_requests, landing, records
 from snaplake.streaming.playback import DELIVERIES, Inbox, play
 
@@ -16,7 +16,7 @@ from snaplake.streaming.playback import DELIVERIES, Inbox, play
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw pages as they land, keeping one typed record per run and id."""
     lake = new_lake(spark)
-    inbox = Inbox.in_time_order(load(spark, data_dir, "bronze_pages"), "landed_at")
+    inbox = Inbox.in_time_order(pages_to_parse(spark, data_dir), "landed_at")
     play(partial(landing.ingest_pages, lake), [inbox])
     return landing.ingested_records(lake)
 

@@ -29,6 +29,9 @@ class RecordSchema:
         unknown = sorted(set(self.fields.values()) - set(SPARK_TYPES))
         if unknown:
             raise ValueError(f"Unknown field types {unknown}; choose from {sorted(SPARK_TYPES)}")
+        awkward = [name for name in self.fields if not name.isidentifier() or name in AUDIT_COLUMNS]
+        if awkward:
+            raise ValueError(f"Field names must be plain identifiers other than {AUDIT_COLUMNS}, unlike {awkward}")
         if not self.keys or not set(self.keys) < set(self.fields):
             raise ValueError(f"The keys {self.keys} must be some, but not all, of the fields")
 
@@ -45,13 +48,16 @@ class RecordSchema:
     def text_fields(self) -> list[str]:
         return [name for name in self.payload if self.fields[name] == "VARCHAR"]
 
-    def spark_type(self, name: str) -> T.DataType:
-        return SPARK_TYPES[self.fields[name]]
+    def names_of_type(self, field_type: str) -> list[str]:
+        return [name for name, declared in self.fields.items() if declared == field_type]
+
+    def record_type(self) -> T.StructType:
+        return T.StructType([T.StructField(name, SPARK_TYPES[kind]) for name, kind in self.fields.items()])
 
     def stored_type(self) -> T.StructType:
         """The columns of the current-state table: the record, then its audit times."""
-        record = [T.StructField(name, self.spark_type(name)) for name in self.fields]
-        return T.StructType(record + [T.StructField(name, T.TimestampNTZType()) for name in AUDIT_COLUMNS])
+        audit_times = [T.StructField(name, T.TimestampNTZType()) for name in AUDIT_COLUMNS]
+        return T.StructType([*self.record_type(), *audit_times])
 
     def widened(self, additions: Mapping[str, str]) -> RecordSchema:
         return RecordSchema({**self.fields, **additions}, self.keys)

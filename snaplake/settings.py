@@ -25,7 +25,8 @@ class Settings:
     """Settings shared by all jobs of a lake.
 
     ``allowed_additions`` names the optional fields, with their types, that the source may start or stop sending
-    without a run being refused. ``marts`` maps each gold table to its grouping columns.
+    without a run being refused. ``marts`` maps each gold table to its grouping columns. With
+    ``max_delete_share``, the daily merge refuses a snapshot that lacks more than that share of the live rows.
     """
 
     schema: RecordSchema = BREWERIES
@@ -34,6 +35,7 @@ class Settings:
     marts: Mapping[str, Sequence[str]] = field(default_factory=MARTS.copy)
     per_page: int = PER_PAGE
     sort_by: str = SORT_BY
+    max_delete_share: float | None = None
 
     def __post_init__(self) -> None:
         used = {*self.partition_by, *(column for columns in self.marts.values() for column in columns)}

@@ -19,6 +19,11 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """A path on any file system with its scheme and from its root, so that it means the same everywhere."""
+        given = self._path(path)
+        return given.getFileSystem(self._conf).makeQualified(given).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The visible entries of a folder, sorted; none if the folder is absent. Any other failure raises."""
         if not self.exists(folder):

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from snaplake.session import local_frame
+from snaplake.sources.paged import METADATA_PAGE
 
-METADATA_PAGE = 0
 FIRST_ERROR_STATUS = 400
 
 _ANSWER = pa.schema(
@@ -84,7 +84,8 @@ class Pacer:
 class HttpClient:
     """The part of the source that runs in the tasks. The URLs may hold a ``{feed_id}`` placeholder.
 
-    ``connect`` gives the transport for a request, and ``new_clock`` something with ``time()`` and ``sleep()``.
+    ``connect`` gives the transport for a request, and ``new_clock`` something with ``time()`` and ``sleep()``. Every
+    failed attempt is logged at ``log_level``.
     """
 
     pages_url: str
@@ -93,6 +94,7 @@ class HttpClient:
     workers: int = 4
     connect: Callable[[Mapping], Transport] = lambda request: http_get
     new_clock: Callable = lambda: time
+    log_level: int = logging.WARNING
 
     def url(self, request: Mapping) -> str:
         if request["page"] == METADATA_PAGE:
@@ -135,7 +137,7 @@ class HttpClient:
                 if status < FIRST_ERROR_STATUS:
                     return True, attempt, body
                 problem = f"status {status}"
-            logging.getLogger(__name__).info("Attempt %d at %s failed: %s", attempt, url, problem)
+            logging.getLogger(__name__).log(self.log_level, "Attempt %d at %s failed: %s", attempt, url, problem)
         return False, self.policy.max_attempts, None
 
 

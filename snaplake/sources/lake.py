@@ -52,7 +52,8 @@ class Lake:
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
         key = (name, *partition_by)
         if key not in self._tables:
-            self._tables[key] = Table(self.spark, f"{self.root}/{name}", partition_by, partial(self._before_commit, name))
+            before_commit = partial(self._before_commit, name)
+            self._tables[key] = Table(self.spark, f"{self.root}/{name}", partition_by, before_commit)
         return self._tables[key]
 
     @property

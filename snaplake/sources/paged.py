@@ -7,6 +7,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+METADATA_PAGE = 0
+
 
 class PagedSource(Protocol):
     """A collection that is served as feeds, each with its metadata (page 0) and its pages of records (from 1)."""

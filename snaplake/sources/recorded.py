@@ -5,6 +5,7 @@ The log has one row per attempt: ``run_at``, ``feed_id``, ``page``, ``attempt``,
 
 from __future__ import annotations
 
+import logging
 import sys
 from collections.abc import Mapping
 from dataclasses import replace
@@ -70,7 +71,7 @@ class RehearsedHttpSource(RecordedSource):
 
     def __init__(self, responses: DataFrame, client: HttpClient) -> None:
         super().__init__(responses, client.policy.max_attempts)
-        self._client = replace(client, connect=_logged_transport, new_clock=InstantClock)
+        self._client = replace(client, connect=_logged_transport, new_clock=InstantClock, log_level=logging.INFO)
 
     def fetch(self, run_at: datetime, requests: DataFrame) -> DataFrame:
         all_attempts = F.collect_set(F.struct("attempt", "http_status", "body"))

@@ -32,13 +32,17 @@ _NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``marks`` record how far jobs have got, and are committed together with the rows."""
+    """One state of a table. ``marks`` record how far jobs have got, and are committed together with the rows.
+
+    The rows lie in ``folders`` under the table's root, or else at an ``adopted`` path outside it.
+    """
 
     number: int
     columns: dict[str, Any]
     partition_by: list[str]
     folders: list[str]
     marks: dict[str, Any]
+    adopted: str | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -76,12 +80,17 @@ class Table:
         self.partition_by = list(partition_by)
         self._before_commit = before_commit
         self._files = Files(spark, root)
+        self._known: Version | None = None
         self._listed: tuple[Version, DataFrame] | None = None
 
     def version(self) -> Version | None:
-        """The current version, or None if none was ever committed."""
-        names = self._files.names_in(f"{self.root}/_versions")
-        return Version(**json.loads(self._files.read_text(f"{self.root}/_versions/{names[-1]}"))) if names else None
+        """The current version, or None if none was ever committed. Only the first call lists the version files."""
+        if self._known is None:
+            names = self._files.names_in(f"{self.root}/_versions")
+            self._known = self._read_version(int(names[-1].removesuffix(".json"))) if names else None
+        while self._known and self._files.exists(self._version_file(self._known.number + 1)):
+            self._known = self._read_version(self._known.number + 1)
+        return self._known
 
     def version_number(self) -> int:
         """The number of the current version, from 1; 0 if there is none."""
@@ -110,6 +119,14 @@ class Table:
     def read_or_empty(self, like: T.StructType | str, **chosen: Sequence[Any]) -> DataFrame:
         return self.read(**chosen) if self.exists() else local_frame(self.spark, [], like)
 
+    def adopt(self, path: str) -> None:
+        """Start the table from an existing Parquet file or folder, which is neither copied nor ever changed."""
+        if self.exists():
+            raise FileExistsError(f"{self.root} already holds a table")
+        with scoped_conf(self.spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
+            columns = self.spark.read.parquet(path).schema.jsonValue()
+        self._publish(Version(1, columns, partition_by=[], folders=[], marks={}, adopted=self._files.qualified(path)))
+
     def replace(self, rows: DataFrame, **marks: Any) -> None:
         """Make ``rows`` the whole table."""
         previous = self.version()
@@ -147,17 +164,28 @@ class Table:
                 unused.append(write)
         return [f"{self.root}/{folder}" for folder in unused if folder not in used]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.root}/_versions/{number:010d}.json"
+
+    def _read_version(self, number: int) -> Version:
+        return Version(**json.loads(self._files.read_text(self._version_file(number))))
+
     def _scan(self, version: Version) -> DataFrame:
         """The files of a version. They never change, so they are listed once."""
         if self._listed is None or self._listed[0] != version:
-            columns = [T.StructField(version.stored_as(field.name), field.dataType) for field in version.schema]
-            columns += [T.StructField(name, T.StringType()) for name in ("write", *version.partition_by)]
-            reader = self.spark.read.schema(T.StructType(columns)).option("basePath", self.root)
             cores = str(self.spark.sparkContext.defaultParallelism)
             with scoped_conf(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-                self._listed = version, reader.parquet(*(f"{self.root}/{folder}" for folder in version.folders))
+                self._listed = version, self._open(version)
         return self._listed[1]
 
+    def _open(self, version: Version) -> DataFrame:
+        if version.adopted:
+            return self.spark.read.schema(version.schema).parquet(version.adopted)
+        columns = [T.StructField(version.stored_as(field.name), field.dataType) for field in version.schema]
+        columns += [T.StructField(name, T.StringType()) for name in ("write", *version.partition_by)]
+        reader = self.spark.read.schema(T.StructType(columns)).option("basePath", self.root)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in version.folders))
+
     def _partition_folders(self, version: Version | None) -> list[str]:
         paths = []
         for folder in version.folders if version else []:
@@ -170,6 +198,8 @@ class Table:
     def _compatible_version(self, rows: DataFrame) -> Version | None:
         """The version that ``rows`` are to join. They may bring new columns, which read as null in the older files."""
         version = self.version()
+        if version and version.adopted:
+            raise ValueError(f"{self.root} still consists of adopted files; replace it as a whole first")
         if version:
             columns = {(column.name, column.dataType.simpleString()) for column in version.schema}
             if version.partition_by != self.partition_by or not columns <= set(rows.dtypes):
@@ -198,5 +228,8 @@ class Table:
             folders=folders,
             marks={**(previous.marks if previous else {}), **marks},
         )
+        self._publish(version)
+
+    def _publish(self, version: Version) -> None:
         self._before_commit()
-        self._files.write_text(f"{self.root}/_versions/{version.number:010d}.json", json.dumps(asdict(version)))
+        self._files.write_text(self._version_file(version.number), json.dumps(asdict(version)))

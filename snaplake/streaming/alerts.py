@@ -53,7 +53,8 @@ def store_counts(lake: Lake, batch: Batch) -> None:
     """Upsert the updated counts. They only ever grow, so keeping the greater makes a repeated batch harmless."""
     table = lake.table(WINDOW_COUNTS)
     both = table.read_or_empty(_COLUMNS).unionByName(batch.rows)
-    table.replace(both.groupBy(*_WINDOW, "feed_id").agg(*(F.max(name).alias(name) for name in ("attempts", "failures"))))
+    greater = [F.max(name).alias(name) for name in ("attempts", "failures")]
+    table.replace(both.groupBy(*_WINDOW, "feed_id").agg(*greater))
 
 
 def current_alerts(lake: Lake, max_failure_rate: float = 0.25) -> DataFrame:

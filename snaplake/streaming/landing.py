@@ -98,7 +98,5 @@ def _judge_feeds(arrivals: DataFrame) -> DataFrame:
 
 
 def _record_columns(lake: Lake) -> T.StructType:
-    schema = lake.settings.schema
-    fields = [T.StructField(name, schema.spark_type(name)) for name in schema.names]
     origin = T.StructType.fromDDL("feed_id bigint, page int, array_position int, copies bigint")
-    return T.StructType([T.StructField("run_at", T.TimestampNTZType()), *fields, *origin])
+    return T.StructType([T.StructField("run_at", T.TimestampNTZType()), *lake.settings.schema.record_type(), *origin])

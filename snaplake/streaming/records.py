@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from snaplake.functions.times import moment
@@ -39,7 +40,7 @@ def merge_runs(lake: Lake, batch: Batch) -> None:
 
 
 def emit_change_events(lake: Lake, records: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-    """Append an event whenever a key is ``new`` or ``updated`` since it was last seen. Runs arrive whole and in order."""
+    """Append an event when a key is ``new`` or ``updated`` since it was last seen. Runs arrive whole and in order."""
     return start(lake, "change_events", records, append_events, trigger)
 
 
@@ -61,7 +62,7 @@ def append_events(lake: Lake, batch: Batch) -> None:
 
 def emitted_events(lake: Lake) -> DataFrame:
     schema = lake.settings.schema
-    keys = ", ".join(f"`{key}` {schema.spark_type(key).simpleString()}" for key in schema.keys)
+    keys = T.StructType([schema.record_type()[key] for key in schema.keys]).toDDL()
     columns = f"run_at timestamp_ntz, {keys}, event_no int, change_type string, changed_fields string"
     return lake.table(EVENTS).read_or_empty(columns)
 
