@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snaplake.operators.pages import PAGE_KEY, judge_pages, rejects
 from snaplake.session import cached
 from snaplake.sources.lake import Lake
+from snaplake.sources.table import Table
 
 ARCHIVE = "archive/records"
 QUARANTINE = "quarantine/archive_rejects"
@@ -22,11 +23,16 @@ def compact(lake: Lake, pages: DataFrame) -> None:
     with cached(judge_pages(pages, lake.settings.schema)) as judged:
         lake.by_run(QUARANTINE).replace_partitions(rejects(judged), covering=runs)
         records = judged.where(F.col("verdict") == "ok").drop("verdict", "raw_text")
-        lake.by_run(ARCHIVE).replace_partitions(records, covering=runs)
+        _archive(lake).replace_partitions(records, covering=runs)
 
 
 def contents(lake: Lake) -> DataFrame:
     """Everything that was compacted, with its ``verdict``. Only ``ok`` rows have values."""
-    records = lake.by_run(ARCHIVE).read().withColumn("verdict", F.lit("ok"))
+    records = _archive(lake).read().withColumn("verdict", F.lit("ok"))
     both = records.unionByName(lake.by_run(QUARANTINE).read(), allowMissingColumns=True)
     return both.select(*PAGE_KEY, "array_position", "verdict", *lake.settings.schema.names)
+
+
+def _archive(lake: Lake) -> Table:
+    """Pages are stored run by run, so their records reach the archive without a shuffle."""
+    return lake.by_run(ARCHIVE, clustered=True)

@@ -18,6 +18,7 @@ from snaplake.jobs import bronze, gold, silver
 from snaplake.session import local_frame
 from snaplake.sources.lake import Lake
 from snaplake.sources.paged import PagedSource
+from snaplake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -53,24 +54,25 @@ def refresh(
 ) -> str:
     """Take one run through all stages; return ``refreshed``, ``bronze_failed``, ``silver_refused`` or ``skipped``.
 
-    A failed stage leaves the later tables as they were. After a stop, call this again with the same ``run_at``: every
-    stage knows from storage what it has already done. A run that is not newer than the last one logged is skipped.
+    A failed stage leaves the later tables as they were. After a stop or a failure, call this again with the same
+    ``run_at``: every stage knows from storage what it has already done. A run is skipped once it has been refreshed or
+    a later one has been published.
     """
-    journal = lake.table("logs/refreshes")
-    if run_at.isoformat() <= journal.mark("logged_run", ""):
+    journal = _refresh_journal(lake)
+    if run_at.isoformat() <= journal.mark("refreshed_run", "") or run_at < (lake.published_run() or run_at):
         return "skipped"
     outcome = _run_stages(lake, source, run_at, strict, retries)
     if outcome == "refreshed":
         entry = gold.counts(lake).select(moment(run_at).alias("run_at"), F.lit(outcome).alias("outcome"), "*")
+        journal.replace_partitions(entry, refreshed_run=run_at.isoformat())
     else:
-        entry = local_frame(lake.spark, [(run_at, outcome, None, None, None)], _REFRESH_LOG)
-    journal.append(entry, logged_run=run_at.isoformat())
+        journal.replace_partitions(local_frame(lake.spark, [(run_at, outcome, None, None, None)], _REFRESH_LOG))
     return outcome
 
 
 def refresh_log(lake: Lake) -> DataFrame:
-    """The outcome of every ``refresh``, with the gold counts that it left if it got that far."""
-    return lake.table("logs/refreshes").read_or_empty(_REFRESH_LOG)
+    """The latest outcome of every run's ``refresh``, with the gold counts that it left if it got that far."""
+    return _refresh_journal(lake).read_or_empty(_REFRESH_LOG)
 
 
 def refresh_from_snapshot(lake: Lake, snapshot: DataFrame, run_at: datetime) -> None:
@@ -92,6 +94,10 @@ def merge_log(lake: Lake) -> DataFrame:
     return lake.table("logs/merges").read_or_empty(_MERGE_LOG)
 
 
+def _refresh_journal(lake: Lake) -> Table:
+    return lake.by_run("logs/refreshes", clustered=True)
+
+
 def _run_stages(lake: Lake, source: PagedSource, run_at: datetime, strict: bool, retries: StageRetries) -> str:
     if not retries.run(bronze.ingest, lake, source, run_at, strict):
         return "bronze_failed"

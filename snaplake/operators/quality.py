@@ -72,8 +72,9 @@ def cosmetic_changes(records: DataFrame, schema: RecordSchema, calendar: RunCale
     """Per run after the first: the keys shared with the run before, and how many changed in spaces only or for real."""
 
     def cleaned(payload: str) -> Column:
-        values = {name: F.col(payload)[name] for name in schema.payload}
-        return F.struct(*(squeeze(value) if name in schema.text_fields else value for name, value in values.items()))
+        texts = F.array(*(f"{payload}.{name}" for name in schema.text_fields))
+        others = [f"{payload}.{name}" for name in schema.payload if name not in schema.text_fields]
+        return F.struct(F.transform(texts, squeeze), *others)
 
     cosmetic = F.when(payload_changed(), cleaned("payload") == cleaned("previous"))
     counts = (

@@ -101,7 +101,7 @@ def key_offenders(records: DataFrame, keys: Sequence[str], order: Sequence[str])
     ``reason`` is ``null_id`` or ``superseded`` for those that a merge leaves out, and null for the copy it uses.
     Only keys and positions are aggregated to find them.
     """
-    position = F.struct(*order)
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     groups = records.groupBy("run_at", *keys).agg(F.count("*").alias("_copies"), F.max(position).alias("_kept"))
     suspects = groups.where((F.col("_copies") > 1) | ~has_key(keys))
     reason = F.when(~has_key(keys), "null_id").when(position != F.col("_kept"), "superseded")

@@ -47,14 +47,14 @@ class Lake:
         self.settings = settings or Settings()
         self.files = Files(spark, self.root)
         self._before_commit = before_commit
-        self._tables: dict[tuple[str, ...], Table] = {}
+        self._tables: dict[str, Table] = {}
 
-    def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
-        key = (name, *partition_by)
-        if key not in self._tables:
+    def table(self, name: str, partition_by: Sequence[str] = (), clustered: bool = False) -> Table:
+        """The table at a path under the root. Its layout is taken from the first call that names it."""
+        if name not in self._tables:
             before_commit = partial(self._before_commit, name)
-            self._tables[key] = Table(self.spark, f"{self.root}/{name}", partition_by, before_commit)
-        return self._tables[key]
+            self._tables[name] = Table(self.spark, f"{self.root}/{name}", partition_by, before_commit, clustered)
+        return self._tables[name]
 
     @property
     def silver(self) -> Table:
@@ -63,9 +63,9 @@ class Lake:
     def gold(self, mart: str) -> Table:
         return self.table(f"gold/{mart}")
 
-    def by_run(self, name: str) -> Table:
+    def by_run(self, name: str, clustered: bool = False) -> Table:
         """A table with one partition per run, so that a rerun can replace its own rows and no others."""
-        return self.table(name, ["run_at"])
+        return self.table(name, ["run_at"], clustered)
 
     def landed(self, run_at: datetime, part: str) -> Table:
         """One of the tables in a run's folder, such as ``metadata`` or ``pages``."""

@@ -66,7 +66,10 @@ def _holds(column: str, kind: T.DataType, values: Sequence[Any]) -> Column:
 
 
 class Table:
-    """A table under ``root``. ``before_commit`` is called when new files are written but not yet visible."""
+    """A table under ``root``. ``before_commit`` is called when new files are written but not yet visible.
+
+    Rows are shuffled to their partitions before a write, unless they are declared to come ``clustered`` already.
+    """
 
     def __init__(
         self,
@@ -74,11 +77,13 @@ class Table:
         root: str,
         partition_by: Sequence[str] = (),
         before_commit: Callable[[], None] = lambda: None,
+        clustered: bool = False,
     ) -> None:
         self.spark = spark
         self.root = root
         self.partition_by = list(partition_by)
         self._before_commit = before_commit
+        self._clustered = clustered
         self._files = Files(spark, root)
         self._known: Version | None = None
         self._listed: tuple[Version, DataFrame] | None = None
@@ -213,9 +218,11 @@ class Table:
             return folder
         exact = {_exact(column): F.col(column) for column in self.partition_by}
         names = {column: folder_name(F.col(column), rows.schema[column].dataType) for column in self.partition_by}
-        # Rebalancing splits a large partition over many tasks and gives a small one a single file. Small partitions
-        # cost per file and not per byte, so they are spread over all cores however few bytes they hold.
-        laid_out = rows.withColumns({**exact, **names}).hint("rebalance", *self.partition_by)
+        laid_out = rows.withColumns({**exact, **names})
+        if not self._clustered:
+            # Rebalancing splits a large partition over many tasks and gives a small one a single file.
+            laid_out = laid_out.hint("rebalance", *self.partition_by)
+        # Small partitions cost per file and not per byte, so they are spread over all cores however little they hold.
         with scoped_conf(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
             laid_out.write.options(**_NO_SIDE_FILES).partitionBy(*self.partition_by).parquet(f"{self.root}/{folder}")
         return folder

@@ -1,10 +1,12 @@
-"""Comparing a DataFrame with what DuckDB makes of the same tables."""
+"""Comparing a DataFrame with expected rows or with what DuckDB makes of the same tables, and reading its plan."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -54,3 +56,11 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     expected = connect(data_dir).sql(sql)
     assert frame.dtypes == [(name, SPARK_TYPE_OF[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
     assert_same_rows(frame, expected.fetchall())
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a frame and return the physical plan that adaptive execution ended up with."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
