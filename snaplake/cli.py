@@ -10,12 +10,14 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 from snaplake.errors import RunRefusedError
+from snaplake.functions.folders import NULL_FOLDER
 from snaplake.jobs import bronze, daily, gold, maintenance, silver
 from snaplake.jobs.export import export_pages
 from snaplake.operators.cleaning import integrity_faults
 from snaplake.plans import catalogue
 from snaplake.session import build_session
 from snaplake.settings import Settings
+from snaplake.sources.duckdb_table import read_duckdb_table
 from snaplake.sources.http import HttpClient, HttpSource, RequestPolicy
 from snaplake.sources.lake import Lake
 from snaplake.sources.page_files import PageFileSource
@@ -86,6 +88,14 @@ def _adopt(options: Options) -> None:
     _lake(options).silver.adopt(options.path)
 
 
+def _import_duckdb(options: Options) -> None:
+    """Start the stored table from a copy of one that DuckDB wrote, with its tombstones and audit times."""
+    lake = _lake(options)
+    if lake.silver.exists():
+        raise FileExistsError(f"{lake.silver.root} already holds a table")
+    lake.silver.replace(read_duckdb_table(lake.spark, options.path, lake.settings, options.null_folder))
+
+
 def _audit(options: Options) -> None:
     """Count the stored rows with broken keys or audit times."""
     lake = _lake(options)
@@ -187,6 +197,9 @@ def _parser() -> argparse.ArgumentParser:
     command("salvage", _salvage).add_argument("run_at", type=_time, help="start of the run")
     command("backfill", _backfill).add_argument("records", help="Parquet with run_at, record_id and the fields")
     command("adopt", _adopt).add_argument("path", help="Parquet with the fields and the three audit times")
+    importer = command("import-duckdb", _import_duckdb)
+    importer.add_argument("path", help="root of the partition folders")
+    importer.add_argument("--null-folder", default=NULL_FOLDER, help="how null is spelled in folder names")
     command("audit", _audit)
     command("repair", _repair)
     command("clean", _clean)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snaplake.functions.times import moment
 from snaplake.jobs.silver import current_rows
 from snaplake.operators.cleaning import discarded_rows, elect_survivors, repaired_rows, squeeze_fields
-from snaplake.operators.keyed import Edit, delete_keys, update_keys
+from snaplake.operators.keyed import Edit, delete_keys, match_keys, update_keys
 from snaplake.operators.merge import is_live
 from snaplake.operators.skew import lookup
 from snaplake.sources.lake import Lake
@@ -22,8 +22,13 @@ REPAIR_QUARANTINE = "quarantine/repaired_rows"
 
 
 def purge(lake: Lake, key_set: DataFrame) -> None:
-    """Remove all rows of the keys, leaving no tombstone. Earlier versions hold them until retention takes those."""
-    lake.silver.replace(delete_keys(current_rows(lake), key_set, lake.settings.schema.keys))
+    """Remove all rows of the keys, leaving no tombstone, by rewriting the partitions that hold them.
+
+    Earlier versions of the table keep the rows until retention takes those.
+    """
+    keys = lake.settings.schema.keys
+    doomed = match_keys(current_rows(lake), key_set, keys)
+    lake.silver.update_partitions(doomed, lambda rows: delete_keys(rows, key_set, keys))
 
 
 def edit(lake: Lake, requests: DataFrame, edits: Mapping[str, Edit]) -> None:

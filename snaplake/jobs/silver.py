@@ -23,6 +23,7 @@ from snaplake.schema import RecordSchema
 from snaplake.session import cached, local_frame
 from snaplake.sources.lake import Lake
 from snaplake.sources.scratch import materialize
+from snaplake.sources.table import is_note
 
 log = logging.getLogger(__name__)
 
@@ -209,9 +210,8 @@ def _validate(lake: Lake, parsed: DataFrame, run_at: datetime) -> RecordSchema:
 
 
 def _stored_faults(lake: Lake) -> list[Fault]:
-    """Columns whose names start with an underscore are another job's notes, and no part of the schema."""
     version = lake.silver.version()
     if version is None:
         return []
-    actual = T.StructType([column for column in version.schema if not column.name.startswith("_")])
+    actual = T.StructType([column for column in version.schema if not is_note(column.name)])
     return table_faults(actual, lake.settings.stored_type, lake.settings.allowed_additions)

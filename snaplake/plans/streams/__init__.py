@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snaplake.jobs import silver
 from snaplake.plans.inputs import lake_with_table, load, new_lake, pages_to_parse
+from snaplake.session import scoped_conf
 from snaplake.streaming import alerts, key_requests, landing, records
 from snaplake.streaming.playback import DELIVERIES, Inbox, play
 
@@ -59,7 +60,9 @@ def stream_request_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on every ten-minute window in which more than a quarter of the attempts failed."""
     lake = new_lake(spark)
     inbox = Inbox.in_time_order(load(spark, data_dir, "api_responses").drop("body"), "requested_at")
-    play(partial(alerts.watch_failures, lake), [inbox])
+    # Every shuffle partition keeps state files of its own, so more partitions than cores only cost time.
+    with scoped_conf(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
+        play(partial(alerts.watch_failures, lake), [inbox])
     return alerts.current_alerts(lake)
 
 

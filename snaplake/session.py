@@ -45,7 +45,9 @@ def scoped_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the actions of a block. Its lineage stays, so lost blocks are computed again."""
-    frame.persist()
+    # Otherwise adaptive execution may neither merge the small nor split the hot partitions of the frame's last stage.
+    with scoped_conf(frame.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        frame.persist()
     try:
         yield frame
     finally:

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Writer options. On a local disk Hadoop doubles the number of files with checksums that Parquet has anyway.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class Files:
     """The Hadoop file system that holds ``root``. Bulk data never passes through here."""
@@ -34,6 +37,13 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a folder under a new, unique name. That folder alone is removed when the application ends."""
+        made = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        self.make_folder(made)
+        self._system.deleteOnExit(self._path(made))
+        return made
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -66,8 +76,5 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def remove_at_exit(self, path: str) -> None:
-        self._system.deleteOnExit(self._path(path))
-
     def _hadoop(self, class_name: str):
         return getattr(self._jvm, f"org.apache.hadoop.fs.{class_name}")

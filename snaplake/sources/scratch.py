@@ -7,29 +7,39 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaplake.sources.files import Files
+from snaplake.sources.files import NO_CHECKSUM_FILES, Files
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path that every executor can reach. Only a local session may fall back on a temporary folder."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a session on one machine may fall back on a temporary one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="snaplake-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/snaplake-{label}-{uuid.uuid4().hex}"
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="snaplake-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder, for something that is to outlast the application."""
+    return f"{shared_folder(spark)}/snaplake-{label}-{uuid.uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared one, which goes when the application ends."""
+    parent = shared_folder(spark)
+    return Files(spark, parent).make_temporary_folder(parent, f"snaplake-{label}-")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a scratch table and read it back.
+    """Compute a frame once into a temporary table and read it back.
 
     This cuts the lineage in a way that survives the loss of executors, and it tells the optimizer the true size,
-    so that later joins broadcast the table only if it is small. The folder, made here, goes when the application ends.
+    so that later joins broadcast the table only if it is small.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "frame")
-    frame.write.parquet(path)
-    Files(spark, path).remove_at_exit(path)
+    path = temporary_folder(spark, "frame")
+    frame.write.mode("append").options(**NO_CHECKSUM_FILES).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

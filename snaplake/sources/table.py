@@ -24,10 +24,7 @@ from pyspark.sql import types as T
 
 from snaplake.functions.folders import NULL_FOLDER, folder_name
 from snaplake.session import local_frame, scoped_conf
-from snaplake.sources.files import Files
-
-# On a local disk Hadoop doubles the number of files with checksums that Parquet has anyway. Other storage ignores this.
-_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+from snaplake.sources.files import NO_CHECKSUM_FILES, Files
 
 
 @dataclass(frozen=True)
@@ -51,6 +48,15 @@ class Version:
     def stored_as(self, column: str) -> str:
         return _exact(column) if column in self.partition_by else column
 
+    def restore_columns(self, scanned: DataFrame) -> DataFrame:
+        """The table's columns, under their own names and in their order, from those of its files."""
+        return scanned.selectExpr(*(f"`{self.stored_as(name)}` AS `{name}`" for name in self.schema.names))
+
+
+def is_note(column: str) -> bool:
+    """Whether a column is a job's note to itself, which is no part of the schema and which other jobs may drop."""
+    return column.startswith("_")
+
 
 def _exact(column: str) -> str:
     """The data column that keeps a partition value as it is, which a folder name cannot always do."""
@@ -119,7 +125,7 @@ class Table:
         rows = self._scan(version)
         for column, values in chosen.items():
             rows = rows.where(_holds(column, version.schema[column].dataType, values))
-        return rows.selectExpr(*(f"`{version.stored_as(name)}` AS `{name}`" for name in version.schema.names))
+        return version.restore_columns(rows)
 
     def read_or_empty(self, like: T.StructType | str, **chosen: Sequence[Any]) -> DataFrame:
         return self.read(**chosen) if self.exists() else local_frame(self.spark, [], like)
@@ -147,15 +153,28 @@ class Table:
 
         Partitions whose values occur in ``covering`` are replaced too, and so disappear if they get no rows.
         """
-        previous, column = self._compatible_version(rows), self.partition_by[0]
+        previous = self._compatible_version(rows)
         written = self._write(previous, rows)
         stale = set(self._files.names_in(f"{self.root}/{written}"))
         if previous and covering is not None:
-            names = covering.select(column).distinct().select(folder_name(F.col(column), rows.schema[column].dataType))
-            stale.update(f"{column}={name}" for (name,) in names.collect())
-        kept = [path for path in self._partition_folders(previous) if path.partition("/")[2] not in stale]
+            stale |= self._partition_names(covering)
+        _, kept = self._split_folders(previous, stale)
         self._commit(previous, rows, [*kept, written], marks)
 
+    def update_partitions(self, covering: DataFrame, change: Callable[[DataFrame], DataFrame], **marks: Any) -> None:
+        """Pass the top-level partitions whose values occur in ``covering`` through ``change``, and read no others.
+
+        A table that is not partitioned as it should be, such as an adopted one, goes through ``change`` as a whole.
+        """
+        previous = self.version()
+        if not (previous and previous.partition_by and previous.partition_by == self.partition_by):
+            self.replace(change(self.read()), **marks)
+            return
+        touched, kept = self._split_folders(previous, self._partition_names(covering))
+        if touched:
+            rows = change(previous.restore_columns(self._open(previous, touched)))
+            self._commit(self._compatible_version(rows), rows, [*kept, self._write(previous, rows)], marks)
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped writes, which the current version no longer needs."""
         version = self.version()
@@ -178,43 +197,51 @@ class Table:
     def _scan(self, version: Version) -> DataFrame:
         """The files of a version. They never change, so they are listed once."""
         if self._listed is None or self._listed[0] != version:
-            cores = str(self.spark.sparkContext.defaultParallelism)
-            with scoped_conf(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-                self._listed = version, self._open(version)
+            self._listed = version, self._open(version, version.folders)
         return self._listed[1]
 
-    def _open(self, version: Version) -> DataFrame:
+    def _open(self, version: Version, folders: Sequence[str]) -> DataFrame:
         if version.adopted:
             return self.spark.read.schema(version.schema).parquet(version.adopted)
         columns = [T.StructField(version.stored_as(field.name), field.dataType) for field in version.schema]
         columns += [T.StructField(name, T.StringType()) for name in ("write", *version.partition_by)]
         reader = self.spark.read.schema(T.StructType(columns)).option("basePath", self.root)
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in version.folders))
-
-    def _partition_folders(self, version: Version | None) -> list[str]:
-        paths = []
+        # By default Spark would start a task for every single folder that it lists.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with scoped_conf(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+            return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def _partition_names(self, rows: DataFrame) -> set[str]:
+        """The names of the top-level folders that the rows belong in."""
+        column = self.partition_by[0]
+        names = rows.select(column).distinct().select(folder_name(F.col(column), rows.schema[column].dataType))
+        return {f"{column}={name}" for (name,) in names.collect()}
+
+    def _split_folders(self, version: Version | None, names: set[str]) -> tuple[list[str], list[str]]:
+        """The top-level partition folders of a version: those with one of the names, and the others."""
+        named, others = [], []
         for folder in version.folders if version else []:
-            if "/" in folder:
-                paths.append(folder)
-            else:
-                paths += [f"{folder}/{name}" for name in self._files.names_in(f"{self.root}/{folder}")]
-        return paths
+            write, _, partition = folder.partition("/")
+            for name in [partition] if partition else self._files.names_in(f"{self.root}/{write}"):
+                (named if name in names else others).append(f"{write}/{name}")
+        return named, others
 
     def _compatible_version(self, rows: DataFrame) -> Version | None:
         """The version that ``rows`` are to join. They may bring new columns, which read as null in the older files."""
         version = self.version()
-        if version and version.adopted:
+        if version is None:
+            return None
+        if version.adopted:
             raise ValueError(f"{self.root} still consists of adopted files; replace it as a whole first")
-        if version:
-            columns = {(column.name, column.dataType.simpleString()) for column in version.schema}
-            if version.partition_by != self.partition_by or not columns <= set(rows.dtypes):
-                raise ValueError(f"The rows do not have the columns and partitioning of {self.root}")
+        needed = {(field.name, field.dataType.simpleString()) for field in version.schema if not is_note(field.name)}
+        if version.partition_by != self.partition_by or not needed <= set(rows.dtypes):
+            raise ValueError(f"The rows do not have the columns and partitioning of {self.root}")
         return version
 
     def _write(self, previous: Version | None, rows: DataFrame) -> str:
         folder = f"write={previous.number + 1 if previous else 1}-{uuid.uuid4().hex[:8]}"
         if not self.partition_by:
-            rows.write.parquet(f"{self.root}/{folder}")
+            rows.write.options(**NO_CHECKSUM_FILES).parquet(f"{self.root}/{folder}")
             return folder
         exact = {_exact(column): F.col(column) for column in self.partition_by}
         names = {column: folder_name(F.col(column), rows.schema[column].dataType) for column in self.partition_by}
@@ -222,9 +249,10 @@ class Table:
         if not self._clustered:
             # Rebalancing splits a large partition over many tasks and gives a small one a single file.
             laid_out = laid_out.hint("rebalance", *self.partition_by)
+        writer = laid_out.write.options(**NO_CHECKSUM_FILES).partitionBy(*self.partition_by)
         # Small partitions cost per file and not per byte, so they are spread over all cores however little they hold.
         with scoped_conf(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-            laid_out.write.options(**_NO_SIDE_FILES).partitionBy(*self.partition_by).parquet(f"{self.root}/{folder}")
+            writer.parquet(f"{self.root}/{folder}")
         return folder
 
     def _commit(self, previous: Version | None, rows: DataFrame, folders: list[str], marks: dict[str, Any]) -> None:

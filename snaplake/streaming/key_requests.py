@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snaplake.operators.keyed import edit_where, of_kind
+from snaplake.operators.keyed import edit_where, match_keys, of_kind
 from snaplake.operators.merge import is_live
 from snaplake.operators.skew import lookup
 from snaplake.operators.snapshots import has_key
@@ -23,16 +25,20 @@ def apply_continuously(lake: Lake, requests: DataFrame, trigger: Trigger = None)
 
 
 def apply_requests(lake: Lake, batch: Batch) -> None:
+    """Rewrite only the partitions that hold a requested key."""
     keys, table = lake.settings.schema.keys, lake.silver
     requests = of_kind(batch.rows, "purge", "retire").where(has_key(keys))
-    if not batch.is_new_to(table) or requests.isEmpty():
-        return
+    if batch.is_new_to(table) and not requests.isEmpty():
+        requested = match_keys(table.read(), requests, keys)
+        table.update_partitions(requested, lambda rows: _carry_out(requests, rows, keys), **batch.marks)
+
+
+def _carry_out(requests: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     kind = F.col("request_kind")
     decisions = requests.groupBy(*keys).agg(
         F.bool_or(kind == "purge").alias("purge"),
         F.min(F.when(kind == "retire", F.col("requested_at"))).alias("retire_at"),
     )
-    stored = table.read()
     if _ON_REQUEST not in stored.columns:
         stored = stored.withColumn(_ON_REQUEST, F.lit(False))
 
@@ -40,4 +46,4 @@ def apply_requests(lake: Lake, batch: Batch) -> None:
     retires = retire_at.isNotNull() & (is_live() | (F.col(_ON_REQUEST) & (retire_at < F.col("deleted_at"))))
     kept = lookup(stored, decisions, keys).where(~F.col("purge").eqNullSafe(True))
     edited = edit_where(kept, retires, {"updated_at": retire_at, "deleted_at": retire_at, _ON_REQUEST: F.lit(True)})
-    table.replace(edited.select(*stored.columns), **batch.marks)
+    return edited.select(*stored.columns)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snaplake.functions.times import microseconds
 from snaplake.sources.files import Files
-from snaplake.sources.scratch import scratch_path
+from snaplake.sources.scratch import temporary_folder
 
 DELIVERIES = 3
 
@@ -23,11 +23,10 @@ class Inbox:
 
     def __init__(self, rows: DataFrame, delivery: Column) -> None:
         spark = rows.sparkSession
-        self._root = scratch_path(spark, "inbox")
+        self._root = temporary_folder(spark, "inbox")
         self._files = Files(spark, self._root)
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{self._root}/waiting")
         self._files.make_folder(f"{self._root}/arrived")
-        self._files.remove_at_exit(self._root)
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         self.stream = reader.parquet(f"{self._root}/arrived")
 

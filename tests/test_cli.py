@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from snaplake.cli import main
@@ -75,6 +76,19 @@ def test_upkeep_commands_work_on_an_adopted_table(spark, run, lake, tmp_path, ca
     assert capsys.readouterr().out.count("/write=") == 4
 
 
+@pytest.mark.parametrize("partition_by", [["state"], ["country", "state", "city"]])
+def test_a_table_that_duckdb_wrote_is_imported_exactly(spark, run, lake, tmp_path, partition_by):
+    states = [None, "", "01", "São Paulo", "a/b=c+d%20"]
+    rows = table_of(spark, live(None), *(tombstone(number, state=state) for number, state in enumerate(states)))
+    with_uuids = duckdb.from_arrow(rows.toArrow()).select("* REPLACE (id::UUID AS id)")
+    with_uuids.to_parquet(str(tmp_path / "theirs"), partition_by=partition_by)
+    (tmp_path / "settings.json").write_text(json.dumps({"partition_by": partition_by}))
+    assert run("import-duckdb", tmp_path / "theirs", "--settings", tmp_path / "settings.json") == 0
+    assert_same_rows(lake.silver.read(), rows)
+    with pytest.raises(FileExistsError):
+        run("import-duckdb", tmp_path / "theirs")
+
+
 def test_named_queries_are_listed_and_run(spark, small_tables, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == sorted(catalogue())

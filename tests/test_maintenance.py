@@ -1,5 +1,7 @@
 """Operators' edits by key set, and upkeep of the stored table."""
 
+from pathlib import Path
+
 import pytest
 
 from snaplake import BREWERIES
@@ -46,10 +48,15 @@ def test_edits_by_slices_of_keys_provoke_all_four_kinds_of_change(spark):
     )
 
 
-def test_no_purged_row_remains_in_the_current_files(spark, lake):
-    lake.silver.replace(table_of(spark, live(1), tombstone(1, state="South"), live(2)))
-    maintenance.purge(lake, requests_of(spark, (uuid(1), "purge")))
-    assert_same_rows(spark.read.parquet(*lake.silver.read().inputFiles()).select("id"), [(uuid(2),)])
+def test_a_purge_rewrites_only_the_partitions_that_held_the_key(spark, lake):
+    lake.silver.replace(table_of(spark, live(1), tombstone(1, state=None), live(2), live(3, state="Apart")))
+    before = set(lake.silver.read().inputFiles())
+    for _ in range(2):
+        maintenance.purge(lake, requests_of(spark, (uuid(1), "purge")))
+    after = set(lake.silver.read().inputFiles())
+    assert_same_rows(spark.read.parquet(*after).select("id"), [(uuid(2),), (uuid(3),)])
+    assert [Path(path).parent.name for path in before & after] == ["state=Apart"]
+    assert lake.silver.version_number() == 2
 
 
 def test_each_edit_applies_once_and_moves_the_row_to_its_new_partition(spark, lake):

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from snaplake import RecordSchema, Settings
-from snaplake.sources.scratch import materialize, scratch_path
+from snaplake.sources.scratch import materialize, shared_folder
 
 
 def test_a_settings_file_can_describe_another_collection():
@@ -40,4 +40,4 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "frame")
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -21,6 +21,7 @@ from tests.builders import (
     records_of,
     response,
     responses_of,
+    snapshot_of,
     table_of,
     tombstone,
     uuid,
@@ -119,6 +120,14 @@ def test_the_earliest_retirement_counts_even_if_it_arrives_last(spark, lake):
     assert_same_rows(deleted, [(uuid(1), day(2)), (uuid(2), day(9)), (None, None)])
 
 
+def test_a_merge_can_follow_the_request_stream(spark, lake):
+    lake.silver.replace(table_of(spark, live(1), live(2, state="South")))
+    request = {"id": uuid(1), "request_kind": "retire", "requested_at": day(1)}
+    key_requests.apply_requests(lake, Batch("key_requests", 0, frame(spark, [request], TABLES["key_requests"])))
+    silver.merge_changed_partitions(lake, snapshot_of(spark, listing(1), listing(2, state="South")), day(2))
+    assert_same_rows(lake.silver.read(), [live(1, updated_at=day(2)).values(), live(2, state="South").values()])
+
+
 def test_a_repeated_attempt_counts_once_in_each_of_its_windows(spark, lake):
     attempts = responses_of(spark, [response(1, None, http_status=None), response(2, "[]"), response(3, "[]")])
     inbox = Inbox(attempts, F.explode(F.expr("IF(page = 1, array(0, 1), array(1))")))
