@@ -39,6 +39,7 @@ FIRST_WAVE_PAGES = 1_000
 WAVE_GROWTH = 30
 
 _FAILURES = ("bad_metadata", "request_failed", "empty_first_page")
+_STOPPED = ("truncated", "request_failed", "empty_first_page")
 _REPORT = (
     "run_at timestamp_ntz, feed_id bigint, run_dir string, total bigint, planned_pages bigint, landed_pages bigint, "
     "landed_bytes bigint, outcome string, attempts bigint, waited_seconds double, published boolean"
@@ -131,24 +132,32 @@ def _land_pages(lake: Lake, source: PagedSource, run_at: datetime, plans: DataFr
     Returns the plans with their ``stop`` and ``outcome``, and the number of feeds per outcome.
     """
     table, settings = lake.landed(run_at, "pages"), lake.settings
-    first, last, unfinished, stops = 1, FIRST_WAVE_PAGES, plans, []
+    first_page, last_page = 1, FIRST_WAVE_PAGES
+    unfinished, stops_by_wave = plans, []
     while True:
-        requests = page_requests(unfinished, settings.per_page, settings.sort_by, first, last)
+        requests = page_requests(unfinished, settings.per_page, settings.sort_by, first_page, last_page)
         if table.exists():
             requests = requests.join(table.read(), ["feed_id", "page"], "left_anti")
         answers = materialize(_fetch(source, run_at, requests))
-        stop = F.min(F.struct("page", "answered", "attempts", "waited_seconds")).alias("stop")
-        stops.append(answers.where("bytes = 0").groupBy("feed_id").agg(stop))
+        stops_by_wave.append(_stops(answers))
 
-        feeds = plans.join(reduce(DataFrame.union, stops), "feed_id", "left").withColumn("outcome", _outcome(last))
-        tallies = feeds.groupBy("outcome").agg(F.count("*").alias("feeds"), F.count("stop").alias("stops")).collect()
-        new_stops = broadcast_if_few(stops[-1], rows=sum(row.stops for row in tallies))
-        table.append(answers.join(new_stops, "feed_id", "left").where("stop IS NULL OR page < stop.page").drop("stop"))
+        stops = reduce(DataFrame.union, stops_by_wave)
+        feeds = plans.join(stops, "feed_id", "left").withColumn("outcome", _outcome(last_page))
+        outcomes = dict(feeds.groupBy("outcome").count().collect())
+
+        stopped_feeds = sum(outcomes.get(outcome, 0) for outcome in _STOPPED)
+        with_stops = answers.join(broadcast_if_few(stops, stopped_feeds), "feed_id", "left")
+        table.append(with_stops.where("stop IS NULL OR page < stop.page").drop("stop"))
 
-        outcomes = {row.outcome: row.feeds for row in tallies}
         if "unfinished" not in outcomes:
             return feeds, outcomes
-        first, last, unfinished = last + 1, last * WAVE_GROWTH, feeds.where("outcome = 'unfinished'")
+        unfinished = feeds.where(F.col("outcome") == "unfinished")
+        first_page, last_page = last_page + 1, last_page * WAVE_GROWTH
+
+
+def _stops(answers: DataFrame) -> DataFrame:
+    stop = F.min(F.struct("page", "answered", "attempts", "waited_seconds"))
+    return answers.where(F.col("bytes") == 0).groupBy("feed_id").agg(stop.alias("stop"))
 
 
 def _outcome(last_requested: int) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaplake.operators.history import payload_changed, runs_missed_before, timeline
+from snaplake.operators.history import missing_from_next_run, payload_changed, runs_missed_before, timeline
 from snaplake.operators.snapshots import RunCalendar
 from snaplake.schema import RecordSchema
 
@@ -96,7 +96,7 @@ def _turnover(records: DataFrame, schema: RecordSchema, calendar: RunCalendar) -
     digested = records.withColumn("digest", F.xxhash64(F.to_json(F.struct(*schema.payload))))
     sightings = timeline(digested, RecordSchema({**keys, "digest": "BIGINT"}, tuple(keys)), calendar)
     now = F.when(~runs_missed_before().eqNullSafe(0), "arrived").when(payload_changed(), "changed").otherwise("same")
-    then = F.when(F.coalesce("next_run_no", F.lit(len(calendar))) > F.col("run_no") + 1, "left")
+    then = F.when(missing_from_next_run(calendar), "left")
     event = F.col("event")
     return (
         sightings.select("feed_id", "run_no", F.posexplode(F.array(now, then)).alias("delay", "event"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.text import phone_digits, tidy_or_null
 from snaplake.operators.graph import connected_components, trace_to_roots
-from snaplake.operators.history import timeline
+from snaplake.operators.history import missing_from_next_run, timeline
 from snaplake.operators.similarity import similar_pairs
 from snaplake.operators.skew import lookup
 from snaplake.operators.snapshots import RunCalendar, has_key
@@ -56,8 +56,7 @@ def successions(records: DataFrame, calendar: RunCalendar) -> DataFrame:
     and neither has a rival.
     """
     arrives_in = F.when(F.col("previous").isNull() & (F.col("run_no") > 0), F.col("run_no"))
-    following = F.col("run_no") + 1
-    leaves_in = F.when(F.coalesce("next_run_no", F.lit(len(calendar))) > following, following)
+    leaves_in = F.when(missing_from_next_run(calendar), F.col("run_no") + 1)
     moves = (
         timeline(records, BREWERIES.narrowed(list(IDENTITY)), calendar)
         .select("id", "payload.*", F.posexplode(F.array(arrives_in, leaves_in)).alias("leaves", "run_no"))

@@ -58,6 +58,11 @@ def payload_changed() -> Column:
     return F.col("previous").isNotNull() & (F.col("payload") != F.col("previous"))
 
 
+def missing_from_next_run(calendar: RunCalendar) -> Column:
+    """Whether there is a next run and it lacks the key."""
+    return F.coalesce("next_run_no", F.lit(len(calendar))) > F.col("run_no") + 1
+
+
 def replay(
     records: DataFrame,
     stored: DataFrame,
@@ -72,24 +77,19 @@ def replay(
     key's history is reduced to those. A live row is soft-deleted by the ``delete_after``-th consecutive run that lacks
     it. The added column ``missed_runs`` counts the runs since the key was last seen.
     """
-    so_far = in_run_order(schema.keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rewritten = payload_changed() | (runs_missed_before() >= delete_after)
-    summary = F.struct(
-        F.first("run_no").over(so_far).alias("first_run_no"),
-        F.max(F.when(rewritten, F.col("run_no"))).over(so_far).alias("changed_run_no"),
-        F.col("run_no").alias("last_run_no"),
-        "payload",
-    )
-    histories = timeline(records, schema, calendar, order).withColumn("seen", summary)
-    summaries = histories.where(F.col("next_run_no").isNull()).select(*schema.keys, "seen")
-
+    summaries = _summarise_keys(timeline(records, schema, calendar, order), schema.keys, delete_after)
     is_new, is_seen = F.col("stored").isNull(), F.col("seen").isNotNull()
-    first_run_no, last_run_no = F.col("seen.first_run_no"), F.coalesce("seen.last_run_no", F.lit(-1))
-    # This matters only for keys that never changed later, whose first payload is therefore also their last.
-    arrived_changed = F.col("stored") != F.col("seen.payload")
-    written_on_arrival = is_new | ~is_live() | (first_run_no >= delete_after) | arrived_changed
-    written_at = calendar.time_of(F.coalesce("seen.changed_run_no", F.when(written_on_arrival, first_run_no)))
+    first_run_no = F.col("seen.first_run_no")
+    # A stored key that no run holds was last seen just before the first of them.
+    last_run_no = F.coalesce("seen.last_run_no", F.lit(-1))
+
+    # The first appearance matters only if nothing rewrote the row later, and then the last payload is also the first.
+    was_tombstone = ~is_live() | (first_run_no >= delete_after)
+    written_on_arrival = is_new | was_tombstone | (F.col("stored") != F.col("seen.payload"))
+    written_at = calendar.time_of(F.coalesce("seen.rewritten_run_no", F.when(written_on_arrival, first_run_no)))
+    # This is null if the run that would delete the row has not happened yet.
     deleted_at = F.when(is_seen | is_live(), calendar.time_of(last_run_no + delete_after))
+
     replayed = outer_join(pack_stored(stored, schema), summaries, schema.keys).withColumns(
         {
             "payload": F.coalesce("seen.payload", "stored"),
@@ -102,6 +102,22 @@ def replay(
     return unpack_payload(replayed, schema, [*stored.columns, "missed_runs"])
 
 
+def _summarise_keys(timelines: DataFrame, keys: Sequence[str], delete_after: int) -> DataFrame:
+    """Per key, the struct ``seen``: its first and last run, its last payload, and its last update or reinstatement.
+
+    Running aggregates, read off at the key's last row, reuse the sort of the timeline.
+    """
+    so_far = in_run_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rewritten = payload_changed() | (runs_missed_before() >= delete_after)
+    seen = F.struct(
+        F.first("run_no").over(so_far).alias("first_run_no"),
+        F.max(F.when(rewritten, F.col("run_no"))).over(so_far).alias("rewritten_run_no"),
+        F.col("run_no").alias("last_run_no"),
+        "payload",
+    )
+    return timelines.withColumn("seen", seen).where(F.col("next_run_no").isNull()).select(*keys, "seen")
+
+
 def change_events(records: DataFrame, schema: RecordSchema, calendar: RunCalendar) -> DataFrame:
     """One row per run and key that is ``new``, ``updated``, ``deleted`` or ``reinserted``, with that run's payload."""
     on_arrival = (
@@ -109,8 +125,7 @@ def change_events(records: DataFrame, schema: RecordSchema, calendar: RunCalenda
         .when(runs_missed_before() > 0, "reinserted")
         .when(payload_changed(), "updated")
     )
-    following = F.col("run_no") + 1
-    on_leaving = F.when(F.coalesce("next_run_no", F.lit(len(calendar))) > following, "deleted")
+    on_leaving = F.when(missing_from_next_run(calendar), "deleted")
     events = timeline(records, schema, calendar).select(
         *schema.keys, "run_no", "payload", F.posexplode(F.array(on_arrival, on_leaving)).alias("delay", "change_type")
     )

@@ -23,27 +23,20 @@ _GRID_STEP = 4
 # Distances count in whole metres, so a search must go half a metre further, and a little more for floating point.
 _MARGIN_M = 0.501
 
-# All points in a cube of this side are 0 whole metres apart.
-_SPECK_M = 0.25
+# The side of a spot: a cube so small that all points in it are 0 whole metres apart.
+_SPOT_M = 0.25
 
 
 def nearest_neighbours(points: DataFrame, count: int, within_m: int) -> DataFrame:
     """For each ``(id, point)``, up to ``count`` others within ``within_m`` whole metres; ties go to the smaller id."""
     points = materialize(points)
     # Of the points at one very position, only the smallest few ids can be anybody's neighbours.
-    position = ["point.latitude", "point.longitude"]
-    targets = top_per_group(points, position, ["id"], count + 1).drop("rank")
-
-    # Distance cannot tell apart the points of a crowded speck, so no reach is short enough for them. But they want
-    # no id above the speck's own smallest few. The speck searches once under that bound, on behalf of them all.
-    speck = cube_of(F.col("point"), _SPECK_M)
-    crowds = top_per_group(points.withColumn("speck", speck), ["speck"], ["id"], count + 1).where(F.col("rank") > count)
-    searching = _with_reach(points, count, within_m).withColumn("speck", speck)
-    delegates = crowds.select("speck", F.col("id").alias("delegate"))
-    members = materialize(lookup(searching, delegates, ["speck"]).drop("speck"))
+    targets = top_per_group(points, ["point.latitude", "point.longitude"], ["id"], count + 1).drop("rank")
+    members = materialize(_with_delegate(_with_reach(points, count, within_m), points, count))
+
     on_its_own = F.col("delegate").isNull()
     searchers = members.where(on_its_own | (F.col("id") == F.col("delegate"))).withColumn(
-        "reach", F.when(on_its_own, F.col("reach")).otherwise(_MARGIN_M + _SPECK_M * math.sqrt(3))
+        "reach", F.when(on_its_own, F.col("reach")).otherwise(_MARGIN_M + _SPOT_M * math.sqrt(3))
     )
     found = _search(searchers, targets, within_m).where(on_its_own | (F.col("neighbour_id") <= F.col("delegate")))
 
@@ -72,6 +65,19 @@ def _with_reach(points: DataFrame, count: int, within_m: int) -> DataFrame:
     )
 
 
+def _with_delegate(rows: DataFrame, points: DataFrame, count: int) -> DataFrame:
+    """Add the ``delegate`` that searches on behalf of all points of a crowded spot; null for a point elsewhere.
+
+    A spot with more than ``count`` points gives each of them enough neighbours at distance 0, so ids alone decide, and
+    no reach would be short enough to keep them from all finding each other. None of them can want an id above the
+    spot's own ``count + 1`` smallest. The greatest of those is the delegate, which searches once under that bound.
+    """
+    spot = cube_of(F.col("point"), _SPOT_M).alias("spot")
+    smallest = top_per_group(points.select("id", spot), ["spot"], ["id"], count + 1)
+    delegates = smallest.where(F.col("rank") > count).select("spot", F.col("id").alias("delegate"))
+    return lookup(rows.select("*", spot), delegates, ["spot"]).drop("spot")
+
+
 def _search(searchers: DataFrame, targets: DataFrame, within_m: int) -> DataFrame:
     """Each searcher with every target in its reach, as ``neighbour_id`` and ``neighbour``."""
     sides = [1]

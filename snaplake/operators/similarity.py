@@ -36,7 +36,11 @@ def similar_pairs(rows: DataFrame, key: str, block: Sequence[str], text: str, ma
     item = F.struct("entry", "tiles")
     same = entries.where("shared").select(item.alias("a"), item.alias("b"), F.lit(0).alias("distance"))
     matches = _similar_entries(entries.select(item.alias("item")), max_edits).unionByName(same)
+    return _key_pairs(matches, members, entries)
 
+
+def _key_pairs(matches: DataFrame, members: DataFrame, entries: DataFrame) -> DataFrame:
+    """Spell out matching texts as the pairs of their keys, one pair of tiles at a time."""
     tiled = lookup(members, entries.where(F.col("tiles") > 1), ["entry"]).select(
         "key", "entry", F.pmod(F.xxhash64("key"), F.coalesce("tiles", F.lit(1))).alias("tile")
     )

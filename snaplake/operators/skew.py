@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot from about this many rows.
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 100_000
 
 # How many rows of a key at the threshold the probe expects to see.
 _PROBED_ROWS = 50

@@ -49,6 +49,7 @@ class RunCalendar:
         return local_frame(spark, list(enumerate(self.runs)), "run_no int, run_at timestamp_ntz")
 
     def _times(self) -> Column:
+        """All start times as one array constant, built from a single literal however many runs there are."""
         texts = F.split(F.lit(",".join(run.isoformat() for run in self.runs)), ",") if self.runs else F.array()
         return texts.cast("array<timestamp_ntz>")
 
