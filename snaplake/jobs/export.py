@@ -13,40 +13,41 @@ from snaplake.operators.snapshots import has_key
 from snaplake.schema import RecordSchema
 from snaplake.settings import PER_PAGE
 from snaplake.sources.files import Files
-from snaplake.sources.scratch import materialize
 
-
-def paginate(stored: DataFrame, schema: RecordSchema, per_page: int = PER_PAGE) -> DataFrame:
-    """Cut the live rows into pages by ascending key. Each page has its range of keys and a JSON array as ``body``."""
-    rows = stored.where(is_live() & has_key(schema.keys)).select(*schema.names)
-    in_order = F.sort_array(F.collect_list(F.struct("_position", F.struct(*schema.names).alias("record"))))
-    return (
-        number_rows(rows, schema.keys, "_position")
-        .groupBy(F.expr(f"(_position - 1) DIV {per_page} + 1").alias("page"))
-        .agg(
-            F.count("*").cast("int").alias("record_count"),
-            F.min(schema.keys[0]).alias("first_id"),
-            F.max(schema.keys[0]).alias("last_id"),
-            F.to_json(in_order["record"], {"ignoreNullFields": "false"}).alias("body"),
-        )
-    )
+# About 20 MB of full pages.
+PAGES_PER_FILE = 250
 
 
 def export_pages(
-    stored: DataFrame, schema: RecordSchema, target: str, per_page: int = PER_PAGE, pages_per_file: int = 1_000
+    stored: DataFrame, schema: RecordSchema, target: str, per_page: int = PER_PAGE, pages_per_file: int = PAGES_PER_FILE
 ) -> DataFrame:
-    """Write the pages as text under the new folder ``target``, and return their index.
+    """Write the live rows by ascending key as pages under the new folder ``target``; return each page's key range.
 
     The file in ``pages/first_page=N`` holds page N and those after it, one JSON array per line; ``pages_per_file=1``
     gives every page a file of its own. ``metadata.json`` is written last, so an export that has it is whole.
     """
-    pages = materialize(paginate(stored, schema, per_page))
-    first_page = F.col("page") - (F.col("page") - 1) % pages_per_file
-    by_file = pages.withColumn("first_page", first_page).repartition("first_page")
-    lines = by_file.sortWithinPartitions("first_page", "page").select("first_page", "body")
-    lines.write.partitionBy("first_page").text(f"{target}/pages")
-
-    total = pages.agg(F.sum("record_count")).first()[0] or 0
-    metadata = {"total": total, "per_page": per_page, "pages_per_file": pages_per_file}
+    rows = stored.where(is_live() & has_key(schema.keys)).select(*schema.names)
+    paged = number_rows(rows, schema.keys, "_position").selectExpr("*", f"(_position - 1) DIV {per_page} + 1 AS _page")
+    _page_bodies(paged, schema, pages_per_file).write.partitionBy("first_page").text(f"{target}/pages")
+
+    metadata = {"total": paged.count(), "per_page": per_page, "pages_per_file": pages_per_file}
     Files(stored.sparkSession, target).write_text(f"{target}/metadata.json", json.dumps(metadata))
-    return pages.drop("body")
+    return paged.groupBy(F.col("_page").alias("page")).agg(
+        F.count("*").cast("int").alias("record_count"),
+        F.min(schema.keys[0]).alias("first_id"),
+        F.max(schema.keys[0]).alias("last_id"),
+    )
+
+
+def _page_bodies(paged: DataFrame, schema: RecordSchema, pages_per_file: int) -> DataFrame:
+    """One shuffle brings the rows of a file together, and its pages are then put together in place."""
+    first_page = F.col("_page") - (F.col("_page") - 1) % pages_per_file
+    in_order = F.sort_array(F.collect_list(F.struct("_position", F.struct(*schema.names).alias("record"))))
+    return (
+        paged.withColumn("first_page", first_page)
+        .repartition("first_page")
+        .groupBy("first_page", "_page")
+        .agg(F.to_json(in_order["record"], {"ignoreNullFields": "false"}).alias("body"))
+        .sortWithinPartitions("first_page", "_page")
+        .select("first_page", "body")
+    )

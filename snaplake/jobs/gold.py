@@ -46,7 +46,7 @@ def apply_changes(lake: Lake, matches: DataFrame, run_at: datetime) -> DataFrame
     with its new counts, so applying a run again changes nothing and returns the same figures.
     """
     ledgers = {}
-    with cached(matches.where(is_change())) as changes:
+    with cached(matches.where(is_change()).select("change_type", "stored", "incoming")) as changes:
         for mart, columns in lake.settings.marts.items():
             table, ledger = lake.gold(mart), lake.by_run(f"logs/{mart}_movements")
             if table.mark("applied_run", "") < run_at.isoformat():

@@ -67,11 +67,9 @@ def expire_tombstones(lake: Lake, cutoff: datetime) -> DataFrame:
     is_expired = F.col("deleted_at") < moment(cutoff)
     expired = stored.where(is_expired)
     if not expired.isEmpty():
-        if archive.exists():
-            archived = archive.read()
-            expired = lookup(expired, archived.distinct(), archived.columns, "left_anti")
-        archive.append(expired)
-        lake.silver.replace(stored.where(is_live() | ~is_expired))
+        archived = archive.read_or_empty(expired.schema)
+        archive.append(lookup(expired, archived.distinct(), archived.columns, "left_anti"))
+        lake.silver.update_partitions(expired, lambda rows: rows.where(is_live() | ~is_expired))
     return stored.groupBy(*lake.settings.partition_by).agg(
         F.count_if(is_live()).alias("live_rows"),
         F.count_if(~is_expired).alias("kept_tombstones"),

@@ -12,8 +12,8 @@ from snaplake.schema import RecordSchema
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
-# Volumes drift by a percent or two from day to day even in a feed that has happened to be steady.
-_VOLUME_NOISE = 0.02
+# About this share of a feed's records comes or goes between two runs, even in a feed that has happened to be steady.
+_USUAL_TURNOVER = 0.02
 
 
 def feed_metrics(records: DataFrame, schema: RecordSchema, calendar: RunCalendar) -> DataFrame:
@@ -60,16 +60,12 @@ def anomaly_scores(
     Until a metric has ``min_history`` values behind it, it has no score.
     """
     before = Window.partitionBy("feed_id", "metric").orderBy("run_no").rowsBetween(-memory, -1)
-    expected, base = F.col("expected"), F.col("base")
-    smoothed_rate = (expected * base + 1) / (base + 2)
-    rate_noise = F.sqrt(smoothed_rate * (1 - smoothed_rate) / base)
-    volume_noise = _VOLUME_NOISE * expected + F.sqrt(_VOLUME_NOISE * expected + 1)
-    chance = F.coalesce(rate_noise, volume_noise)
+    expected = F.col("expected")
     spread = _MAD_TO_SIGMA * _median(F.transform("history", lambda value: F.abs(value - expected)))
     scored = (
         metrics.withColumn("history", F.collect_list("value").over(before))
         .withColumn("expected", F.when(F.size("history") >= min_history, _median(F.col("history"))))
-        .withColumn("score", F.abs(F.col("value") - expected) / F.greatest(spread, chance))
+        .withColumn("score", F.abs(F.col("value") - expected) / F.greatest(spread, _chance_deviation()))
     )
     return (
         scored.groupBy("feed_id", "run_no")
@@ -90,6 +86,24 @@ def anomaly_scores(
     )
 
 
+def _chance_deviation() -> Column:
+    """How far a metric strays from what is ``expected`` when nothing is wrong, which is at least half a record.
+
+    Turnover is drawn anew in every run. The volume and the null rates move only through the few records that turn over.
+    """
+    expected, base = F.col("expected"), F.col("base")
+
+    def in_records(variance: Column) -> Column:
+        return F.sqrt(variance + 0.25)
+
+    binomial_variance = base * expected * (1 - expected)
+    return (
+        F.when(F.col("metric") == "volume", _USUAL_TURNOVER * expected + in_records(_USUAL_TURNOVER * expected))
+        .when(F.col("metric").startswith("null_rate"), in_records(2 * _USUAL_TURNOVER * binomial_variance) / base)
+        .otherwise(in_records(F.greatest(binomial_variance, _USUAL_TURNOVER * base)) / base)
+    )
+
+
 def _turnover(records: DataFrame, schema: RecordSchema, calendar: RunCalendar) -> DataFrame:
     """Per feed and run after the first, the keys that stayed, changed, arrived and left. Only digests are shuffled."""
     keys = {"feed_id": "BIGINT", **{key: schema.fields[key] for key in schema.keys}}

@@ -13,6 +13,7 @@ from snaplake.operators.merge import is_live
 from snaplake.operators.skew import lookup
 from snaplake.operators.snapshots import has_key
 from snaplake.schema import AUDIT_COLUMNS, RecordSchema
+from snaplake.sources.scratch import materialize
 
 
 def squeeze_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -83,7 +84,7 @@ def repaired_rows(survivors: DataFrame, schema: RecordSchema) -> DataFrame:
 
 def discarded_rows(stored: DataFrame, survivors: DataFrame, schema: RecordSchema) -> DataFrame:
     """The rows that a repair drops, each with a ``reason`` and the number of identical ``copies`` dropped."""
-    contested = survivors.where(F.col("source_rows") > 1).select(*schema.keys, "survivor")
+    contested = materialize(survivors.where(F.col("source_rows") > 1).select(*schema.keys, "survivor"))
     survives = F.struct(*schema.payload, *AUDIT_COLUMNS).eqNullSafe(F.col("survivor"))
     return (
         lookup(stored, contested, schema.keys)

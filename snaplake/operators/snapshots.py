@@ -13,6 +13,7 @@ from snaplake.functions.times import moment
 from snaplake.operators.skew import hot_key_filter, lookup
 from snaplake.schema import RecordSchema
 from snaplake.session import local_frame
+from snaplake.sources.scratch import materialize
 
 # More than ten years of hourly runs.
 MAX_RUNS = 100_000
@@ -100,10 +101,10 @@ def key_offenders(records: DataFrame, keys: Sequence[str], order: Sequence[str])
     """The records whose key is null or occurs more than once in their run.
 
     ``reason`` is ``null_id`` or ``superseded`` for those that a merge leaves out, and null for the copy it uses.
-    Only keys and positions are aggregated to find them.
+    Only keys and positions are shuffled to find them, and the whole records only if the offenders are many.
     """
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     groups = records.groupBy("run_at", *keys).agg(F.count("*").alias("_copies"), F.max(position).alias("_kept"))
-    suspects = groups.where((F.col("_copies") > 1) | ~has_key(keys))
+    suspects = materialize(groups.where((F.col("_copies") > 1) | ~has_key(keys)))
     reason = F.when(~has_key(keys), "null_id").when(position != F.col("_kept"), "superseded")
     return lookup(records, suspects, ["run_at", *keys], "inner").select(*records.columns, reason.alias("reason"))

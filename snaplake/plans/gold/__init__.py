@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.jobs import gold, silver
 from snaplake.jobs.export import export_pages
-from snaplake.operators.marts import count_history, largest_members, level_rollup, monthly_flow
+from snaplake.operators.marts import count_history, largest_members, level_rollup, mart_columns, monthly_flow
 from snaplake.operators.merge import match
 from snaplake.plans.inputs import (
     first_snapshot,
@@ -39,8 +39,9 @@ def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring both gold tables up to the next snapshot from its changes alone, and show the movement of each group."""
     lake = lake_with_table(spark, data_dir)
     gold.publish(lake)
-    snapshot, run_at = first_snapshot(spark, data_dir)
-    return gold.apply_changes(lake, match(snapshot, silver.current_rows(lake), BREWERIES), run_at)
+    counted = BREWERIES.narrowed(mart_columns())
+    snapshot, run_at = first_snapshot(spark, data_dir, *counted.payload)
+    return gold.apply_changes(lake, match(snapshot, silver.current_rows(lake), counted), run_at)
 
 
 def gold_count_history(spark: SparkSession, data_dir: str) -> DataFrame:

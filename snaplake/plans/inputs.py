@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,17 +58,17 @@ def kept_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RunCalenda
     return records, RunCalendar.of(records)
 
 
-def first_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, datetime]:
+def first_snapshot(spark: SparkSession, data_dir: str, *fields: str) -> tuple[DataFrame, datetime]:
     """The oldest kept snapshot, which is the next one for the stored table, and its run; empty if none is kept."""
     records = load(spark, data_dir, "snapshot_records")
     run_at = first_run(records) or EPOCH
-    return as_snapshot(of_run(records, run_at), BREWERIES), run_at
+    return _snapshot(records, run_at, fields), run_at
 
 
 def last_snapshot(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """The newest kept snapshot. If ``fields`` are named, only they and the id are read."""
+    """The newest kept snapshot."""
     records = load(spark, data_dir, "snapshot_records")
-    return as_snapshot(of_run(records, last_run(records)), BREWERIES.narrowed(list(fields)) if fields else BREWERIES)
+    return _snapshot(records, last_run(records), fields)
 
 
 def published_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +101,8 @@ def restore_run(lake: Lake, pages: DataFrame, run_at: datetime, publish: bool =
     lake.landed(run_at, "pages").replace(of_run(pages, run_at))
     if publish:
         lake.publish(run_at)
+
+
+def _snapshot(records: DataFrame, run_at: datetime | None, fields: Sequence[str]) -> DataFrame:
+    """If ``fields`` are named, only they and the id are read."""
+    return as_snapshot(of_run(records, run_at), BREWERIES.narrowed(list(fields)) if fields else BREWERIES)

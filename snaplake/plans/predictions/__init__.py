@@ -13,8 +13,8 @@ from snaplake.models.feed_anomalies import anomaly_scores, feed_metrics
 from snaplake.models.matching import match_scores, pair_features
 from snaplake.models.state import learn_states, suggest_states
 from snaplake.operators.coordinates import COORDINATES
-from snaplake.operators.snapshots import as_snapshot, first_run, last_run, of_run
-from snaplake.plans.inputs import kept_runs, last_snapshot, load
+from snaplake.operators.snapshots import last_run, of_run
+from snaplake.plans.inputs import first_snapshot, kept_runs, last_snapshot, load
 from snaplake.schema import BREWERIES
 from snaplake.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def predict_missing_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_delisting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely each brewery of the oldest snapshot was to be gone from the newest."""
     records = load(spark, data_dir, "snapshot_records")
-    at_first = as_snapshot(of_run(records, first_run(records)), BREWERIES.narrowed(["brewery_type", *CONTACT_FIELDS]))
+    at_first, _ = first_snapshot(spark, data_dir, "brewery_type", *CONTACT_FIELDS)
     remaining = of_run(records, last_run(records)).select("id", F.lit(False).alias("delisted")).distinct()
     listings = materialize(at_first.join(remaining, "id", "left").fillna({"delisted": True}))
     held_out = is_held_out(F.col("id"))
