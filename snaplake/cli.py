@@ -148,8 +148,8 @@ def _query(options: Options) -> None:
 
 def _queries(options: Options) -> None:
     """List the named queries."""
-    for name, query in sorted(catalogue().items()):
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+    summaries = [f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in sorted(catalogue().items())]
+    print("\n".join(summaries))
 
 
 def _lake(options: Options) -> Lake:

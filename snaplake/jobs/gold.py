@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.times import moment
-from snaplake.jobs.silver import current_rows
+from snaplake.jobs.silver import current_rows, last_merged_run
 from snaplake.operators.marts import group_value, live_counts, mart_columns, movements, roll_forward, sum_counts
 from snaplake.operators.merge import is_change
 from snaplake.session import cached
 from snaplake.sources.lake import Lake
+from snaplake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -32,31 +33,34 @@ def publish(lake: Lake, skip_unchanged: bool = False) -> list[str]:
         if not (skip_unchanged and lake.gold(mart).mark("silver_version") == silver_version)
     }
     if marts:
+        marks = {"silver_version": silver_version, "applied_run": last_merged_run(lake).isoformat()}
         with cached(live_counts(current_rows(lake), mart_columns(marts))) as finest:
             for mart, columns in marts.items():
-                lake.gold(mart).replace(sum_counts(finest, columns).repartition(1), silver_version=silver_version)
+                lake.gold(mart).replace(sum_counts(finest, columns).repartition(1), **marks)
     log.info("Gold tables written: %s", list(marts))
     return list(marts)
 
 
-def apply_changes(lake: Lake, matches: DataFrame, run_at: datetime) -> DataFrame:
+def apply_changes(lake: Lake, matches: DataFrame, run_at: datetime) -> None:
     """Update the gold tables from the labelled rows of a merge, without counting the stored table again.
 
-    Returns per group the count before, the rows in and out, and the count after. Each table records the run together
-    with its new counts, so applying a run again changes nothing and returns the same figures.
+    Each table records the last run that its counts reflect, and is left alone if that is this one or a later one.
     """
-    ledgers = {}
     with cached(matches.where(is_change()).select("change_type", "stored", "incoming")) as changes:
         for mart, columns in lake.settings.marts.items():
-            table, ledger = lake.gold(mart), lake.by_run(f"logs/{mart}_movements")
+            table, ledger = lake.gold(mart), _ledger(lake, mart)
             if table.mark("applied_run", "") < run_at.isoformat():
                 rolled = roll_forward(table.read(), movements(changes, columns), columns)
                 ledger.replace_partitions(rolled.withColumn("run_at", moment(run_at)))
                 after = ledger.read(run_at=[run_at]).select(*columns, F.col("count_after").alias("total_count"))
                 remaining = after.where(F.col("total_count") > 0).repartition(1)
                 table.replace(remaining, applied_run=run_at.isoformat(), silver_version=None)
-            ledgers[mart] = ledger.read(run_at=[run_at]).drop("run_at")
-    return _stack(lake, ledgers)
+
+
+def applied_movements(lake: Lake, run_at: datetime) -> DataFrame:
+    """What ``apply_changes`` did for a run: per group the count before, the rows in and out, and the count after."""
+    by_mart = {mart: _ledger(lake, mart).read(run_at=[run_at]) for mart in lake.settings.marts}
+    return _stack(lake, by_mart).drop("run_at")
 
 
 def counts(lake: Lake) -> DataFrame:
@@ -75,6 +79,10 @@ def report(lake: Lake) -> DataFrame:
     return counts(lake).withColumn("sort_position", position.cast("bigint")).orderBy("mart", "sort_position")
 
 
+def _ledger(lake: Lake, mart: str) -> Table:
+    return lake.by_run(f"logs/{mart}_movements", clustered=True)
+
+
 def _stack(lake: Lake, frames: dict[str, DataFrame]) -> DataFrame:
     def labelled(mart: str) -> DataFrame:
         columns = lake.settings.marts[mart]

@@ -101,7 +101,7 @@ def merge_snapshot(lake: Lake, snapshot: DataFrame, run_at: datetime) -> MergeCo
 def salvage(lake: Lake, run_at: datetime) -> MergeCounts | None:
     """Upsert the usable records of an incomplete or drifted run, and delete nothing.
 
-    The run does not count as merged, so it can still be completed and merged in full.
+    The table then counts as merged up to just before the run, which can thus still be completed and merged in full.
     """
     if run_at <= last_merged_run(lake):
         return None
@@ -109,7 +109,8 @@ def salvage(lake: Lake, run_at: datetime) -> MergeCounts | None:
     with cached(judge_pages(lake.landed(run_at, "pages").read(), schema)) as judged:
         lake.landed(run_at, "quarantine").replace(rejects(judged))
         snapshot = as_snapshot(judged.where(F.col("verdict") == "ok"), schema, READING_ORDER)
-        return _replace_if_changed(lake, merge(snapshot, current_rows(lake), schema, run_at, delete_absent=False), None)
+        upserted = merge(snapshot, current_rows(lake), schema, run_at, delete_absent=False)
+        return _replace_if_changed(lake, upserted, run_at - datetime.resolution)
 
 
 def backfill(lake: Lake, records: DataFrame, order: Sequence[str] = ("record_id",)) -> int:
@@ -164,12 +165,12 @@ def _partition_actions(merged: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _replace_if_changed(lake: Lake, merged: DataFrame, merged_run: datetime | None) -> MergeCounts:
+def _replace_if_changed(lake: Lake, merged: DataFrame, merged_run: datetime) -> MergeCounts:
     with cached(merged):
         counts = MergeCounts(**change_counts(merged).first().asDict())
         _refuse_mass_delete(lake, counts)
         if counts.changed:
-            marks = {"merged_run": merged_run.isoformat(), "merge_counts": asdict(counts)} if merged_run else {}
+            marks = {"merged_run": merged_run.isoformat(), "merge_counts": asdict(counts)}
             lake.silver.replace(merged.drop("change_type"), **marks)
     log.info("%s the stored table: %s", "Replaced" if counts.changed else "Kept", counts)
     return counts

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.operators.skew import lookup
@@ -83,21 +83,47 @@ def _similar_entries(items: DataFrame, max_edits: int) -> DataFrame:
         settled.append(sized.where(~F.col("crowded")))
         if sized.where("crowded").isEmpty():
             break
-        pending = _cut(sized.where("crowded"), max_edits)
+        pending = _cut(_without_shared_ends(sized.where("crowded")), max_edits)
+    return _compare(reduce(DataFrame.unionByName, settled), max_edits)
 
-    small = reduce(DataFrame.unionByName, settled)
-    shorts = small.where("short").select("bucket", F.col("item").alias("a"))
-    longs = small.where(~F.col("short")).select("bucket", F.col("item").alias("b"))
+
+def _compare(small: DataFrame, max_edits: int) -> DataFrame:
+    """Compare the two sides of small buckets: first their rests, which are short, and only then the whole texts."""
+    shorts = small.where("short").selectExpr("bucket", "item AS a", "rest AS a_rest")
+    longs = small.where("NOT short").selectExpr("bucket", "item AS b", "rest AS b_rest")
     a, b = F.col("a.entry.text"), F.col("b.entry.text")
+    in_order = (F.length("a_rest") < F.length("b_rest")) | (F.col("a_rest") < F.col("b_rest"))
+    same_block = F.col("a.entry.block") == F.col("b.entry.block")
+    promising = in_order & (F.levenshtein("a_rest", "b_rest", max_edits) >= 0) & same_block
+    # Two filters would not do: the optimizer is free to run the costly one first.
+    distance = F.when(promising, F.levenshtein(a, b, max_edits))
     return (
         shorts.join(longs, "bucket")
-        .where((F.col("a.entry.block") == F.col("b.entry.block")) & ((F.length(a) < F.length(b)) | (a < b)))
-        .select("a", "b", F.levenshtein(a, b, max_edits).alias("distance"))
+        .select("a", "b", distance.alias("distance"))
         .where(F.col("distance") > 0)
         .distinct()
     )
 
 
+def _without_shared_ends(crowded: DataFrame) -> DataFrame:
+    """Take the start and the end that a whole bucket shares out of its rests.
+
+    That changes no distance, and pieces from there would only copy the bucket without splitting it.
+    """
+
+    def shared_start(text: Column) -> Column:
+        first, last = F.split(F.min(text), ""), F.split(F.max(text), "")
+        agree = F.zip_with(first, last, lambda ours, theirs: ours.eqNullSafe(theirs))
+        return F.least(F.array_position(F.array_append(agree, False), False).cast("int") - 1, F.min("width"))
+
+    head = shared_start(F.col("rest"))
+    tail = F.least(shared_start(F.reverse("rest")), F.min("width") - head)
+    ends = crowded.groupBy("bucket").agg(head.alias("head"), (head + tail).alias("shared"))
+    middle = F.substr("rest", F.col("head") + 1, F.length("rest") - F.col("shared"))
+    width = F.col("width") - F.col("shared")
+    return lookup(crowded, ends, ["bucket"], "inner").withColumns({"rest": middle, "width": width})
+
+
 def _cut(crowded: DataFrame, max_edits: int) -> DataFrame:
     """Send each row to one sub-bucket per piece that it could share, and take that piece out of its rest.
 

@@ -28,7 +28,11 @@ _AT_ONCE = 6
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every run of the response log, and tell per feed what landed, how it ended and if the run was published."""
+    """Land every run of the response log, and tell per feed what landed, how it ended and if the run was published.
+
+    The log stands in for the source, so only the answers that a correct client would ask for count. The outcomes are
+    explained in ``snaplake.jobs.bronze``.
+    """
     responses = load(spark, data_dir, "api_responses")
     reports = bronze.ingest_runs(new_lake(spark), RecordedSource(responses), RunCalendar.of(responses).runs, _AT_ONCE)
     return reports.drop("attempts", "waited_seconds")
@@ -47,7 +51,10 @@ def bronze_live_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page that the metadata of a run calls for, and whether it has landed or a resumed run must fetch it."""
+    """Every page that the metadata of a run calls for, and whether it has landed or a resumed run must fetch it.
+
+    Metadata without a usable total plans nothing; it is kept in quarantine and counted in a warning.
+    """
     plans = feed_plans(load(spark, data_dir, "bronze_metadata"))
     unusable = new_lake(spark).table("quarantine/metadata")
     unusable.replace(plans.where(F.col("total").isNull()).drop("total", "planned_pages"))
@@ -57,18 +64,28 @@ def page_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run landed everything that it announced. The pointer is set to the latest one that did."""
+    """Whether each run landed everything that it announced. The pointer is set to the latest one that did.
+
+    A merge takes every absent id for deleted, so publishing a short fetch would bury records that still exist. A record
+    count that merely differs from the announced one is reported but does not block the run.
+    """
     metadata, pages = load(spark, data_dir, "bronze_metadata"), pages_to_parse(spark, data_dir)
     return bronze.publish_if_complete(new_lake(spark), metadata, pages)
 
 
 def observed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and kinds of value that the raw pages of each run really hold."""
+    """The fields and kinds of value that the raw pages of each run really hold.
+
+    Nothing is coerced, so a quoted number shows as a string. This is the place to look when a run was refused.
+    """
     return observed_fields(pages_to_parse(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each run departs from the declared schema. The gate's refusal of each such run is logged."""
+    """Where each run departs from the declared schema. The gate's refusal of each such run is logged.
+
+    ``affected`` counts records, or pages for the issue ``unreadable_page``. A clean run has no row.
+    """
     table = new_lake(spark).table("logs/drift")
     table.replace(drift_report(parse_pages(pages_to_parse(spark, data_dir), BREWERIES), BREWERIES))
     report = table.read()
@@ -81,17 +98,27 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page, whether it overlaps the one before because the source shifted while it was read."""
+    """Per page, whether it overlaps the one before because the source shifted while it was read.
+
+    Pages are served by ascending id, so an overlap means that the snapshot may also have missed records.
+    """
     return page_overlaps(pages_to_parse(spark, data_dir))
 
 
 def request_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests, retries, throttling and errors per run and feed, for a dashboard."""
+    """Requests, retries, throttling and errors per run and feed, for a dashboard.
+
+    A failed attempt is a warning, and a page that no attempt brought is an error.
+    """
     return request_summary(load(spark, data_dir, "api_responses"))
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the raw pages of all runs into one typed archive, and return every element with its verdict."""
+    """Compact the raw pages of all runs into one typed archive, and return every element with its verdict.
+
+    Unlike the silver job this never refuses a run: bad pages and records go to quarantine with their text, and unknown
+    fields are passed over. Every copy of a repeated id is kept.
+    """
     lake = new_lake(spark)
     archive.compact(lake, pages_to_parse(spark, data_dir))
     return archive.contents(lake)

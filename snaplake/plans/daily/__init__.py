@@ -24,7 +24,11 @@ class ForcedStop(BaseException):
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take every run of the response log through bronze, silver and gold; return its outcome and the gold counts."""
+    """Take every run of the response log through bronze, silver and gold; return its outcome and the gold counts.
+
+    A ``refreshed`` run has a row for each group of each gold table. One that ends as ``bronze_failed`` or
+    ``silver_refused`` changes no table and has a single row without counts.
+    """
     lake, responses = lake_with_table(spark, data_dir), load(spark, data_dir, "api_responses")
     for run_at in RunCalendar.of(responses).runs:
         daily.refresh(lake, RecordedSource(responses), run_at, retries=_RETRIES)
@@ -57,7 +61,10 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_skip_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the kept snapshots one by one, writing silver and gold only after a change, and return the log."""
+    """Merge the kept snapshots one by one, writing silver and gold only after a change, and return the log.
+
+    Each run's row counts the four kinds of change and the rows afterwards, and tells if the table was ``rewritten``.
+    """
     lake = lake_with_table(spark, data_dir)
     records, calendar = kept_runs(spark, data_dir)
     for run_at in calendar.runs:

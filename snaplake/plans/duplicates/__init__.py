@@ -9,15 +9,24 @@ from snaplake.plans.inputs import kept_runs, last_snapshot
 
 
 def duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of listings in one postal area whose names are at most two edits apart, for review."""
+    """Pairs of listings in one postal area whose names are at most two edits apart, for review.
+
+    Case and stray spaces are ignored, and accents are not. The search is exact: no such pair is missed.
+    """
     return near_identical_names(last_snapshot(spark, data_dir, "name", *POSTAL_AREA))
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of listings that share a phone number or an address, directly or through others."""
+    """Groups of listings that share a phone number or an address, directly or through others.
+
+    A cluster is named after its smallest id. Placeholder phones and incomplete addresses link nothing.
+    """
     return contact_clusters(last_snapshot(spark, data_dir, "phone", *ADDRESS))
 
 
 def id_succession_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breweries that the source deleted and created again under a new id, traced back to their first id."""
+    """Breweries that the source deleted and created again under a new id, traced back to their first id.
+
+    To a merge each of these looks like one closure and one opening. ``hops`` counts the ids that came before.
+    """
     return successions(*kept_runs(spark, data_dir))

@@ -1,7 +1,9 @@
 WITH RECURSIVE contacts AS (
     SELECT id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits,
-        [nullif(lower(trim(regexp_replace(part, ' +', ' ', 'g'), ' ')), '') FOR part IN [country, city, postal_code, street]]
-            AS address
+        [
+            nullif(lower(trim(regexp_replace(part, ' +', ' ', 'g'), ' ')), '')
+            FOR part IN [country, city, postal_code, street]
+        ] AS address
     FROM last_snapshot
 ),
 links AS (

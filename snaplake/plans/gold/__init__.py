@@ -21,14 +21,20 @@ from snaplake.settings import LOCATION_LEVELS, Settings
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the live counts by state and by type, and report both in order."""
+    """Write the live counts by state and by type, and report both in order.
+
+    Values are counted exactly as stored, with null as a group of its own that sorts last.
+    """
     lake = lake_with_partitioned_table(spark, data_dir)
     gold.publish(lake)
     return gold.report(lake)
 
 
 def location_layout_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the table by country, state and city, and publish the live counts at that grain."""
+    """Store the table by country, state and city, and publish the live counts at that grain.
+
+    This layout suits readers who want single cities, at the price of many more files.
+    """
     settings = Settings(partition_by=LOCATION_LEVELS, marts={"location": LOCATION_LEVELS})
     lake = lake_with_partitioned_table(spark, data_dir, settings)
     gold.publish(lake)
@@ -36,22 +42,33 @@ def location_layout_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring both gold tables up to the next snapshot from its changes alone, and show the movement of each group."""
+    """Bring both gold tables up to the next snapshot from its changes alone, and show the movement of each group.
+
+    A row that is updated but stays in its group moves nothing. Groups that reach zero leave the gold tables, but are
+    still shown here.
+    """
     lake = lake_with_table(spark, data_dir)
     gold.publish(lake)
     counted = BREWERIES.narrowed(mart_columns())
     snapshot, run_at = first_snapshot(spark, data_dir, *counted.payload)
-    return gold.apply_changes(lake, match(snapshot, silver.current_rows(lake), counted), run_at)
+    gold.apply_changes(lake, match(snapshot, silver.current_rows(lake), counted), run_at)
+    return gold.applied_movements(lake, run_at)
 
 
 def gold_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both gold tables as of every kept snapshot, with the change from run to run."""
+    """Both gold tables as of every kept snapshot, with the change from run to run.
+
+    A group that any snapshot has gets a row in every run, so that its series has no holes.
+    """
     records, calendar = kept_runs(spark, data_dir)
     return count_history(records, BREWERIES, calendar)
 
 
 def location_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one gold table of live counts at every level of location, by type and in total."""
+    """Publish one gold table of live counts at every level of location, by type and in total.
+
+    A subtotal has nulls in the columns that it sums over; ``location_level`` and ``by_type`` tell them from real ones.
+    """
     rollup = level_rollup(load(spark, data_dir, "silver_breweries"), LOCATION_LEVELS, "brewery_type")
     table = new_lake(spark).gold("location_by_type")
     table.replace(rollup.withColumnsRenamed({"level": "location_level", "is_split": "by_type"}))
@@ -59,16 +76,26 @@ def location_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_cities(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """The cities with most live breweries in each state, with their share of the state."""
+    """The cities with most live breweries in each state, with their share of the state.
+
+    Ties go by name. Breweries without a city are not ranked, but count towards the state.
+    """
     leaders = largest_members(load(spark, data_dir, "silver_breweries"), ["country", "state"], "city", count)
     return leaders.withColumnsRenamed({"rank": "city_rank", "share": "state_share"})
 
 
 def monthly_listing_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings added and removed per state and month, with a running total."""
+    """Listings added and removed per state and month, with a running total.
+
+    The audit times keep no trace of a deletion that was undone, so only standing tombstones count as removals. Rows
+    without a ``created_at`` cannot be placed and are left out.
+    """
     return monthly_flow(load(spark, data_dir, "silver_breweries"), "state")
 
 
 def paged_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the live breweries as JSON pages by ascending id, and return the index of the pages."""
+    """Export the live breweries as JSON pages by ascending id, and return the index of the pages.
+
+    Consumers that were written for the source can read the export in its place.
+    """
     return export_pages(load(spark, data_dir, "silver_breweries"), BREWERIES, f"{new_lake(spark).root}/export")

@@ -1,4 +1,5 @@
-SELECT country, state, row_number() OVER (PARTITION BY country, state ORDER BY total_count DESC, city)::INT AS city_rank,
+SELECT country, state,
+    row_number() OVER (PARTITION BY country, state ORDER BY total_count DESC, city)::INT AS city_rank,
     city, total_count, state_share
 FROM (
     SELECT country, state, city, count(*) AS total_count,

@@ -12,7 +12,10 @@ from snaplake.schema import BREWERIES
 
 
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the inserts, updates, deletes and reinstatements of every run, for downstream consumers."""
+    """Write the inserts, updates, deletes and reinstatements of every run, for downstream consumers.
+
+    Applied in order to an empty table, the feed rebuilds each snapshot. A delete carries no values.
+    """
     records, calendar = kept_runs(spark, data_dir)
     table = new_lake(spark).by_run("silver/change_feed")
     table.replace(history.change_events(records, BREWERIES, calendar))
@@ -20,7 +23,10 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every version of every brewery with the period in which it was valid."""
+    """Write every version of every brewery with the period in which it was valid.
+
+    An absence ends a version just as a change does. The versions without a ``valid_to`` are the newest snapshot.
+    """
     records, calendar = kept_runs(spark, data_dir)
     table = new_lake(spark).table("silver/versions")
     table.replace(history.versions(records, BREWERIES, calendar))
@@ -28,7 +34,11 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each ``lookup`` request with what the directory said about the brewery at the time of the request."""
+    """Answer each ``lookup`` request with what the directory said about the brewery at the time of the request.
+
+    A brewery is ``live`` if the run of that time holds it, ``deleted`` with its last values if only earlier runs do,
+    and ``unknown`` otherwise.
+    """
     records, calendar = kept_runs(spark, data_dir)
     schema = BREWERIES.narrowed(["name", "brewery_type", "state"])
     requests = of_kind(load(spark, data_dir, "key_requests"), "lookup").drop("request_kind").distinct()
@@ -37,18 +47,27 @@ def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every changed field with its old and new value, and whether the change was undone straight away."""
+    """Every changed field with its old and new value, and whether the change was undone straight away.
+
+    Appearances are compared across absences. Coordinates are in the number columns and all else in the text columns.
+    """
     records, calendar = kept_runs(spark, data_dir)
     return history.field_changes(records, BREWERIES, calendar)
 
 
 def group_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How breweries move between types and between states, such as from planning to open to closed."""
+    """How breweries move between types and between states, such as from planning to open to closed.
+
+    Each pair of values has its number of moves, of breweries that made them, and the run of the latest.
+    """
     records, calendar = kept_runs(spark, data_dir)
     return transitions(records, BREWERIES, calendar).withColumnRenamed("moved_keys", "breweries")
 
 
 def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every period in which a brewery was missing from the source, to tell flapping records from real removals."""
+    """Every period in which a brewery was missing from the source, to tell flapping records from real removals.
+
+    A spell is measured in runs, not days. ``returned_at`` is null while it lasts.
+    """
     records, calendar = kept_runs(spark, data_dir)
     return history.absences(records, BREWERIES.keys, calendar)

@@ -30,7 +30,10 @@ def lookup_by_key_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_by_key_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table after all ids with a ``purge`` request are removed for good."""
+    """The stored table after all ids with a ``purge`` request are removed for good.
+
+    No tombstone remains, so an id that the source still serves comes back as new in the next merge.
+    """
     lake = lake_with_table(spark, data_dir)
     maintenance.purge(lake, of_kind(load(spark, data_dir, "key_requests"), "purge"))
     return silver.current_rows(lake)
@@ -51,7 +54,11 @@ def ordered_key_slice(spark: SparkSession, data_dir: str, offset: int = 12, limi
 
 
 def key_edits_then_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the next snapshot would treat the rows after each id's strongest request, and which edits it would undo."""
+    """How the next snapshot would treat the rows after each id's strongest request, and which edits it would undo.
+
+    A purge outranks a retirement, and that a prefix. Rows are counted by ``edit_kind`` and ``change_type``; a purged id
+    that shows as ``new``, say, is one that the source would bring back. Nothing is written.
+    """
     kinds = requested_kinds(load(spark, data_dir, "key_requests"), ["id"], ["purge", "retire", "prefix"])
     strongest = kinds.select("id", F.col("kinds")[0].alias("edit_kind"))
     kind = F.coalesce("edit_kind", F.lit("none"))
@@ -67,7 +74,10 @@ def key_edits_then_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trim every text field of the stored table and collapse its double spaces."""
+    """Trim every text field of the stored table and collapse its double spaces.
+
+    Padded values split partitions and gold groups. The audit times stay, because the source changed nothing.
+    """
     return maintenance.clean_text(lake_with_table(spark, data_dir))
 
 
@@ -77,7 +87,11 @@ def silver_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair a stored table that has null ids, repeated ids and missing or disordered audit times."""
+    """Repair a stored table that has null ids, repeated ids and missing or disordered audit times.
+
+    Each id keeps its most recently updated row, with audit times that span all its ``source_rows``. The rows that are
+    dropped go to quarantine.
+    """
     return maintenance.repair(lake_with_table(spark, data_dir))
 
 

@@ -6,8 +6,10 @@ WITH kinds AS (
 ),
 edited AS (
     SELECT id, deleted_at IS NULL AND kind IS DISTINCT FROM 'retire' AS live,
-        if(kind = 'prefix', struct_update(payload, name := 'TEST_UPDATED_' || name, state := 'TEST_STATE_' || state), payload)
-            AS payload
+        CASE kind
+            WHEN 'prefix' THEN struct_update(payload, name := 'TEST_UPDATED_' || name, state := 'TEST_STATE_' || state)
+            ELSE payload
+        END AS payload
     FROM stored LEFT JOIN kinds USING (id)
     WHERE kind IS DISTINCT FROM 'purge'
 )

@@ -5,5 +5,5 @@ FROM (
     FROM stored
     WHERE id IS NOT NULL
     WINDOW same_id AS (PARTITION BY id)
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, deleted_at DESC NULLS FIRST, payload) = 1
+    QUALIFY row_number() OVER (same_id ORDER BY updated_at DESC NULLS LAST, deleted_at DESC NULLS FIRST, payload) = 1
 )

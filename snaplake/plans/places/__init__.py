@@ -13,17 +13,28 @@ from snaplake.settings import LOCATION_LEVELS
 
 
 def coordinate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live breweries whose coordinates are incomplete, impossible, or over 100 km from the rest of their city."""
+    """Live breweries whose coordinates are incomplete, impossible, or over 100 km from the rest of their city.
+
+    A city needs five usable positions to have a centre. Having no coordinates at all is no issue.
+    """
     live = load(spark, data_dir, "silver_breweries").where(is_live())
     return coordinate_issues(live.select("id", *LOCATION_LEVELS, *COORDINATES), LOCATION_LEVELS)
 
 
 def nearest_breweries(spark: SparkSession, data_dir: str, count: int = 3, within_m: int = 2_000) -> DataFrame:
-    """Each brewery's nearest neighbours in the newest snapshot."""
+    """Each brewery's nearest neighbours in the newest snapshot.
+
+    Distances are whole metres on the globe, whatever the city or country. Listings without a usable position take no
+    part.
+    """
     return nearest_neighbours(located_points(last_snapshot(spark, data_dir, *COORDINATES)), count, within_m)
 
 
 def brewery_districts(spark: SparkSession, data_dir: str, walk_m: int = 300) -> DataFrame:
-    """Walkable districts: chains of breweries that each have at least two others within a short walk."""
+    """Walkable districts: chains of breweries that each have at least two others within a short walk.
+
+    Those are the district's core, and it is named after their smallest id. A brewery near the core belongs to it too;
+    any other has no ``district_id``.
+    """
     points = located_points(last_snapshot(spark, data_dir, *COORDINATES))
     return density_clusters(points, walk_m, min_neighbours=2).withColumnRenamed("cluster_id", "district_id")

@@ -21,7 +21,8 @@ UNION ALL
 SELECT valid.* REPLACE ('far_from_city' AS issue),
     2 * 6371 * asin(least(1, sqrt(
         pow(sin(radians(centre_latitude - latitude) / 2), 2)
-        + cos(radians(latitude)) * cos(radians(centre_latitude)) * pow(sin(radians(centre_longitude - longitude) / 2), 2)
+        + cos(radians(latitude)) * cos(radians(centre_latitude))
+            * pow(sin(radians(centre_longitude - longitude) / 2), 2)
     ))) AS distance_km
 FROM valid JOIN centres USING (country, state, city)
 WHERE distance_km > 100

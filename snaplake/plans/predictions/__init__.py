@@ -20,7 +20,10 @@ from snaplake.sources.scratch import materialize
 
 
 def predict_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a type for the listings that gold counts under null."""
+    """Suggest a type for the listings that gold counts under null.
+
+    The words of a name, such as "brewpub" or "taproom", carry most of the signal.
+    """
     listings = materialize(last_snapshot(spark, data_dir, "name", "brewery_type", *CONTACT_FIELDS))
     held_out = is_held_out(F.col("id"))
     suggested = suggest_types(listings.where(~held_out), listings.where(held_out | F.col("brewery_type").isNull()))
@@ -28,7 +31,10 @@ def predict_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_missing_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a state, and so a partition and a gold group, for the located listings that have none."""
+    """Suggest a state, and so a partition and a gold group, for the located listings that have none.
+
+    Only the coordinates are used, and an empty state counts as none.
+    """
     located = last_snapshot(spark, data_dir, "state", *COORDINATES).where(is_located())
     listings = materialize(located.select("id", *COORDINATES, F.nullif("state", F.lit("")).alias("known_state")))
     held_out = is_held_out(F.col("id"))
@@ -37,7 +43,10 @@ def predict_missing_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_delisting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how likely each brewery of the oldest snapshot was to be gone from the newest."""
+    """Score how likely each brewery of the oldest snapshot was to be gone from the newest.
+
+    The ``risk`` rests on that oldest record alone; ``delisted`` says what then happened.
+    """
     records = load(spark, data_dir, "snapshot_records")
     at_first, _ = first_snapshot(spark, data_dir, "brewery_type", *CONTACT_FIELDS)
     remaining = of_run(records, last_run(records)).select("id", F.lit(False).alias("delisted")).distinct()
@@ -47,7 +56,10 @@ def predict_delisting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the pairs that still wait for review, having learned from the reviewed ones."""
+    """Score the pairs that still wait for review, having learned from the reviewed ones.
+
+    ``match_score`` is the estimated probability that both are one brewery, whichever of them is named first.
+    """
     reviews, stored = load(spark, data_dir, "match_reviews"), load(spark, data_dir, "silver_breweries")
     pairs = materialize(pair_features(reviews, stored))
     to_score = is_held_out(F.least("left_id", "right_id")) | F.col("same_brewery").isNull()
@@ -56,6 +68,10 @@ def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on the runs in which a feed's volume, null rates or turnover depart from its own past."""
+    """Alert on the runs in which a feed's volume, null rates or turnover depart from its own past.
+
+    Each feed and run names the ``metric`` furthest from normal, with its observed and expected value. The first few
+    runs have too little history for a ``score``.
+    """
     records, calendar = kept_runs(spark, data_dir)
     return anomaly_scores(feed_metrics(records, BREWERIES, calendar), calendar)

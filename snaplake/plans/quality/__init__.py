@@ -23,19 +23,30 @@ METADATA_SECTIONS = {"location": "by_state", "brewery_type": "by_type"}
 
 
 def snapshot_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null, repeated and conflicting ids of each snapshot. The rows that a merge would not use go to quarantine."""
+    """The null, repeated and conflicting ids of each snapshot. The rows that a merge would not use go to quarantine.
+
+    Copies that agree are ``repeated`` and harmless. Among ``conflicting`` ones a merge takes ``kept_record_id``, the
+    last that was read.
+    """
     offenders = materialize(key_offenders(load(spark, data_dir, "snapshot_records"), BREWERIES.keys, ["record_id"]))
     new_lake(spark).by_run("quarantine/records").replace(offenders.where(F.col("reason").isNotNull()))
     return quality.key_violations(offenders, BREWERIES)
 
 
 def null_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each snapshot for nulls: ``name`` must have none, and no field may have nothing else."""
+    """Test each snapshot for nulls: ``name`` must have none, and no field may have nothing else.
+
+    A field that is null throughout passes the schema check, yet merging it would wipe that column. Blank text is
+    counted separately and fails nothing.
+    """
     return quality.null_checks(load(spark, data_dir, "snapshot_records"), BREWERIES, required=["name"])
 
 
 def cosmetic_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each run's updates are only stray spaces, which cleaning before the merge would avoid."""
+    """How many of each run's updates are only stray spaces, which cleaning before the merge would avoid.
+
+    Only the ids that a run shares with the one just before are compared.
+    """
     records, calendar = kept_runs(spark, data_dir)
     return quality.cosmetic_changes(records, BREWERIES, calendar)
 
@@ -47,7 +58,10 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_metadata_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold counts of the latest published run beside the counts that the source gave in its metadata."""
+    """The gold counts of the latest published run beside the counts that the source gave in its metadata.
+
+    A group that only one side knows counts 0 on the other. A ``difference`` points at lost pages or stale metadata.
+    """
     run_at = last_run(published_runs(spark, data_dir))
     any_text_id = RecordSchema(dict.fromkeys(["id", *mart_columns()], "VARCHAR"), ("id",))
     records = parse_pages(of_run(pages_to_parse(spark, data_dir), run_at), any_text_id)
@@ -56,12 +70,18 @@ def gold_metadata_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def mass_delete_guard(spark: SparkSession, data_dir: str, max_share: Fraction = Fraction(1, 10)) -> DataFrame:
-    """Hold back each snapshot that lacks an implausible share of the ids of the last accepted one."""
+    """Hold back each snapshot that lacks an implausible share of the ids of the last accepted one.
+
+    A snapshot that was held back never becomes the baseline, so the run after a short fetch is judged fairly.
+    """
     records, calendar = kept_runs(spark, data_dir)
     return quality.deletion_guard(records, BREWERIES.keys, calendar, max_share)
 
 
 def late_record_corrections(spark: SparkSession, data_dir: str, deadline: timedelta = timedelta(hours=24)) -> DataFrame:
-    """What a merge at the deadline would have got wrong because records were loaded after it."""
+    """What a merge at the deadline would have got wrong because records were loaded after it.
+
+    A late record is listed if it wins its id and either brings a missing id or has other values than the punctual one.
+    """
     records, calendar = kept_runs(spark, data_dir)
     return quality.late_corrections(records, BREWERIES, calendar, deadline)

@@ -2,7 +2,9 @@ WITH winners AS (
     SELECT element
     FROM elements JOIN pointer USING (origin, run_at)
     WHERE json_type(element, '$.id') = 'VARCHAR'
-    QUALIFY row_number() OVER (PARTITION BY lower(element ->> '$.id') ORDER BY feed_id DESC, page DESC, array_position DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY lower(element ->> '$.id') ORDER BY feed_id DESC, page DESC, array_position DESC
+    ) = 1
 ),
 paths(mart, field, section) AS (
     VALUES ('location', '$.state', '$.by_state'), ('brewery_type', '$.brewery_type', '$.by_type')

@@ -166,7 +166,9 @@ parsed AS (
 parsed_snapshots AS (
     SELECT * FROM parsed
     WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY origin, run_at, id ORDER BY feed_id DESC, page DESC, array_position DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY origin, run_at, id ORDER BY feed_id DESC, page DESC, array_position DESC
+    ) = 1
 ),
 
 drift AS (
@@ -177,7 +179,10 @@ drift AS (
     FROM members WHERE kind <> 'NULL' AND NOT fits GROUP BY ALL
     UNION ALL
     SELECT origin, run_at, 'missing', field_name, expected_type,
-        (SELECT count(*) FROM elements e WHERE (e.origin, e.run_at) = (r.origin, r.run_at) AND json_type(element) = 'OBJECT')
+        (
+            SELECT count(*) FROM elements e
+            WHERE (e.origin, e.run_at) = (r.origin, r.run_at) AND json_type(element) = 'OBJECT'
+        )
     FROM (SELECT DISTINCT origin, run_at, declared_fields.* FROM raw_pages, declared_fields) r
     ANTI JOIN members USING (origin, run_at, field_name)
     UNION ALL

@@ -35,17 +35,27 @@ CHOSEN_STATES = ("Veskamond", "01", "")
 
 
 def silver_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table after the latest published run is validated and merged. A refused run changes nothing."""
+    """The stored table after the latest published run is validated and merged. A refused run changes nothing.
+
+    The table and the run's pages are first put into a lake, where ``snaplake.jobs.silver.sync`` finds them by the
+    pointer as it does every day. ``snaplake.operators.merge`` states the rules of the merge.
+    """
     return _sync_latest(lake_with_partitioned_table(spark, data_dir), data_dir)
 
 
 def silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that the latest published run makes when none is stored yet."""
+    """The table that the latest published run makes when none is stored yet.
+
+    Every id is inserted at the time of the run. If the run is refused, there are no rows.
+    """
     return _sync_latest(new_lake(spark), data_dir)
 
 
 def schema_evolution_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all published runs in order, accepting the new field ``rating`` and refusing any other drift."""
+    """Merge all published runs in order, accepting the new field ``rating`` and refusing any other drift.
+
+    ``rating`` is compared only in runs that send it, so neither its arrival nor its absence updates every row.
+    """
     lake = lake_with_table(spark, data_dir, Settings(allowed_additions={"rating": "DOUBLE"}))
     pages = pages_to_parse(spark, data_dir)
     with_pages = set(RunCalendar.of(pages).runs)
@@ -56,7 +66,10 @@ def schema_evolution_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partial_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table after the usable records of the newest run, published or not, are upserted."""
+    """The stored table after the usable records of the newest run, published or not, are upserted.
+
+    This saves what it can of an aborted run. Such a run says nothing about the ids that it lacks, so none is deleted.
+    """
     lake, pages = lake_with_table(spark, data_dir), pages_to_parse(spark, data_dir)
     if run_at := last_run(pages):
         restore_run(lake, pages, run_at, publish=False)
@@ -65,19 +78,30 @@ def partial_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the newest kept snapshot would change in the stored table, row by row. Nothing is written."""
+    """What the newest kept snapshot would change in the stored table, row by row. Nothing is written.
+
+    Each row has the snapshot's values, a ``change_type`` and a flag for each of the four changes. Tombstones that stay
+    deleted are listed with no flag set, and unchanged rows are left out.
+    """
     return diff(last_snapshot(spark, data_dir), load(spark, data_dir, "silver_breweries"), BREWERIES)
 
 
 def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table caught up with every kept snapshot, with the audit times that daily merges would have left."""
+    """The stored table caught up with every kept snapshot, with the audit times that daily merges would have left.
+
+    The table is written once, however many runs it is behind.
+    """
     lake = lake_with_table(spark, data_dir)
     silver.backfill(lake, load(spark, data_dir, "snapshot_records"))
     return silver.current_rows(lake)
 
 
 def grace_period_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table from all kept snapshots, soft-deleting an id only when two runs in a row lack it."""
+    """Build the table from all kept snapshots, soft-deleting an id only when two runs in a row lack it.
+
+    Paging through a changing source skips a record now and then, which should not cost it a delete and a reinstatement.
+    ``missed_runs`` tells for how many runs each id has been absent.
+    """
     lake = new_lake(spark)
     records, calendar = kept_runs(spark, data_dir)
     table = lake.table("silver/with_grace_period", lake.settings.partition_by)
@@ -86,7 +110,10 @@ def grace_period_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_partition_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the next snapshot while rewriting only the states that change, and tell what happened to each state."""
+    """Merge the next snapshot while rewriting only the states that change, and tell what happened to each state.
+
+    A partition is ``created``, ``removed``, ``rewritten`` or ``untouched``. Its row counts include tombstones.
+    """
     lake = lake_with_partitioned_table(spark, data_dir)
     return silver.merge_changed_partitions(lake, *first_snapshot(spark, data_dir))
 

@@ -1,5 +1,6 @@
 WITH RECURSIVE tables AS (
-    SELECT run_no, id, payload, run_at AS created_at, run_at AS updated_at, NULL::TIMESTAMP AS deleted_at, 0 AS missed_runs
+    SELECT run_no, id, payload, run_at AS created_at, run_at AS updated_at, NULL::TIMESTAMP AS deleted_at,
+        0 AS missed_runs
     FROM snapshots
     QUALIFY run_no = min(run_no) OVER (PARTITION BY id)
     UNION ALL

@@ -15,7 +15,10 @@ from snaplake.streaming.playback import DELIVERIES, Inbox, play
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse raw pages as they land, keeping one typed record per run and id."""
+    """Parse raw pages as they land, keeping one typed record per run and id.
+
+    The last copy in reading order wins whenever it arrives. A value of the wrong kind becomes null.
+    """
     lake = new_lake(spark)
     inbox = Inbox.in_time_order(pages_to_parse(spark, data_dir), "landed_at")
     play(partial(landing.ingest_pages, lake), [inbox])
@@ -23,7 +26,10 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch metadata and pages arrive, and tell when each feed of a run had all its planned pages."""
+    """Watch metadata and pages arrive, and tell when each feed of a run had all its planned pages.
+
+    ``completed_at`` is when the last file needed for that landed. A feed without a usable total is never complete.
+    """
     lake = new_lake(spark)
     metadata, pages = load(spark, data_dir, "bronze_metadata"), load(spark, data_dir, "bronze_pages").drop("body")
     inboxes = [Inbox.in_time_order(landed, "landed_at") for landed in (metadata, pages)]
@@ -32,7 +38,10 @@ def stream_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each snapshot into the stored table exactly once as it arrives."""
+    """Merge each snapshot into the stored table exactly once as it arrives.
+
+    The final table is that of daily merges, however the runs fall into batches.
+    """
     lake = lake_with_table(spark, data_dir)
     inbox = Inbox.in_time_order(load(spark, data_dir, "snapshot_records"), "run_at")
     play(partial(records.sync_continuously, lake), [inbox])
@@ -40,7 +49,10 @@ def stream_silver_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn repeatedly polled records into events for the breweries that are new or changed."""
+    """Turn repeatedly polled records into events for the breweries that are new or changed.
+
+    An update names its ``changed_fields``. Vanishing is no event, and neither is coming back unchanged.
+    """
     lake = new_lake(spark)
     inbox = Inbox.in_time_order(load(spark, data_dir, "snapshot_records"), "run_at")
     play(partial(records.emit_change_events, lake), [inbox])
@@ -48,7 +60,11 @@ def stream_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the gold counts current from records in the order they were loaded, late ones included."""
+    """Keep the gold counts current from records in the order they were loaded, late ones included.
+
+    Each id counts under its newest record: in ``total_count`` if that is of the newest run, and else in
+    ``missing_count``.
+    """
     lake = new_lake(spark)
     needed = ["id", "run_at", "record_id", "loaded_at", "state", "brewery_type"]
     inbox = Inbox.in_time_order(load(spark, data_dir, "snapshot_records").select(*needed), "loaded_at")
@@ -57,7 +73,10 @@ def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_request_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert on every ten-minute window in which more than a quarter of the attempts failed."""
+    """Alert on every ten-minute window in which more than a quarter of the attempts failed.
+
+    A window starts every five minutes. ``failing_feeds`` tells a single bad feed from an outage.
+    """
     lake = new_lake(spark)
     inbox = Inbox.in_time_order(load(spark, data_dir, "api_responses").drop("body"), "requested_at")
     # Every shuffle partition keeps state files of its own, so more partitions than cores only cost time.
@@ -67,7 +86,10 @@ def stream_request_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_key_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply purge and retire requests to the stored table as they arrive, which is in no order of time."""
+    """Apply purge and retire requests to the stored table as they arrive, which is in no order of time.
+
+    A purge always wins. A live row is retired as of the earliest request for it, and older tombstones keep their times.
+    """
     lake = lake_with_table(spark, data_dir)
     inbox = Inbox(load(spark, data_dir, "key_requests"), F.pmod(F.xxhash64("request_id"), F.lit(DELIVERIES)))
     play(partial(key_requests.apply_continuously, lake), [inbox])

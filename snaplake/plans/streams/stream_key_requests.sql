@@ -4,7 +4,8 @@ SELECT t.* REPLACE (
 )
 FROM silver_breweries t
 LEFT JOIN (
-    SELECT id, bool_or(request_kind = 'purge') AS purged, min(requested_at) FILTER (request_kind = 'retire') AS retire_at
+    SELECT id, bool_or(request_kind = 'purge') AS purged,
+        min(requested_at) FILTER (request_kind = 'retire') AS retire_at
     FROM key_requests
     GROUP BY id
 ) USING (id)

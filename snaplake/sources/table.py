@@ -6,13 +6,14 @@
     <root>/write=2-5f1c0e9a/state=Veskamond/part-....parquet
 
 A stopped write leaves the previous version readable, and a job may read the table that it is replacing. Nothing is
-ever deleted here: ``unused_folders`` tells a retention policy what it may take. One writer at a time is assumed; a
-second one fails when it finds its version number taken.
+ever deleted here: ``unused_folders`` tells a retention policy what it may take. One job at a time may change a table.
+Of two writes that overlap all the same, the slower fails when it finds its version number taken.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -26,6 +27,8 @@ from snaplake.functions.folders import NULL_FOLDER, folder_name
 from snaplake.session import local_frame, scoped_conf
 from snaplake.sources.files import NO_CHECKSUM_FILES, Files
 
+_WRITE_FOLDER = re.compile(r"write=(?P<number>[0-9]+)-[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class Version:
@@ -176,15 +179,20 @@ class Table:
             self._commit(self._compatible_version(rows), rows, [*kept, self._write(previous, rows)], marks)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped writes, which the current version no longer needs."""
+        """Folders of earlier versions and of stopped writes, which the current version no longer needs.
+
+        A folder that is meant for the next version may still be being written, and is never among them.
+        """
         version = self.version()
-        used = set(version.folders if version else [])
+        if version is None:
+            return []
+        used = set(version.folders)
         partly_used = {folder.partition("/")[0] for folder in used} - used
         unused = []
         for write in self._files.names_in(self.root):
             if write in partly_used:
                 unused += [f"{write}/{name}" for name in self._files.names_in(f"{self.root}/{write}")]
-            elif write.startswith("write="):
+            elif (named := _WRITE_FOLDER.fullmatch(write)) and int(named["number"]) <= version.number:
                 unused.append(write)
         return [f"{self.root}/{folder}" for folder in unused if folder not in used]
 

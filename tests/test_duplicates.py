@@ -1,13 +1,16 @@
 """The similarity join and the graph algorithms, against brute force."""
 
+from collections import defaultdict
 from itertools import combinations, pairwise
 from random import Random
 
 import pytest
 
 from snaplake.operators import similarity
-from snaplake.operators.duplicates import contact_clusters, near_identical_names
+from snaplake.operators.duplicates import POSTAL_AREA, contact_clusters, near_identical_names
 from snaplake.operators.graph import connected_components, trace_to_roots
+from snaplake.plans.duplicates import duplicate_candidates
+from snaplake.plans.inputs import last_snapshot
 from snaplake.session import local_frame
 from tests import brute_force
 from tests.builders import listing, snapshot_of, uuid
@@ -37,6 +40,16 @@ def test_the_similarity_join_finds_exactly_the_close_pairs(spark, monkeypatch, s
     assert_same_rows(found, [pair for pair in distances if pair[2] <= 2])
 
 
+def test_long_texts_that_differ_only_far_from_their_start_are_told_apart(spark):
+    chance = Random(0)
+    cores = ["".join(chance.choices(ALPHABET, k=chance.randint(0, 7))) for _ in range(150)]
+    rows = [(key, 0, "ale works " * 300 + core + " and company") for key, core in enumerate(cores)]
+    distances = [(a, b, brute_force.edit_distance(cores[a], cores[b])) for a, b in combinations(range(len(cores)), 2)]
+    texts = local_frame(spark, rows, "id int, area int, name string")
+    found = similarity.similar_pairs(texts, "id", ["area"], "name", max_edits=2)
+    assert_same_rows(found, [pair for pair in distances if pair[2] <= 2])
+
+
 def test_names_are_compared_tidily_within_complete_postal_areas(spark):
     area = {"country": "Isle", "city": "Port", "postal_code": "1"}
     snapshot = snapshot_of(
@@ -52,6 +65,20 @@ def test_names_are_compared_tidily_within_complete_postal_areas(spark):
     assert_same_rows(near_identical_names(snapshot), expected)
 
 
+def test_the_candidates_in_the_sample_tables_are_exactly_the_close_pairs(spark, medium_tables):
+    names_by_area = defaultdict(dict)
+    for key, *texts in last_snapshot(spark, medium_tables, "name", *POSTAL_AREA).collect():
+        name, *area = (" ".join(filter(None, (text or "").lower().split(" "))) for text in texts)
+        if name and all(area):
+            names_by_area[tuple(area)][key] = name
+    distances = [
+        (left, right, brute_force.edit_distance(names[left], names[right]))
+        for names in names_by_area.values()
+        for left, right in combinations(sorted(names), 2)
+    ]
+    assert_same_rows(duplicate_candidates(spark, medium_tables), [pair for pair in distances if pair[2] <= 2])
+
+
 def test_components_of_chains_hubs_and_random_links(spark):
     chance = Random(0)
     chain = list(pairwise(chance.sample(range(100), 100)))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from snaplake import BREWERIES
-from snaplake.jobs import gold
+from snaplake.jobs import gold, silver
 from snaplake.jobs.export import export_pages
 from snaplake.operators.merge import match
 from tests.builders import day, listing, live, snapshot_of, table_of, tombstone, uuid
@@ -43,13 +43,22 @@ def test_gold_is_skipped_only_while_the_stored_table_is_unchanged(spark, publish
 def test_changes_move_the_counts_once_and_drop_emptied_groups(spark, published):
     snapshot = snapshot_of(spark, listing(1, state=None), listing(2, state=None), listing(4), listing(5))
     matches = match(snapshot, published.silver.read(), BREWERIES)
-    movements = gold.apply_changes(published, matches, day(1)).collect()
-    assert ("location", "b", 2, 0, 2, 0) in movements
-    assert_same_rows(gold.apply_changes(published, matches, day(1)), movements)
+    for _ in range(2):
+        gold.apply_changes(published, matches, day(1))
+    assert ("location", "b", 2, 0, 2, 0) in gold.applied_movements(published, day(1)).collect()
     expected = [("location", None, 2), ("location", "North", 2), ("brewery_type", "micro", 4)]
     assert_same_rows(gold.counts(published), expected)
 
 
+def test_changes_that_a_recount_already_covers_are_not_applied(spark, published):
+    snapshot = snapshot_of(spark, listing(5))
+    matches = match(snapshot, published.silver.read(), BREWERIES)
+    silver.merge_snapshot(published, snapshot, day(1))
+    gold.publish(published)
+    gold.apply_changes(published, matches, day(1))
+    assert_same_rows(gold.counts(published), [("location", "North", 1), ("brewery_type", "micro", 1)])
+
+
 def test_an_export_holds_the_live_records_in_pages_by_id(spark, tmp_path):
     records = [listing(number, name=f'"{number}"\né', latitude=number / 7) for number in (0, 1, 1, 2, 3, 4, 5)]
     stored = table_of(spark, *(live(None, **record) for record in reversed(records)), tombstone(9), live(None))

@@ -89,6 +89,13 @@ def test_salvage_upserts_the_usable_records_once_and_deletes_nothing(spark, lake
     assert_same_rows(lake.landed(day(1), "quarantine").read().select("verdict"), [("bad_type",), ("unreadable_page",)])
 
 
+def test_a_salvaged_run_can_be_merged_in_full_but_an_older_one_cannot(spark, lake):
+    land_run(lake, day(2), body_of(listing(1)), publish=False)
+    silver.salvage(lake, day(2))
+    assert silver.merge_snapshot(lake, snapshot_of(spark, listing(3)), day(1)) is None
+    assert silver.merge_snapshot(lake, snapshot_of(spark, listing(1), listing(2)), day(2)).live_rows == 2
+
+
 def test_a_backfill_applies_no_run_twice(spark, lake):
     runs = [[listing(1, name="A")], [listing(1, name="B")], [listing(1, name="B"), listing(2)]]
     assert [silver.backfill(lake, records_of(spark, *runs[:known])) for known in (2, 3, 3)] == [2, 1, 0]

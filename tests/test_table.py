@@ -56,6 +56,14 @@ def test_a_failed_write_leaves_the_previous_version(table, rows):
     assert table.mark("step") == 1
 
 
+def test_a_write_in_progress_is_never_listed_as_unused(spark, table, rows):
+    table.replace(rows(("A", 1)))
+    listed = []
+    Table(spark, table.root, ["state"], lambda: listed.extend(table.unused_folders())).replace(rows(("A", 2)))
+    assert listed == []
+    assert [Path(folder).name.partition("-")[0] for folder in table.unused_folders()] == ["write=1"]
+
+
 def test_replacing_partitions_keeps_the_files_of_the_others(table, rows):
     table.replace(rows(("kept", 1), ("changed", 2), (None, 3)))
     before = set(table.read().inputFiles())
