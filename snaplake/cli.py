@@ -11,7 +11,7 @@ from pathlib import Path
 
 from snaplake.errors import RunRefusedError
 from snaplake.functions.folders import NULL_FOLDER
-from snaplake.jobs import bronze, daily, gold, maintenance, silver
+from snaplake.jobs import archive, bronze, daily, gold, history, maintenance, silver
 from snaplake.jobs.export import export_pages
 from snaplake.operators.cleaning import integrity_faults
 from snaplake.plans import catalogue
@@ -72,6 +72,48 @@ def _gold(options: Options) -> None:
         gold.in_order(lake.gold(mart).read(), columns).show(_SHOWN_ROWS)
 
 
+def _status(options: Options) -> None:
+    """Tell how far each stage has got."""
+    lake = _lake(options)
+    print(f"published run: {lake.published_run() or 'none'}")
+    print(f"last run that changed the stored table: {lake.silver.mark('merged_run', 'none')}")
+    for mart in lake.settings.marts:
+        print(f"gold table {mart}: {'current' if gold.is_current(lake, mart) else 'out of date'}")
+
+
+def _preview(options: Options) -> None:
+    """Show what a landed run would change in the stored table, without applying it."""
+    lake = _lake(options)
+    changes = silver.preview(lake, _chosen_run(lake, options))
+    if options.output:
+        changes.write.parquet(options.output)
+    else:
+        changes.groupBy("change_type").count().orderBy("change_type").show()
+
+
+def _undo(options: Options) -> None:
+    """Put the stored table back as it was before its last merge, and count the gold tables again."""
+    lake = _lake(options)
+    silver.undo_merge(lake)
+    gold.publish(lake)
+
+
+def _compact(options: Options) -> None:
+    """Parse a landed run into the typed archive, setting bad pages and records aside."""
+    lake = _lake(options)
+    archive.compact_run(lake, _chosen_run(lake, options))
+
+
+def _history(options: Options) -> None:
+    """Extend the table of all versions of all records by the newer runs in the archive."""
+    print(f"{history.record_archived_runs(_lake(options))} runs recorded")
+
+
+def _as_of(options: Options) -> None:
+    """Write the records as the history table has them for an earlier time."""
+    history.records_as_of(_lake(options), options.time).write.parquet(options.target)
+
+
 def _salvage(options: Options) -> None:
     """Upsert the usable records of an incomplete or refused run, and delete nothing."""
     print(silver.salvage(_lake(options), options.run_at) or "The stored table is already past that run")
@@ -157,6 +199,13 @@ def _lake(options: Options) -> Lake:
     return Lake(build_session(options.master), options.lake, settings)
 
 
+def _chosen_run(lake: Lake, options: Options) -> datetime:
+    run_at = options.run_at or lake.published_run()
+    if run_at is None:
+        raise FileNotFoundError(f"No run has been published in {lake.root}; name one that has landed")
+    return run_at
+
+
 def _source(options: Options) -> PagedSource:
     spark = build_session(options.master)
     if options.responses:
@@ -194,6 +243,16 @@ def _parser() -> argparse.ArgumentParser:
     _add_fetch_options(command("bronze", _bronze))
     command("silver", _silver)
     command("gold", _gold).add_argument("--skip-unchanged", action="store_true", help="keep tables that are current")
+    command("status", _status)
+    preview = command("preview", _preview)
+    preview.add_argument("--output", help="new folder for the changed rows as Parquet; by default they are counted")
+    for on_run in (preview, command("compact", _compact)):
+        on_run.add_argument("run_at", type=_time, nargs="?", help="start of the run; by default the published one")
+    command("undo", _undo)
+    command("history", _history)
+    as_of = command("as-of", _as_of)
+    as_of.add_argument("time", type=_time, help="the time to go back to")
+    as_of.add_argument("target", help="new folder for the records as Parquet")
     command("salvage", _salvage).add_argument("run_at", type=_time, help="start of the run")
     command("backfill", _backfill).add_argument("records", help="Parquet with run_at, record_id and the fields")
     command("adopt", _adopt).add_argument("path", help="Parquet with the fields and the three audit times")

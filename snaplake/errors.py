@@ -32,3 +32,7 @@ class SchemaDriftError(RunRefusedError):
 
 class MassDeleteError(RunRefusedError):
     """A snapshot lacks more of the live rows than the settings allow."""
+
+
+class NullValuesError(RunRefusedError):
+    """A snapshot has nulls in a field that must have none, or nothing but nulls in a field that must have values."""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.operators.pages import PAGE_KEY, judge_pages, rejects
+from snaplake.operators.pages import PAGE_KEY, judge_pages, rejects, spread_over_cores
+from snaplake.operators.snapshots import RunCalendar
 from snaplake.session import cached
 from snaplake.sources.lake import Lake
 from snaplake.sources.table import Table
@@ -26,6 +29,17 @@ def compact(lake: Lake, pages: DataFrame) -> None:
         _archive(lake).replace_partitions(records, covering=runs)
 
 
+def compact_run(lake: Lake, run_at: datetime) -> None:
+    """``compact`` for a run that has landed in the lake."""
+    compact(lake, spread_over_cores(lake.landed(run_at, "pages").read()))
+
+
+def records_after(lake: Lake, time: datetime) -> DataFrame:
+    """The typed records of the runs that started after ``time``. Of the other runs, only that one column is read."""
+    table = _archive(lake)
+    return table.read(run_at=RunCalendar.of(table.read()).after(time))
+
+
 def contents(lake: Lake) -> DataFrame:
     """Everything that was compacted, with its ``verdict``. Only ``ok`` rows have values."""
     records = _archive(lake).read().withColumn("verdict", F.lit("ok"))

@@ -24,16 +24,11 @@ log = logging.getLogger(__name__)
 def publish(lake: Lake, skip_unchanged: bool = False) -> list[str]:
     """Replace the gold tables from one scan of the stored table, and return the names of those written.
 
-    With ``skip_unchanged``, a table that was counted from the current version of the stored table is left alone.
+    With ``skip_unchanged``, a table that ``is_current`` is left alone.
     """
-    silver_version = lake.silver.version_number()
-    marts = {
-        mart: columns
-        for mart, columns in lake.settings.marts.items()
-        if not (skip_unchanged and lake.gold(mart).mark("silver_version") == silver_version)
-    }
+    marts = {mart: by for mart, by in lake.settings.marts.items() if not (skip_unchanged and is_current(lake, mart))}
     if marts:
-        marks = {"silver_version": silver_version, "applied_run": last_merged_run(lake).isoformat()}
+        marks = {"silver_version": lake.silver.version_number(), "applied_run": last_merged_run(lake).isoformat()}
         with cached(live_counts(current_rows(lake), mart_columns(marts))) as finest:
             for mart, columns in marts.items():
                 lake.gold(mart).replace(sum_counts(finest, columns).repartition(1), **marks)
@@ -41,6 +36,11 @@ def publish(lake: Lake, skip_unchanged: bool = False) -> list[str]:
     return list(marts)
 
 
+def is_current(lake: Lake, mart: str) -> bool:
+    """Whether a gold table was counted from the current version of the stored table."""
+    return lake.gold(mart).mark("silver_version") == lake.silver.version_number()
+
+
 def apply_changes(lake: Lake, matches: DataFrame, run_at: datetime) -> None:
     """Update the gold tables from the labelled rows of a merge, without counting the stored table again.
 

@@ -6,18 +6,21 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaplake.errors import Fault, MassDeleteError, SchemaDriftError
+from snaplake.errors import Fault, SchemaDriftError
+from snaplake.functions.text import squeeze
 from snaplake.functions.times import moment
+from snaplake.jobs import guards
 from snaplake.operators.drift import drift_report, snapshot_faults, table_faults
 from snaplake.operators.history import replay
-from snaplake.operators.merge import apply_changes, change_counts, is_change, match, merge, unpack_payload
-from snaplake.operators.pages import READING_ORDER, is_object, judge_pages, parse_pages, rejects
-from snaplake.operators.skew import broadcast_if_few, lookup
+from snaplake.operators.merge import apply_changes, change_counts, diff, is_change, match, merge, unpack_payload
+from snaplake.operators.pages import READING_ORDER, is_object, judge_pages, parse_pages, rejects, spread_over_cores
+from snaplake.operators.skew import broadcast_if_few, find_hot_keys, lookup
 from snaplake.operators.snapshots import RunCalendar, as_snapshot, key_offenders
 from snaplake.schema import RecordSchema
 from snaplake.session import cached, local_frame
@@ -69,17 +72,13 @@ def sync(lake: Lake) -> MergeCounts | None:
     """Merge the run that the pointer names. Returns None if none is published, or the table is already past it.
 
     Raises a ``RunRefusedError``, leaving the table as it was, if the pages or the stored table depart from the schema
-    or the run would delete too much. Records without a key, and all copies of a key but the last, go to the run's
+    or the run fails one of the ``guards``. Records without a key, and all copies of a key but the last, go to the run's
     ``quarantine``.
     """
     run_at = lake.published_run()
     if run_at is None or run_at <= last_merged_run(lake):
         return _recorded_counts(lake, run_at)
-    widest = lake.settings.widest_schema
-    # An empty page stands in for a run without any, so that it is refused for lacking every field.
-    no_records = local_frame(lake.spark, [(run_at, "[]")], "run_at timestamp_ntz, body string")
-    pages = lake.landed(run_at, "pages").read().unionByName(no_records, allowMissingColumns=True)
-    with cached(parse_pages(pages, widest).drop("raw_text")) as parsed:
+    with cached(_parse_run(lake, run_at)) as parsed:
         schema = _validate(lake, parsed, run_at)
         records = parsed.where(is_object()).drop("held_fields", "mistyped_fields")
         set_aside = key_offenders(records, schema.keys, READING_ORDER).where(F.col("reason").isNotNull())
@@ -87,6 +86,16 @@ def sync(lake: Lake) -> MergeCounts | None:
         return merge_snapshot(lake, as_snapshot(records, schema, READING_ORDER), run_at)
 
 
+def preview(lake: Lake, run_at: datetime) -> DataFrame:
+    """The ``diff`` of a landed run with the stored table, to judge a run before it is merged or after it was refused.
+
+    Nothing is validated or written. A value of the wrong kind counts as null, and allowed additions are passed over.
+    """
+    schema = lake.settings.schema
+    snapshot = as_snapshot(_parse_run(lake, run_at), schema, READING_ORDER)
+    return diff(_cleaned(lake, snapshot), current_rows(lake), schema)
+
+
 def merge_snapshot(lake: Lake, snapshot: DataFrame, run_at: datetime) -> MergeCounts | None:
     """Merge a full snapshot with one row per key, and replace the table unless nothing changed.
 
@@ -94,8 +103,8 @@ def merge_snapshot(lake: Lake, snapshot: DataFrame, run_at: datetime) -> MergeCo
     """
     if run_at <= last_merged_run(lake):
         return _recorded_counts(lake, run_at)
-    merged = merge(snapshot, current_rows(lake), _schema_of(lake, snapshot), run_at)
-    return _replace_if_changed(lake, merged, run_at)
+    guards.check_nulls(lake.settings, snapshot, run_at)
+    return _replace_if_changed(lake, snapshot, run_at, complete=True)
 
 
 def salvage(lake: Lake, run_at: datetime) -> MergeCounts | None:
@@ -106,26 +115,39 @@ def salvage(lake: Lake, run_at: datetime) -> MergeCounts | None:
     if run_at <= last_merged_run(lake):
         return None
     schema = lake.settings.schema
-    with cached(judge_pages(lake.landed(run_at, "pages").read(), schema)) as judged:
+    with cached(judge_pages(spread_over_cores(lake.landed(run_at, "pages").read()), schema)) as judged:
         lake.landed(run_at, "quarantine").replace(rejects(judged))
         snapshot = as_snapshot(judged.where(F.col("verdict") == "ok"), schema, READING_ORDER)
-        upserted = merge(snapshot, current_rows(lake), schema, run_at, delete_absent=False)
-        return _replace_if_changed(lake, upserted, run_at - datetime.resolution)
+        return _replace_if_changed(lake, snapshot, run_at, complete=False)
 
 
 def backfill(lake: Lake, records: DataFrame, order: Sequence[str] = ("record_id",)) -> int:
-    """Catch up, in one write, with all runs in ``records`` that are newer than the table; return how many there were.
+    """Catch up, in one write, with the runs in ``records`` that are newer than the table; return how many were merged.
 
-    Among the copies of a key in one run, the last by ``order`` counts.
+    Among the copies of a key in one run, the last by ``order`` counts. Runs that fail the ``guards`` are passed over.
     """
-    pending = records.where(F.col("run_at") > moment(last_merged_run(lake)))
-    calendar = RunCalendar.of(pending)
+    stored, pending = current_rows(lake), records.where(F.col("run_at") > moment(last_merged_run(lake)))
+    calendar = guards.accepted_runs(lake, pending, stored, order)
     if calendar.runs:
-        replayed = replay(pending, current_rows(lake), _schema_of(lake, records), calendar, order)
-        lake.silver.replace(replayed.drop("missed_runs"), merged_run=calendar.runs[-1].isoformat(), merge_counts=None)
+        accepted, hot_keys = _cleaned(lake, calendar.rows_of(pending)), _hot_keys(lake)
+        replayed = replay(accepted, stored, _schema_of(lake, records), calendar, order, hot_keys=hot_keys)
+        lake.silver.replace(replayed.drop("missed_runs"), **_merge_marks(lake, calendar.runs[-1], hot_keys))
     return len(calendar)
 
 
+def undo_merge(lake: Lake) -> None:
+    """Put the table back as it was before its last merge or backfill, whose runs are not merged again.
+
+    This is refused once anything else has changed the table, since it could then bring purged rows back.
+    """
+    if not _left_by_merge(lake):
+        raise ValueError("The last change to the stored table was no merge")
+    if previous := lake.silver.version_number() - 1:
+        lake.silver.restore(previous, merge_counts=None)
+    else:
+        lake.silver.replace(current_rows(lake).limit(0), merge_counts=None)
+
+
 def merge_changed_partitions(lake: Lake, snapshot: DataFrame, run_at: datetime) -> DataFrame:
     """``merge_snapshot`` that writes only the top-level partitions which a changed row leaves, enters or stays in.
 
@@ -134,14 +156,17 @@ def merge_changed_partitions(lake: Lake, snapshot: DataFrame, run_at: datetime)
     if run_at < last_merged_run(lake):
         raise ValueError(f"The table is already past the run of {run_at}")
     table, stored, schema = lake.silver, current_rows(lake), _schema_of(lake, snapshot)
-    column = table.partition_by[0]
-    labelled = apply_changes(match(snapshot, stored.withColumn("origin", F.col(column)), schema), run_at)
+    guards.check_nulls(lake.settings, snapshot, run_at)
+    column, hot_keys = table.partition_by[0], _hot_keys(lake)
+    matches = match(_cleaned(lake, snapshot), stored.withColumn("origin", F.col(column)), schema, hot_keys)
+    labelled = apply_changes(matches, run_at)
     with cached(unpack_payload(labelled, schema, [*stored.columns, "origin", "change_type"])) as merged:
+        counts = _checked_counts(lake, merged)
         actions = materialize(_partition_actions(merged, column))
         touched = actions.where(F.col("partition_action") != "untouched")
         if partitions := touched.count():
             rows = lookup(merged.select(*stored.columns), broadcast_if_few(touched, partitions), [column], "left_semi")
-            table.replace_partitions(rows, covering=touched, merged_run=run_at.isoformat(), merge_counts=None)
+            table.replace_partitions(rows, covering=touched, **_merge_marks(lake, run_at, hot_keys, counts))
     return actions
 
 
@@ -165,21 +190,58 @@ def _partition_actions(merged: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _replace_if_changed(lake: Lake, merged: DataFrame, merged_run: datetime) -> MergeCounts:
-    with cached(merged):
-        counts = MergeCounts(**change_counts(merged).first().asDict())
-        _refuse_mass_delete(lake, counts)
+def _parse_run(lake: Lake, run_at: datetime) -> DataFrame:
+    # An empty page stands in for a run without any, so that it is refused for lacking every field.
+    no_records = local_frame(lake.spark, [(run_at, "[]")], "run_at timestamp_ntz, body string")
+    pages = spread_over_cores(lake.landed(run_at, "pages").read()).unionByName(no_records, allowMissingColumns=True)
+    return parse_pages(pages, lake.settings.widest_schema).drop("raw_text")
+
+
+def _cleaned(lake: Lake, records: DataFrame) -> DataFrame:
+    if not lake.settings.clean_text:
+        return records
+    return records.withColumns({name: squeeze(name) for name in _schema_of(lake, records).text_fields})
+
+
+def _replace_if_changed(lake: Lake, snapshot: DataFrame, run_at: datetime, complete: bool) -> MergeCounts:
+    """Only a ``complete`` snapshot deletes the rows that it lacks and settles its run."""
+    stored, schema, hot_keys = current_rows(lake), _schema_of(lake, snapshot), _hot_keys(lake)
+    with cached(merge(_cleaned(lake, snapshot), stored, schema, run_at, complete, hot_keys)) as merged:
+        counts = _checked_counts(lake, merged)
         if counts.changed:
-            marks = {"merged_run": merged_run.isoformat(), "merge_counts": asdict(counts)}
-            lake.silver.replace(merged.drop("change_type"), **marks)
+            merged_run = run_at if complete else run_at - datetime.resolution
+            lake.silver.replace(merged.drop("change_type"), **_merge_marks(lake, merged_run, hot_keys, counts))
     log.info("%s the stored table: %s", "Replaced" if counts.changed else "Kept", counts)
     return counts
 
 
-def _refuse_mass_delete(lake: Lake, counts: MergeCounts) -> None:
-    limit = lake.settings.max_delete_share
-    if limit is not None and counts.deleted_rows > limit * counts.live_before:
-        raise MassDeleteError(f"The snapshot lacks {counts.deleted_rows} of {counts.live_before} live rows")
+def _checked_counts(lake: Lake, merged: DataFrame) -> MergeCounts:
+    counts = MergeCounts(**change_counts(merged).first().asDict())
+    guards.check_deletes(lake.settings, counts.deleted_rows, counts.live_before)
+    return counts
+
+
+def _merge_marks(
+    lake: Lake, merged_run: datetime, hot_keys: list[int], counts: MergeCounts | None = None
+) -> dict[str, Any]:
+    """What a merge commits together with its rows."""
+    return {
+        "merged_run": merged_run.isoformat(),
+        "merged_version": lake.silver.version_number() + 1,
+        "merge_counts": asdict(counts) if counts else None,
+        "hot_keys": hot_keys,
+    }
+
+
+def _left_by_merge(lake: Lake) -> bool:
+    return lake.silver.mark("merged_version") == lake.silver.version_number()
+
+
+def _hot_keys(lake: Lake) -> list[int]:
+    """The table's hot keys. A merge never adds a row to a stored key, so one merge can hand them on to the next."""
+    if _left_by_merge(lake) or not lake.silver.exists():
+        return lake.silver.mark("hot_keys", [])
+    return find_hot_keys(lake.silver.read(), lake.settings.schema.keys)
 
 
 def _recorded_counts(lake: Lake, run_at: datetime | None) -> MergeCounts | None:

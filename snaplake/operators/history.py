@@ -7,11 +7,13 @@ them through one shuffle and one sort however many runs there are. A key's windo
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from snaplake.functions.times import moment
 from snaplake.operators.merge import is_live, pack_stored, unpack_payload
 from snaplake.operators.skew import lookup, outer_join
 from snaplake.operators.snapshots import RunCalendar, has_key, latest_per_slot
@@ -70,6 +72,7 @@ def replay(
     calendar: RunCalendar,
     order: Sequence[str] = ("record_id",),
     delete_after: int = 1,
+    hot_keys: Sequence[int] | None = None,
 ) -> DataFrame:
     """The table as merging every run in turn would leave it, computed with a single join.
 
@@ -90,7 +93,7 @@ def replay(
     # This is null if the run that would delete the row has not happened yet.
     deleted_at = F.when(is_seen | is_live(), calendar.time_of(last_run_no + delete_after))
 
-    replayed = outer_join(pack_stored(stored, schema), summaries, schema.keys).withColumns(
+    replayed = outer_join(pack_stored(stored, schema), summaries, schema.keys, hot_keys).withColumns(
         {
             "payload": F.coalesce("seen.payload", "stored"),
             "created_at": F.when(is_new, calendar.time_of(first_run_no)).otherwise(F.col("created_at")),
@@ -138,12 +141,14 @@ def change_events(records: DataFrame, schema: RecordSchema, calendar: RunCalenda
     )
 
 
-def versions(records: DataFrame, schema: RecordSchema, calendar: RunCalendar) -> DataFrame:
+def versions(
+    records: DataFrame, schema: RecordSchema, calendar: RunCalendar, order: Sequence[str] = ("record_id",)
+) -> DataFrame:
     """One row per unbroken stretch of runs with the same payload. ``valid_to`` is exclusive; null while it lasts."""
     window = in_run_order(schema.keys)
     whole_key = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = (
-        timeline(records, schema, calendar)
+        timeline(records, schema, calendar, order)
         .withColumn("final_run_no", F.max("run_no").over(whole_key))
         .where(F.col("previous").isNull() | (runs_missed_before() > 0) | payload_changed())
     )
@@ -157,6 +162,32 @@ def versions(records: DataFrame, schema: RecordSchema, calendar: RunCalendar) ->
     )
 
 
+def continue_versions(
+    history: DataFrame,
+    records: DataFrame,
+    schema: RecordSchema,
+    calendar: RunCalendar,
+    order: Sequence[str] = ("record_id",),
+) -> DataFrame:
+    """The open versions of ``history`` as the later runs in ``records`` leave them, and the versions that those add.
+
+    The open versions stand in for the last snapshot that the history covers, so no earlier one is read again.
+    """
+    handover = calendar.runs[0] - datetime.resolution
+    last_snapshot = history.where(F.col("valid_to").isNull()).select(*schema.names, moment(handover).alias("run_at"))
+    both = records.unionByName(last_snapshot, allowMissingColumns=True)
+    continued = versions(both, schema, RunCalendar((handover, *calendar.runs)), order)
+
+    past = history.groupBy(*schema.keys).agg(F.count("valid_to").alias("_closed"), F.max("valid_from").alias("_since"))
+    was_open = F.col("valid_from") == moment(handover)
+    return (
+        continued.join(past, list(schema.keys), "left")
+        .withColumn("version_no", (F.col("version_no") + F.zeroifnull("_closed")).cast("int"))
+        .withColumn("valid_from", F.when(was_open, F.col("_since")).otherwise(F.col("valid_from")))
+        .select(*continued.columns)
+    )
+
+
 def lookup_as_of(requests: DataFrame, history: DataFrame, schema: RecordSchema, calendar: RunCalendar) -> DataFrame:
     """Answer each request from the output of ``versions``, as of the last run at or before its ``requested_at``.
 

@@ -16,6 +16,7 @@ no          tombstone      ``still_deleted`` none
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -47,11 +48,13 @@ def unpack_payload(packed: DataFrame, schema: RecordSchema, columns: list[str])
     return packed.selectExpr(*(f"payload.`{name}`" if name in schema.payload else f"`{name}`" for name in columns))
 
 
-def match(snapshot: DataFrame, stored: DataFrame, schema: RecordSchema) -> DataFrame:
+def match(
+    snapshot: DataFrame, stored: DataFrame, schema: RecordSchema, hot_keys: Sequence[int] | None = None
+) -> DataFrame:
     """One labelled row per stored row and per unstored key, with the payloads ``stored`` and ``incoming``.
 
     The snapshot must have one row per key. The table need not: each of its rows is judged alone, and a null key
-    matches nothing. Payloads compare exactly, with null equal to null.
+    matches nothing. Payloads compare exactly, with null equal to null. ``hot_keys`` are those of the table, if known.
     """
     incoming = snapshot.select(*schema.keys, F.struct(*schema.payload).alias("incoming"))
     change_type = """
@@ -62,7 +65,8 @@ def match(snapshot: DataFrame, stored: DataFrame, schema: RecordSchema) -> DataF
             ELSE IF(stored <=> incoming, 'unchanged', 'updated')
         END
     """
-    return outer_join(pack_stored(stored, schema), incoming, schema.keys).withColumn("change_type", F.expr(change_type))
+    joined = outer_join(pack_stored(stored, schema), incoming, schema.keys, hot_keys)
+    return joined.withColumn("change_type", F.expr(change_type))
 
 
 def diff(snapshot: DataFrame, stored: DataFrame, schema: RecordSchema) -> DataFrame:
@@ -87,14 +91,19 @@ def apply_changes(matches: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def merge(
-    snapshot: DataFrame, stored: DataFrame, schema: RecordSchema, as_of: datetime, delete_absent: bool = True
+    snapshot: DataFrame,
+    stored: DataFrame,
+    schema: RecordSchema,
+    as_of: datetime,
+    delete_absent: bool = True,
+    hot_keys: Sequence[int] | None = None,
 ) -> DataFrame:
     """The table after the merge, with the ``change_type`` of each row.
 
     Stored columns outside the schema are carried along, and are null in inserted rows. Without ``delete_absent``
     the snapshot is taken to be partial, and the rows that it lacks stay as they are.
     """
-    matches = match(snapshot, stored, schema)
+    matches = match(snapshot, stored, schema, hot_keys)
     if not delete_absent:
         matches = matches.replace("deleted", "unchanged", "change_type")
     return unpack_payload(apply_changes(matches, as_of), schema, [*stored.columns, "change_type"])

@@ -13,6 +13,12 @@ PAGE_KEY = ("run_at", "feed_id", "page")
 READING_ORDER = ("feed_id", "page", "array_position")
 
 
+def spread_over_cores(scanned: DataFrame) -> DataFrame:
+    """Shuffle a scan of pages if it has fewer splits than there are cores. Pages compress so well that this pays."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, "feed_id", "page") if scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def page_elements(pages: DataFrame) -> DataFrame:
     """One row per array ``element``, with its ``array_position`` from 1 and, if it is an object, its ``members``.
 

@@ -16,27 +16,36 @@ MAX_BROADCAST_ROWS = 100_000
 _PROBED_ROWS = 50
 
 
-def hot_key_filter(frame: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys with very many rows in ``frame``; None if there are no such keys.
+def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys with very many rows in ``frame``.
 
     The probe reads only the key columns and counts a thin sample. It decides which way a row takes and never
     whether it is kept. A key beyond the ``MAX_HOT_KEYS`` largest holds too small a share to unbalance a shuffle.
     """
-    key_text = F.to_json(F.struct(*keys))
     sample = frame.select(*keys).sample(min(1.0, _PROBED_ROWS / HOT_KEY_ROWS), seed=0)
-    counts = sample.groupBy(key_text.alias("key")).count().where(F.col("count") >= min(_PROBED_ROWS, HOT_KEY_ROWS))
-    hot = [row.key for row in counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
-    return key_text.isin(hot) if hot else None
+    counts = sample.groupBy(_key_hash(keys).alias("key")).count()
+    hot = counts.where(F.col("count") >= min(_PROBED_ROWS, HOT_KEY_ROWS))
+    return [row.key for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
-def outer_join(many: DataFrame, one: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_key_filter(frame: DataFrame, keys: Sequence[str], hot_keys: Sequence[int] | None = None) -> Column | None:
+    """A condition that holds for the hot keys of ``frame``, which are looked for unless given; None if it has none."""
+    if hot_keys is None:
+        hot_keys = find_hot_keys(frame, keys)
+    return _key_hash(keys).isin(list(hot_keys)) if hot_keys else None
+
+
+def outer_join(
+    many: DataFrame, one: DataFrame, keys: Sequence[str], hot_keys: Sequence[int] | None = None
+) -> DataFrame:
     """Full outer join with a side that has one row per key. Null keys match nothing.
 
     Adaptive execution cannot split the hot partitions of a full outer join. The rows of hot keys therefore skip the
-    shuffle and meet their partners, of which there are at most ``MAX_HOT_KEYS``, in a broadcast.
+    shuffle and meet their partners, of which there are at most ``MAX_HOT_KEYS``, in a broadcast. A caller that knows
+    the ``hot_keys`` of ``many`` saves the scan that finds them.
     """
     keys = list(keys)
-    is_hot = hot_key_filter(many, keys)
+    is_hot = hot_key_filter(many, keys, hot_keys)
     if is_hot is None:
         return many.join(one, keys, "full_outer")
     ordinary = many.where(~is_hot).join(one.where(~is_hot), keys, "full_outer")
@@ -61,3 +70,8 @@ def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
     Adaptive execution would find the same out, but only after writing the other side of the join to a shuffle.
     """
     return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else frame
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Hashing the keys as text makes two frames agree even if they hold them as different types of number."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -35,6 +35,16 @@ class RunCalendar:
     def __len__(self) -> int:
         return len(self.runs)
 
+    def after(self, time: datetime) -> list[datetime]:
+        return [run_at for run_at in self.runs if run_at > time]
+
+    def without(self, runs: Collection[datetime]) -> RunCalendar:
+        return RunCalendar(tuple(run_at for run_at in self.runs if run_at not in runs))
+
+    def rows_of(self, frame: DataFrame) -> DataFrame:
+        """The rows that belong to one of these runs."""
+        return frame.where(F.array_contains(self._times(), F.col("run_at")))
+
     def number_of(self, run_at: Column) -> Column:
         return (F.array_position(self._times(), run_at) - 1).cast("int")
 
@@ -64,7 +74,7 @@ def last_run(frame: DataFrame) -> datetime | None:
 
 
 def of_run(frame: DataFrame, run_at: datetime | None) -> DataFrame:
-    """The rows of one run, by a filter that reaches the scan."""
+    """The rows of one run. Only if the frame is partitioned by run are the files of the others left unread."""
     return frame.where(F.col("run_at") == moment(run_at))
 
 

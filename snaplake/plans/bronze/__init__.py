@@ -14,7 +14,7 @@ from snaplake.operators.pages import parse_pages
 from snaplake.operators.paging import feed_plans, mark_landed, page_overlaps, page_requests
 from snaplake.operators.request_log import request_summary
 from snaplake.operators.snapshots import RunCalendar, of_run
-from snaplake.plans.inputs import load, new_lake, pages_to_parse
+from snaplake.plans.inputs import load, logged_runs, new_lake, pages_to_parse
 from snaplake.schema import BREWERIES
 from snaplake.sources.http import HttpClient
 from snaplake.sources.recorded import RecordedSource, RehearsedHttpSource
@@ -33,8 +33,8 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     The log stands in for the source, so only the answers that a correct client would ask for count. The outcomes are
     explained in ``snaplake.jobs.bronze``.
     """
-    responses = load(spark, data_dir, "api_responses")
-    reports = bronze.ingest_runs(new_lake(spark), RecordedSource(responses), RunCalendar.of(responses).runs, _AT_ONCE)
+    responses, runs = logged_runs(spark, data_dir)
+    reports = bronze.ingest_runs(new_lake(spark), RecordedSource(responses), runs, _AT_ONCE)
     return reports.drop("attempts", "waited_seconds")
 
 
@@ -44,10 +44,10 @@ def bronze_live_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     The client builds its URLs, retries and paces itself as it does live, but the response log answers in place of the
     network, and the waits are counted without being sat out. ``snaplake bronze --pages-url ...`` fetches for real.
     """
-    responses = load(spark, data_dir, "api_responses")
+    responses, runs = logged_runs(spark, data_dir)
     client = HttpClient(_REHEARSAL_URL, f"{_REHEARSAL_URL}/meta", workers=spark.sparkContext.defaultParallelism)
     source = RehearsedHttpSource(responses, client)
-    return bronze.ingest_runs(new_lake(spark), source, RunCalendar.of(responses).runs, _AT_ONCE)
+    return bronze.ingest_runs(new_lake(spark), source, runs, _AT_ONCE)
 
 
 def page_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.jobs import daily, silver
-from snaplake.operators.snapshots import RunCalendar, as_snapshot, of_run
-from snaplake.plans.inputs import kept_runs, lake_with_table, load
+from snaplake.operators.snapshots import as_snapshot, of_run
+from snaplake.plans.inputs import kept_runs, lake_with_table, logged_runs
 from snaplake.schema import BREWERIES
 from snaplake.sources.lake import POINTER, SILVER, Lake
 from snaplake.sources.recorded import RecordedSource
+from snaplake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +30,9 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     A ``refreshed`` run has a row for each group of each gold table. One that ends as ``bronze_failed`` or
     ``silver_refused`` changes no table and has a single row without counts.
     """
-    lake, responses = lake_with_table(spark, data_dir), load(spark, data_dir, "api_responses")
-    for run_at in RunCalendar.of(responses).runs:
+    lake = lake_with_table(spark, data_dir)
+    responses, runs = logged_runs(spark, data_dir)
+    for run_at in runs:
         daily.refresh(lake, RecordedSource(responses), run_at, retries=_RETRIES)
     return daily.refresh_log(lake)
 
@@ -48,8 +50,8 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             stops.remove(name)
             raise ForcedStop(name)
 
-    root, responses = lake_with_table(spark, data_dir).root, load(spark, data_dir, "api_responses")
-    runs = RunCalendar.of(responses).runs
+    root = lake_with_table(spark, data_dir).root
+    responses, runs = logged_runs(spark, data_dir)
     while True:
         lake = Lake(spark, root, before_commit=stop_once)
         try:
@@ -67,6 +69,7 @@ def refresh_skip_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = lake_with_table(spark, data_dir)
     records, calendar = kept_runs(spark, data_dir)
+    by_run = materialize(records, split_by=["run_at"])
     for run_at in calendar.runs:
-        daily.refresh_from_snapshot(lake, as_snapshot(of_run(records, run_at), BREWERIES), run_at)
+        daily.refresh_from_snapshot(lake, as_snapshot(of_run(by_run, run_at), BREWERIES), run_at)
     return daily.merge_log(lake)

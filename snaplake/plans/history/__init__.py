@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from snaplake.functions.times import moment
+from snaplake.jobs.history import record_versions, version_table
 from snaplake.operators import history
 from snaplake.operators.keyed import of_kind
 from snaplake.operators.marts import transitions
+from snaplake.operators.snapshots import last_run
 from snaplake.plans.inputs import kept_runs, load, new_lake
 from snaplake.schema import BREWERIES
 
@@ -27,10 +31,22 @@ def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An absence ends a version just as a change does. The versions without a ``valid_to`` are the newest snapshot.
     """
-    records, calendar = kept_runs(spark, data_dir)
-    table = new_lake(spark).table("silver/versions")
-    table.replace(history.versions(records, BREWERIES, calendar))
-    return table.read()
+    lake = new_lake(spark)
+    record_versions(lake, load(spark, data_dir, "snapshot_records"))
+    return version_table(lake).read()
+
+
+def incremental_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily upkeep of the history table: add the newest snapshot, and return the versions that it opens or closes.
+
+    The history of the earlier runs is written first. The daily step reads none of those runs again, and leaves the
+    files of closed versions alone.
+    """
+    lake, records = new_lake(spark), load(spark, data_dir, "snapshot_records")
+    newest = moment(last_run(records))
+    record_versions(lake, records.where(F.col("run_at") < newest))
+    record_versions(lake, records)
+    return version_table(lake).read().where((F.col("valid_from") == newest) | (F.col("valid_to") == newest))
 
 
 def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1 @@
-WITH stretches AS (
-    SELECT id, payload, min(run_at) AS valid_from, max(run_no) + 1 AS run_no
-    FROM (SELECT *, run_no - row_number() OVER (PARTITION BY id, payload ORDER BY run_no) AS stretch FROM snapshots)
-    GROUP BY id, payload, stretch
-)
-SELECT id, row_number() OVER (PARTITION BY id ORDER BY valid_from)::INT AS version_no, valid_from, run_at AS valid_to,
-    unnest(payload)
-FROM stretches LEFT JOIN runs USING (run_no)
+SELECT * FROM record_versions

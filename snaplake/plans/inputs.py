@@ -9,10 +9,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.functions.times import EPOCH
+from snaplake.operators.pages import spread_over_cores
 from snaplake.operators.snapshots import RunCalendar, as_snapshot, first_run, last_run, of_run
 from snaplake.schema import BREWERIES
 from snaplake.settings import Settings
 from snaplake.sources.lake import Lake
+from snaplake.sources.recorded import split_by_run
 from snaplake.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -47,9 +49,13 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def pages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed pages. They compress so well that a file of few splits can hold work for every core."""
-    pages, cores = load(spark, data_dir, "bronze_pages"), spark.sparkContext.defaultParallelism
-    return pages.repartition(cores, "feed_id", "page") if pages.rdd.getNumPartitions() < cores else pages
+    return spread_over_cores(load(spark, data_dir, "bronze_pages"))
+
+
+def logged_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequence[datetime]]:
+    """The response log, ready to be replayed run by run, and its runs."""
+    responses = load(spark, data_dir, "api_responses")
+    return split_by_run(responses), RunCalendar.of(responses).runs
 
 
 def kept_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RunCalendar]:

@@ -35,6 +35,20 @@ first_snapshot AS (SELECT * FROM snapshots WHERE run_no = 1),
 
 last_snapshot AS (SELECT * FROM snapshots WHERE run_no = (SELECT count(*) FROM runs)),
 
+-- Every unbroken stretch of runs in which an id has the same payload.
+
+stretches AS (
+    SELECT id, payload, min(run_at) AS valid_from, max(run_no) + 1 AS run_no
+    FROM (SELECT *, run_no - row_number() OVER (PARTITION BY id, payload ORDER BY run_no) AS stretch FROM snapshots)
+    GROUP BY id, payload, stretch
+),
+
+record_versions AS (
+    SELECT id, row_number() OVER (PARTITION BY id ORDER BY valid_from)::INT AS version_no, valid_from,
+        run_at AS valid_to, unnest(payload)
+    FROM stretches LEFT JOIN runs USING (run_no)
+),
+
 -- The stored table after each kept snapshot, merged one at a time. Ids still to come wait in it without a payload.
 
 merged_tables AS (

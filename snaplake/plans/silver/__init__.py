@@ -21,7 +21,6 @@ from snaplake.plans.inputs import (
     last_snapshot,
     load,
     new_lake,
-    pages_to_parse,
     published_runs,
     restore_run,
 )
@@ -33,6 +32,9 @@ log = logging.getLogger(__name__)
 
 CHOSEN_STATES = ("Veskamond", "01", "")
 
+# So few listings fill this field that a sound snapshot may well have no value in it.
+_RARELY_FILLED = "address_3"
+
 
 def silver_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the latest published run is validated and merged. A refused run changes nothing.
@@ -57,7 +59,7 @@ def schema_evolution_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     ``rating`` is compared only in runs that send it, so neither its arrival nor its absence updates every row.
     """
     lake = lake_with_table(spark, data_dir, Settings(allowed_additions={"rating": "DOUBLE"}))
-    pages = pages_to_parse(spark, data_dir)
+    pages = load(spark, data_dir, "bronze_pages")
     with_pages = set(RunCalendar.of(pages).runs)
     for run_at in RunCalendar.of(published_runs(spark, data_dir)).runs:
         if run_at in with_pages:
@@ -70,7 +72,7 @@ def partial_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This saves what it can of an aborted run. Such a run says nothing about the ids that it lacks, so none is deleted.
     """
-    lake, pages = lake_with_table(spark, data_dir), pages_to_parse(spark, data_dir)
+    lake, pages = lake_with_table(spark, data_dir), load(spark, data_dir, "bronze_pages")
     if run_at := last_run(pages):
         restore_run(lake, pages, run_at, publish=False)
         silver.salvage(lake, run_at)
@@ -96,6 +98,18 @@ def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.current_rows(lake)
 
 
+def guarded_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table caught up with only those kept snapshots that are safe to merge.
+
+    A run is held back if it lost a whole column or lacks more than a tenth of the live ids. Merging such a run would
+    leave false update and deletion times on much of the table, even once the next run had put the values right.
+    """
+    filled = [name for name in BREWERIES.payload if name != _RARELY_FILLED]
+    lake = lake_with_table(spark, data_dir, Settings(max_delete_share=0.1, never_all_null=filled))
+    silver.backfill(lake, load(spark, data_dir, "snapshot_records"))
+    return silver.current_rows(lake)
+
+
 def grace_period_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table from all kept snapshots, soft-deleting an id only when two runs in a row lack it.
 
@@ -125,7 +139,7 @@ def state_partition_read(spark: SparkSession, data_dir: str, states: Sequence[st
 
 def _sync_latest(lake: Lake, data_dir: str) -> DataFrame:
     if run_at := last_run(published_runs(lake.spark, data_dir)):
-        _sync_run(lake, pages_to_parse(lake.spark, data_dir), run_at)
+        _sync_run(lake, load(lake.spark, data_dir, "bronze_pages"), run_at)
     return silver.current_rows(lake)
 
 

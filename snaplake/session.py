@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A raw page is about 90 KB, so the default batch of 4,096 rows would take 370 MB in every task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # One refresh generates more classes than the default of 100, so every run would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream works in a session of its own, which can share those classes only if it is not isolated.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

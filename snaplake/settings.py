@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 from pyspark.sql import types as T
 
@@ -25,8 +26,11 @@ class Settings:
     """Settings shared by all jobs of a lake.
 
     ``allowed_additions`` names the optional fields, with their types, that the source may start or stop sending
-    without a run being refused. ``marts`` maps each gold table to its grouping columns. With
-    ``max_delete_share``, the daily merge refuses a snapshot that lacks more than that share of the live rows.
+    without a run being refused. ``marts`` maps each gold table to its grouping columns. With ``clean_text``, stray
+    spaces are taken out of a snapshot before it is compared.
+
+    A snapshot is not merged if it lacks more than ``max_delete_share`` of the live rows, has a null in one of the
+    ``never_null`` fields, or has only nulls in one of the ``never_all_null`` fields.
     """
 
     schema: RecordSchema = BREWERIES
@@ -35,7 +39,10 @@ class Settings:
     marts: Mapping[str, Sequence[str]] = field(default_factory=MARTS.copy)
     per_page: int = PER_PAGE
     sort_by: str = SORT_BY
+    clean_text: bool = False
     max_delete_share: float | None = None
+    never_null: Sequence[str] = ()
+    never_all_null: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         used = {*self.partition_by, *(column for columns in self.marts.values() for column in columns)}
@@ -44,6 +51,19 @@ class Settings:
             raise ValueError(f"partition_by and marts name columns that are not in the schema: {unknown}")
         if self.per_page < 1:
             raise ValueError("per_page must be positive")
+        if not set(self.null_checked) <= set(self.schema.payload):
+            raise ValueError(f"never_null and never_all_null may name only the fields {self.schema.payload}")
+        if not 0 <= (self.max_delete_share or 0) <= 1:
+            raise ValueError("max_delete_share must be between 0 and 1")
+
+    @property
+    def null_checked(self) -> list[str]:
+        return list(dict.fromkeys([*self.never_null, *self.never_all_null]))
+
+    @property
+    def delete_limit(self) -> Fraction | None:
+        """``max_delete_share`` as it was written, so that rounding never decides about a run right at the limit."""
+        return None if self.max_delete_share is None else Fraction(str(self.max_delete_share))
 
     @property
     def widest_schema(self) -> RecordSchema:

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from snaplake.operators.snapshots import of_run
 from snaplake.settings import PER_PAGE, SORT_BY
 from snaplake.sources.http import FIRST_ERROR_STATUS, HttpClient, RequestPolicy, Transport, send_requests
+from snaplake.sources.paged import METADATA_PAGE
+from snaplake.sources.scratch import materialize
 
 
 def succeeded() -> Column:
@@ -26,6 +28,12 @@ def succeeded() -> Column:
     return F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
 
 
+def split_by_run(responses: DataFrame) -> DataFrame:
+    """A log laid out for replaying many of its runs: each body is then read once, and not twice for every run."""
+    marked = responses.withColumn("is_metadata", F.col("page") == METADATA_PAGE)
+    return materialize(marked, split_by=["run_at", "is_metadata"]).drop("is_metadata")
+
+
 class RecordedSource:
     """A ``PagedSource`` that finds each request's first successful attempt with a join.
 

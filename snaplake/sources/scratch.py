@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,13 +34,17 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return Files(spark, parent).make_temporary_folder(parent, f"snaplake-{label}-")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once into a temporary table and read it back.
 
     This cuts the lineage in a way that survives the loss of executors, and it tells the optimizer the true size,
     so that later joins broadcast the table only if it is small.
+
+    A loop that filters on one run after another would read all runs every time. With the run in ``split_by``, each
+    step opens only its own files. Those columns pass through folder names, so they must not be text.
     """
     spark = frame.sparkSession
     path = temporary_folder(spark, "frame")
-    frame.write.mode("append").options(**NO_CHECKSUM_FILES).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    frame.write.mode("append").options(**NO_CHECKSUM_FILES).partitionBy(*split_by).parquet(path)
+    written = spark.read.schema(frame.schema).parquet(path)
+    return written.select(*frame.columns) if split_by else written

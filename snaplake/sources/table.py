@@ -16,7 +16,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -178,6 +178,14 @@ class Table:
             rows = change(previous.restore_columns(self._open(previous, touched)))
             self._commit(self._compatible_version(rows), rows, [*kept, self._write(previous, rows)], marks)
 
+    def restore(self, number: int, **marks: Any) -> None:
+        """Commit the files of an earlier version once more. Nothing is copied, so retention must not have taken any."""
+        current, earlier = self.version(), self._read_version(number)
+        for folder in earlier.folders:
+            if not self._files.exists(f"{self.root}/{folder}"):
+                raise FileNotFoundError(f"Version {number} of {self.root} has lost its folder {folder}")
+        self._publish(replace(earlier, number=current.number + 1, marks={**current.marks, **marks}))
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped writes, which the current version no longer needs.
 

@@ -8,14 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snaplake.functions.times import from_utc_instant, utc_instant
 from snaplake.operators.request_log import ATTEMPT_KEY
+from snaplake.session import cached
 from snaplake.sources.lake import Lake
 from snaplake.sources.recorded import succeeded
+from snaplake.sources.table import Table
 from snaplake.streaming.batches import Batch, Trigger, start
 
 WINDOW_COUNTS = "logs/request_windows"
 
 _WINDOW = ("window_start", "window_end")
-_COLUMNS = "window_start timestamp_ntz, window_end timestamp_ntz, feed_id bigint, attempts bigint, failures bigint"
+_COLUMNS = (
+    "day date, window_start timestamp_ntz, window_end timestamp_ntz, feed_id bigint, attempts bigint, failures bigint"
+)
 
 
 def watch_failures(
@@ -50,17 +54,22 @@ def watch_failures(
 
 
 def store_counts(lake: Lake, batch: Batch) -> None:
-    """Upsert the updated counts. They only ever grow, so keeping the greater makes a repeated batch harmless."""
-    table = lake.table(WINDOW_COUNTS)
-    both = table.read_or_empty(_COLUMNS).unionByName(batch.rows)
-    greater = [F.max(name).alias(name) for name in ("attempts", "failures")]
-    table.replace(both.groupBy(*_WINDOW, "feed_id").agg(*greater))
+    """Upsert the updated counts, rewriting only the days that they fall on.
+
+    Counts only ever grow, so keeping the greater makes a repeated batch harmless.
+    """
+    table = _window_counts(lake)
+    with cached(batch.rows.withColumn("day", F.col("window_start").cast("date"))) as updated:
+        days = [day for (day,) in updated.select("day").distinct().collect()]
+        both = table.read_or_empty(_COLUMNS, day=days).unionByName(updated)
+        greater = [F.max(name).alias(name) for name in ("attempts", "failures")]
+        table.replace_partitions(both.groupBy("day", *_WINDOW, "feed_id").agg(*greater))
 
 
 def current_alerts(lake: Lake, max_failure_rate: float = 0.25) -> DataFrame:
     """Per window, the totals over all feeds and whether the failure rate calls for an ``alert``."""
     return (
-        lake.table(WINDOW_COUNTS)
+        _window_counts(lake)
         .read_or_empty(_COLUMNS)
         .groupBy(*_WINDOW)
         .agg(
@@ -70,3 +79,7 @@ def current_alerts(lake: Lake, max_failure_rate: float = 0.25) -> DataFrame:
         )
         .withColumn("alert", F.col("failures") > max_failure_rate * F.col("attempts"))
     )
+
+
+def _window_counts(lake: Lake) -> Table:
+    return lake.table(WINDOW_COUNTS, ["day"], clustered=True)

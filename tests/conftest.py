@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     conf = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "3g",
+        # On a handful of rows the JVM's optimising compiler takes far more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with clock changes shows any dependence on it.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.maxMetadataStringLength": "2000",

@@ -8,7 +8,19 @@ import pytest
 
 from snaplake.cli import main
 from snaplake.plans import catalogue
-from tests.builders import body_of, day, listing, live, records_of, responses_of, served, table_of, tombstone, uuid
+from tests.builders import (
+    body_of,
+    day,
+    land_run,
+    listing,
+    live,
+    records_of,
+    responses_of,
+    served,
+    table_of,
+    tombstone,
+    uuid,
+)
 from tests.comparison import assert_same_rows
 
 
@@ -76,6 +88,25 @@ def test_upkeep_commands_work_on_an_adopted_table(spark, run, lake, tmp_path, ca
     assert capsys.readouterr().out.count("/write=") == 4
 
 
+def test_a_bad_run_can_be_previewed_and_undone(spark, run, lake, tmp_path, capsys):
+    lake.silver.replace(table_of(spark, live(1)))
+    land_run(lake, day(1), body_of(listing(2, state="South")))
+    assert (run("preview", "--output", tmp_path / "changes"), run("silver"), run("status")) == (0, 0, 0)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "changes")).select("change_type"), [("new",), ("deleted",)])
+    assert "gold table location: out of date" in capsys.readouterr().out
+    assert (run("undo"), run("status")) == (0, 0)
+    assert "gold table location: current" in capsys.readouterr().out
+    assert_same_rows(lake.gold("location").read(), [("North", 1)])
+
+
+def test_compacted_runs_extend_the_history(spark, run, lake, tmp_path):
+    for number, name in ((1, "Old"), (3, "New")):
+        land_run(lake, day(number), body_of(listing(1), listing(1, name=name)))
+        assert (run("compact"), run("history")) == (0, 0)
+    assert run("as-of", day(2), tmp_path / "then") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "then")), [listing(1, name="Old").values()])
+
+
 @pytest.mark.parametrize("partition_by", [["state"], ["country", "state", "city"]])
 def test_a_table_that_duckdb_wrote_is_imported_exactly(spark, run, lake, tmp_path, partition_by):
     states = [None, "", "01", "São Paulo", "a/b=c+d%20"]

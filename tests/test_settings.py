@@ -1,11 +1,16 @@
 """Settings, and where working files go."""
 
 import json
+from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote, urlparse
 
 import pytest
 
 from snaplake import RecordSchema, Settings
+from snaplake.operators.snapshots import of_run
+from snaplake.session import local_frame
 from snaplake.sources.scratch import materialize, shared_folder
 
 
@@ -17,7 +22,13 @@ def test_a_settings_file_can_describe_another_collection():
 
 @pytest.mark.parametrize(
     ("values", "complaint"),
-    [({"partition_by": ["region"]}, "region"), ({"per_page": 0}, "positive"), ({"allowed_additions": {"a": "X"}}, "X")],
+    [
+        ({"partition_by": ["region"]}, "region"),
+        ({"per_page": 0}, "positive"),
+        ({"allowed_additions": {"a": "X"}}, "X"),
+        ({"never_null": ["id"]}, "never_null"),
+        ({"max_delete_share": 10}, "between 0 and 1"),
+    ],
 )
 def test_impossible_settings_are_rejected(values, complaint):
     with pytest.raises(ValueError, match=complaint):
@@ -37,6 +48,17 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_frame_that_is_split_by_run_opens_only_the_files_of_the_chosen_run(spark):
+    # This time has a fraction, and does not exist in the session's zone.
+    chosen, other = datetime(2024, 3, 10, 2, 30, 0, 120), datetime(2024, 3, 11)
+    split = materialize(local_frame(spark, [(chosen, 1), (other, 2)], "run_at timestamp_ntz, value int"), ["run_at"])
+    for path in split.inputFiles():
+        if "2024-03-11" in path:
+            # Made-up damage, which would fail any read of the file.
+            Path(unquote(urlparse(path).path)).write_bytes(b"not parquet at all")
+    assert of_run(split, chosen).collect() == [(chosen, 1)]
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,13 +1,14 @@
 """Validating published runs and merging them into the stored table. The broken input is made up for these tests."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from snaplake import BREWERIES, Lake, Settings
 from snaplake.errors import MassDeleteError, SchemaDriftError
-from snaplake.jobs import silver
+from snaplake.jobs import maintenance, silver
 from snaplake.operators.merge import merge
 from tests.builders import body_of, day, land_run, listing, live, records_of, snapshot_of, table_of, tombstone, uuid
 from tests.comparison import assert_same_rows
@@ -113,3 +114,56 @@ def test_rewriting_only_changed_partitions_gives_the_same_table(spark, lake):
     )
     assert_same_rows(lake.silver.read(), merge(snapshot, stored, BREWERIES, day(1)).drop("change_type"))
     assert [Path(path).parent.name for path in before & set(lake.silver.read().inputFiles())] == ["state=Same"]
+
+
+def test_with_clean_text_stray_spaces_are_no_update(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), Settings(clean_text=True))
+    silver.backfill(lake, records_of(spark, [listing(1, name="Old  Hop", state=" North")]))
+    assert not silver.merge_snapshot(lake, snapshot_of(spark, listing(1, name=" Old Hop ")), day(2)).changed
+    assert_same_rows(lake.silver.read().select("name", "state"), [("Old Hop", "North")])
+
+
+def test_a_preview_shows_the_changes_of_a_drifted_run_and_writes_nothing(spark, lake):
+    lake.silver.replace(table_of(spark, live(1), live(2)))
+    land_run(lake, day(1), body_of(listing(1, rating=4), listing(3), 7), "<html>")
+    changes = silver.preview(lake, day(1)).select("id", "change_type")
+    assert_same_rows(changes, [(uuid(2), "deleted"), (uuid(3), "new")])
+    assert lake.silver.version_number() == 1
+
+
+def test_an_undone_merge_is_not_repeated_and_the_next_run_follows_on(spark, lake):
+    lake.silver.replace(table_of(spark, live(1), tombstone(2)))
+    land_run(lake, day(1), body_of(listing(2)))
+    silver.sync(lake)
+    silver.undo_merge(lake)
+    assert silver.sync(lake) is None
+    assert_same_rows(lake.silver.read(), [live(1).values(), tombstone(2).values()])
+    assert not silver.merge_snapshot(lake, snapshot_of(spark, listing(1)), day(2)).changed
+
+
+def test_undoing_a_first_load_leaves_an_empty_table(spark, lake):
+    silver.merge_snapshot(lake, snapshot_of(spark, listing(1)), day(1))
+    silver.undo_merge(lake)
+    assert silver.current_rows(lake).isEmpty()
+
+
+def test_an_undo_never_brings_purged_rows_back(spark, lake):
+    silver.merge_snapshot(lake, snapshot_of(spark, listing(1), listing(2)), day(1))
+    maintenance.purge(lake, snapshot_of(spark, listing(1)))
+    with pytest.raises(ValueError, match="no merge"):
+        silver.undo_merge(lake)
+
+
+@pytest.mark.usefixtures("low_hot_key_threshold")
+def test_a_series_of_merges_looks_for_hot_keys_once(spark, lake, monkeypatch):
+    probe = Mock(wraps=silver.find_hot_keys)
+    monkeypatch.setattr(silver, "find_hot_keys", probe)
+    lake.silver.replace(table_of(spark, *[live(1)] * 3, *[live(None)] * 3, live(2)))
+    for number in (1, 2):
+        counts = silver.merge_snapshot(lake, snapshot_of(spark, listing(1, name=str(number))), day(number))
+        assert (counts.updated_rows, counts.stored_rows) == (3, 7)
+    assert (probe.call_count, len(lake.silver.mark("hot_keys"))) == (1, 2)
+
+    lake.silver.replace(table_of(spark, live(1)))
+    silver.merge_snapshot(lake, snapshot_of(spark, listing(2)), day(3))
+    assert (probe.call_count, lake.silver.mark("hot_keys")) == (2, [])
