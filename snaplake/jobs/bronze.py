@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.times import RUN_DIR_FORMAT, moment
 from snaplake.operators.paging import feed_plans, page_requests, run_completeness
-from snaplake.operators.skew import broadcast_if_few
+from snaplake.operators.skew import broadcast_if_few, lookup
 from snaplake.operators.snapshots import last_run
 from snaplake.session import local_frame
 from snaplake.sources.lake import Lake
@@ -146,7 +146,7 @@ def _land_pages(lake: Lake, source: PagedSource, run_at: datetime, plans: DataFr
         outcomes = dict(feeds.groupBy("outcome").count().collect())
 
         stopped_feeds = sum(outcomes.get(outcome, 0) for outcome in _STOPPED)
-        with_stops = answers.join(broadcast_if_few(stops, stopped_feeds), "feed_id", "left")
+        with_stops = lookup(answers, broadcast_if_few(stops, stopped_feeds), ["feed_id"])
         table.append(with_stops.where("stop IS NULL OR page < stop.page").drop("stop"))
 
         if "unfinished" not in outcomes:

@@ -59,7 +59,7 @@ def refresh(
     a later one has been published.
     """
     journal = _refresh_journal(lake)
-    if run_at.isoformat() <= journal.mark("refreshed_run", "") or run_at < (lake.published_run() or run_at):
+    if run_at <= journal.time_mark("refreshed_run") or run_at < (lake.published_run() or run_at):
         return "skipped"
     outcome = _run_stages(lake, source, run_at, strict, retries)
     if outcome == "refreshed":
@@ -78,7 +78,7 @@ def refresh_log(lake: Lake) -> DataFrame:
 def refresh_from_snapshot(lake: Lake, snapshot: DataFrame, run_at: datetime) -> None:
     """Merge a parsed snapshot and log the counts. If it changes nothing, neither silver nor gold is written."""
     journal = lake.table("logs/merges")
-    if run_at.isoformat() <= journal.mark("logged_run", ""):
+    if run_at <= journal.time_mark("logged_run"):
         return
     counts = silver.merge_snapshot(lake, snapshot, run_at)
     if counts is None:

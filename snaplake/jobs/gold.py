@@ -49,7 +49,7 @@ def apply_changes(lake: Lake, matches: DataFrame, run_at: datetime) -> None:
     with cached(matches.where(is_change()).select("change_type", "stored", "incoming")) as changes:
         for mart, columns in lake.settings.marts.items():
             table, ledger = lake.gold(mart), _ledger(lake, mart)
-            if table.mark("applied_run", "") < run_at.isoformat():
+            if table.time_mark("applied_run") < run_at:
                 rolled = roll_forward(table.read(), movements(changes, columns), columns)
                 ledger.replace_partitions(rolled.withColumn("run_at", moment(run_at)))
                 after = ledger.read(run_at=[run_at]).select(*columns, F.col("count_after").alias("total_count"))

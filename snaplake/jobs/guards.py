@@ -1,6 +1,7 @@
-"""The checks on its contents that a snapshot must pass to be merged. The settings switch each of them on.
+"""The checks that a snapshot must pass to be merged.
 
-A run that was cut short or lost a column has the right schema, yet merging it would bury records or wipe their values.
+The schema is always checked. A run that was cut short or lost a column passes that, yet merging it would bury records
+or wipe their values, so the settings can also put limits on deletes and nulls.
 """
 
 from __future__ import annotations
@@ -11,22 +12,51 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from snaplake.errors import MassDeleteError, NullValuesError
+from snaplake.errors import Fault, MassDeleteError, NullValuesError, SchemaDriftError
 from snaplake.functions.times import moment
+from snaplake.operators.drift import drift_report, snapshot_faults, table_faults
 from snaplake.operators.history import appearances
 from snaplake.operators.merge import is_live
 from snaplake.operators.quality import deletion_guard, null_checks
 from snaplake.operators.snapshots import RunCalendar
+from snaplake.schema import RecordSchema
 from snaplake.session import local_frame
 from snaplake.settings import Settings
 from snaplake.sources.lake import Lake
+from snaplake.sources.table import is_note
 
 log = logging.getLogger(__name__)
 
 HELD_BACK = "logs/held_back"
 
 
+def check_schemas(lake: Lake, parsed: DataFrame, run_at: datetime) -> RecordSchema:
+    """Check a parsed run and the stored table, and return the schema with those allowed additions that the run holds.
+
+    One error names all faults of both, which are also stored with the run.
+    """
+    settings = lake.settings
+    faults, held = [], dict(settings.allowed_additions)
+    for fault in snapshot_faults(drift_report(parsed, settings.widest_schema)):
+        if fault.issue == "missing" and fault.field_name in held:
+            del held[fault.field_name]
+        else:
+            faults.append(fault)
+    faults += _stored_faults(lake)
+    if faults:
+        rows = local_frame(lake.spark, faults, "place string, issue string, field_name string, detail string")
+        lake.landed(run_at, "faults").replace(rows)
+        raise SchemaDriftError(faults)
+    return settings.schema.widened(held)
+
+
+def check_stored_schema(lake: Lake) -> None:
+    if faults := _stored_faults(lake):
+        raise SchemaDriftError(faults)
+
+
 def check_nulls(settings: Settings, snapshot: DataFrame, run_at: datetime) -> None:
     """Raise if the snapshot has nulls where the settings allow none."""
     if settings.null_checked:
@@ -42,7 +72,7 @@ def check_deletes(settings: Settings, deleted_rows: int, live_rows: int) -> None
 
 
 def accepted_runs(lake: Lake, records: DataFrame, stored: DataFrame, order: Sequence[str]) -> RunCalendar:
-    """The runs of ``records`` that pass both checks in turn. The others are stored, with a reason, in ``HELD_BACK``.
+    """The runs of ``records`` within the limits on nulls and deletes. The others go to ``HELD_BACK`` with a reason.
 
     All runs are judged together from their keys and the checked fields, so deletes are counted in keys and not rows.
     """
@@ -57,6 +87,14 @@ def accepted_runs(lake: Lake, records: DataFrame, stored: DataFrame, order: Sequ
     return calendar.without(reasons)
 
 
+def _stored_faults(lake: Lake) -> list[Fault]:
+    version = lake.silver.version()
+    if version is None:
+        return []
+    actual = T.StructType([column for column in version.schema if not is_note(column.name)])
+    return table_faults(actual, lake.settings.stored_type, lake.settings.allowed_additions)
+
+
 def _runs_with_nulls(
     settings: Settings, records: DataFrame, calendar: RunCalendar, order: Sequence[str]
 ) -> dict[datetime, str]:

@@ -25,7 +25,7 @@ def version_table(lake: Lake) -> Table:
 
 def last_recorded_run(lake: Lake) -> datetime:
     """The latest run that the history covers; ``datetime.min`` if none."""
-    return datetime.fromisoformat(version_table(lake).mark("recorded_run", datetime.min.isoformat()))
+    return version_table(lake).time_mark("recorded_run")
 
 
 def record_versions(lake: Lake, records: DataFrame, order: Sequence[str] = ("record_id",)) -> int:

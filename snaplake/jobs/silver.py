@@ -10,15 +10,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from snaplake.errors import Fault, SchemaDriftError
 from snaplake.functions.text import squeeze
 from snaplake.functions.times import moment
 from snaplake.jobs import guards
-from snaplake.operators.drift import drift_report, snapshot_faults, table_faults
 from snaplake.operators.history import replay
-from snaplake.operators.merge import apply_changes, change_counts, diff, is_change, match, merge, unpack_payload
+from snaplake.operators.merge import apply_changes, change_counts, diff, match, merge, partition_actions, unpack_payload
 from snaplake.operators.pages import READING_ORDER, is_object, judge_pages, parse_pages, rejects, spread_over_cores
 from snaplake.operators.skew import broadcast_if_few, find_hot_keys, lookup
 from snaplake.operators.snapshots import RunCalendar, as_snapshot, key_offenders
@@ -26,7 +23,6 @@ from snaplake.schema import RecordSchema
 from snaplake.session import cached, local_frame
 from snaplake.sources.lake import Lake
 from snaplake.sources.scratch import materialize
-from snaplake.sources.table import is_note
 
 log = logging.getLogger(__name__)
 
@@ -56,16 +52,14 @@ def current_rows(lake: Lake) -> DataFrame:
 
     It is empty only if no table was ever written. One that cannot be read raises, and is never taken for a first load.
     """
-    faults = _stored_faults(lake)
-    if faults:
-        raise SchemaDriftError(faults)
+    guards.check_stored_schema(lake)
     columns = lake.settings.stored_type
     return lake.silver.read_or_empty(columns).to(columns)
 
 
 def last_merged_run(lake: Lake) -> datetime:
     """The latest run that the table reflects; ``datetime.min`` if it records none."""
-    return datetime.fromisoformat(lake.silver.mark("merged_run", datetime.min.isoformat()))
+    return lake.silver.time_mark("merged_run")
 
 
 def sync(lake: Lake) -> MergeCounts | None:
@@ -79,7 +73,7 @@ def sync(lake: Lake) -> MergeCounts | None:
     if run_at is None or run_at <= last_merged_run(lake):
         return _recorded_counts(lake, run_at)
     with cached(_parse_run(lake, run_at)) as parsed:
-        schema = _validate(lake, parsed, run_at)
+        schema = guards.check_schemas(lake, parsed, run_at)
         records = parsed.where(is_object()).drop("held_fields", "mistyped_fields")
         set_aside = key_offenders(records, schema.keys, READING_ORDER).where(F.col("reason").isNotNull())
         lake.landed(run_at, "quarantine").replace(set_aside)
@@ -162,7 +156,7 @@ def merge_changed_partitions(lake: Lake, snapshot: DataFrame, run_at: datetime)
     labelled = apply_changes(matches, run_at)
     with cached(unpack_payload(labelled, schema, [*stored.columns, "origin", "change_type"])) as merged:
         counts = _checked_counts(lake, merged)
-        actions = materialize(_partition_actions(merged, column))
+        actions = materialize(partition_actions(merged, column, "origin"))
         touched = actions.where(F.col("partition_action") != "untouched")
         if partitions := touched.count():
             rows = lookup(merged.select(*stored.columns), broadcast_if_few(touched, partitions), [column], "left_semi")
@@ -170,26 +164,6 @@ def merge_changed_partitions(lake: Lake, snapshot: DataFrame, run_at: datetime)
     return actions
 
 
-def _partition_actions(merged: DataFrame, column: str) -> DataFrame:
-    action = (
-        F.when(F.col("rows_before") == 0, "created")
-        .when(F.col("rows_after") == 0, "removed")
-        .when(F.col("touched"), "rewritten")
-        .otherwise("untouched")
-    )
-    return (
-        merged.select("change_type", F.posexplode(F.array("origin", column)).alias("after", column))
-        .where((F.col("after") == 1) | ~is_change("new"))
-        .groupBy(column)
-        .agg(
-            F.count_if(F.col("after") == 0).alias("rows_before"),
-            F.count_if(F.col("after") == 1).alias("rows_after"),
-            F.bool_or(is_change()).alias("touched"),
-        )
-        .select(column, "rows_before", "rows_after", action.alias("partition_action"))
-    )
-
-
 def _parse_run(lake: Lake, run_at: datetime) -> DataFrame:
     # An empty page stands in for a run without any, so that it is refused for lacking every field.
     no_records = local_frame(lake.spark, [(run_at, "[]")], "run_at timestamp_ntz, body string")
@@ -253,28 +227,3 @@ def _recorded_counts(lake: Lake, run_at: datetime | None) -> MergeCounts | None:
 def _schema_of(lake: Lake, snapshot: DataFrame) -> RecordSchema:
     allowed = lake.settings.allowed_additions
     return lake.settings.schema.widened({name: kind for name, kind in allowed.items() if name in snapshot.columns})
-
-
-def _validate(lake: Lake, parsed: DataFrame, run_at: datetime) -> RecordSchema:
-    """Check both sides of a merge, and return the schema with those allowed additions that the run holds."""
-    settings = lake.settings
-    faults, held = [], dict(settings.allowed_additions)
-    for fault in snapshot_faults(drift_report(parsed, settings.widest_schema)):
-        if fault.issue == "missing" and fault.field_name in held:
-            del held[fault.field_name]
-        else:
-            faults.append(fault)
-    faults += _stored_faults(lake)
-    if faults:
-        rows = local_frame(lake.spark, faults, "place string, issue string, field_name string, detail string")
-        lake.landed(run_at, "faults").replace(rows)
-        raise SchemaDriftError(faults)
-    return settings.schema.widened(held)
-
-
-def _stored_faults(lake: Lake) -> list[Fault]:
-    version = lake.silver.version()
-    if version is None:
-        return []
-    actual = T.StructType([column for column in version.schema if not is_note(column.name)])
-    return table_faults(actual, lake.settings.stored_type, lake.settings.allowed_additions)

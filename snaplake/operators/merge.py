@@ -116,3 +116,27 @@ def change_counts(merged: DataFrame) -> DataFrame:
         F.expr("count(*) AS stored_rows"),
         F.expr("count_if(deleted_at IS NULL) AS live_rows"),
     )
+
+
+def partition_actions(merged: DataFrame, column: str, origin: str) -> DataFrame:
+    """Per value of ``column``, its rows before and after a merge and the ``partition_action`` that this calls for.
+
+    ``origin`` names a column with the value that each row had before.
+    """
+    action = (
+        F.when(F.col("rows_before") == 0, "created")
+        .when(F.col("rows_after") == 0, "removed")
+        .when(F.col("touched"), "rewritten")
+        .otherwise("untouched")
+    )
+    return (
+        merged.select("change_type", F.posexplode(F.array(origin, column)).alias("after", column))
+        .where((F.col("after") == 1) | ~is_change("new"))
+        .groupBy(column)
+        .agg(
+            F.count_if(F.col("after") == 0).alias("rows_before"),
+            F.count_if(F.col("after") == 1).alias("rows_after"),
+            F.bool_or(is_change()).alias("touched"),
+        )
+        .select(column, "rows_before", "rows_after", action.alias("partition_action"))
+    )

@@ -36,13 +36,15 @@ def page_requests(
     if last is None or last - first >= _PAGES_PER_BLOCK:
         blocks = blocks.repartition(plans.sparkSession.sparkContext.defaultParallelism, *FEED_KEY, "block")
     pages = blocks.selectExpr("*", f"explode(sequence(block, least(final, block + {_PAGES_PER_BLOCK - 1}))) AS page")
-    return pages.withColumn("sort_by", F.lit(sort_by)).selectExpr(
+    requests = pages.withColumn("sort_by", F.lit(sort_by)).selectExpr(
         *FEED_KEY,
         "CAST(page AS INT) AS page",
         f"{per_page} AS per_page",
         "sort_by",
         f"CAST(least(total - (page - 1) * {per_page}, {per_page}) AS INT) AS expected_records",
     )
+    # This filter removes nothing, but Spark carries it over to the scan of whatever the requests are joined with.
+    return requests if last is None else requests.where(F.col("page").between(first, last))
 
 
 def mark_landed(requests: DataFrame, pages: DataFrame) -> DataFrame:

@@ -52,6 +52,26 @@ def null_checks(records: DataFrame, schema: RecordSchema, required: Collection[s
     )
 
 
+def mirror_checks(records: DataFrame, mirrors: Mapping[str, str]) -> DataFrame:
+    """Per run and field, how it compares with the field that should mirror it. Each record is in exactly one count."""
+
+    def tally(name: str, mirror_name: str) -> Column:
+        field, mirror = F.col(name), F.col(mirror_name)
+        spelling_only = F.when(field != mirror, tidy(field) == tidy(mirror))
+        return F.struct(
+            F.lit(name).alias("field_name"),
+            F.lit(mirror_name).alias("mirror_name"),
+            F.count_if(field.eqNullSafe(mirror)).alias("equal_rows"),
+            F.count_if(spelling_only).alias("respelled_rows"),
+            F.count_if(~spelling_only).alias("conflicting_rows"),
+            F.count_if(field.isNotNull() & mirror.isNull()).alias("field_only_rows"),
+            F.count_if(field.isNull() & mirror.isNotNull()).alias("mirror_only_rows"),
+        )
+
+    tallies = F.array(*(tally(*pair) for pair in mirrors.items()))
+    return records.groupBy("run_at").agg(tallies.alias("tallies")).select("run_at", F.inline("tallies"))
+
+
 def key_violations(offenders: DataFrame, schema: RecordSchema) -> DataFrame:
     """Sum up the output of ``key_offenders`` per run and key as ``null_id``, ``repeated`` or ``conflicting``."""
     issue = (

@@ -21,6 +21,9 @@ from snaplake.sources.scratch import materialize
 # The objects in the source's metadata that hold its own counts for each gold table.
 METADATA_SECTIONS = {"location": "by_state", "brewery_type": "by_type"}
 
+# The fields whose value the source serves a second time under another name.
+MIRRORED_FIELDS = {"state": "state_province", "street": "address_1"}
+
 
 def snapshot_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null, repeated and conflicting ids of each snapshot. The rows that a merge would not use go to quarantine.
@@ -42,6 +45,15 @@ def null_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.null_checks(load(spark, data_dir, "snapshot_records"), BREWERIES, required=["name"])
 
 
+def mirrored_field_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each snapshot agrees with itself in the state and the street, which every record gives twice.
+
+    Partitions and gold counts rest on ``state`` alone. Its ``mirror_only_rows`` are counted under null although the
+    source names their state, and its ``conflicting_rows`` may be counted under the wrong one.
+    """
+    return quality.mirror_checks(load(spark, data_dir, "snapshot_records"), MIRRORED_FIELDS)
+
+
 def cosmetic_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each run's updates are only stray spaces, which cleaning before the merge would avoid.
 

@@ -17,6 +17,14 @@ SPARK_TYPES = {
 
 AUDIT_COLUMNS = ("created_at", "updated_at", "deleted_at")
 
+# The columns that the tables of a lake put beside a record's own.
+RESERVED_NAMES = (
+    *AUDIT_COLUMNS,
+    *("run_at", "feed_id", "page", "array_position", "record_id"),
+    *("change_type", "verdict", "reason", "raw_text"),
+    *("version_no", "valid_from", "valid_to"),
+)
+
 
 @dataclass(frozen=True)
 class RecordSchema:

@@ -17,6 +17,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,6 +119,10 @@ class Table:
         version = self.version()
         return version.marks.get(name, default) if version else default
 
+    def time_mark(self, name: str) -> datetime:
+        """A mark that holds a time in ISO format; ``datetime.min`` if it was never set."""
+        return datetime.fromisoformat(self.mark(name, datetime.min.isoformat()))
+
     def read(self, **chosen: Sequence[Any]) -> DataFrame:
         """The current rows. ``read(state=["A", None])`` opens only the partitions that can hold those values."""
         version = self.version()

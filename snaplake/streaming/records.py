@@ -15,7 +15,8 @@ from snaplake.functions.times import moment
 from snaplake.jobs import silver
 from snaplake.operators.history import payload_changed
 from snaplake.operators.marts import GROUP, each_mart, mart_columns
-from snaplake.operators.snapshots import has_key, last_run, latest_per_key, latest_per_slot
+from snaplake.operators.skew import MAX_BROADCAST_ROWS
+from snaplake.operators.snapshots import has_key, latest_per_key, latest_per_slot
 from snaplake.schema import RecordSchema
 from snaplake.session import cached
 from snaplake.sources.lake import Lake
@@ -23,9 +24,14 @@ from snaplake.streaming.batches import Batch, Trigger, start
 
 EVENTS = "silver/change_events"
 LAST_SEEN = "silver/last_seen"
-LATEST_GROUPS = "silver/latest_groups"
+SIGHTINGS = "silver/group_sightings"
 COUNTS = "gold/streamed_counts"
 
+# The sightings are appended to, and cut back to one row per key after this many batches.
+BATCHES_PER_COMPACTION = 20
+
+_RECENCY = ("run_at", "record_id")
+
 
 def sync_continuously(lake: Lake, records: DataFrame, trigger: Trigger = None) -> StreamingQuery:
     """Merge runs into the stored table as they arrive. They must arrive whole and in order; a batch may hold several.
@@ -76,23 +82,54 @@ def count_continuously(lake: Lake, records: DataFrame, trigger: Trigger = None)
 
 
 def update_counts(lake: Lake, batch: Batch) -> None:
-    keys, marts = lake.settings.schema.keys, lake.settings.marts
-    latest, counts = lake.table(LATEST_GROUPS), lake.table(COUNTS)
-    if batch.is_new_to(latest):
-        arrived = batch.rows.where(has_key(keys)).select(*keys, "run_at", "record_id", *mart_columns(marts))
-        both = latest.read_or_empty(arrived.schema).unionByName(arrived)
-        latest.replace(latest_per_key(both, keys, ["run_at", "record_id"]), **batch.marks)
-    if batch.is_new_to(counts):
-        current = latest.read()
-        is_newest = F.col("run_at") == moment(last_run(current))
-        tallies = [F.count_if(is_newest).alias("total_count"), F.count_if(~is_newest).alias("missing_count")]
-        counts.replace(current.select("run_at", each_mart(marts)).groupBy(*GROUP).agg(*tallies), **batch.marks)
+    """Move the counts by the keys of the batch alone, and then add its rows to the sightings.
+
+    The counts are committed first: until the sightings follow, a repeated batch finds the same moves.
+    """
+    keys, sightings = lake.settings.schema.keys, lake.table(SIGHTINGS)
+    arrived = batch.rows.where(has_key(keys)).select(*keys, *_RECENCY, *mart_columns(lake.settings.marts))
+    known = sightings.read_or_empty(arrived.schema)
+    if batch.is_new_to(lake.table(COUNTS)):
+        _move_counts(lake, known, arrived, batch)
+    if batch.is_new_to(sightings):
+        if batch.number % BATCHES_PER_COMPACTION:
+            sightings.append(latest_per_key(arrived, keys, _RECENCY), **batch.marks)
+        else:
+            sightings.replace(latest_per_key(known.unionByName(arrived), keys, _RECENCY), **batch.marks)
 
 
 def current_counts(lake: Lake) -> DataFrame:
     return lake.table(COUNTS).read_or_empty("mart string, group_value string, total_count bigint, missing_count bigint")
 
 
+def _move_counts(lake: Lake, known: DataFrame, arrived: DataFrame, batch: Batch) -> None:
+    """Each key leaves the groups of its newest known row and enters those of its newest row of all."""
+    keys, marts, counts = list(lake.settings.schema.keys), lake.settings.marts, lake.table(COUNTS)
+    rows, arrived_run = arrived.agg(F.count("*"), F.max("run_at")).first()
+    if rows <= MAX_BROADCAST_ROWS:
+        known = known.join(F.broadcast(arrived), keys, "left_semi")
+    stored, newest_run = current_counts(lake), counts.time_mark("newest_run")
+    if arrived_run and arrived_run > newest_run:
+        stored = stored.selectExpr(*GROUP, "0 AS total_count", "total_count + missing_count AS missing_count")
+        newest_run = arrived_run
+
+    row = F.struct(*_RECENCY, *mart_columns(marts))
+    step, is_newest = 2 * F.col("enters") - 1, F.col("run_at") == moment(newest_run)
+    moves = (
+        known.withColumn("_known", F.lit(True))
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.max(F.when(F.col("_known"), row)).alias("before"), F.max(row).alias("after"))
+        .select(F.posexplode(F.array("before", "after")).alias("enters", "row"))
+        .where(F.col("row").isNotNull())
+        .select("enters", "row.*")
+        .select(each_mart(marts), F.when(is_newest, step).otherwise(0), F.when(is_newest, 0).otherwise(step))
+    )
+    sums = [F.sum(name).alias(name) for name in ("total_count", "missing_count")]
+    moved = stored.union(moves).groupBy(*GROUP).agg(*sums).where("total_count + missing_count > 0")
+    counts.replace(moved, newest_run=newest_run.isoformat(), **batch.marks)
+
+
 def _number_changes(sightings: DataFrame, schema: RecordSchema) -> DataFrame:
     """Keep the sightings that differ from the one before, numbered on from the key's stored one, which comes first."""
     window = Window.partitionBy(*schema.keys).orderBy("run_at")

@@ -7,8 +7,11 @@ import pytest
 from snaplake import BREWERIES
 from snaplake.operators.marts import live_counts
 from snaplake.operators.merge import merge
+from snaplake.operators.paging import feed_plans, page_requests
+from snaplake.operators.snapshots import first_run
 from snaplake.plans import catalogue
 from snaplake.plans.inputs import first_snapshot, load
+from snaplake.sources.recorded import RecordedSource
 from tests.comparison import final_plan
 
 UNSCALABLE = re.compile("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin|SinglePartition")
@@ -40,6 +43,13 @@ def test_absences_read_only_keys_and_run_times(spark, small_tables):
     assert columns_read(final_plan(catalogue()["absence_spells"](spark, small_tables))) == [{"run_at", "id"}]
 
 
+def test_a_wave_of_requests_takes_only_its_own_pages_from_a_response_log(spark, small_tables):
+    responses = load(spark, small_tables, "api_responses")
+    requests = page_requests(feed_plans(load(spark, small_tables, "bronze_metadata")), first=2, last=7)
+    answers = RecordedSource(responses).fetch(first_run(responses), requests)
+    assert "GreaterThanOrEqual(page,2), LessThanOrEqual(page,7)" in final_plan(answers)
+
+
 @pytest.mark.parametrize(
     ("name", "most_shuffles"),
     [

@@ -1,5 +1,9 @@
 """Streaming jobs give the same result when rows come out of order and a batch breaks down half-way."""
 
+import random
+from collections import Counter
+from operator import itemgetter
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -107,6 +111,32 @@ def test_a_late_row_does_not_overwrite_a_newer_one(spark, lake):
     )
 
 
+def test_counts_move_once_if_the_batch_breaks_down_after_them(spark, lake):
+    runs = records_of(spark, [listing(1, state="Left"), listing(2)], [listing(1)])
+    run_with_breakdown(records.count_continuously, lake, records.SIGHTINGS, in_two_deliveries(runs, "record_id = 2"))
+    assert_same_rows(records.current_counts(lake), [("location", "North", 1, 1), ("brewery_type", "micro", 1, 1)])
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_moved_counts_equal_a_recount_after_every_batch(spark, lake, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(records, "BATCHES_PER_COMPACTION", 3)
+    monkeypatch.setattr(records, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    choose = random.Random(max_broadcast_rows).choice
+    seen = []
+    for number, runs in enumerate([[], [1, 2], [1, 3], [2], [4, 1]]):
+        arrived = [
+            listing(choose([None, *range(6)]), state=choose([None, "", "A"]), run_at=day(run), record_id=record_id)
+            for record_id, run in enumerate(runs * 3, len(seen))
+        ]
+        records.update_counts(lake, Batch("gold_counts", number, frame(spark, arrived, TABLES["snapshot_records"])))
+        seen += arrived
+        current = {row["id"]: row for row in sorted(seen, key=itemgetter("run_at")) if row["id"]}.values()
+        newest = max((row["run_at"] for row in current), default=None)
+        tally = Counter((row["state"], row["run_at"] == newest) for row in current)
+        expected = {("location", state, tally[state, True], tally[state, False]) for state, _ in tally}
+        assert_same_rows(records.current_counts(lake).where("mart = 'location'"), expected)
+
+
 def test_the_earliest_retirement_counts_even_if_it_arrives_last(spark, lake):
     lake.silver.replace(table_of(spark, live(1), tombstone(2, deleted_at=day(9)), live(3), live(None)))
     asked = [(1, "retire", 5), (3, "retire", 5), (1, "retire", 2), (2, "retire", 2), (3, "purge", 9)]
