@@ -92,17 +92,14 @@ def _compare(small: DataFrame, max_edits: int) -> DataFrame:
     shorts = small.where("short").selectExpr("bucket", "item AS a", "rest AS a_rest")
     longs = small.where("NOT short").selectExpr("bucket", "item AS b", "rest AS b_rest")
     a, b = F.col("a.entry.text"), F.col("b.entry.text")
-    in_order = (F.length("a_rest") < F.length("b_rest")) | (F.col("a_rest") < F.col("b_rest"))
+    # The whole texts decide the order, because their rests can sort either way round in different buckets.
+    in_order = (F.length("a_rest") < F.length("b_rest")) | (a < b)
     same_block = F.col("a.entry.block") == F.col("b.entry.block")
-    promising = in_order & (F.levenshtein("a_rest", "b_rest", max_edits) >= 0) & same_block
-    # Two filters would not do: the optimizer is free to run the costly one first.
-    distance = F.when(promising, F.levenshtein(a, b, max_edits))
-    return (
-        shorts.join(longs, "bucket")
-        .select("a", "b", distance.alias("distance"))
-        .where(F.col("distance") > 0)
-        .distinct()
-    )
+    promising = in_order & same_block & (F.levenshtein("a_rest", "b_rest", max_edits) >= 0)
+    candidates = shorts.join(longs, "bucket").where(promising).select("a", "b").distinct()
+    # No filter is moved past a generator, so the costly distance is computed just once for each pair.
+    distance = F.explode(F.array(F.levenshtein(a, b, max_edits)))
+    return candidates.withColumn("distance", distance).where(F.col("distance") > 0)
 
 
 def _without_shared_ends(crowded: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.errors import SchemaDriftError
 from snaplake.jobs import silver
 from snaplake.operators.history import replay
-from snaplake.operators.merge import diff
+from snaplake.operators.merge import diff, is_live
+from snaplake.operators.quality import filled_fields
 from snaplake.operators.snapshots import RunCalendar, last_run
 from snaplake.plans.inputs import (
     first_snapshot,
@@ -32,8 +34,8 @@ log = logging.getLogger(__name__)
 
 CHOSEN_STATES = ("Veskamond", "01", "")
 
-# So few listings fill this field that a sound snapshot may well have no value in it.
-_RARELY_FILLED = "address_3"
+# A sound snapshot may well have no value in a field that at most this share of the live rows fill.
+_RARELY_FILLED = Fraction(1, 100)
 
 
 def silver_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +103,11 @@ def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def guarded_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table caught up with only those kept snapshots that are safe to merge.
 
-    A run is held back if it lost a whole column or lacks more than a tenth of the live ids. Merging such a run would
-    leave false update and deletion times on much of the table, even once the next run had put the values right.
+    A run is held back if it lacks more than a tenth of the live ids, or has no value in a field that the table fills.
+    Merging it would leave false update times on much of the table, even once the next run had put the values right.
     """
-    filled = [name for name in BREWERIES.payload if name != _RARELY_FILLED]
+    live = load(spark, data_dir, "silver_breweries").where(is_live())
+    filled = filled_fields(live, BREWERIES.payload, _RARELY_FILLED)
     lake = lake_with_table(spark, data_dir, Settings(max_delete_share=0.1, never_all_null=filled))
     silver.backfill(lake, load(spark, data_dir, "snapshot_records"))
     return silver.current_rows(lake)

@@ -37,9 +37,9 @@ class RecordSchema:
         unknown = sorted(set(self.fields.values()) - set(SPARK_TYPES))
         if unknown:
             raise ValueError(f"Unknown field types {unknown}; choose from {sorted(SPARK_TYPES)}")
-        awkward = [name for name in self.fields if not name.isidentifier() or name in AUDIT_COLUMNS]
+        awkward = [name for name in self.fields if not name.isidentifier() or name in RESERVED_NAMES]
         if awkward:
-            raise ValueError(f"Field names must be plain identifiers other than {AUDIT_COLUMNS}, unlike {awkward}")
+            raise ValueError(f"Field names must be plain identifiers other than {RESERVED_NAMES}, unlike {awkward}")
         if not self.keys or not set(self.keys) < set(self.fields):
             raise ValueError(f"The keys {self.keys} must be some, but not all, of the fields")
 

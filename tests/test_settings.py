@@ -36,7 +36,14 @@ def test_impossible_settings_are_rejected(values, complaint):
 
 
 @pytest.mark.parametrize(
-    ("names", "keys"), [(["a", "b"], ()), (["a", "b"], ("c",)), (["a", "b.c"], ("a",)), (["a", "created_at"], ("a",))]
+    ("names", "keys"),
+    [
+        (["a", "b"], ()),
+        (["a", "b"], ("c",)),
+        (["a", "b.c"], ("a",)),
+        (["a", "created_at"], ("a",)),
+        (["a", "page"], ("a",)),
+    ],
 )
 def test_impossible_schemas_are_rejected(names, keys):
     with pytest.raises(ValueError):
