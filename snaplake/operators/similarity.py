@@ -23,6 +23,9 @@ SMALL_BUCKET = 16
 # Rows with the same text are paired in tiles of this size, so that no task has to emit all their pairs.
 TILE_ROWS = 1_000
 
+# From this length on, it pays to find out where two texts differ before measuring their distance.
+_LONG_TEXT = 500
+
 
 def similar_pairs(rows: DataFrame, key: str, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
     """All ``(left, right, distance)`` of keys in one block whose texts are at most ``max_edits`` apart; left < right.
@@ -98,10 +101,28 @@ def _compare(small: DataFrame, max_edits: int) -> DataFrame:
     promising = in_order & same_block & (F.levenshtein("a_rest", "b_rest", max_edits) >= 0)
     candidates = shorts.join(longs, "bucket").where(promising).select("a", "b").distinct()
     # No filter is moved past a generator, so the costly distance is computed just once for each pair.
-    distance = F.explode(F.array(F.levenshtein(a, b, max_edits)))
+    distance = F.explode(F.array(_distance(a, b, max_edits)))
     return candidates.withColumn("distance", distance).where(F.col("distance") > 0)
 
 
+def _distance(shorter: Column, longer: Column, max_edits: int) -> Column:
+    """The edit distance, or -1 if it is above ``max_edits``.
+
+    Spark takes quadratic time for it even with a limit, so long texts first lose the start and end that they share.
+    """
+    head = _shared_start(shorter, longer)
+    shared = F.least(head + _shared_start(F.reverse(shorter), F.reverse(longer)), F.length(shorter))
+    middles = [F.substr(text, head + 1, F.length(text) - shared) for text in (shorter, longer)]
+    is_long = F.length(shorter) >= _LONG_TEXT
+    return F.when(is_long, F.levenshtein(*middles, max_edits)).otherwise(F.levenshtein(shorter, longer, max_edits))
+
+
+def _shared_start(a: Column, b: Column) -> Column:
+    """The number of characters with which both texts begin."""
+    agree = F.zip_with(F.split(a, ""), F.split(b, ""), lambda ours, theirs: ours.eqNullSafe(theirs))
+    return F.array_position(F.array_append(agree, False), False).cast("int") - 1
+
+
 def _without_shared_ends(crowded: DataFrame) -> DataFrame:
     """Take the start and the end that a whole bucket shares out of its rests.
 
@@ -109,9 +130,7 @@ def _without_shared_ends(crowded: DataFrame) -> DataFrame:
     """
 
     def shared_start(text: Column) -> Column:
-        first, last = F.split(F.min(text), ""), F.split(F.max(text), "")
-        agree = F.zip_with(first, last, lambda ours, theirs: ours.eqNullSafe(theirs))
-        return F.least(F.array_position(F.array_append(agree, False), False).cast("int") - 1, F.min("width"))
+        return F.least(_shared_start(F.min(text), F.max(text)), F.min("width"))
 
     head = shared_start(F.col("rest"))
     tail = F.least(shared_start(F.reverse("rest")), F.min("width") - head)
