@@ -23,7 +23,7 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
     whether it is kept. A key beyond the ``MAX_HOT_KEYS`` largest holds too small a share to unbalance a shuffle.
     """
     sample = frame.select(*keys).sample(min(1.0, _PROBED_ROWS / HOT_KEY_ROWS), seed=0)
-    counts = sample.groupBy(_key_hash(keys).alias("key")).count()
+    counts = sample.groupBy(F.expr(_key_hash(keys)).alias("key")).count()
     hot = counts.where(F.col("count") >= min(_PROBED_ROWS, HOT_KEY_ROWS))
     return [row.key for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
@@ -32,7 +32,8 @@ def hot_key_filter(frame: DataFrame, keys: Sequence[str], hot_keys: Sequence[int
     """A condition that holds for the hot keys of ``frame``, which are looked for unless given; None if it has none."""
     if hot_keys is None:
         hot_keys = find_hot_keys(frame, keys)
-    return _key_hash(keys).isin(list(hot_keys)) if hot_keys else None
+    # As text, thousands of hashes reach Spark in one call, where ``isin`` would make several for each.
+    return F.expr(f"{_key_hash(keys)} IN ({', '.join(map(str, hot_keys))})") if hot_keys else None
 
 
 def outer_join(
@@ -72,6 +73,7 @@ def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else frame
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
+def _key_hash(keys: Sequence[str]) -> str:
     """Hashing the keys as text makes two frames agree even if they hold them as different types of number."""
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    as_text = ", ".join(f"CAST(`{key}` AS STRING)" for key in keys)
+    return f"xxhash64({as_text})"

@@ -20,6 +20,22 @@ MARTS = {"location": ("state",), "brewery_type": ("brewery_type",)}
 
 LOCATION_LEVELS = ("country", "state", "city")
 
+# The columns that the tables of a lake put beside a record's own.
+_RESERVED_NAMES = {
+    "run_at",
+    "feed_id",
+    "page",
+    "array_position",
+    "record_id",
+    "change_type",
+    "verdict",
+    "reason",
+    "raw_text",
+    "version_no",
+    "valid_from",
+    "valid_to",
+}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -49,6 +65,8 @@ class Settings:
         unknown = sorted(used - set(self.widest_schema.fields))
         if unknown:
             raise ValueError(f"partition_by and marts name columns that are not in the schema: {unknown}")
+        if reserved := sorted(_RESERVED_NAMES.intersection(self.widest_schema.fields)):
+            raise ValueError(f"A lake uses these names for columns of its own: {reserved}")
         if self.per_page < 1:
             raise ValueError("per_page must be positive")
         if not set(self.null_checked) <= set(self.schema.payload):

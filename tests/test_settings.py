@@ -26,6 +26,7 @@ def test_a_settings_file_can_describe_another_collection():
         ({"partition_by": ["region"]}, "region"),
         ({"per_page": 0}, "positive"),
         ({"allowed_additions": {"a": "X"}}, "X"),
+        ({"allowed_additions": {"page": "BIGINT"}}, "columns of its own"),
         ({"never_null": ["id"]}, "never_null"),
         ({"max_delete_share": 10}, "between 0 and 1"),
     ],
@@ -36,14 +37,7 @@ def test_impossible_settings_are_rejected(values, complaint):
 
 
 @pytest.mark.parametrize(
-    ("names", "keys"),
-    [
-        (["a", "b"], ()),
-        (["a", "b"], ("c",)),
-        (["a", "b.c"], ("a",)),
-        (["a", "created_at"], ("a",)),
-        (["a", "page"], ("a",)),
-    ],
+    ("names", "keys"), [(["a", "b"], ()), (["a", "b"], ("c",)), (["a", "b.c"], ("a",)), (["a", "created_at"], ("a",))]
 )
 def test_impossible_schemas_are_rejected(names, keys):
     with pytest.raises(ValueError):
