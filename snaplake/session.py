@@ -10,13 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
+# What the jobs count on in any session. ``prepare`` is the one place where the library sets them.
+RUNTIME_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A raw page is about 90 KB, so the default batch of 4,096 rows would take 370 MB in every task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A Python worker holds several copies of a batch of texts, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # A job of many steps then needs the disk of its largest step, not of all of them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+RECOMMENDED_CONF = {
+    **RUNTIME_CONF,
+    "spark.sql.session.timeZone": "UTC",
     # One refresh generates more classes than the default of 100, so every run would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Every stream works in a session of its own, which can share those classes only if it is not isolated.
@@ -33,6 +42,14 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the ``RUNTIME_CONF``, for good. Values that its owner chose stay."""
+    for key, value in RUNTIME_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 @contextmanager
 def scoped_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a setting a value for the length of a block, unless the user has chosen one."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,16 @@ class Files:
         self._system.deleteOnExit(self._path(made))
         return made
 
+    @contextmanager
+    def passing_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a folder under a new, unique name, and remove that folder at the end of the block."""
+        made = self.make_temporary_folder(parent, prefix)
+        try:
+            yield made
+        finally:
+            self._system.delete(self._path(made), True)
+            self._system.cancelDeleteOnExit(self._path(made))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

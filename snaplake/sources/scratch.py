@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snaplake.session import prepare
 from snaplake.sources.files import NO_CHECKSUM_FILES, Files
 
+Save = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a session on one machine may fall back on a temporary one."""
@@ -43,8 +47,22 @@ def materialize(frame: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     A loop that filters on one run after another would read all runs every time. With the run in ``split_by``, each
     step opens only its own files. Those columns pass through folder names, so they must not be text.
     """
-    spark = frame.sparkSession
-    path = temporary_folder(spark, "frame")
-    frame.write.mode("append").options(**NO_CHECKSUM_FILES).partitionBy(*split_by).parquet(path)
+    return _write_and_read(frame, temporary_folder(frame.sparkSession, "frame"), split_by)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Save]:
+    """Yield a function like ``materialize`` whose tables are removed at the end of the block.
+
+    A result that is to outlast the block must not depend on them, so it is written or materialized inside it.
+    """
+    parent = shared_folder(prepare(spark))
+    with Files(spark, parent).passing_folder(parent, "snaplake-work-") as folder:
+        yield lambda frame: _write_and_read(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _write_and_read(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
+    spark = prepare(frame.sparkSession)
+    frame.write.mode("append").options(compression="zstd", **NO_CHECKSUM_FILES).partitionBy(*split_by).parquet(path)
     written = spark.read.schema(frame.schema).parquet(path)
     return written.select(*frame.columns) if split_by else written
