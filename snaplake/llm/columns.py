@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
@@ -58,6 +58,11 @@ def unkeyed(frame: DataFrame, like: DataFrame, /, **results: Column) -> DataFram
     return frame.select(*by_name.values())
 
 
+def growing(frame: DataFrame) -> DataFrame:
+    """Keep a table that grows with the corpus from being broadcast, as its compressed size might tempt Spark to do."""
+    return frame.hint("merge")
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns. It is computed once per row, whatever filters on them later."""
     prepare(frame.sparkSession)
@@ -66,17 +71,16 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return frame.select(*others, F.inline(F.array(struct)))
 
 
-def per_text(function: Callable[[str], Any], returns: str) -> Callable[[Column | str], Column]:
-    """Lift a function of one text to a column function that works on Arrow batches. Null is passed as empty."""
+def per_text(function: Callable[..., Any], returns: str) -> Callable[..., Column]:
+    """Lift a function of a text, and of any further values of its row, to a column function over Arrow batches."""
     spark_type = T.DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
-    @F.arrow_udf(spark_type)
-    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([function(text) for text in python_texts(texts)], arrow_type)
+    def over_batch(texts, *others):
+        rows = zip(python_texts(texts), *(column.to_pylist() for column in others))
+        return pa.array([function(*row) for row in rows], arrow_type)
 
-    return over_texts
+    return F.arrow_udf(over_batch, spark_type)
 
 
 def python_texts(texts: pa.Array) -> list[str]:

@@ -14,11 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.llm import bpe
+from snaplake.llm.columns import single_spaced
 from snaplake.llm.crf import ChainModel
 from snaplake.llm.exact_dedup import mark_exact_copies
 from snaplake.llm.html_text import extract_main_text
+from snaplake.llm.jaccard_join import similarity_groups
+from snaplake.llm.line_dedup import dedup_lines
+from snaplake.llm.mixing import mix_sources, ramped_schedule
 from snaplake.llm.quality import PRIOR_MODEL, fit_line_model, judge_quality
 from snaplake.llm.secret_scan import BASE_RULES, find_secrets
+from snaplake.llm.substring_dedup import remove_repeated_passages
+from snaplake.llm.surrogates import replace_personal_data
 from snaplake.session import prepare
 from snaplake.sources.files import Files
 
@@ -31,6 +37,12 @@ TABLES = {
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# The mean weights that the sources get in turn.
+SOURCE_WEIGHTS = (1, 2, 3)
+
+# Surrogates are keyed by this setting. Its default is public, and so serves for trials only.
+SECRET_SETTING, TRIAL_SECRET = "spark.snaplake.surrogates.secret", "trial"
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return prepare(spark).read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
@@ -68,12 +80,36 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that lie within two edits of an earlier one, and how many those were."""
+    return dedup_lines(_texts(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of those that share at least 80% of their five-word shingles, directly or in a chain."""
+    return similarity_groups(_texts(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 50 words in earlier ones, and a digest of those left."""
+    shortened = remove_repeated_passages(_texts(spark, data_dir))
+    kept_words = F.trim(single_spaced(F.col("text")))
+    return shortened.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     texts = extract_main_text(load(spark, data_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its personal data replaced, and the number and kinds of the replacements."""
+    replaced = replace_personal_data(_texts(spark, data_dir), spark.conf.get(SECRET_SETTING, TRIAL_SECRET))
+    kinds = F.array_join(F.col("surrogates.kind"), ",").alias("kinds")
+    return replaced.select("doc_id", "text", F.size("surrogates").cast("bigint").alias("n_replaced"), kinds)
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those that the base rules find."""
 
@@ -99,6 +135,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix as large as the corpus takes from each document."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text", "source")
+    mixture = mix_sources(docs, ramped_schedule(docs, SOURCE_WEIGHTS), with_text=False)
+    return mixture.shares.select("doc_id", "size", "source_size", "target", "taken", "source", "first_position")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "documents").select("doc_id", "text")
 
