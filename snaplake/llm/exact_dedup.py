@@ -42,9 +42,8 @@ def mark_exact_copies(docs: DataFrame, salts: int = 64, digest: Callable[[Column
         {"keep_id": F.col("winner.doc_id"), "kept": F.col("serial") == F.col("winner.serial")}
     )
 
-    results = ["keep_id", "group_size", "kept", "digest"]
-    marked = alone.select("text", "rest", *results).unionByName(grouped.select("text", "rest", *results))
-    return unkeyed(marked, docs, **{name: F.col(name) for name in results})
+    results = {name: F.col(name) for name in ("keep_id", "group_size", "kept", "digest")}
+    return unkeyed(alone, docs, **results).union(unkeyed(grouped, docs, **results))
 
 
 def _winners(rows: DataFrame, salts: int) -> DataFrame:
