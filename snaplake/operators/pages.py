@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.functions.json_values import accept_repeated_names, fits, json_elements
+from snaplake.functions.json_values import fits, json_elements
 from snaplake.operators.snapshots import has_key
 from snaplake.schema import RecordSchema
+from snaplake.session import prepare
 
 PAGE_KEY = ("run_at", "feed_id", "page")
 READING_ORDER = ("feed_id", "page", "array_position")
@@ -25,7 +26,7 @@ def page_elements(pages: DataFrame) -> DataFrame:
     Every page leaves a trace: one that is no JSON array gives a row at position 0, which alone keeps its ``body``, and
     ``[]`` gives a row with a null position.
     """
-    accept_repeated_names(pages.sparkSession)
+    prepare(pages.sparkSession)
     return (
         pages.withColumn("elements", json_elements("body"))
         .selectExpr(*PAGE_KEY, "elements", "elements IS NULL AS unreadable", "IF(elements IS NULL, body, NULL) AS body")

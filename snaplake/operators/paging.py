@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.functions.json_values import accept_repeated_names, announced_total, json_elements
+from snaplake.functions.json_values import announced_total, json_elements
 from snaplake.operators.pages import PAGE_KEY
 from snaplake.operators.skew import lookup
+from snaplake.session import prepare
 from snaplake.settings import PER_PAGE, SORT_BY
 
 FEED_KEY = ("run_at", "feed_id")
@@ -17,7 +18,7 @@ _PAGES_PER_BLOCK = 10_000
 
 def feed_plans(metadata: DataFrame, per_page: int = PER_PAGE) -> DataFrame:
     """Metadata rows with their ``total`` and ``planned_pages``; both are null if the body has no usable total."""
-    accept_repeated_names(metadata.sparkSession)
+    prepare(metadata.sparkSession)
     pages_needed = F.expr(f"total DIV {per_page} + CAST(total % {per_page} > 0 AS BIGINT)")
     return metadata.withColumn("total", announced_total("body")).withColumn("planned_pages", pages_needed)
 
@@ -106,7 +107,7 @@ def page_overlaps(pages: DataFrame, key: str = "id") -> DataFrame:
     An overlap means that records were added to the source while it was being read. Each page is parsed once, and its
     ids are sent to two slots: its own and that of the next page.
     """
-    accept_repeated_names(pages.sparkSession)
+    prepare(pages.sparkSession)
 
     def id_of(element: Column) -> Column:
         value = F.try_variant_get(element, f"$.{key}", "variant")

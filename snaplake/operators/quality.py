@@ -9,16 +9,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.functions.json_values import accept_repeated_names, fits, json_at
+from snaplake.functions.json_values import fits, json_at
 from snaplake.functions.text import squeeze, tidy
 from snaplake.operators.history import in_run_order, payload_changed, runs_missed_before, runs_per_key, timeline
 from snaplake.operators.marts import GROUP, Marts, each_mart
 from snaplake.operators.skew import lookup
 from snaplake.operators.snapshots import RunCalendar, has_key, latest_per_slot
 from snaplake.schema import RecordSchema
-from snaplake.session import local_frame
+from snaplake.session import local_frame, prepare
 from snaplake.settings import MARTS
-from snaplake.sources.scratch import materialize
+from snaplake.sources.scratch import workspace
 
 _GUARD_REPORT = (
     "run_at timestamp_ntz, id_count bigint, baseline_run_at timestamp_ntz, baseline_ids bigint, "
@@ -156,7 +156,12 @@ def deletion_guard(records: DataFrame, keys: Sequence[str], calendar: RunCalenda
     that hold them. That gives the overlap of all neighbouring runs at once, and takes one more look per baseline
     that has to outlast a run which was held back.
     """
-    patterns = materialize(runs_per_key(records, keys, calendar).groupBy("runs").count())
+    with workspace(records.sparkSession) as save:
+        patterns = save(runs_per_key(records, keys, calendar).groupBy("runs").count())
+        return local_frame(records.sparkSession, _verdicts(patterns, calendar, max_share), _GUARD_REPORT)
+
+
+def _verdicts(patterns: DataFrame, calendar: RunCalendar, max_share: Fraction) -> list[tuple]:
     presence = patterns.withColumn("run_no", F.explode("runs"))
 
     def overlaps(other: Column) -> dict[int, tuple[int, int]]:
@@ -174,7 +179,7 @@ def deletion_guard(records: DataFrame, keys: Sequence[str], calendar: RunCalenda
         report.append((run_at, ids, baseline_at, baseline_ids, missing, accepted))
         if accepted:
             baseline_no, baseline_at, baseline_ids = run_no, run_at, ids
-    return local_frame(records.sparkSession, report, _GUARD_REPORT)
+    return report
 
 
 def variant_spellings(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -197,7 +202,7 @@ def variant_spellings(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def reconcile(snapshot: DataFrame, metadata: DataFrame, sections: Mapping[str, str], marts: Marts = MARTS) -> DataFrame:
     """Compare a snapshot's counts with the source's own. ``sections`` names each mart's object in the metadata."""
-    accept_repeated_names(metadata.sparkSession)
+    prepare(metadata.sparkSession)
     objects = [json_at("body", f".{name}", "map<string,variant>").alias(mart) for mart, name in sections.items()]
     whole_number = F.when(fits(F.col("entry"), "BIGINT"), F.col("entry").try_cast("bigint"))
     announced = (

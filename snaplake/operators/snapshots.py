@@ -15,8 +15,8 @@ from snaplake.schema import RecordSchema
 from snaplake.session import local_frame
 from snaplake.sources.scratch import materialize
 
-# More than ten years of hourly runs.
-MAX_RUNS = 100_000
+# A calendar is held in memory, so a job fails beyond so many runs. The default is over ten years of hourly ones.
+MAX_RUNS_SETTING, DEFAULT_MAX_RUNS = "spark.snaplake.maxRuns", 100_000
 
 
 @dataclass(frozen=True)
@@ -27,9 +27,10 @@ class RunCalendar:
 
     @classmethod
     def of(cls, frame: DataFrame) -> RunCalendar:
-        rows = frame.select("run_at").distinct().orderBy("run_at").limit(MAX_RUNS + 1).collect()
-        if len(rows) > MAX_RUNS:
-            raise ValueError(f"More than {MAX_RUNS} distinct run_at values; process them in slices of time")
+        most = int(frame.sparkSession.conf.get(MAX_RUNS_SETTING, str(DEFAULT_MAX_RUNS)))
+        rows = frame.select("run_at").distinct().orderBy("run_at").limit(most + 1).collect()
+        if len(rows) > most:
+            raise ValueError(f"More than {most} runs; raise {MAX_RUNS_SETTING} or process them in slices of time")
         return cls(tuple(row.run_at for row in rows))
 
     def __len__(self) -> int:

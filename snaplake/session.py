@@ -10,11 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # What the jobs count on in any session. ``prepare`` is the one place where the library sets them.
 RUNTIME_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Small table partitions cost per file and not per byte, so they are worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # Otherwise adaptive execution may neither merge the small nor split the hot partitions of a cached frame.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # JSON lets an object repeat a name, and the last value wins. Spark would reject the whole page.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A stream that drops no late row keeps its state for good, which must therefore not lie on the heap.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A raw page is about 90 KB, so the default batch of 4,096 rows would take 370 MB in every task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A Python worker holds several copies of a batch of texts, outside the executor's heap.
@@ -44,7 +55,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Give a session that was built elsewhere the ``RUNTIME_CONF``, for good. Values that its owner chose stay."""
-    for key, value in RUNTIME_CONF.items():
+    # By default Spark would start a task for every single folder that it lists.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (RUNTIME_CONF | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -52,7 +65,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def scoped_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the length of a block, unless the user has chosen one."""
+    """Give a setting a value for the length of a block, unless the user has chosen one.
+
+    This is for the few settings that would harm other work if they stayed. No other thread may rely on the setting.
+    """
     if spark.conf.get(key, None) is not None:
         yield
         return
@@ -66,9 +82,8 @@ def scoped_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the actions of a block. Its lineage stays, so lost blocks are computed again."""
-    # Otherwise adaptive execution may neither merge the small nor split the hot partitions of the frame's last stage.
-    with scoped_conf(frame.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
-        frame.persist()
+    prepare(frame.sparkSession)
+    frame.persist()
     try:
         yield frame
     finally:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaplake.functions.folders import NULL_FOLDER, folder_name
-from snaplake.session import local_frame, scoped_conf
+from snaplake.session import local_frame, prepare, scoped_conf
 from snaplake.sources.files import NO_CHECKSUM_FILES, Files
 
 _WRITE_FOLDER = re.compile(r"write=(?P<number>[0-9]+)-[0-9a-f]{8}")
@@ -89,7 +89,7 @@ class Table:
         before_commit: Callable[[], None] = lambda: None,
         clustered: bool = False,
     ) -> None:
-        self.spark = spark
+        self.spark = prepare(spark)
         self.root = root
         self.partition_by = list(partition_by)
         self._before_commit = before_commit
@@ -227,10 +227,7 @@ class Table:
         columns = [T.StructField(version.stored_as(field.name), field.dataType) for field in version.schema]
         columns += [T.StructField(name, T.StringType()) for name in ("write", *version.partition_by)]
         reader = self.spark.read.schema(T.StructType(columns)).option("basePath", self.root)
-        # By default Spark would start a task for every single folder that it lists.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with scoped_conf(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
-            return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 
     def _partition_names(self, rows: DataFrame) -> set[str]:
         """The names of the top-level folders that the rows belong in."""
@@ -270,10 +267,7 @@ class Table:
         if not self._clustered:
             # Rebalancing splits a large partition over many tasks and gives a small one a single file.
             laid_out = laid_out.hint("rebalance", *self.partition_by)
-        writer = laid_out.write.options(**NO_CHECKSUM_FILES).partitionBy(*self.partition_by)
-        # Small partitions cost per file and not per byte, so they are spread over all cores however little they hold.
-        with scoped_conf(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-            writer.parquet(f"{self.root}/{folder}")
+        laid_out.write.options(**NO_CHECKSUM_FILES).partitionBy(*self.partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
     def _commit(self, previous: Version | None, rows: DataFrame, folders: list[str], marks: dict[str, Any]) -> None:
