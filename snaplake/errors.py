@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 
@@ -23,11 +25,24 @@ class Fault(NamedTuple):
 
 
 class SchemaDriftError(RunRefusedError):
-    """The data does not have the declared schema. The message names every fault."""
-
-    def __init__(self, faults: list[Fault]) -> None:
-        super().__init__("Schema check failed:\n" + "\n".join(f"  {fault}" for fault in faults))
-        self.faults = faults
+    """The data does not have the declared schema. ``faults`` yields every fault, and ``counts`` tallies the issues.
+
+    A source can invent names without end. So the faults of a run are stored as a table at ``location``, from which
+    ``faults`` reads them bit by bit, and the message spells out only the ``examples``.
+    """
+
+    def __init__(
+        self,
+        faults: Iterable[Fault],
+        counts: Mapping[str, int] | None = None,
+        examples: Iterable[Fault] | None = None,
+        location: str | None = None,
+    ) -> None:
+        self.faults, self.location = faults, location
+        self.counts = dict(counts or Counter(fault.issue for fault in faults))
+        tally = ", ".join(f"{count} {issue}" for issue, count in self.counts.items())
+        stored = f". All faults are stored at {location}" if location else ""
+        super().__init__("\n  ".join([f"Schema check failed ({tally}){stored}:", *map(str, examples or faults)]))
 
 
 class MassDeleteError(RunRefusedError):

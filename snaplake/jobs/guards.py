@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from snaplake.errors import Fault, MassDeleteError, NullValuesError, SchemaDriftError
 from snaplake.functions.times import moment
-from snaplake.operators.drift import drift_report, snapshot_faults, table_faults
+from snaplake.operators.drift import as_faults, drift_report, refusals, table_faults
 from snaplake.operators.history import appearances
 from snaplake.operators.merge import is_live
 from snaplake.operators.quality import deletion_guard, null_checks
@@ -35,20 +35,19 @@ HELD_BACK = "logs/held_back"
 def check_schemas(lake: Lake, parsed: DataFrame, run_at: datetime) -> RecordSchema:
     """Check a parsed run and the stored table, and return the schema with those allowed additions that the run holds.
 
-    One error names all faults of both, which are also stored with the run.
+    All faults of both are stored with the run, and one error gives them.
     """
     settings = lake.settings
-    faults, held = [], dict(settings.allowed_additions)
-    for fault in snapshot_faults(drift_report(parsed, settings.widest_schema)):
-        if fault.issue == "missing" and fault.field_name in held:
-            del held[fault.field_name]
-        else:
-            faults.append(fault)
-    faults += _stored_faults(lake)
-    if faults:
-        rows = local_frame(lake.spark, faults, "place string, issue string, field_name string, detail string")
-        lake.landed(run_at, "faults").replace(rows)
-        raise SchemaDriftError(faults)
+    is_unsent = (F.col("issue") == "missing") & F.col("field_name").isin(*settings.allowed_additions)
+    report, stored_faults = drift_report(parsed, settings.widest_schema), _stored_faults(lake)
+    # A row for each allowed addition that the run lacks, and a null one for all real faults together.
+    findings = {name for (name,) in report.select(F.when(is_unsent, F.col("field_name"))).distinct().collect()}
+    if None in findings or stored_faults:
+        of_snapshot, table = as_faults(report.where(~is_unsent)), lake.landed(run_at, "faults")
+        of_table = local_frame(lake.spark, [(run_at, *fault) for fault in stored_faults], of_snapshot.schema)
+        table.replace(of_snapshot.union(of_table))
+        raise refusals(table.read(), table.root)[run_at]
+    held = {name: kind for name, kind in settings.allowed_additions.items() if name not in findings}
     return settings.schema.widened(held)
 
 

@@ -1,24 +1,23 @@
-"""Suggesting a brewery's type from the words in its name and from which of its contact fields are filled in."""
+"""Suggesting a brewery's type from the words in its name and from which of its contact fields are filled in.
+
+The model is naive Bayes, kept as a table of terms and types. It is built by aggregates and applied by a join, so
+neither the number of types nor the vocabulary has to fit on one machine.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.text import words
-from snaplake.session import cached
-
-# These two bound the size of the model, which is sent to every executor.
-MAX_TYPES = 200
-MAX_TERMS = 20_000
+from snaplake.operators.skew import lookup
+from snaplake.sources.scratch import materialize
 
 CONTACT_FIELDS = ("phone", "website_url", "street", "address_2", "latitude")
 
-# Rarer words are mostly proper names, which say nothing about other breweries.
-_MIN_TERM_SHARE = 0.002
+# Each term counts as seen this many times more, in the usual mix of types. So a rare word, which is mostly a proper
+# name, has little say, and no word has to be left out.
+_SMOOTHING = 10
 
 
 def contact_terms() -> Column:
@@ -28,20 +27,30 @@ def contact_terms() -> Column:
 
 
 def suggest_types(examples: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add ``predicted_type`` to ``rows``, by naive Bayes over the examples that have a ``brewery_type``.
+    """Add ``predicted_type`` to distinct ``rows``, from the examples that have a ``brewery_type``; null if none has.
 
-    It is one of the ``MAX_TYPES`` most common types, or null if no example has any.
+    A type that shares no term with a row cannot beat the most common type, so only that one needs to be considered.
     """
-    terms = F.array_union(words("name"), contact_terms()).alias("terms")
-    typed = examples.where(F.col("brewery_type").isNotNull())
-    by_frequency = typed.groupBy("brewery_type").count().orderBy(F.desc("count"), "brewery_type")
-    types = [row.brewery_type for row in by_frequency.limit(MAX_TYPES).collect()]
-    if not types:
+    typed = examples.where(F.col("brewery_type").isNotNull()).withColumnRenamed("brewery_type", "_type")
+    sizes = materialize(typed.groupBy("_type").agg(F.count("*").alias("size")))
+    commonest = F.min_by("_type", F.struct(-F.col("size"), "_type"))
+    total, usual_size, usual_type = sizes.agg(F.sum("size"), F.max("size"), commonest).first()
+    if not total:
         return rows.withColumn("predicted_type", F.lit(None).cast("string"))
 
-    label = (F.array_position(F.lit(types), F.col("brewery_type")) - 1).alias("label")
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, minDF=_MIN_TERM_SHARE)
-    with cached(typed.select(terms, label).where(F.col("label") >= 0)) as training:
-        model = Pipeline(stages=[counter, NaiveBayes()]).fit(training)
-    predicted = F.lit(types)[F.col("prediction").cast("int")]
-    return model.transform(rows.select("*", terms)).select(*rows.columns, predicted.alias("predicted_type"))
+    counts = lookup(typed.select("_type", _terms()).groupBy("_type", "_term").count(), sizes, ["_type"], "inner")
+    prior = F.col("size") / total
+    lift = F.log1p(F.col("count") / (_SMOOTHING * prior)).cast("decimal(20, 12)")
+    model = counts.select("_term", "_type", prior.alias("_prior"), lift.alias("_lift"))
+
+    # Sums of decimals do not depend on the order of adding, so neither do the predictions.
+    evidence = lookup(rows.select("*", _terms()), model, ["_term"]).groupBy(*rows.columns, "_type", "_prior")
+    scored = evidence.agg((-F.log("_prior") - F.sum("_lift")).alias("_cost"))
+    best = F.min(F.when(F.col("_type").isNotNull(), F.struct("_cost", "_type")))
+    by_default = F.struct((-F.log(F.lit(usual_size / total))).alias("_cost"), F.lit(usual_type).alias("_type"))
+    return scored.groupBy(*rows.columns).agg(F.least(best, by_default)["_type"].alias("predicted_type"))
+
+
+def _terms() -> Column:
+    """A generator of a row's distinct words, and of one term for its pattern of contact fields."""
+    return F.explode(F.array_union(words("name"), F.array(F.array_join(contact_terms(), " ")))).alias("_term")

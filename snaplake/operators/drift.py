@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +14,13 @@ from pyspark.sql import types as T
 
 from snaplake.errors import Fault, SchemaDriftError
 from snaplake.functions.json_values import json_kind
+from snaplake.operators.ordering import top_per_group
 from snaplake.operators.pages import PAGE_KEY, is_object, page_elements
+from snaplake.operators.snapshots import of_run
 from snaplake.schema import RecordSchema
 
-MAX_NAMED_FAULTS = 10_000
+# How many faults of each issue the message of an error spells out. The error itself gives all of them.
+EXAMPLES_PER_ISSUE = 50
 
 
 def observed_fields(pages: DataFrame) -> DataFrame:
@@ -64,16 +70,10 @@ def drift_report(parsed: DataFrame, schema: RecordSchema) -> DataFrame:
     )
 
 
-def snapshot_faults(report: DataFrame) -> list[Fault]:
-    """The rows of a drift report as faults. A source that invents names without end is summed up in a last one."""
-    rows = report.orderBy("run_at", F.desc("issue"), "field_name").limit(MAX_NAMED_FAULTS + 1).collect()
-    faults = [
-        Fault(f"run {row.run_at}", row.issue, row.field_name, f"{row.affected} affected")
-        for row in rows[:MAX_NAMED_FAULTS]
-    ]
-    if len(rows) > MAX_NAMED_FAULTS:
-        faults.append(Fault("drift report", "more", None, f"{report.count() - MAX_NAMED_FAULTS} further faults"))
-    return faults
+def as_faults(report: DataFrame) -> DataFrame:
+    """A drift report as its ``run_at`` and the fields of a ``Fault``."""
+    place, detail = F.concat(F.lit("run "), F.col("run_at").cast("string")), F.format_string("%d affected", "affected")
+    return report.select("run_at", place.alias("place"), "issue", "field_name", detail.alias("detail"))
 
 
 def table_faults(actual: T.StructType, expected: T.StructType, optional: Collection[str] = ()) -> list[Fault]:
@@ -89,8 +89,27 @@ def table_faults(actual: T.StructType, expected: T.StructType, optional: Collect
     return faults
 
 
-def require_no_drift(report: DataFrame) -> None:
-    """The gate: raise one ``SchemaDriftError`` for all the rows of a drift report, if it has any."""
-    faults = snapshot_faults(report)
-    if faults:
-        raise SchemaDriftError(faults)
+def refusals(faults: DataFrame, location: str) -> dict[datetime, SchemaDriftError]:
+    """The gate: from one pass over the ``faults`` stored at ``location``, one error for each run that has any."""
+    group = ["run_at", "issue"]
+    examples = top_per_group(faults, group, ["place", "field_name"], EXAMPLES_PER_ISSUE)
+    by_run = defaultdict(list)
+    for row in examples.join(faults.groupBy(*group).count(), group).collect():
+        by_run[row.run_at].append(row)
+    return {
+        run_at: SchemaDriftError(
+            _StoredFaults(of_run(faults, run_at)),
+            counts={row.issue: row["count"] for row in rows},
+            examples=sorted((Fault(*(row[name] for name in Fault._fields)) for row in rows), key=str),
+            location=location,
+        )
+        for run_at, rows in sorted(by_run.items())
+    }
+
+
+@dataclass(frozen=True)
+class _StoredFaults:
+    rows: DataFrame
+
+    def __iter__(self) -> Iterator[Fault]:
+        return map(Fault._make, self.rows.select(*Fault._fields).toLocalIterator())

@@ -52,10 +52,9 @@ def null_checks(records: DataFrame, schema: RecordSchema, required: Collection[s
     )
 
 
-def filled_fields(rows: DataFrame, fields: Sequence[str], min_share: Fraction) -> list[str]:
-    """The fields that have a value in more than ``min_share`` of the rows."""
-    total, *filled = rows.agg(F.count("*"), *map(F.count, fields)).first()
-    return [name for name, count in zip(fields, filled) if count > min_share * total]
+def filled_fields(rows: DataFrame, fields: Sequence[str]) -> list[str]:
+    """The fields that have a value in any of the rows."""
+    return [name for name, count in zip(fields, rows.agg(*map(F.count, fields)).first()) if count]
 
 
 def mirror_checks(records: DataFrame, mirrors: Mapping[str, str]) -> DataFrame:

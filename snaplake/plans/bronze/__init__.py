@@ -7,13 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.errors import SchemaDriftError
 from snaplake.jobs import archive, bronze
-from snaplake.operators.drift import drift_report, observed_fields, require_no_drift
+from snaplake.operators.drift import as_faults, drift_report, observed_fields, refusals
 from snaplake.operators.pages import parse_pages
 from snaplake.operators.paging import feed_plans, mark_landed, page_overlaps, page_requests
 from snaplake.operators.request_log import request_summary
-from snaplake.operators.snapshots import RunCalendar, of_run
 from snaplake.plans.inputs import load, logged_runs, new_lake, pages_to_parse
 from snaplake.schema import BREWERIES
 from snaplake.sources.http import HttpClient
@@ -88,13 +86,9 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = new_lake(spark).table("logs/drift")
     table.replace(drift_report(parse_pages(pages_to_parse(spark, data_dir), BREWERIES), BREWERIES))
-    report = table.read()
-    for run_at in RunCalendar.of(report).runs:
-        try:
-            require_no_drift(of_run(report, run_at))
-        except SchemaDriftError as refusal:
-            log.warning("%s", refusal)
-    return report
+    for refusal in refusals(as_faults(table.read()), table.root).values():
+        log.warning("%s", refusal)
+    return table.read()
 
 
 def page_shift_audit(spark: SparkSession, data_dir: str) -> DataFrame:

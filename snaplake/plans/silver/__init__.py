@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,9 +33,6 @@ log = logging.getLogger(__name__)
 
 CHOSEN_STATES = ("Veskamond", "01", "")
 
-# A sound snapshot may well have no value in a field that at most this share of the live rows fill.
-_RARELY_FILLED = Fraction(1, 100)
-
 
 def silver_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table after the latest published run is validated and merged. A refused run changes nothing.
@@ -100,14 +96,15 @@ def snapshot_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.current_rows(lake)
 
 
-def guarded_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def guarded_backfill(spark: SparkSession, data_dir: str, may_be_empty: Sequence[str] = ()) -> DataFrame:
     """The stored table caught up with only those kept snapshots that are safe to merge.
 
     A run is held back if it lacks more than a tenth of the live ids, or has no value in a field that the table fills.
     Merging it would leave false update times on much of the table, even once the next run had put the values right.
+    No field is exempt, however rarely it is filled, unless it is named in ``may_be_empty``.
     """
     live = load(spark, data_dir, "silver_breweries").where(is_live())
-    filled = filled_fields(live, BREWERIES.payload, _RARELY_FILLED)
+    filled = [name for name in filled_fields(live, BREWERIES.payload) if name not in may_be_empty]
     lake = lake_with_table(spark, data_dir, Settings(max_delete_share=0.1, never_all_null=filled))
     silver.backfill(lake, load(spark, data_dir, "snapshot_records"))
     return silver.current_rows(lake)

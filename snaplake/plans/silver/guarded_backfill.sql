@@ -5,12 +5,12 @@ WITH RECURSIVE contents AS (
 ),
 filled AS (
     SELECT *
-    FROM (SELECT run_no, count(*) AS total, count(COLUMNS(* EXCLUDE (run_no, id))) FROM contents GROUP BY run_no)
+    FROM (SELECT run_no, count(COLUMNS(* EXCLUDE (run_no, id))) FROM contents GROUP BY run_no)
     UNPIVOT (n FOR field_name IN (COLUMNS(* EXCLUDE (run_no, total))))
 ),
 lossy AS (
     SELECT DISTINCT run_no FROM filled
-    WHERE n = 0 AND field_name IN (SELECT field_name FROM filled WHERE run_no = 0 AND n * 100 > total)
+    WHERE n = 0 AND field_name IN (SELECT field_name FROM filled WHERE run_no = 0 AND n > 0)
 ),
 short AS (
     SELECT b.run_no AS baseline, r.run_no

@@ -2,7 +2,7 @@
 
 import pytest
 
-from snaplake import Lake, Settings
+from snaplake import BREWERIES, Lake, Settings
 from snaplake.errors import MassDeleteError, NullValuesError
 from snaplake.jobs import guards, silver
 from snaplake.plans.inputs import load
@@ -70,6 +70,8 @@ def test_the_guarded_backfill_equals_plain_merges_of_the_sound_runs(spark, reque
     data_dir = request.getfixturevalue(tables)
     table = [row.asDict() for row in load(spark, data_dir, "silver_breweries").collect()]
     records = load(spark, data_dir, "snapshot_records").orderBy("run_at", "record_id")
+    live_rows = [row for row in table if row["deleted_at"] is None]
+    guarded = {name for name in BREWERIES.payload if any(row[name] is not None for row in live_rows)}
     runs, held_back = {}, 0
     for row in records.drop("record_id", "feed_id", "loaded_at").collect():
         record = row.asDict()
@@ -78,9 +80,17 @@ def test_the_guarded_backfill_equals_plain_merges_of_the_sound_runs(spark, reque
         by_id.pop(None, None)
         live_ids = {row["id"] for row in table if row["id"] and row["deleted_at"] is None}
         filled = {name for record in by_id.values() for name, value in record.items() if value is not None}
-        if len(live_ids - by_id.keys()) * 10 <= len(live_ids) and len(filled | {"address_3"}) == 16:
+        if len(live_ids - by_id.keys()) * 10 <= len(live_ids) and guarded <= filled:
             table = brute_force.merged(table, list(by_id.values()), run_at)
         else:
             held_back += 1
     assert 0 < held_back < len(runs)
     assert_same_rows(guarded_backfill(spark, data_dir), [row.values() for row in table])
+
+
+def test_a_run_that_lost_a_rarely_filled_field_is_held_back_unless_that_is_exempt(spark, tmp_path):
+    stored = table_of(spark, live(0, address_3="Back door"), *map(live, range(1, 200)))
+    stored.write.parquet(str(tmp_path / "silver_breweries.parquet"))
+    records_of(spark, list(map(listing, range(200)))).write.parquet(str(tmp_path / "snapshot_records.parquet"))
+    assert_same_rows(guarded_backfill(spark, str(tmp_path)), stored)
+    assert guarded_backfill(spark, str(tmp_path), may_be_empty=["address_3"]).where("address_3 IS NOT NULL").isEmpty()

@@ -1,5 +1,6 @@
 """Models are measured on the rows that they were not trained on."""
 
+import itertools
 from collections import Counter
 
 import pytest
@@ -30,6 +31,13 @@ def test_types_are_predicted_better_than_by_the_most_common_one(spark, tables):
     assert sum(row.known_type == row.predicted_type for row in rows) >= most_common + 0.10 * len(rows)
 
 
+def test_every_one_of_many_types_can_be_predicted(spark):
+    names = ["".join(letters) for letters in itertools.product("abcdefg", repeat=3)][:300]
+    rows = snapshot_of(spark, *(listing(n, name=f"{name} Brewing", brewery_type=name) for n, name in enumerate(names)))
+    predicted = suggest_types(rows, rows).select("brewery_type", "predicted_type")
+    assert_same_rows(predicted, zip(names, names))
+
+
 def test_states_are_predicted_from_coordinates(spark, tables):
     rows = predictions.predict_missing_state(spark, tables).dropna(subset="known_state").collect()
     assert sum(row.known_state == row.predicted_state for row in rows) >= 0.85 * len(rows)

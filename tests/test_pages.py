@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import types as T
 
 from snaplake import BREWERIES
-from snaplake.errors import SchemaDriftError
 from snaplake.operators import drift
 from snaplake.operators.pages import judge_pages, parse_pages
 from tests.builders import body_of, listing, pages_of, uuid
@@ -87,18 +86,11 @@ def test_drift_is_reported_once_per_issue_and_field(spark, bodies, expected):
     assert_same_rows(drift_of(spark, *bodies).drop("run_at"), expected)
 
 
-def test_the_gate_raises_one_error_that_names_every_fault(spark):
+def test_the_gate_gives_one_error_that_names_every_fault(spark):
     report = drift_of(spark, body_of(without("phone", listing(1, rating=5, postal_code=1))), "<html>")
-    with pytest.raises(SchemaDriftError) as refusal:
-        drift.require_no_drift(report)
+    (refusal,) = drift.refusals(drift.as_faults(report), "somewhere").values()
     for fault in ("missing 'phone'", "added 'rating'", "type_mismatch 'postal_code'", "unreadable_page"):
-        assert fault in str(refusal.value)
-
-
-def test_a_flood_of_faults_is_summed_up(spark, monkeypatch):
-    monkeypatch.setattr(drift, "MAX_NAMED_FAULTS", 2)
-    faults = drift.snapshot_faults(drift_of(spark, body_of(listing(1, a=1, b=1, c=1, d=1, e=1))))
-    assert [fault.field_name or fault.detail for fault in faults] == ["a", "b", "3 further faults"]
+        assert fault in str(refusal)
 
 
 def test_stored_columns_are_checked_by_name_and_type():

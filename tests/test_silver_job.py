@@ -42,6 +42,17 @@ def test_one_refusal_names_the_faults_of_the_run_and_of_the_table(spark, lake):
     assert lake.landed(day(1), "faults").read().count() == 2
 
 
+def test_a_flood_of_faults_is_stored_whole_and_given_by_the_error(lake):
+    invented = {f"field_{number}": 1 for number in range(10_050)}
+    land_run(lake, day(1), body_of(listing(1, latitude="north", **invented)))
+    with pytest.raises(SchemaDriftError, match="10050 added") as refusal:
+        silver.sync(lake)
+    stored = lake.landed(day(1), "faults")
+    assert (refusal.value.counts, refusal.value.location) == ({"added": 10_050, "type_mismatch": 1}, stored.root)
+    assert {fault.field_name for fault in refusal.value.faults} == {"latitude", *invented}
+    assert stored.read().count() == 10_051 and len(str(refusal.value)) < 10_000
+
+
 def test_a_run_without_pages_is_refused_and_deletes_nothing(spark, lake):
     lake.silver.replace(table_of(spark, live(1)))
     land_run(lake, day(1))
