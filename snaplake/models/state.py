@@ -6,32 +6,42 @@ neither the number of states nor the number of examples has to fit on one machin
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.operators.skew import lookup
 
-# From about 2 km up to a single cell for the whole globe, so that every row finds examples.
-CELL_DEGREES = (0.02, 0.08, 0.32, 1.28, 5.12, 20.48, 1000.0)
+# From about 2 km to about 2,000 km.
+CELL_DEGREES = (0.02, 0.08, 0.32, 1.28, 5.12, 20.48)
 
 # Each size is laid out three times, shifted diagonally, so that no point is near an edge in all of them.
 _SHIFTS = (0.0, 1 / 3, 2 / 3)
 
 
-def learn_states(examples: DataFrame, label: str) -> DataFrame:
-    """Per ``cell`` with examples: its most common ``label`` value and the ``confidence`` that it is right there."""
-    votes = examples.where(F.col(label).isNotNull()).select(label, _cells()).groupBy("cell", label).count()
-    return votes.groupBy("cell").agg(
-        F.min_by(label, F.struct(-F.col("count"), label)).alias("winner"),
-        (F.max("count") / (F.sum("count") + 1)).alias("confidence"),
-    )
+class StateModel(NamedTuple):
+    # Per ``cell`` with examples: its most common value, the ``winner``, and the ``confidence`` that it is right there.
+    cells: DataFrame
+    # For a row that is far from all examples. As one more cell, it would send every row to the same key of the join.
+    most_common: str | None
+
+
+def learn_states(examples: DataFrame, label: str) -> StateModel:
+    """Learn the values of the column ``label`` from the examples that have one."""
+    labelled, winner = examples.where(F.col(label).isNotNull()), F.min_by(label, F.struct(-F.col("count"), label))
+    votes = labelled.select(label, _cells()).groupBy("cell", label).count()
+    confidence = F.max("count") / (F.sum("count") + 1)
+    cells = votes.groupBy("cell").agg(winner.alias("winner"), confidence.alias("confidence"))
+    return StateModel(cells, labelled.groupBy(label).count().agg(winner).first()[0])
 
 
-def suggest_states(model: DataFrame, rows: DataFrame) -> DataFrame:
+def suggest_states(model: StateModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted_state`` to distinct rows: the winner of the surest among the smallest cells with examples."""
     preference = F.struct(F.col("winner").isNull(), "cell.size", -F.col("confidence"), "winner")
-    candidates = lookup(rows.select("*", _cells()), model, ["cell"])
-    return candidates.groupBy(*rows.columns).agg(F.min_by("winner", preference).alias("predicted_state"))
+    candidates = lookup(rows.select("*", _cells()), model.cells, ["cell"])
+    predicted = F.coalesce(F.min_by("winner", preference), F.lit(model.most_common))
+    return candidates.groupBy(*rows.columns).agg(predicted.alias("predicted_state"))
 
 
 def _cells() -> Column:

@@ -20,7 +20,7 @@ from snaplake.sources.scratch import materialize
 # A bucket is compared directly once one of its two sides has at most this many texts.
 SMALL_BUCKET = 16
 
-# Rows with the same text are paired in tiles of this size, so that no task has to emit all their pairs.
+# Rows with the same text, and texts in one bucket, are paired in tiles of this size, so that no task gets all pairs.
 TILE_ROWS = 1_000
 
 # From this length on, it pays to find out where two texts differ before measuring their distance.
@@ -81,7 +81,12 @@ def _similar_entries(items: DataFrame, max_edits: int) -> DataFrame:
         smaller_side = F.least(F.count_if("short"), F.count_if(~F.col("short")))
         # Once the rest is no longer than the edit budget, nearly every pair in the bucket is a match.
         crowded = (smaller_side > SMALL_BUCKET) & (F.min("width") > max_edits)
-        buckets = pending.groupBy("bucket").agg(F.when(smaller_side > 0, crowded).alias("crowded"))
+        # Such a bucket, or one with a single large side, is compared in tiles.
+        buckets = pending.groupBy("bucket").agg(
+            F.when(smaller_side > 0, crowded).alias("crowded"),
+            F.ceil(F.count_if("short") / TILE_ROWS).alias("a_tiles"),
+            F.ceil(F.count_if(~F.col("short")) / TILE_ROWS).alias("b_tiles"),
+        )
         sized = materialize(lookup(pending, buckets.where(F.col("crowded").isNotNull()), ["bucket"], "inner"))
         settled.append(sized.where(~F.col("crowded")))
         if sized.where("crowded").isEmpty():
@@ -92,19 +97,29 @@ def _similar_entries(items: DataFrame, max_edits: int) -> DataFrame:
 
 def _compare(small: DataFrame, max_edits: int) -> DataFrame:
     """Compare the two sides of small buckets: first their rests, which are short, and only then the whole texts."""
-    shorts = small.where("short").selectExpr("bucket", "item AS a", "rest AS a_rest")
-    longs = small.where("NOT short").selectExpr("bucket", "item AS b", "rest AS b_rest")
+    shorts, longs = _in_tiles(small.where("short"), "a", "b"), _in_tiles(small.where("NOT short"), "b", "a")
     a, b = F.col("a.entry.text"), F.col("b.entry.text")
     # The whole texts decide the order, because their rests can sort either way round in different buckets.
     in_order = (F.length("a_rest") < F.length("b_rest")) | (a < b)
     same_block = F.col("a.entry.block") == F.col("b.entry.block")
     promising = in_order & same_block & (F.levenshtein("a_rest", "b_rest", max_edits) >= 0)
-    candidates = shorts.join(longs, "bucket").where(promising).select("a", "b").distinct()
+    candidates = shorts.join(longs, ["bucket", "a_tile", "b_tile"]).where(promising).select("a", "b").distinct()
     # No filter is moved past a generator, so the costly distance is computed just once for each pair.
     distance = F.explode(F.array(_distance(a, b, max_edits)))
     return candidates.withColumn("distance", distance).where(F.col("distance") > 0)
 
 
+def _in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row into one tile of its own side of the bucket, once for every tile of the other side."""
+    return side.selectExpr(
+        "bucket",
+        f"item AS {own}",
+        f"rest AS {own}_rest",
+        f"pmod(xxhash64(item), {own}_tiles) AS {own}_tile",
+        f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile",
+    )
+
+
 def _distance(shorter: Column, longer: Column, max_edits: int) -> Column:
     """The edit distance, or -1 if it is above ``max_edits``.
 

@@ -43,6 +43,11 @@ def test_states_are_predicted_from_coordinates(spark, tables):
     assert sum(row.known_state == row.predicted_state for row in rows) >= 0.85 * len(rows)
 
 
+def test_no_cell_of_the_state_model_spans_the_globe(spark):
+    apart = [listing(sign + 1, state=str(sign), latitude=sign * 60.0, longitude=sign * 120.0) for sign in (-1, 1)]
+    assert learn_states(snapshot_of(spark, *apart), "state").cells.where("confidence < 0.5").isEmpty()
+
+
 def test_delisted_breweries_get_higher_risks(spark, tables):
     scored = predictions.predict_delisting(spark, tables).select("delisted", "risk").collect()
     assert all(0 <= risk <= 1 for _, risk in scored)
