@@ -212,11 +212,17 @@ def _source(options: Options) -> PagedSource:
         return RecordedSource(spark.read.parquet(options.responses), options.max_attempts)
     if options.page_files:
         return PageFileSource(spark, options.page_files)
-    policy = RequestPolicy(options.max_attempts, options.retry_delay, options.page_pause)
+    headers = {**RequestPolicy().headers, **dict(options.header)}
+    policy = RequestPolicy(options.max_attempts, options.retry_delay, options.page_pause, headers=headers)
     metadata_url = options.metadata_url or f"{options.pages_url}/meta"
     return HttpSource(spark, HttpClient(options.pages_url, metadata_url, policy, options.workers), options.feeds)
 
 
+def _header(text: str) -> tuple[str, str]:
+    name, value = text.split(":", 1)
+    return name.strip().title(), value.strip()
+
+
 def _time(text: str) -> datetime:
     """An ISO time without a zone. One that names a zone is converted to UTC."""
     time = datetime.fromisoformat(text)
@@ -291,4 +297,5 @@ def _add_fetch_options(parser: argparse.ArgumentParser) -> None:
     http.add_argument("--workers", type=int, default=HttpClient.workers, help="tasks that fetch side by side")
     http.add_argument("--max-attempts", type=int, default=RequestPolicy.max_attempts)
     http.add_argument("--retry-delay", type=float, default=RequestPolicy.retry_delay, help="seconds between attempts")
-    http.add_argument("--page-pause", type=float, default=RequestPolicy.page_pause, help="seconds between any pages")
+    http.add_argument("--page-pause", type=float, default=RequestPolicy.page_pause, help="seconds between requests")
+    http.add_argument("--header", type=_header, action="append", default=[], help="'Name: value' for every request")

@@ -31,7 +31,7 @@ def compact(lake: Lake, pages: DataFrame) -> None:
 
 def compact_run(lake: Lake, run_at: datetime) -> None:
     """``compact`` for a run that has landed in the lake."""
-    compact(lake, spread_over_cores(lake.landed(run_at, "pages").read()))
+    compact(lake, spread_over_cores(lake.pages(run_at)))
 
 
 def records_after(lake: Lake, time: datetime) -> DataFrame:

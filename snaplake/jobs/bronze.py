@@ -1,6 +1,7 @@
 """Bronze: fetch a full snapshot of the source, land it unparsed, and publish it if nothing failed.
 
-Each feed of a run ends with one of these outcomes. The run may be published if all have one of the first two.
+Each feed of a run ends with one of these outcomes. The run may be published if all have one of the first two, or in a
+strict run the first.
 
 ==================== ===============================================================
 ``complete``         every planned page landed
@@ -9,27 +10,28 @@ Each feed of a run ends with one of these outcomes. The run may be published if
 ``request_failed``   a page got no answer in any attempt
 ``bad_metadata``     the metadata got no answer, or has no usable total
 ==================== ===============================================================
+
+A strict run also takes a page for empty unless it is a JSON array with something in it.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.times import RUN_DIR_FORMAT, moment
 from snaplake.operators.paging import feed_plans, page_requests, run_completeness
-from snaplake.operators.skew import broadcast_if_few, lookup
-from snaplake.operators.snapshots import last_run
+from snaplake.operators.snapshots import last_run, latest_per_key
 from snaplake.session import local_frame
 from snaplake.sources.lake import Lake
-from snaplake.sources.paged import METADATA_PAGE, PagedSource
+from snaplake.sources.paged import METADATA_REQUEST, PagedSource
 from snaplake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -38,58 +40,64 @@ log = logging.getLogger(__name__)
 FIRST_WAVE_PAGES = 1_000
 WAVE_GROWTH = 30
 
-_FAILURES = ("bad_metadata", "request_failed", "empty_first_page")
-_STOPPED = ("truncated", "request_failed", "empty_first_page")
 _REPORT = (
     "run_at timestamp_ntz, feed_id bigint, run_dir string, total bigint, planned_pages bigint, landed_pages bigint, "
-    "landed_bytes bigint, outcome string, attempts bigint, waited_seconds double, published boolean"
+    "landed_bytes bigint, outcome string, attempts bigint, tries int, published boolean"
 )
 
 
 def ingest(lake: Lake, source: PagedSource, run_at: datetime, strict: bool = False) -> bool:
     """Land one run, publish it unless a feed failed, and tell whether it was published.
 
-    With ``strict``, the run must also pass ``publish_if_complete``, which a truncated feed does not.
+    With ``strict``, the run must also pass ``publish_if_complete``, and can be resumed until it does.
     """
-    if not land(lake, source, run_at):
-        return False
-    if strict:
-        landed = (lake.landed(run_at, part).read() for part in ("metadata", "pages"))
-        return not publish_if_complete(lake, *landed).where("publishable").isEmpty()
-    lake.publish(run_at)
-    return True
+    return land(lake, source, run_at, strict) and _publish(lake, run_at, strict)
 
 
-def ingest_runs(lake: Lake, source: PagedSource, runs: Sequence[datetime], at_once: int = 1) -> DataFrame:
-    """Land several runs, publish the good ones in order, and return all feed reports with ``published`` added.
+def ingest_all(
+    lake: Lake, source: PagedSource, runs: Sequence[datetime], strict: bool = False, at_once: int = 1
+) -> list[datetime]:
+    """``ingest`` several runs, publishing the good ones in order, and return those.
 
-    ``at_once`` runs are landed side by side. Leave it at 1 for a source with a rate limit, which holds per run.
+    ``at_once`` runs are landed side by side, except from a source with a rate limit, which only one may draw on.
     """
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(at_once if source.pages_per_commit is None else 1) as pool:
         in_session = inheritable_thread_target(lake.spark)
-        landings = {run_at: pool.submit(in_session(partial(land, lake, source, run_at))) for run_at in sorted(runs)}
-    reports = []
-    for run_at, landing in landings.items():
-        if landing.result():
-            lake.publish(run_at)
-        reports.append(lake.landed(run_at, "report").read().withColumn("published", F.lit(landing.result())))
-    return reduce(DataFrame.unionByName, reports, local_frame(lake.spark, [], _REPORT))
+        landings = {run: pool.submit(in_session(partial(land, lake, source, run, strict))) for run in sorted(runs)}
+    return [run_at for run_at, landing in landings.items() if landing.result() and _publish(lake, run_at, strict)]
 
 
-def land(lake: Lake, source: PagedSource, run_at: datetime) -> bool:
+def reports(lake: Lake, runs: Sequence[datetime], published: Collection[datetime]) -> DataFrame:
+    """How each feed of the runs ended, with whether its run is among the ``published``."""
+    stored = (lake.landed(run, "report").read().withColumn("published", F.lit(run in published)) for run in runs)
+    return reduce(DataFrame.unionByName, stored, local_frame(lake.spark, [], _REPORT))
+
+
+def land(lake: Lake, source: PagedSource, run_at: datetime, strict: bool = False) -> bool:
     """Store a run's ``metadata``, ``pages`` and per-feed ``report``, and tell whether no feed failed.
 
-    Calling this again resumes the run: what has landed is neither fetched nor written a second time.
+    Each answer goes straight into the run's folder, and everything else follows from the narrow columns beside it.
+    Calling this again is another try at the run: what has landed is neither fetched nor written a second time.
     """
-    report = lake.landed(run_at, "report")
-    if report.mark("failures") == {}:
+    sound = {"complete"} if strict else {"complete", "truncated"}
+    if lake.landed(run_at, "report").exists() and _progress(lake, run_at).keys() <= sound:
         return True
-    plans = feed_plans(_land_metadata(lake, source, run_at), lake.settings.per_page).drop("body")
-    feeds, outcomes = _land_pages(lake, source, run_at, plans)
-    failures = {outcome: count for outcome, count in outcomes.items() if outcome in _FAILURES}
-    report.replace(_feed_report(run_at, feeds, lake.landed(run_at, "pages").read()), failures=failures)
-    if failures:
-        log.error("Run %s cannot be published; failed feeds by outcome: %s", run_at, failures)
+    try_no = _land_metadata(lake, source, run_at)
+    unfinished = feed_plans(lake.landed(run_at, "metadata").read(), lake.settings.per_page)
+    first_page, span = 1, FIRST_WAVE_PAGES
+    while True:
+        requests = _missing_pages(lake, run_at, unfinished, first_page, source.pages_per_commit or span)
+        if source.pages_per_commit:
+            requests = requests.orderBy("page", "feed_id").limit(source.pages_per_commit)
+        _land_pages(lake, source.fetch(run_at, requests, "records" if strict else "pages"), run_at, try_no)
+        lake.landed(run_at, "report").replace(_feed_report(lake, run_at, try_no))
+        progress = _progress(lake, run_at)
+        if "unfinished" not in progress:
+            break
+        unfinished = lake.landed(run_at, "report").read().where(F.col("outcome") == "unfinished")
+        first_page, span = progress["unfinished"] + 1, span * WAVE_GROWTH
+    if failures := sorted(progress.keys() - sound):
+        log.error("Run %s cannot be published, as feeds ended with %s", run_at, ", ".join(failures))
     return not failures
 
 
@@ -107,83 +115,74 @@ def publish_if_complete(lake: Lake, metadata: DataFrame, pages: DataFrame) -> Da
     return verdicts
 
 
-def _fetch(source: PagedSource, run_at: datetime, requests: DataFrame) -> DataFrame:
-    answers = source.fetch(run_at, requests.select("feed_id", "page", "per_page", "sort_by"))
-    return answers.withColumns({"run_at": moment(run_at), "bytes": F.zeroifnull(F.octet_length("body"))})
+def _publish(lake: Lake, run_at: datetime, strict: bool) -> bool:
+    if strict:
+        metadata = latest_per_key(lake.landed(run_at, "metadata").read(), ["feed_id"], ["try_no"])
+        return not publish_if_complete(lake, metadata, lake.pages(run_at)).where("publishable").isEmpty()
+    lake.publish(run_at)
+    return True
 
 
-def _land_metadata(lake: Lake, source: PagedSource, run_at: datetime) -> DataFrame:
-    """Store one metadata row per feed, asking only for those that have no usable one yet."""
-    table, settings = lake.landed(run_at, "metadata"), lake.settings
-    requests = source.feeds(run_at).withColumns(
-        {"page": F.lit(METADATA_PAGE), "per_page": F.lit(settings.per_page), "sort_by": F.lit(settings.sort_by)}
-    )
+def _land_metadata(lake: Lake, source: PagedSource, run_at: datetime) -> int:
+    """Begin a try: ask for the metadata of the feeds that have no usable one yet. Returns the try's number."""
+    table = lake.landed(run_at, "metadata")
+    requests = source.feeds(run_at).withColumns({name: F.lit(value) for name, value in METADATA_REQUEST.items()})
     if table.exists():
-        usable = feed_plans(table.read()).where("total IS NOT NULL").drop("total", "planned_pages")
-        table.replace(usable.unionByName(_fetch(source, run_at, requests.join(usable, "feed_id", "left_anti"))))
-    else:
-        table.replace(_fetch(source, run_at, requests))
-    return table.read()
-
-
-def _land_pages(lake: Lake, source: PagedSource, run_at: datetime, plans: DataFrame) -> tuple[DataFrame, dict]:
-    """Store each feed's planned pages up to its ``stop``, the first one without a body.
-
-    Returns the plans with their ``stop`` and ``outcome``, and the number of feeds per outcome.
-    """
-    table, settings = lake.landed(run_at, "pages"), lake.settings
-    first_page, last_page = 1, FIRST_WAVE_PAGES
-    unfinished, stops_by_wave = plans, []
-    while True:
-        requests = page_requests(unfinished, settings.per_page, settings.sort_by, first_page, last_page)
-        if table.exists():
-            requests = requests.join(table.read(), ["feed_id", "page"], "left_anti")
-        answers = materialize(_fetch(source, run_at, requests))
-        stops_by_wave.append(_stops(answers))
-
-        stops = reduce(DataFrame.union, stops_by_wave)
-        feeds = plans.join(stops, "feed_id", "left").withColumn("outcome", _outcome(last_page))
-        outcomes = dict(feeds.groupBy("outcome").count().collect())
-
-        stopped_feeds = sum(outcomes.get(outcome, 0) for outcome in _STOPPED)
-        with_stops = lookup(answers, broadcast_if_few(stops, stopped_feeds), ["feed_id"])
-        table.append(with_stops.where("stop IS NULL OR page < stop.page").drop("stop"))
-
-        if "unfinished" not in outcomes:
-            return feeds, outcomes
-        unfinished = feeds.where(F.col("outcome") == "unfinished")
-        first_page, last_page = last_page + 1, last_page * WAVE_GROWTH
-
-
-def _stops(answers: DataFrame) -> DataFrame:
-    stop = F.min(F.struct("page", "answered", "attempts", "waited_seconds"))
-    return answers.where(F.col("bytes") == 0).groupBy("feed_id").agg(stop.alias("stop"))
+        requests = requests.join(feed_plans(table.read()).where("total IS NOT NULL"), "feed_id", "left_anti")
+    try_no = table.version_number() + 1
+    answers = source.fetch(run_at, requests, "metadata").drop("stops")
+    table.append(answers.withColumns({"run_at": moment(run_at), "try_no": F.lit(try_no)}))
+    return try_no
+
+
+def _missing_pages(lake: Lake, run_at: datetime, plans: DataFrame, first_page: int, span: int) -> DataFrame:
+    requests = page_requests(plans, lake.settings.per_page, lake.settings.sort_by, first_page, first_page + span - 1)
+    if lake.landed(run_at, "pages").exists():
+        requests = requests.join(lake.pages(run_at), ["feed_id", "page"], "left_anti")
+    return requests.select("feed_id", "page", "per_page", "sort_by")
+
+
+def _land_pages(lake: Lake, answers: DataFrame, run_at: datetime, try_no: int) -> None:
+    """Append the answers. One that stops its feed leaves a row without a body, whose ``stop`` names the outcome."""
+    stop = F.when(~F.col("answered"), "request_failed").when(F.col("page") == 1, "empty_first_page")
+    body = F.when(~F.col("stops"), F.col("body"))
+    lake.landed(run_at, "pages").append(
+        answers.select(
+            moment(run_at).alias("run_at"),
+            "feed_id",
+            "page",
+            F.lit(try_no).alias("try_no"),
+            "attempts",
+            F.when(F.col("stops"), stop.otherwise("truncated")).alias("stop"),
+            F.octet_length(body).alias("bytes"),
+            body.alias("body"),
+        )
+    )
 
 
-def _outcome(last_requested: int) -> Column:
-    return F.expr(f"""
+def _feed_report(lake: Lake, run_at: datetime, try_no: int) -> DataFrame:
+    """Each feed over all tries. Only a stop in the present try decides its outcome."""
+    plans = feed_plans(lake.landed(run_at, "metadata").read(), lake.settings.per_page)
+    answers = plans.unionByName(lake.landed(run_at, "pages").read(), allowMissingColumns=True)
+    outcome = f"""
         CASE
-            WHEN total IS NULL THEN 'bad_metadata'
-            WHEN NOT stop.answered THEN 'request_failed'
-            WHEN stop.page = 1 THEN 'empty_first_page'
-            WHEN stop.page > 1 THEN 'truncated'
-            WHEN planned_pages > {last_requested} THEN 'unfinished'
-            ELSE 'complete'
+            WHEN max(total) IS NULL THEN 'bad_metadata'
+            WHEN count(bytes) = max(planned_pages) THEN 'complete'
+            ELSE coalesce(max(IF(try_no = {try_no}, stop, NULL)), 'unfinished')
         END
-    """)
-
-
-def _feed_report(run_at: datetime, feeds: DataFrame, pages: DataFrame) -> DataFrame:
-    totals = "struct(count(*) AS pages, sum(bytes) AS bytes, sum(attempts) AS attempts, sum(waited_seconds) AS waited)"
-    return feeds.join(pages.groupBy("feed_id").agg(F.expr(f"{totals} AS landed")), "feed_id", "left").selectExpr(
-        "run_at",
-        "feed_id",
-        f"'{run_at:{RUN_DIR_FORMAT}}' AS run_dir",
-        "total",
-        "planned_pages",
-        "zeroifnull(landed.pages) AS landed_pages",
-        "zeroifnull(landed.bytes) AS landed_bytes",
-        "outcome",
-        "attempts + zeroifnull(landed.attempts) + zeroifnull(stop.attempts) AS attempts",
-        "waited_seconds + zeroifnull(landed.waited) + zeroifnull(stop.waited_seconds) AS waited_seconds",
+    """
+    return answers.groupBy("run_at", "feed_id").agg(
+        F.lit(run_at.strftime(RUN_DIR_FORMAT)).alias("run_dir"),
+        F.max("total").alias("total"),
+        F.max("planned_pages").alias("planned_pages"),
+        F.count("bytes").alias("landed_pages"),
+        F.zeroifnull(F.sum("bytes")).alias("landed_bytes"),
+        F.expr(outcome).alias("outcome"),
+        F.sum("attempts").alias("attempts"),
+        F.size(F.collect_set("try_no")).alias("tries"),
     )
+
+
+def _progress(lake: Lake, run_at: datetime) -> dict[str, int]:
+    """The outcomes in the stored report, each with the fewest pages that a feed with it has landed."""
+    return dict(lake.landed(run_at, "report").read().groupBy("outcome").agg(F.min("landed_pages")).collect())

@@ -109,7 +109,7 @@ def salvage(lake: Lake, run_at: datetime) -> MergeCounts | None:
     if run_at <= last_merged_run(lake):
         return None
     schema = lake.settings.schema
-    with cached(judge_pages(spread_over_cores(lake.landed(run_at, "pages").read()), schema)) as judged:
+    with cached(judge_pages(spread_over_cores(lake.pages(run_at)), schema)) as judged:
         lake.landed(run_at, "quarantine").replace(rejects(judged))
         snapshot = as_snapshot(judged.where(F.col("verdict") == "ok"), schema, READING_ORDER)
         return _replace_if_changed(lake, snapshot, run_at, complete=False)
@@ -167,7 +167,7 @@ def merge_changed_partitions(lake: Lake, snapshot: DataFrame, run_at: datetime)
 def _parse_run(lake: Lake, run_at: datetime) -> DataFrame:
     # An empty page stands in for a run without any, so that it is refused for lacking every field.
     no_records = local_frame(lake.spark, [(run_at, "[]")], "run_at timestamp_ntz, body string")
-    pages = spread_over_cores(lake.landed(run_at, "pages").read()).unionByName(no_records, allowMissingColumns=True)
+    pages = spread_over_cores(lake.pages(run_at)).unionByName(no_records, allowMissingColumns=True)
     return parse_pages(pages, lake.settings.widest_schema).drop("raw_text")
 
 

@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 from snaplake.jobs import archive, bronze
 from snaplake.operators.drift import as_faults, drift_report, observed_fields, refusals
 from snaplake.operators.pages import parse_pages
-from snaplake.operators.paging import feed_plans, mark_landed, page_overlaps, page_requests
+from snaplake.operators.paging import FEED_KEY, feed_plans, mark_landed, page_overlaps, page_requests
 from snaplake.operators.request_log import request_summary
 from snaplake.plans.inputs import load, logged_runs, new_lake, pages_to_parse
 from snaplake.schema import BREWERIES
-from snaplake.sources.http import HttpClient
+from snaplake.sources.http import HttpClient, RequestPolicy
 from snaplake.sources.recorded import RecordedSource, RehearsedHttpSource
 
 log = logging.getLogger(__name__)
 
 _REHEARSAL_URL = "https://directory.example/feeds/{feed_id}"
 
+# The live policy with its waits a thousand times shorter, since a log needs no sparing.
+REHEARSAL_POLICY = RequestPolicy(retry_delay=0.003, page_pause=0.001, pages_per_commit=200_000)
+
+STAGE_TRIES = 3
+
 # A response log has no rate limit, so several of its runs can be landed side by side.
 _AT_ONCE = 6
 
@@ -32,20 +37,39 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     explained in ``snaplake.jobs.bronze``.
     """
     responses, runs = logged_runs(spark, data_dir)
-    reports = bronze.ingest_runs(new_lake(spark), RecordedSource(responses), runs, _AT_ONCE)
-    return reports.drop("attempts", "waited_seconds")
+    lake = new_lake(spark)
+    published = bronze.ingest_all(lake, RecordedSource(responses), runs, at_once=_AT_ONCE)
+    return bronze.reports(lake, runs, published).drop("attempts", "tries")
 
 
-def bronze_live_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the same runs through the HTTP client, adding the attempts made and the seconds spent waiting.
+def bronze_live_fetch(spark: SparkSession, data_dir: str, policy: RequestPolicy = REHEARSAL_POLICY) -> DataFrame:
+    """Land the same runs one after another through the HTTP client, adding the attempts made for each feed.
 
-    The client builds its URLs, retries and paces itself as it does live, but the response log answers in place of the
-    network, and the waits are counted without being sat out. ``snaplake bronze --pages-url ...`` fetches for real.
+    The client builds its URLs, retries and paces itself by the real clock, but the response log answers in place of the
+    network. With ``RequestPolicy()`` it waits as it does live. ``snaplake bronze --pages-url`` fetches for real.
     """
     responses, runs = logged_runs(spark, data_dir)
-    client = HttpClient(_REHEARSAL_URL, f"{_REHEARSAL_URL}/meta", workers=spark.sparkContext.defaultParallelism)
-    source = RehearsedHttpSource(responses, client)
-    return bronze.ingest_runs(new_lake(spark), source, runs, _AT_ONCE)
+    source = RehearsedHttpSource(responses, HttpClient(_REHEARSAL_URL, f"{_REHEARSAL_URL}/meta", policy))
+    lake = new_lake(spark)
+    return bronze.reports(lake, runs, bronze.ingest_all(lake, source, runs)).drop("tries")
+
+
+def bronze_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each run up to three strict tries, and tell per feed what they took and whether the run was published.
+
+    A later try starts from what the earlier ones stored and asks only for what is missing. A page counts only if it
+    holds records, so a run that was cut short is completed instead of being published as it is.
+    """
+    exchanges, runs = logged_runs(spark, data_dir, "api_exchanges")
+    lake, waiting = new_lake(spark), list(runs)
+    for try_no in range(1, STAGE_TRIES + 1):
+        source = RecordedSource(exchanges, try_no=try_no)
+        published = bronze.ingest_all(lake, source, waiting, strict=True, at_once=_AT_ONCE)
+        waiting = [run_at for run_at in waiting if run_at not in published]
+    is_complete = (F.col("outcome") == "complete").alias("is_complete")
+    return bronze.reports(lake, runs, set(runs) - set(waiting)).select(
+        *FEED_KEY, "tries", "attempts", "planned_pages", "landed_pages", "landed_bytes", is_complete, "published"
+    )
 
 
 def page_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:

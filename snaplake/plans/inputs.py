@@ -15,7 +15,6 @@ from snaplake.schema import BREWERIES
 from snaplake.session import prepare
 from snaplake.settings import Settings
 from snaplake.sources.lake import Lake
-from snaplake.sources.recorded import split_by_run
 from snaplake.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
@@ -29,6 +28,11 @@ TABLES = {
         "run_at timestamp_ntz, feed_id bigint, page int, attempt int, requested_at timestamp_ntz, http_status int, "
         "elapsed_ms bigint, body string"
     ),
+    # Later answers, with the parameters that were sent and up to three tries of each run.
+    "api_exchanges": (
+        "run_at timestamp_ntz, feed_id bigint, stage_try int, page int, per_page int, sort_by string, attempt int, "
+        "http_status int, body string"
+    ),
     # Every run, and when the pointer was moved to it; null if it was aborted.
     "bronze_runs": "run_at timestamp_ntz, published_at timestamp_ntz",
     # The landed metadata and pages, unparsed.
@@ -53,10 +57,12 @@ def pages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_over_cores(load(spark, data_dir, "bronze_pages"))
 
 
-def logged_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Sequence[datetime]]:
-    """The response log, ready to be replayed run by run, and its runs."""
-    responses = load(spark, data_dir, "api_responses")
-    return split_by_run(responses), RunCalendar.of(responses).runs
+def logged_runs(
+    spark: SparkSession, data_dir: str, table: str = "api_responses"
+) -> tuple[DataFrame, Sequence[datetime]]:
+    """A log of responses, and its runs."""
+    responses = load(spark, data_dir, table)
+    return responses, RunCalendar.of(responses).runs
 
 
 def kept_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RunCalendar]:

@@ -82,6 +82,14 @@ answers AS (
     GROUP BY ALL
 ),
 
+exchanged_answers AS (
+    SELECT run_at, feed_id, stage_try, page, min(attempt) AS attempt, first(body ORDER BY attempt) AS body
+    FROM api_exchanges
+    WHERE attempt BETWEEN 1 AND 5 AND http_status < 400
+        AND per_page = if(page = 0, 0, 200) AND sort_by = if(page = 0, '', 'id:asc')
+    GROUP BY ALL
+),
+
 raw_metadata AS (
     SELECT 'landed' AS origin, run_at, feed_id, try_cast(body AS JSON) AS document FROM bronze_metadata
     UNION ALL

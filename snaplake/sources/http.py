@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 import sys
@@ -10,8 +11,9 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 from http.client import HTTPException
 
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from snaplake.session import local_frame
-from snaplake.sources.paged import METADATA_PAGE
+from snaplake.sources.paged import METADATA_PAGE, Wanted
 
 FIRST_ERROR_STATUS = 400
 
@@ -30,8 +32,8 @@ _ANSWER = pa.schema(
         "page": pa.int32(),
         "answered": pa.bool_(),
         "attempts": pa.int32(),
-        "waited_seconds": pa.float64(),
         "body": pa.string(),
+        "stops": pa.bool_(),
     }
 )
 
@@ -48,6 +50,7 @@ class RequestPolicy:
     page_pause: float = 1.0
     timeout: float = 30.0
     headers: Mapping[str, str] = field(default_factory=lambda: {"From": "snaplake", "Accept": "application/json"})
+    pages_per_commit: int = 200
 
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, str | None]:
@@ -61,9 +64,9 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int,
 
 
 class Pacer:
-    """Keeps the pages of all workers at least ``pause`` seconds apart, without the workers talking to each other.
+    """Keeps the requests of all workers at least ``pause`` seconds apart, without the workers talking to each other.
 
-    Clock time is cut into ticks of one pause, dealt out to the workers in turn, and a page is requested only on a tick
+    Clock time is cut into ticks of one pause, dealt out to the workers in turn, and an attempt is made only on a tick
     of its worker. A worker that starts late or is restarted waits for its next tick, so it never causes a burst.
     """
 
@@ -103,32 +106,34 @@ class HttpClient:
         query = {"page": request["page"], "per_page": request["per_page"], "sort": request["sort_by"]}
         return base + ("&" if "?" in base else "?") + urllib.parse.urlencode(query)
 
-    def answers(self, requests: Iterable[Mapping], worker: int) -> Iterator[dict]:
-        """Send one worker's requests, sorted by feed and page. Once a page of a feed fails, its others are skipped."""
+    def for_feeds(self, requests: DataFrame) -> HttpClient:
+        """This client with no more workers than there are feeds to ask, as the ticks of an idle one would be lost."""
+        return replace(self, workers=max(1, min(self.workers, requests.select("feed_id").distinct().count())))
+
+    def answers(self, requests: Iterable[Mapping], worker: int, wanted: Wanted = "pages") -> Iterator[dict]:
+        """Send one worker's requests, sorted by feed and page. Once a page stops a feed, its others are skipped."""
         clock = self.new_clock()
         pacer = Pacer(clock, self.policy.page_pause, worker, self.workers)
         stopped_feed = None
         for request in requests:
             if request["feed_id"] == stopped_feed:
                 continue
-            started = clock.time()
-            pacer.wait()
-            answered, attempts, body = self._send(request, clock)
-            if not body:
+            answered, attempts, body = self._send(request, clock, pacer)
+            if stops := not _is_wanted(body, wanted):
                 stopped_feed = request["feed_id"]
-            values = (request["feed_id"], request["page"], answered, attempts, clock.time() - started, body)
-            yield dict(zip(_ANSWER.names, values))
+            yield dict(zip(_ANSWER.names, (request["feed_id"], request["page"], answered, attempts, body, stops)))
 
-    def answer_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answer_partition(self, wanted: Wanted, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         requests = (request for batch in batches for request in batch.to_pylist())
-        for answer in self.answers(requests, TaskContext.get().partitionId()):
+        for answer in self.answers(requests, TaskContext.get().partitionId(), wanted):
             yield pa.RecordBatch.from_pylist([answer], _ANSWER)
 
-    def _send(self, request: Mapping, clock) -> tuple[bool, int, str | None]:
+    def _send(self, request: Mapping, clock, pacer: Pacer) -> tuple[bool, int, str | None]:
         url, transport = self.url(request), self.connect(request)
         for attempt in range(1, self.policy.max_attempts + 1):
             if attempt > 1:
                 clock.sleep(self.policy.retry_delay)
+            pacer.wait()
             try:
                 status, body = transport(url, self.policy.headers, self.policy.timeout)
             except OSError as error:
@@ -142,21 +147,34 @@ class HttpClient:
 
 
 class HttpSource:
-    """A ``PagedSource`` over HTTP. The pages of a large feed are spread over all workers."""
+    """A ``PagedSource`` over HTTP."""
 
     def __init__(self, spark: SparkSession, client: HttpClient, feed_ids: Sequence[int] = (0,)) -> None:
         self._spark, self._client, self._feed_ids = spark, client, feed_ids
+        self.pages_per_commit = client.policy.pages_per_commit
 
     def feeds(self, run_at: datetime) -> DataFrame:
         return local_frame(self._spark, [(feed_id,) for feed_id in set(self._feed_ids)], "feed_id bigint")
 
-    def fetch(self, run_at: datetime, requests: DataFrame) -> DataFrame:
-        return send_requests(requests, self._client)
+    def fetch(self, run_at: datetime, requests: DataFrame, wanted: Wanted) -> DataFrame:
+        return send_requests(requests, self._client.for_feeds(requests), wanted)
 
 
-def send_requests(requests: DataFrame, client: HttpClient) -> DataFrame:
-    shares = requests.repartition(client.workers, "feed_id", "page").sortWithinPartitions("feed_id", "page")
-    return shares.mapInArrow(client.answer_partition, from_arrow_schema(_ANSWER))
+def send_requests(requests: DataFrame, client: HttpClient, wanted: Wanted) -> DataFrame:
+    """Give each feed to one worker, so that a stop ends it for all. Under a shared rate limit more would not help."""
+    shares = requests.repartitionByRange(client.workers, "feed_id").sortWithinPartitions("feed_id", "page")
+    return shares.mapInArrow(partial(client.answer_partition, wanted), from_arrow_schema(_ANSWER))
+
+
+def _is_wanted(body: str | None, wanted: Wanted) -> bool:
+    if wanted != "records":
+        return bool(body) or wanted == "metadata"
+    try:
+        # Python would accept NaN and Infinity, which are no JSON; as integers they fail.
+        elements = json.loads(body or "", parse_constant=int)
+    except (ValueError, RecursionError):
+        return False
+    return isinstance(elements, list) and bool(elements)
 
 
 # The client's code travels with its tasks, so executors do not need this package installed.

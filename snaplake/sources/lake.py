@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from snaplake.functions.times import RUN_DIR_FORMAT
 from snaplake.settings import Settings
@@ -71,6 +71,11 @@ class Lake:
         """One of the tables in a run's folder, such as ``metadata`` or ``pages``."""
         return self.table(f"bronze/{run_directory(run_at)}/{part}")
 
+    def pages(self, run_at: datetime) -> DataFrame:
+        """The pages that a run has landed. Their table also notes the requests at which feeds stopped."""
+        rows = self.landed(run_at, "pages").read()
+        return rows.where("stop IS NULL") if "stop" in rows.columns else rows
+
     def published_run(self) -> datetime | None:
         """The run that the pointer names; None before the first one is published."""
         path = f"{self.root}/{POINTER}"

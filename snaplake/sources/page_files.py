@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.session import local_frame
-from snaplake.sources.paged import METADATA_PAGE
+from snaplake.sources.paged import METADATA_PAGE, Wanted, until_first_stop
 
 # The usual names of the files in a download of the brewery directory; %d stands for the page number.
 METADATA_FILE = "breweries_metadata.json"
@@ -21,6 +21,8 @@ class PageFileSource:
     A request whose file is absent or empty gets no answer, so an interrupted download is never published.
     """
 
+    pages_per_commit = None
+
     def __init__(
         self, spark: SparkSession, folder: str, metadata_file: str = METADATA_FILE, page_file: str = PAGE_FILE
     ) -> None:
@@ -30,11 +32,11 @@ class PageFileSource:
     def feeds(self, run_at: datetime) -> DataFrame:
         return local_frame(self._spark, [(0,)], "feed_id bigint")
 
-    def fetch(self, run_at: datetime, requests: DataFrame) -> DataFrame:
+    def fetch(self, run_at: datetime, requests: DataFrame, wanted: Wanted) -> DataFrame:
         files = self._spark.read.text(self._folder, wholetext=True).select("_metadata.file_name", "value")
         page_file = F.format_string(self._page_file, "page")
         file_name = F.when(F.col("page") == METADATA_PAGE, self._metadata_file).otherwise(page_file)
-        return (
+        answers = (
             requests.withColumn("file_name", file_name)
             .join(files, "file_name", "left")
             .select(
@@ -46,3 +48,4 @@ class PageFileSource:
                 F.col("value").alias("body"),
             )
         )
+        return until_first_stop(answers, wanted)

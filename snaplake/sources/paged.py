@@ -3,23 +3,47 @@
 from __future__ import annotations
 
 from datetime import datetime
-from typing import Protocol
+from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from snaplake.functions.json_values import json_elements
+from snaplake.operators.skew import lookup
 
 METADATA_PAGE = 0
 
+# A request for metadata sends no paging parameters.
+METADATA_REQUEST = {"page": METADATA_PAGE, "per_page": 0, "sort_by": ""}
+
+# What requests are for. Any answer will do for metadata; a page needs a body, and one of records a non-empty array.
+Wanted = Literal["metadata", "pages", "records"]
+
 
 class PagedSource(Protocol):
     """A collection that is served as feeds, each with its metadata (page 0) and its pages of records (from 1)."""
 
+    # For a source with a rate limit: the most pages to ask for before they are stored, and so the most that a crash
+    # can lose. None if asking again costs nothing.
+    pages_per_commit: int | None
+
     def feeds(self, run_at: datetime) -> DataFrame:
         """The feeds to fetch in a run: one row per ``feed_id``."""
 
-    def fetch(self, run_at: datetime, requests: DataFrame) -> DataFrame:
+    def fetch(self, run_at: datetime, requests: DataFrame, wanted: Wanted) -> DataFrame:
         """Answer requests ``(feed_id, page, per_page, sort_by)``, trying each a limited number of times.
 
-        Returns ``(feed_id, page, answered, attempts, waited_seconds, body)``. A request may be left out only if an
-        earlier page of its feed got no answer or an empty one. Evaluating the result may send the requests, so
-        callers evaluate it once.
+        Returns ``(feed_id, page, answered, attempts, body, stops)``. A feed's pages are asked for in order, up to and
+        including the first that ``stops`` it by not being what is ``wanted``. Evaluating the result may send the
+        requests, so callers evaluate it once.
         """
+
+
+def until_first_stop(answers: DataFrame, wanted: Wanted) -> DataFrame:
+    """For a source that answers all requests at once: add ``stops``, and leave out what a client would not ask for."""
+    if wanted == "metadata":
+        return answers.withColumn("stops", F.lit(False))
+    content = F.array_size(json_elements("body")) if wanted == "records" else F.octet_length("body")
+    stops = answers.where(F.zeroifnull(content) == 0).groupBy("feed_id").agg(F.min("page").alias("stop"))
+    asked = lookup(answers, stops, ["feed_id"]).where("stop IS NULL OR page <= stop")
+    return asked.withColumn("stops", F.col("page").eqNullSafe(F.col("stop"))).drop("stop")

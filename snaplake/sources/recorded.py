@@ -1,6 +1,8 @@
 """Sources that answer from a log of earlier responses, to land old runs again or to rehearse without a network.
 
-The log has one row per attempt: ``run_at``, ``feed_id``, ``page``, ``attempt``, ``http_status`` and ``body``.
+The log has one row per attempt: ``run_at``, ``feed_id``, ``page``, ``attempt``, ``http_status`` and ``body``. It may
+also tell the ``stage_try`` of the run, and the ``per_page`` and ``sort_by`` that were sent. Every replayed run filters
+the log by its ``run_at``, so a log of many runs should be partitioned or sorted by that.
 """
 
 from __future__ import annotations
@@ -19,8 +21,7 @@ from pyspark.sql import functions as F
 from snaplake.operators.snapshots import of_run
 from snaplake.settings import PER_PAGE, SORT_BY
 from snaplake.sources.http import FIRST_ERROR_STATUS, HttpClient, RequestPolicy, Transport, send_requests
-from snaplake.sources.paged import METADATA_PAGE
-from snaplake.sources.scratch import materialize
+from snaplake.sources.paged import METADATA_PAGE, METADATA_REQUEST, Wanted, until_first_stop
 
 
 def succeeded() -> Column:
@@ -28,79 +29,65 @@ def succeeded() -> Column:
     return F.coalesce(F.col("http_status") < FIRST_ERROR_STATUS, F.lit(False))
 
 
-def split_by_run(responses: DataFrame) -> DataFrame:
-    """A log laid out for replaying many of its runs: each body is then read once, and not twice for every run."""
-    marked = responses.withColumn("is_metadata", F.col("page") == METADATA_PAGE)
-    return materialize(marked, split_by=["run_at", "is_metadata"]).drop("is_metadata")
-
-
 class RecordedSource:
-    """A ``PagedSource`` that finds each request's first successful attempt with a join.
+    """A ``PagedSource`` that finds each request's first successful attempt in one try of the run.
 
-    The log holds answers only for the page size and order that it was recorded with.
+    A log that does not tell otherwise holds a first try, made with the usual page size and order.
     """
 
-    def __init__(
-        self,
-        responses: DataFrame,
-        max_attempts: int = RequestPolicy.max_attempts,
-        per_page: int = PER_PAGE,
-        sort_by: str = SORT_BY,
-    ) -> None:
-        self._responses, self._max_attempts = responses, max_attempts
-        self._recorded_with = {"per_page": F.lit(per_page), "sort_by": F.lit(sort_by)}
+    pages_per_commit: int | None = None
+
+    def __init__(self, responses: DataFrame, max_attempts: int = RequestPolicy.max_attempts, try_no: int = 1) -> None:
+        is_metadata = F.col("page") == METADATA_PAGE
+        usual = {"stage_try": F.lit(1)} | {
+            name: F.when(is_metadata, METADATA_REQUEST[name]).otherwise(value)
+            for name, value in (("per_page", PER_PAGE), ("sort_by", SORT_BY))
+        }
+        self._responses = responses.withColumns({name: usual[name] for name in usual if name not in responses.columns})
+        self._max_attempts, self._try_no = max_attempts, try_no
 
     def feeds(self, run_at: datetime) -> DataFrame:
         return of_run(self._responses, run_at).select("feed_id").distinct()
 
-    def fetch(self, run_at: datetime, requests: DataFrame) -> DataFrame:
+    def fetch(self, run_at: datetime, requests: DataFrame, wanted: Wanted) -> DataFrame:
         first_success = F.min_by(F.struct("attempt", "body"), F.when(succeeded(), F.col("attempt")))
-        return self._with_logged(run_at, requests, first_success).select(
+        answers = self._with_logged(run_at, requests, first_success, wanted).select(
             "feed_id",
             "page",
             F.col("logged").isNotNull().alias("answered"),
             F.coalesce("logged.attempt", F.lit(self._max_attempts)).alias("attempts"),
-            F.lit(0.0).alias("waited_seconds"),
             "logged.body",
         )
-
-    def _with_logged(self, run_at: datetime, requests: DataFrame, summary: Column) -> DataFrame:
-        """The requests with an aggregate of their logged attempts as ``logged``; null if there are none."""
-        attempts = of_run(self._responses, run_at).where(F.col("attempt").between(1, self._max_attempts))
-        logged = attempts.groupBy("feed_id", "page").agg(summary.alias("logged")).withColumns(self._recorded_with)
-        return requests.join(logged, ["feed_id", "page", *self._recorded_with], "left")
+        return until_first_stop(answers, wanted)
+
+    def _with_logged(self, run_at: datetime, requests: DataFrame, summary: Column, wanted: Wanted) -> DataFrame:
+        """The requests with an aggregate of their logged attempts as ``logged``. One shuffle brings them together."""
+        attempts = of_run(self._responses, run_at).where(
+            (F.col("stage_try") == self._try_no)
+            & F.col("attempt").between(1, self._max_attempts)
+            & ((F.col("page") == METADATA_PAGE) if wanted == "metadata" else (F.col("page") > METADATA_PAGE))
+        )
+        both = attempts.unionByName(requests.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+        by_request = both.groupBy("feed_id", *METADATA_REQUEST)
+        return by_request.agg(summary.alias("logged"), F.max("asked").alias("asked")).where("asked").drop("asked")
 
 
 class RehearsedHttpSource(RecordedSource):
-    """The real HTTP client, with its retries and pacing, whose every attempt is answered from the log.
-
-    Waiting moves the task's clock forward instead of taking time.
-    """
+    """The real HTTP client, with its retries and pacing, whose every attempt is answered from the log."""
 
     def __init__(self, responses: DataFrame, client: HttpClient) -> None:
         super().__init__(responses, client.policy.max_attempts)
-        self._client = replace(client, connect=_logged_transport, new_clock=InstantClock, log_level=logging.INFO)
+        self._client = replace(client, connect=_logged_transport, log_level=logging.INFO)
+        self.pages_per_commit = client.policy.pages_per_commit
 
-    def fetch(self, run_at: datetime, requests: DataFrame) -> DataFrame:
+    def fetch(self, run_at: datetime, requests: DataFrame, wanted: Wanted) -> DataFrame:
         all_attempts = F.collect_set(F.struct("attempt", "http_status", "body"))
-        return send_requests(self._with_logged(run_at, requests, all_attempts), self._client)
-
-
-class InstantClock:
-    """A clock on which time passes only by sleeping."""
-
-    def __init__(self, now: float = 0.0) -> None:
-        self._now = now
-
-    def time(self) -> float:
-        return self._now
-
-    def sleep(self, seconds: float) -> None:
-        self._now += seconds
+        client = self._client.for_feeds(requests)
+        return send_requests(self._with_logged(run_at, requests, all_attempts, wanted), client, wanted)
 
 
 def _logged_transport(request: Mapping) -> Transport:
-    logged = {entry["attempt"]: entry for entry in request["logged"] or [] if entry["http_status"] is not None}
+    logged = {entry["attempt"]: entry for entry in request["logged"] if entry["http_status"] is not None}
     attempts = count(1)
 
     def transport(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, str | None]:
@@ -112,5 +99,5 @@ def _logged_transport(request: Mapping) -> Transport:
     return transport
 
 
-# The clock and the transport travel with the client's tasks.
+# The transport travels with the client's tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -53,6 +53,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         "api_responses": _responses(chance, usual),
         "match_reviews": _reviews(chance),
         **_landed_runs(chance, usual),
+        "api_exchanges": _exchanges(chance, usual),
     }
 
 
@@ -161,3 +162,22 @@ def _responses(chance: Random, usual: dict[str, dict]) -> list[dict]:
         *(response(0, body, day(20), feed_id=feed_id) for feed_id, body in enumerate(BROKEN_METADATA, 4)),
     ]
     return rows + rows[:5]
+
+
+def _exchanges(chance: Random, usual: dict[str, dict]) -> list[dict]:
+    def sent(rows: list[dict], stage_try: int, per_page: int = 200) -> list[dict]:
+        paging = {True: {"per_page": per_page, "sort_by": "id:asc"}, False: {"per_page": 0, "sort_by": ""}}
+        return [{**row, "stage_try": stage_try, **paging[row["page"] > 0]} for row in rows]
+
+    filled = {name: "" for name in listing(0)} | {"latitude": 1, "longitude": 1}
+    whole = [{**filled, "id": key, "state": usual[key]["state"]} for key in IDS]
+    sound = [*served(body_of(*whole), run_at=day(16)), *served(body_of(*whole[:3]), run_at=day(17))]
+    same_second = day(18) + timedelta(milliseconds=500)
+    return [
+        *sent(sound + _responses(chance, usual), 1),
+        *sent(served("[1]", "[1]", "[1]", "[1]", run_at=same_second), 2, per_page=50),
+        *sent(served("[2]", "[2]", "[2]", "[]", run_at=same_second, attempt=3), 2),
+        *sent(served("[3]", "[3]", "[3]", "[3]", "[3]", run_at=same_second), 3),
+        *sent(served("[1]", run_at=day(20), feed_id=4), 2),
+        *sent(served(run_at=day(21)), 1),
+    ]

@@ -29,7 +29,7 @@ def ingest(lake, responses, run_at=day(1), **options):
 
 
 def landed_pages(lake):
-    return lake.landed(day(1), "pages").read().select("page", "body")
+    return lake.pages(day(1)).select("page", "body")
 
 
 def test_a_complete_run_lands_unparsed_and_moves_the_pointer(lake):
@@ -79,6 +79,22 @@ def test_a_resumed_run_fetches_only_what_is_missing(lake):
     assert_same_rows(landed_pages(lake), [(1, "first try"), (2, "second try"), (3, "second try")])
 
 
+@pytest.mark.parametrize("cut_short", ["", "[]", "[2, "], ids=["empty", "no records", "cut off"])
+def test_a_strict_run_that_was_cut_short_is_completed_by_a_retry(lake, cut_short):
+    assert not ingest(lake, served("[1]", cut_short, "[1]"), strict=True)
+    assert ingest(lake, served("[2]", "[2]", "[2]"), strict=True)
+    assert_same_rows(landed_pages(lake), [(1, "[1]"), (2, "[2]"), (3, "[2]")])
+    assert_same_rows(lake.landed(day(1), "report").read().select("tries", "attempts"), [(2, 5)])
+
+
+def test_a_body_is_written_once(spark, lake):
+    working_folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(working_folder.iterdir())
+    assert ingest(lake, served("[1]", "[2]"))
+    assert set(working_folder.iterdir()) == before
+    assert spark.read.parquet(lake.landed(day(1), "pages").root).count() == 2
+
+
 def test_a_stop_before_the_pointer_lands_nothing_twice(lake):
     with pytest.raises(Interruption):
         ingest(interrupted(lake, POINTER), served("[1]"))
@@ -102,8 +118,8 @@ def test_the_pointer_never_moves_back(lake):
 
 def test_the_http_client_lands_the_same_as_the_join_with_the_log(spark, small_tables):
     rehearsed = bronze_live_fetch(spark, small_tables)
-    assert_same_rows(rehearsed.drop("attempts", "waited_seconds"), bronze_ingest(spark, small_tables))
-    assert rehearsed.where("attempts <= landed_pages OR waited_seconds < landed_pages - 1").isEmpty()
+    assert_same_rows(rehearsed.drop("attempts"), bronze_ingest(spark, small_tables))
+    assert rehearsed.where("attempts <= landed_pages").isEmpty()
 
 
 def test_compacting_a_run_again_replaces_that_run_alone(spark, lake):

@@ -6,29 +6,45 @@ import urllib.request
 from itertools import pairwise
 from urllib.parse import parse_qs, urlparse
 
+import pytest
+from pyspark.errors import PythonException
+
 from snaplake.jobs import bronze
-from snaplake.sources.http import HttpClient, HttpSource, Pacer, RequestPolicy, http_get
-from snaplake.sources.recorded import InstantClock
+from snaplake.sources.http import HttpClient, HttpSource, RequestPolicy, http_get
 from tests.builders import day
 from tests.comparison import assert_same_rows
 
 URL = "https://directory.example/{feed_id}"
 
 
-def ask(outcomes, *pages):
+class InstantClock:
+    """A clock on which time passes only by sleeping."""
+
+    def __init__(self, now):
+        self.now = now
+
+    def time(self):
+        return self.now
+
+    def sleep(self, seconds):
+        self.now += seconds
+
+
+def ask(outcomes, *pages, worker=0, workers=1, start=0.0, latency=0.0, wanted="pages"):
     """Request ``(feed_id, page)`` pairs; return the answers and each attempt's time, URL and headers."""
-    clock, remaining, attempts = InstantClock(), iter(outcomes), []
+    clock, remaining, attempts = InstantClock(start), iter(outcomes), []
 
     def transport(url, headers, timeout):
         attempts.append((clock.time(), url, headers))
+        clock.sleep(latency)
         outcome = next(remaining)
         if isinstance(outcome, Exception):
             raise outcome
         return outcome
 
-    client = HttpClient(URL, f"{URL}/meta", workers=1, connect=lambda request: transport, new_clock=lambda: clock)
+    client = HttpClient(URL, f"{URL}/meta", RequestPolicy(), workers, lambda request: transport, lambda: clock)
     requests = [{"feed_id": feed_id, "page": page, "per_page": 200, "sort_by": "id:asc"} for feed_id, page in pages]
-    return list(client.answers(requests, worker=0)), attempts
+    return list(client.answers(requests, worker, wanted)), attempts
 
 
 def test_requests_carry_the_paging_parameters_and_fixed_headers():
@@ -52,16 +68,19 @@ def test_a_failed_page_ends_its_feed_but_not_the_next():
     assert [(answer["feed_id"], answer["answered"]) for answer in answers] == [(1, False), (2, True)]
 
 
-def test_the_pause_holds_across_workers_that_start_at_any_time():
+@pytest.mark.parametrize("body", ["", "[]", "{}", "[1] x", "[NaN]", "<html>"])
+def test_a_page_without_records_ends_its_feed_if_records_are_wanted(body):
+    answers, _ = ask([(200, "[1]"), (200, body)], (1, 1), (1, 2), (1, 3), wanted="records")
+    assert [answer["stops"] for answer in answers] == [False, True]
+
+
+def test_the_pause_holds_for_all_attempts_of_workers_that_start_at_any_time():
     times = []
-    for worker, (start, latency) in enumerate([(0.0, 0.1), (0.4, 5.3), (7.9, 0.0)]):
-        clock = InstantClock(start)
-        pacer = Pacer(clock, pause=1.0, worker=worker, workers=3)
-        for _ in range(10):
-            pacer.wait()
-            times.append(clock.time())
-            clock.sleep(latency)
-    assert min(later - earlier for earlier, later in pairwise(sorted(times))) > 0.999
+    for worker, (start, latency) in enumerate([(0.0, 0.0), (0.0, 0.1), (0.4, 5.3), (7.9, 0.0)]):
+        outcomes, pages = [(429, None), (200, "[]"), (200, "[]")] * 3, [(worker, page) for page in range(1, 7)]
+        _, attempts = ask(outcomes, *pages, worker=worker, workers=4, start=start, latency=latency)
+        times += [time for time, _, _ in attempts]
+    assert len(times) == 36 and min(later - earlier for earlier, later in pairwise(sorted(times))) > 0.999
 
 
 def test_the_transport_decodes_the_declared_charset():
@@ -86,6 +105,35 @@ def test_spark_tasks_fetch_every_page_of_every_feed(spark, lake):
     client = HttpClient(URL, f"{URL}/meta", RequestPolicy(page_pause=0.01), 2, connect=lambda request: transport)
     assert bronze.ingest(lake, HttpSource(spark, client, feed_ids=[4, 5]), day(1))
     assert_same_rows(
-        lake.landed(day(1), "pages").read().select("feed_id", "page", "body"),
+        lake.pages(day(1)).select("feed_id", "page", "body"),
         [(feed_id, page, f'["/{feed_id}", "{page}"]') for feed_id in (4, 5) for page in (1, 2, 3)],
     )
+
+
+def source_of_100_pages(spark, calls, body_of_page, **policy):
+    """A source whose transport notes every call in the file ``calls``."""
+
+    def transport(url, headers, timeout):
+        with open(calls, "a") as noted:
+            print(url, file=noted)
+        page = parse_qs(urlparse(url).query).get("page")
+        return 200, body_of_page(int(page[0])) if page else '{"total": 20000}'
+
+    client = HttpClient(URL, f"{URL}/meta", RequestPolicy(page_pause=0.001, **policy), 4, lambda request: transport)
+    return HttpSource(spark, client)
+
+
+def test_an_empty_page_ends_its_feed_for_all_workers_and_every_attempt_is_counted(spark, lake, tmp_path):
+    calls = tmp_path / "calls"
+    assert bronze.ingest(lake, source_of_100_pages(spark, calls, lambda page: "" if page == 2 else "[]"), day(1))
+    assert len(calls.read_text().splitlines()) == 3
+    assert_same_rows(lake.landed(day(1), "report").read().select("landed_pages", "attempts"), [(1, 3)])
+
+
+def test_a_crash_loses_only_the_pages_since_the_last_commit(spark, lake, tmp_path):
+    crashing = source_of_100_pages(spark, tmp_path / "first", lambda page: f"[{1 // (page - 90)}]", pages_per_commit=40)
+    with pytest.raises(PythonException, match="ZeroDivisionError"):
+        bronze.ingest(lake, crashing, day(1))
+    calls = tmp_path / "second"
+    assert bronze.ingest(lake, source_of_100_pages(spark, calls, lambda page: "[]", pages_per_commit=40), day(1))
+    assert (len(calls.read_text().splitlines()), lake.pages(day(1)).count()) == (20, 100)
