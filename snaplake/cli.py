@@ -11,7 +11,7 @@ from pathlib import Path
 
 from snaplake.errors import RunRefusedError
 from snaplake.functions.folders import NULL_FOLDER
-from snaplake.jobs import archive, bronze, daily, gold, history, maintenance, silver
+from snaplake.jobs import archive, bronze, daily, gold, history, maintenance, plain, silver
 from snaplake.jobs.export import export_pages
 from snaplake.operators.cleaning import integrity_faults
 from snaplake.plans import catalogue
@@ -93,9 +93,7 @@ def _preview(options: Options) -> None:
 
 def _undo(options: Options) -> None:
     """Put the stored table back as it was before its last merge, and count the gold tables again."""
-    lake = _lake(options)
-    silver.undo_merge(lake)
-    gold.publish(lake)
+    daily.undo(_lake(options), options.run_at)
 
 
 def _compact(options: Options) -> None:
@@ -171,11 +169,23 @@ def _export(options: Options) -> None:
     export_pages(silver.current_rows(lake), lake.settings.widest_schema, options.target, lake.settings.per_page)
 
 
+def _publish(options: Options) -> None:
+    """Copy the stored table and the gold tables to fixed paths as plain Parquet, and name those paths."""
+    lake = _lake(options)
+    plain.publish(lake)
+    print(plain.silver_path(lake), *(plain.gold_path(lake, mart) for mart in lake.settings.marts), sep="\n")
+
+
+def _files(options: Options) -> None:
+    """List the folders that make up the stored table now."""
+    print(*_lake(options).silver.folders(), sep="\n")
+
+
 def _unused(options: Options) -> None:
-    """List the folders of the stored and gold tables that a retention policy may delete."""
+    """List the folders of all tables that a retention policy may delete, sparing the versions to keep."""
     lake = _lake(options)
-    for table in (lake.silver, *map(lake.gold, lake.settings.marts)):
-        for folder in table.unused_folders():
+    for table in lake.stored_tables():
+        for folder in table.unused_folders(lake.settings.keep_versions or 1):
             print(folder)
 
 
@@ -254,7 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     preview.add_argument("--output", help="new folder for the changed rows as Parquet; by default they are counted")
     for on_run in (preview, command("compact", _compact)):
         on_run.add_argument("run_at", type=_time, nargs="?", help="start of the run; by default the published one")
-    command("undo", _undo)
+    command("undo", _undo).add_argument("run_at", type=_time, nargs="?", help="the run that is meant, as a check")
     command("history", _history)
     as_of = command("as-of", _as_of)
     as_of.add_argument("time", type=_time, help="the time to go back to")
@@ -271,6 +281,8 @@ def _parser() -> argparse.ArgumentParser:
     command("purge", _purge).add_argument("keys", help="Parquet with the key columns")
     command("expire", _expire).add_argument("before", type=_time, help="rows deleted before this time are moved")
     command("export", _export).add_argument("target", help="new folder for the pages")
+    command("publish", _publish)
+    command("files", _files)
     command("unused", _unused)
 
     query = command("query", _query, on_lake=False)

@@ -45,9 +45,17 @@ class SchemaDriftError(RunRefusedError):
         super().__init__("\n  ".join([f"Schema check failed ({tally}){stored}:", *map(str, examples or faults)]))
 
 
-class MassDeleteError(RunRefusedError):
+class LimitError(RunRefusedError):
+    """A snapshot breaks limits in the settings. The message names all of them."""
+
+    def __init__(self, reasons: Iterable[str], would_delete: int) -> None:
+        super().__init__(". ".join(reasons))
+        self.would_delete = would_delete
+
+
+class MassDeleteError(LimitError):
     """A snapshot lacks more of the live rows than the settings allow."""
 
 
-class NullValuesError(RunRefusedError):
+class NullValuesError(LimitError):
     """A snapshot has nulls in a field that must have none, or nothing but nulls in a field that must have values."""

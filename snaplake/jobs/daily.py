@@ -12,9 +12,9 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.errors import RunRefusedError
+from snaplake.errors import LimitError, MassDeleteError, RunRefusedError
 from snaplake.functions.times import moment
-from snaplake.jobs import bronze, gold, silver
+from snaplake.jobs import bronze, gold, plain, silver
 from snaplake.session import local_frame
 from snaplake.sources.lake import Lake
 from snaplake.sources.paged import PagedSource
@@ -24,7 +24,9 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
-_REFRESH_LOG = "run_at timestamp_ntz, outcome string, mart string, group_value string, total_count bigint"
+_REFRESH_LOG = (
+    "run_at timestamp_ntz, outcome string, would_delete bigint, mart string, group_value string, total_count bigint"
+)
 _MERGE_LOG = ", ".join(
     ["run_at timestamp_ntz", *(f"{field.name} bigint" for field in fields(silver.MergeCounts)), "rewritten boolean"]
 )
@@ -52,7 +54,10 @@ class StageRetries:
 def refresh(
     lake: Lake, source: PagedSource, run_at: datetime, strict: bool = False, retries: StageRetries = StageRetries()
 ) -> str:
-    """Take one run through all stages; return ``refreshed``, ``bronze_failed``, ``silver_refused`` or ``skipped``.
+    """Take one run through all stages, and return its outcome.
+
+    That is ``refreshed``, ``bronze_failed``, ``silver_refused`` for a fault in the schema, ``held_deletes`` or
+    ``held_nulls`` for a broken limit, or ``skipped``.
 
     A failed stage leaves the later tables as they were. After a stop or a failure, call this again with the same
     ``run_at``: every stage knows from storage what it has already done. A run is skipped once it has been refreshed or
@@ -61,17 +66,21 @@ def refresh(
     journal = _refresh_journal(lake)
     if run_at <= journal.time_mark("refreshed_run") or run_at < (lake.published_run() or run_at):
         return "skipped"
-    outcome = _run_stages(lake, source, run_at, strict, retries)
+    outcome, would_delete = _run_stages(lake, source, run_at, strict, retries)
+    bare = local_frame(lake.spark, [(run_at, outcome, would_delete, None, None, None)], _REFRESH_LOG)
     if outcome == "refreshed":
-        entry = gold.counts(lake).select(moment(run_at).alias("run_at"), F.lit(outcome).alias("outcome"), "*")
-        journal.replace_partitions(entry, refreshed_run=run_at.isoformat())
+        entry = gold.counts(lake).select(moment(run_at), F.lit(outcome), F.lit(would_delete).cast("bigint"), "*")
+        journal.replace_partitions(entry.toDF(*bare.columns), refreshed_run=run_at.isoformat())
     else:
-        journal.replace_partitions(local_frame(lake.spark, [(run_at, outcome, None, None, None)], _REFRESH_LOG))
+        journal.replace_partitions(bare)
     return outcome
 
 
 def refresh_log(lake: Lake) -> DataFrame:
-    """The latest outcome of every run's ``refresh``, with the gold counts that it left if it got that far."""
+    """The latest outcome of every run's ``refresh``, with the gold counts that it left if it got that far.
+
+    ``would_delete`` is the number of live rows that its snapshot lacked, if that passed the check of its schema.
+    """
     return _refresh_journal(lake).read_or_empty(_REFRESH_LOG)
 
 
@@ -84,11 +93,17 @@ def refresh_from_snapshot(lake: Lake, snapshot: DataFrame, run_at: datetime) ->
     if counts is None:
         return
     if counts.changed:
-        gold.publish(lake, skip_unchanged=True)
+        _follow_merge(lake)
     entry = local_frame(lake.spark, [(run_at, *astuple(counts), counts.changed)], _MERGE_LOG)
     journal.append(entry, logged_run=run_at.isoformat())
 
 
+def undo(lake: Lake, run_at: datetime | None = None) -> None:
+    """Take a merge back as ``silver.undo_merge`` does, and with it all that followed from it."""
+    silver.undo_merge(lake, run_at)
+    _follow_merge(lake)
+
+
 def merge_log(lake: Lake) -> DataFrame:
     """The counts of every ``refresh_from_snapshot``."""
     return lake.table("logs/merges").read_or_empty(_MERGE_LOG)
@@ -98,13 +113,25 @@ def _refresh_journal(lake: Lake) -> Table:
     return lake.by_run("logs/refreshes", clustered=True)
 
 
-def _run_stages(lake: Lake, source: PagedSource, run_at: datetime, strict: bool, retries: StageRetries) -> str:
+def _run_stages(
+    lake: Lake, source: PagedSource, run_at: datetime, strict: bool, retries: StageRetries
+) -> tuple[str, int | None]:
     if not retries.run(bronze.ingest, lake, source, run_at, strict):
-        return "bronze_failed"
+        return "bronze_failed", None
     try:
-        retries.run(silver.sync, lake)
+        counts = retries.run(silver.sync, lake)
     except RunRefusedError as refusal:
         log.error("%s", refusal)
-        return "silver_refused"
-    retries.run(gold.publish, lake, True)
-    return "refreshed"
+        if not isinstance(refusal, LimitError):
+            return "silver_refused", None
+        return "held_deletes" if isinstance(refusal, MassDeleteError) else "held_nulls", refusal.would_delete
+    retries.run(_follow_merge, lake)
+    return "refreshed", counts and counts.deleted_rows
+
+
+def _follow_merge(lake: Lake) -> None:
+    """Update the gold tables, and publish and tidy up as far as the settings ask for it."""
+    gold.catch_up(lake)
+    if lake.settings.publish_plain:
+        plain.publish(lake)
+    lake.remove_superseded()

@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.times import moment
-from snaplake.jobs.silver import current_rows, last_merged_run
-from snaplake.operators.marts import group_value, live_counts, mart_columns, movements, roll_forward, sum_counts
+from snaplake.jobs.silver import current_rows, last_changes, last_merged_run
+from snaplake.operators.marts import (
+    count_steps,
+    group_value,
+    live_counts,
+    mart_columns,
+    movements,
+    roll_forward,
+    sum_counts,
+)
 from snaplake.operators.merge import is_change
 from snaplake.session import cached
 from snaplake.sources.lake import Lake
@@ -28,14 +36,24 @@ def publish(lake: Lake, skip_unchanged: bool = False) -> list[str]:
     """
     marts = {mart: by for mart, by in lake.settings.marts.items() if not (skip_unchanged and is_current(lake, mart))}
     if marts:
-        marks = {"silver_version": lake.silver.version_number(), "applied_run": last_merged_run(lake).isoformat()}
         with cached(live_counts(current_rows(lake), mart_columns(marts))) as finest:
             for mart, columns in marts.items():
-                lake.gold(mart).replace(sum_counts(finest, columns).repartition(1), **marks)
-    log.info("Gold tables written: %s", list(marts))
+                lake.gold(mart).replace(sum_counts(finest, columns).repartition(1), **_marks(lake))
+    log.info("Gold tables counted: %s", list(marts))
     return list(marts)
 
 
+def catch_up(lake: Lake) -> None:
+    """Bring the gold tables up to date. One that is just a merge behind moves by its changes; others are counted."""
+    if (changes := last_changes(lake)) is not None:
+        for mart, columns in lake.settings.marts.items():
+            table, compared = lake.gold(mart), changes.schema["incoming"].dataType.names
+            if table.mark("silver_version") == lake.silver.version_number() - 1 and set(columns) <= set(compared):
+                moved = sum_counts(table.read().union(count_steps(changes, columns)), columns)
+                table.replace(moved.where(F.col("total_count") > 0).coalesce(1), **_marks(lake))
+    publish(lake, skip_unchanged=True)
+
+
 def is_current(lake: Lake, mart: str) -> bool:
     """Whether a gold table was counted from the current version of the stored table."""
     return lake.gold(mart).mark("silver_version") == lake.silver.version_number()
@@ -79,6 +97,10 @@ def report(lake: Lake) -> DataFrame:
     return counts(lake).withColumn("sort_position", position.cast("bigint")).orderBy("mart", "sort_position")
 
 
+def _marks(lake: Lake) -> dict[str, int | str]:
+    return {"silver_version": lake.silver.version_number(), "applied_run": last_merged_run(lake).isoformat()}
+
+
 def _ledger(lake: Lake, mart: str) -> Table:
     return lake.by_run(f"logs/{mart}_movements", clustered=True)
 

@@ -56,18 +56,16 @@ def check_stored_schema(lake: Lake) -> None:
         raise SchemaDriftError(faults)
 
 
-def check_nulls(settings: Settings, snapshot: DataFrame, run_at: datetime) -> None:
-    """Raise if the snapshot has nulls where the settings allow none."""
+def check_limits(lake: Lake, snapshot: DataFrame, run_at: datetime, would_delete: int, live_rows: int) -> None:
+    """Raise if a snapshot breaks the limits on deletes or nulls. Every reason goes to ``HELD_BACK`` first."""
+    settings, reasons = lake.settings, []
+    if too_short := settings.delete_limit is not None and would_delete > settings.delete_limit * live_rows:
+        reasons.append(f"The snapshot lacks {would_delete} of {live_rows} live rows")
     if settings.null_checked:
-        reasons = _null_reasons(settings, snapshot.withColumn("run_at", moment(run_at)))
-        if reasons:
-            raise NullValuesError(reasons[run_at])
-
-
-def check_deletes(settings: Settings, deleted_rows: int, live_rows: int) -> None:
-    """Raise if a merge would soft-delete more of the live rows than the settings allow."""
-    if settings.delete_limit is not None and deleted_rows > settings.delete_limit * live_rows:
-        raise MassDeleteError(f"The snapshot lacks {deleted_rows} of {live_rows} live rows")
+        reasons += _null_reasons(settings, snapshot.withColumn("run_at", moment(run_at))).values()
+    if reasons:
+        _hold_back(lake, [(run_at, reason) for reason in reasons])
+        raise (MassDeleteError if too_short else NullValuesError)(reasons, would_delete)
 
 
 def accepted_runs(lake: Lake, records: DataFrame, stored: DataFrame, order: Sequence[str]) -> RunCalendar:
@@ -82,10 +80,14 @@ def accepted_runs(lake: Lake, records: DataFrame, stored: DataFrame, order: Sequ
         rows = sorted(reasons.items())
         for run_at, reason in rows:
             log.error("Run %s is held back. %s", run_at, reason)
-        lake.by_run(HELD_BACK).replace_partitions(local_frame(lake.spark, rows, "run_at timestamp_ntz, reason string"))
+        _hold_back(lake, rows)
     return calendar.without(reasons)
 
 
+def _hold_back(lake: Lake, reasons: Sequence[tuple[datetime, str]]) -> None:
+    lake.by_run(HELD_BACK).replace_partitions(local_frame(lake.spark, reasons, "run_at timestamp_ntz, reason string"))
+
+
 def _stored_faults(lake: Lake) -> list[Fault]:
     version = lake.silver.version()
     if version is None:

@@ -1,4 +1,8 @@
-"""Silver: validate snapshots and merge them into the current-state table."""
+"""Silver: validate snapshots and merge them into the current-state table.
+
+A merge joins the snapshot with the table once and stores only the rows that change. The counts, the guards, the
+partitions to rewrite and the movements of the gold tables all follow from those, so nothing of table size is cached.
+"""
 
 from __future__ import annotations
 
@@ -15,17 +19,22 @@ from snaplake.functions.text import squeeze
 from snaplake.functions.times import moment
 from snaplake.jobs import guards
 from snaplake.operators.history import replay
-from snaplake.operators.merge import apply_changes, change_counts, diff, match, merge, partition_actions, unpack_payload
+from snaplake.operators.merge import CHANGES, diff, is_change, is_live, match, moves, partition_actions, patch
 from snaplake.operators.pages import READING_ORDER, is_object, judge_pages, parse_pages, rejects, spread_over_cores
-from snaplake.operators.skew import broadcast_if_few, find_hot_keys, lookup
+from snaplake.operators.skew import find_hot_keys
 from snaplake.operators.snapshots import as_snapshot, key_offenders
 from snaplake.schema import RecordSchema
-from snaplake.session import cached, local_frame
+from snaplake.session import local_frame
 from snaplake.sources.lake import Lake
-from snaplake.sources.scratch import materialize
+from snaplake.sources.scratch import workspace
 
 log = logging.getLogger(__name__)
 
+# The changed rows of the latest comparison of a snapshot with the table.
+LAST_CHANGES = "logs/last_changes"
+# The latest run that changed nothing, which the table itself therefore cannot record.
+SETTLED = "logs/last_unchanged_run.json"
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -38,9 +47,13 @@ class MergeCounts:
     stored_rows: int
     live_rows: int
 
+    @property
+    def changed_rows(self) -> int:
+        return self.new_rows + self.updated_rows + self.deleted_rows + self.reinserted_rows
+
     @property
     def changed(self) -> bool:
-        return self.new_rows + self.updated_rows + self.deleted_rows + self.reinserted_rows > 0
+        return self.changed_rows > 0
 
     @property
     def live_before(self) -> int:
@@ -59,7 +72,14 @@ def current_rows(lake: Lake) -> DataFrame:
 
 def last_merged_run(lake: Lake) -> datetime:
     """The latest run that the table reflects; ``datetime.min`` if it records none."""
-    return lake.silver.time_mark("merged_run")
+    return _last_merge(lake)[0]
+
+
+def last_changes(lake: Lake) -> DataFrame | None:
+    """The changed rows that lead from the table's previous version to its current one, if they are still stored."""
+    changes = lake.table(LAST_CHANGES)
+    are_current = _left_by_merge(lake) and lake.silver.mark("changes_version") == changes.version_number()
+    return changes.read() if are_current else None
 
 
 def sync(lake: Lake) -> MergeCounts | None:
@@ -72,10 +92,11 @@ def sync(lake: Lake) -> MergeCounts | None:
     run_at = lake.published_run()
     if run_at is None or run_at <= last_merged_run(lake):
         return _recorded_counts(lake, run_at)
-    with cached(_parse_run(lake, run_at)) as parsed:
+    with workspace(lake.spark) as save:
+        parsed = save(_parse_run(lake, run_at))
         schema = guards.check_schemas(lake, parsed, run_at)
         records = parsed.where(is_object()).drop("held_fields", "mistyped_fields")
-        set_aside = key_offenders(records, schema.keys, READING_ORDER).where(F.col("reason").isNotNull())
+        set_aside = key_offenders(records, schema.keys, READING_ORDER, save).where(F.col("reason").isNotNull())
         lake.landed(run_at, "quarantine").replace(set_aside)
         return merge_snapshot(lake, as_snapshot(records, schema, READING_ORDER), run_at)
 
@@ -91,14 +112,13 @@ def preview(lake: Lake, run_at: datetime) -> DataFrame:
 
 
 def merge_snapshot(lake: Lake, snapshot: DataFrame, run_at: datetime) -> MergeCounts | None:
-    """Merge a full snapshot with one row per key, and replace the table unless nothing changed.
+    """Merge a full snapshot with one row per key, and rewrite the partitions in which something changed.
 
     Allowed additions that the snapshot has no column for are not compared and keep their stored values.
     """
     if run_at <= last_merged_run(lake):
         return _recorded_counts(lake, run_at)
-    guards.check_nulls(lake.settings, snapshot, run_at)
-    return _replace_if_changed(lake, snapshot, run_at, complete=True)
+    return _merge(lake, snapshot, run_at, complete=True)
 
 
 def salvage(lake: Lake, run_at: datetime) -> MergeCounts | None:
@@ -109,10 +129,11 @@ def salvage(lake: Lake, run_at: datetime) -> MergeCounts | None:
     if run_at <= last_merged_run(lake):
         return None
     schema = lake.settings.schema
-    with cached(judge_pages(spread_over_cores(lake.pages(run_at)), schema)) as judged:
+    with workspace(lake.spark) as save:
+        judged = save(judge_pages(spread_over_cores(lake.pages(run_at)), schema))
         lake.landed(run_at, "quarantine").replace(rejects(judged))
         snapshot = as_snapshot(judged.where(F.col("verdict") == "ok"), schema, READING_ORDER)
-        return _replace_if_changed(lake, snapshot, run_at, complete=False)
+        return _merge(lake, snapshot, run_at, complete=False)
 
 
 def backfill(lake: Lake, records: DataFrame, order: Sequence[str] = ("record_id",)) -> int:
@@ -129,39 +150,34 @@ def backfill(lake: Lake, records: DataFrame, order: Sequence[str] = ("record_id"
     return len(calendar)
 
 
-def undo_merge(lake: Lake) -> None:
+def undo_merge(lake: Lake, run_at: datetime | None = None) -> None:
     """Put the table back as it was before its last merge or backfill, whose runs are not merged again.
 
-    This is refused once anything else has changed the table, since it could then bring purged rows back.
+    If a run is named, it must be the last merged one; naming one that changed nothing or is already undone does no
+    harm. An undo is refused once anything else has changed the table, since it could then bring purged rows back.
     """
+    changed_by, undone = lake.silver.time_mark("merged_run"), lake.silver.mark("undone_runs", [])
+    if run_at and (run_at.isoformat() in undone or changed_by < run_at == last_merged_run(lake)):
+        return
+    if run_at not in (None, last_merged_run(lake)):
+        raise ValueError(f"The run of {run_at} is not the last that was merged")
     if not _left_by_merge(lake):
         raise ValueError("The last change to the stored table was no merge")
+    marks = {"merge_counts": None, "undone_runs": [*undone, changed_by.isoformat()]}
     if previous := lake.silver.version_number() - 1:
-        lake.silver.restore(previous, merge_counts=None)
+        lake.silver.restore(previous, **marks)
     else:
-        lake.silver.replace(current_rows(lake).limit(0), merge_counts=None)
+        lake.silver.replace(current_rows(lake).limit(0), **marks)
 
 
 def merge_changed_partitions(lake: Lake, snapshot: DataFrame, run_at: datetime) -> DataFrame:
-    """``merge_snapshot`` that writes only the top-level partitions which a changed row leaves, enters or stays in.
-
-    Returns per partition value the rows before and after, and the ``partition_action`` taken.
-    """
-    if run_at < last_merged_run(lake):
-        raise ValueError(f"The table is already past the run of {run_at}")
-    table, stored, schema = lake.silver, current_rows(lake), _schema_of(lake, snapshot)
-    guards.check_nulls(lake.settings, snapshot, run_at)
-    column, hot_keys = table.partition_by[0], _hot_keys(lake)
-    matches = match(_cleaned(lake, snapshot), stored.withColumn("origin", F.col(column)), schema, hot_keys)
-    labelled = apply_changes(matches, run_at)
-    with cached(unpack_payload(labelled, schema, [*stored.columns, "origin", "change_type"])) as merged:
-        counts = _checked_counts(lake, merged)
-        actions = materialize(partition_actions(merged, column, "origin"))
-        touched = actions.where(F.col("partition_action") != "untouched")
-        if partitions := touched.count():
-            rows = lookup(merged.select(*stored.columns), broadcast_if_few(touched, partitions), [column], "left_semi")
-            table.replace_partitions(rows, covering=touched, **_merge_marks(lake, run_at, hot_keys, counts))
-    return actions
+    """``merge_snapshot``, returning per top-level partition its rows before and after and the ``partition_action``."""
+    if run_at <= last_merged_run(lake):
+        raise ValueError(f"The table already reflects the run of {run_at}")
+    stored, schema, is_first_load = current_rows(lake), _schema_of(lake, snapshot), not lake.silver.exists()
+    merge_snapshot(lake, snapshot, run_at)
+    changes = match(current_rows(lake), stored, schema, []) if is_first_load else lake.table(LAST_CHANGES).read()
+    return partition_actions(stored, changes, schema, lake.silver.partition_by[0])
 
 
 def _parse_run(lake: Lake, run_at: datetime) -> DataFrame:
@@ -177,22 +193,45 @@ def _cleaned(lake: Lake, records: DataFrame) -> DataFrame:
     return records.withColumns({name: squeeze(name) for name in _schema_of(lake, records).text_fields})
 
 
-def _replace_if_changed(lake: Lake, snapshot: DataFrame, run_at: datetime, complete: bool) -> MergeCounts:
-    """Only a ``complete`` snapshot deletes the rows that it lacks and settles its run."""
-    stored, schema, hot_keys = current_rows(lake), _schema_of(lake, snapshot), _hot_keys(lake)
-    with cached(merge(_cleaned(lake, snapshot), stored, schema, run_at, complete, hot_keys)) as merged:
-        counts = _checked_counts(lake, merged)
-        if counts.changed:
-            merged_run = run_at if complete else run_at - datetime.resolution
-            lake.silver.replace(merged.drop("change_type"), **_merge_marks(lake, merged_run, hot_keys, counts))
-    log.info("%s the stored table: %s", "Replaced" if counts.changed else "Kept", counts)
+def _merge(lake: Lake, snapshot: DataFrame, run_at: datetime, complete: bool) -> MergeCounts:
+    """Only a ``complete`` snapshot is held to the limits, deletes the rows that it lacks and settles its run."""
+    table, schema, columns = lake.silver, _schema_of(lake, snapshot), lake.settings.stored_type
+    cleaned, hot_keys, is_first_load = _cleaned(lake, snapshot), _hot_keys(lake), not table.exists()
+    if is_first_load:
+        rows = cleaned.count()
+        counts = MergeCounts(rows, 0, 0, 0, stored_rows=rows, live_rows=rows)
+    else:
+        counts = _store_changes(lake, cleaned, complete, hot_keys)
+    if complete:
+        guards.check_limits(lake, snapshot, run_at, counts.deleted_rows, counts.live_before)
+
+    marks = _merge_marks(lake, run_at if complete else run_at - datetime.resolution, hot_keys, counts)
+    if not counts.changed:
+        lake.set_marker(SETTLED, merged_run=marks["merged_run"], merge_counts=marks["merge_counts"])
+    elif is_first_load:
+        audit_times = dict.fromkeys(("created_at", "updated_at"), moment(run_at))
+        table.replace(cleaned.select(*schema.names).withColumns(audit_times).to(columns), **marks)
+    else:
+        changes = lake.table(LAST_CHANGES).read()
+        table.update_partitions(
+            moves(changes, schema, table.partition_by[0]) if table.partition_by else changes,
+            lambda stored: patch(stored.to(columns), changes, schema, run_at, counts.changed_rows),
+            **marks | {"changes_version": lake.table(LAST_CHANGES).version_number()},
+        )
+    log.info("%s the stored table: %s", "Changed" if counts.changed else "Kept", counts)
     return counts
 
 
-def _checked_counts(lake: Lake, merged: DataFrame) -> MergeCounts:
-    counts = MergeCounts(**change_counts(merged).first().asDict())
-    guards.check_deletes(lake.settings, counts.deleted_rows, counts.live_before)
-    return counts
+def _store_changes(lake: Lake, snapshot: DataFrame, complete: bool, hot_keys: list[int]) -> MergeCounts:
+    stored, changes = current_rows(lake), lake.table(LAST_CHANGES)
+    matches = match(snapshot, stored, _schema_of(lake, snapshot), hot_keys)
+    changes.replace(matches.where(is_change() if complete else is_change() & ~is_change("deleted")))
+    new, deleted, reinserted, updated = changes.read().agg(*(F.count_if(is_change(kind)) for kind in CHANGES)).first()
+    if _left_by_merge(lake) and (before := lake.silver.mark("merge_counts")):
+        rows, live = before["stored_rows"], before["live_rows"]
+    else:
+        rows, live = stored.agg(F.count("*"), F.count_if(is_live())).first()
+    return MergeCounts(new, updated, deleted, reinserted, rows + new, live + new + reinserted - deleted)
 
 
 def _merge_marks(
@@ -203,6 +242,7 @@ def _merge_marks(
         "merged_run": merged_run.isoformat(),
         "merged_version": lake.silver.version_number() + 1,
         "merge_counts": asdict(counts) if counts else None,
+        "changes_version": None,
         "hot_keys": hot_keys,
     }
 
@@ -218,10 +258,18 @@ def _hot_keys(lake: Lake) -> list[int]:
     return find_hot_keys(lake.silver.read(), lake.settings.schema.keys)
 
 
+def _last_merge(lake: Lake) -> tuple[datetime, dict[str, int] | None]:
+    """The latest merged run and its counts, whether it changed the table or not."""
+    changing_run, settled = lake.silver.time_mark("merged_run"), lake.marker(SETTLED)
+    if settled and (settled_run := datetime.fromisoformat(settled["merged_run"])) > changing_run:
+        return settled_run, settled["merge_counts"]
+    return changing_run, lake.silver.mark("merge_counts")
+
+
 def _recorded_counts(lake: Lake, run_at: datetime | None) -> MergeCounts | None:
-    """The counts that were committed with the table, if it was last merged with this very run."""
-    counts = lake.silver.mark("merge_counts")
-    return MergeCounts(**counts) if counts and run_at == last_merged_run(lake) else None
+    """The counts of the last merge, if that was of this very run."""
+    merged_run, counts = _last_merge(lake)
+    return MergeCounts(**counts) if counts and run_at == merged_run else None
 
 
 def _schema_of(lake: Lake, snapshot: DataFrame) -> RecordSchema:

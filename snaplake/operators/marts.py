@@ -50,8 +50,8 @@ def sum_counts(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.groupBy(*columns).agg(F.sum("total_count").alias("total_count"))
 
 
-def movements(matches: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """From the labelled rows of a merge, how many live rows enter (``rows_in``) and leave (``rows_out``) each group."""
+def count_steps(matches: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From the labelled rows of a merge, a ``step`` of 1 or -1 for each live row that enters or leaves a group."""
 
     def group(payload: str) -> Column:
         return F.struct(*(F.col(payload)[name].alias(name) for name in columns))
@@ -62,12 +62,16 @@ def movements(matches: DataFrame, columns: Sequence[str]) -> DataFrame:
         matches.where(~before.eqNullSafe(after))
         .select(F.posexplode(F.array(before, after)).alias("enters", "group"))
         .where(F.col("group").isNotNull())
-        .select("group.*", "enters")
-        .groupBy(*columns)
-        .agg(F.count_if(F.col("enters") == 1).alias("rows_in"), F.count_if(F.col("enters") == 0).alias("rows_out"))
+        .select("group.*", (2 * F.col("enters") - 1).alias("step"))
     )
 
 
+def movements(matches: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How many live rows enter (``rows_in``) and leave (``rows_out``) each group."""
+    rows_in, rows_out = F.count_if(F.col("step") > 0), F.count_if(F.col("step") < 0)
+    return count_steps(matches, columns).groupBy(*columns).agg(rows_in.alias("rows_in"), rows_out.alias("rows_out"))
+
+
 def roll_forward(counts: DataFrame, moved: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per group, the count before and after the output of ``movements`` is applied to a gold table."""
     before, rows_in, rows_out = (F.coalesce(F.sum(name), F.lit(0)) for name in ("total_count", "rows_in", "rows_out"))

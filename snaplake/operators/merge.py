@@ -1,6 +1,7 @@
 """Change data capture by comparing a full snapshot with the current-state table.
 
 ``match`` joins the two once and labels every row. The diff, the merged table and the counts are projections of that.
+A job keeps only the changed rows of it, and ``patch`` applies those to the part of the table that they touch.
 
 =========== ============== ================= ===========================================================
 In snapshot In the table   ``change_type``   Effect of the merge
@@ -23,11 +24,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.times import moment
-from snaplake.operators.skew import outer_join
+from snaplake.operators.skew import broadcast_if_few, lookup, outer_join
 from snaplake.schema import RecordSchema
 
 CHANGES = ("new", "deleted", "reinserted", "updated")
 
+_CHANGE_TYPE = """
+    CASE
+        WHEN stored IS NULL THEN 'new'
+        WHEN incoming IS NULL THEN IF(deleted_at IS NULL, 'deleted', 'still_deleted')
+        WHEN deleted_at IS NOT NULL THEN 'reinserted'
+        ELSE IF(stored <=> incoming, 'unchanged', 'updated')
+    END
+"""
+
 
 def is_live() -> Column:
     return F.col("deleted_at").isNull()
@@ -57,16 +67,8 @@ def match(
     matches nothing. Payloads compare exactly, with null equal to null. ``hot_keys`` are those of the table, if known.
     """
     incoming = snapshot.select(*schema.keys, F.struct(*schema.payload).alias("incoming"))
-    change_type = """
-        CASE
-            WHEN stored IS NULL THEN 'new'
-            WHEN incoming IS NULL THEN IF(deleted_at IS NULL, 'deleted', 'still_deleted')
-            WHEN deleted_at IS NOT NULL THEN 'reinserted'
-            ELSE IF(stored <=> incoming, 'unchanged', 'updated')
-        END
-    """
     joined = outer_join(pack_stored(stored, schema), incoming, schema.keys, hot_keys)
-    return joined.withColumn("change_type", F.expr(change_type))
+    return joined.withColumn("change_type", F.expr(_CHANGE_TYPE))
 
 
 def diff(snapshot: DataFrame, stored: DataFrame, schema: RecordSchema) -> DataFrame:
@@ -109,34 +111,34 @@ def merge(
     return unpack_payload(apply_changes(matches, as_of), schema, [*stored.columns, "change_type"])
 
 
-def change_counts(merged: DataFrame) -> DataFrame:
-    """One row: how many rows a merge changed in each way, and how many the table holds afterwards."""
-    return merged.agg(
-        *(F.expr(f"count_if(change_type = '{change}') AS {change}_rows") for change in CHANGES),
-        F.expr("count(*) AS stored_rows"),
-        F.expr("count_if(deleted_at IS NULL) AS live_rows"),
-    )
+def patch(stored: DataFrame, changes: DataFrame, schema: RecordSchema, as_of: datetime, n_changes: int) -> DataFrame:
+    """Apply the ``n_changes`` changed rows of a ``match`` to the stored rows, or to a part that has all they concern.
 
-
-def partition_actions(merged: DataFrame, column: str, origin: str) -> DataFrame:
-    """Per value of ``column``, its rows before and after a merge and the ``partition_action`` that this calls for.
-
-    ``origin`` names a column with the value that each row had before.
+    Rows of one key may fare differently, so those of a changed key are labelled once more against its new payload.
     """
-    action = (
-        F.when(F.col("rows_before") == 0, "created")
-        .when(F.col("rows_after") == 0, "removed")
-        .when(F.col("touched"), "rewritten")
-        .otherwise("untouched")
-    )
-    return (
-        merged.select("change_type", F.posexplode(F.array(origin, column)).alias("after", column))
-        .where((F.col("after") == 1) | ~is_change("new"))
-        .groupBy(column)
-        .agg(
-            F.count_if(F.col("after") == 0).alias("rows_before"),
-            F.count_if(F.col("after") == 1).alias("rows_after"),
-            F.bool_or(is_change()).alias("touched"),
-        )
-        .select(column, "rows_before", "rows_after", action.alias("partition_action"))
+    per_key = changes.where(~is_change("new")).groupBy(*schema.keys).agg(F.first("incoming").alias("incoming"))
+    concerned = broadcast_if_few(per_key.withColumn("_concerned", F.lit(True)), n_changes)
+    change_type = F.when(F.col("_concerned"), F.expr(_CHANGE_TYPE)).otherwise("unchanged")
+    known = lookup(pack_stored(stored, schema), concerned, schema.keys).withColumn("change_type", change_type)
+    labelled = known.drop("_concerned").unionByName(changes.where(is_change("new")))
+    return unpack_payload(apply_changes(labelled, as_of), schema, stored.columns)
+
+
+def moves(changes: DataFrame, schema: RecordSchema, column: str) -> DataFrame:
+    """For changed rows, each value of ``column`` that one leaves (``step`` -1) or enters (1)."""
+    is_compared = column in schema.payload
+    before, after = (F.col(side)[column] if is_compared else F.col(column) for side in ("stored", "incoming"))
+    both = F.posexplode(F.array(before, F.when(is_change("deleted"), before).otherwise(after))).alias("enters", column)
+    real = changes.select("change_type", both).where((F.col("enters") == 1) | ~is_change("new"))
+    return real.select(column, (2 * F.col("enters") - 1).alias("step"))
+
+
+def partition_actions(stored: DataFrame, changes: DataFrame, schema: RecordSchema, column: str) -> DataFrame:
+    """Per value of ``column``, its rows before and after the changes and the ``partition_action`` needed."""
+    before = F.count_if(F.col("step").isNull())
+    after = before + F.zeroifnull(F.sum("step"))
+    action = F.when(before == 0, "created").when(after == 0, "removed").when(F.count("step") > 0, "rewritten")
+    rows = stored.select(column).unionByName(moves(changes, schema, column), allowMissingColumns=True)
+    return rows.groupBy(column).agg(
+        before.alias("rows_before"), after.alias("rows_after"), action.otherwise("untouched").alias("partition_action")
     )

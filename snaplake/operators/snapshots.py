@@ -13,7 +13,7 @@ from snaplake.functions.times import moment
 from snaplake.operators.skew import hot_key_filter, lookup
 from snaplake.schema import RecordSchema
 from snaplake.session import local_frame
-from snaplake.sources.scratch import materialize
+from snaplake.sources.scratch import Save, materialize
 
 # A calendar is held in memory, so a job fails beyond so many runs. The default is over ten years of hourly ones.
 MAX_RUNS_SETTING, DEFAULT_MAX_RUNS = "spark.snaplake.maxRuns", 100_000
@@ -108,7 +108,7 @@ def as_snapshot(records: DataFrame, schema: RecordSchema, order: Sequence[str] =
     return latest_per_key(keyed, schema.keys, order).select(*schema.names)
 
 
-def key_offenders(records: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def key_offenders(records: DataFrame, keys: Sequence[str], order: Sequence[str], save: Save = materialize) -> DataFrame:
     """The records whose key is null or occurs more than once in their run.
 
     ``reason`` is ``null_id`` or ``superseded`` for those that a merge leaves out, and null for the copy it uses.
@@ -116,6 +116,6 @@ def key_offenders(records: DataFrame, keys: Sequence[str], order: Sequence[str])
     """
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     groups = records.groupBy("run_at", *keys).agg(F.count("*").alias("_copies"), F.max(position).alias("_kept"))
-    suspects = materialize(groups.where((F.col("_copies") > 1) | ~has_key(keys)))
+    suspects = save(groups.where((F.col("_copies") > 1) | ~has_key(keys)))
     reason = F.when(~has_key(keys), "null_id").when(position != F.col("_kept"), "superseded")
     return lookup(records, suspects, ["run_at", *keys], "inner").select(*records.columns, reason.alias("reason"))

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import logging
-
-from pyspark.sql import DataFrame, SparkSession
-
-from snaplake.jobs import daily, silver
-from snaplake.operators.snapshots import as_snapshot, of_run
-from snaplake.plans.inputs import kept_runs, lake_with_table, logged_runs
+from collections.abc import Callable, Iterator
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from snaplake.functions.times import moment
+from snaplake.jobs import daily, gold, plain, silver
+from snaplake.operators.merge import is_live
+from snaplake.operators.skew import lookup
+from snaplake.operators.snapshots import as_snapshot, last_run, of_run
+from snaplake.plans.inputs import kept_runs, lake_with_partitioned_table, lake_with_table, load, logged_runs
 from snaplake.schema import BREWERIES
+from snaplake.settings import Settings
 from snaplake.sources.lake import POINTER, SILVER, Lake
 from snaplake.sources.recorded import RecordedSource
 from snaplake.sources.scratch import materialize
+from snaplake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +42,24 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     responses, runs = logged_runs(spark, data_dir)
     for run_at in runs:
         daily.refresh(lake, RecordedSource(responses), run_at, retries=_RETRIES)
-    return daily.refresh_log(lake)
+    return daily.refresh_log(lake).drop("would_delete")
+
+
+def guarded_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job with limits: each run's outcome, the live rows that it lacked, and the gold counts after it.
+
+    A snapshot is held if it lacks over a quarter of the live rows, has a record without a name, or has lost a field
+    altogether. Its pages and the reasons stay in the lake, and the tables stay as they were.
+    """
+    limits = Settings(max_delete_share=0.25, never_null=["name"], never_all_null=BREWERIES.payload)
+    lake = lake_with_partitioned_table(spark, data_dir, limits)
+    gold.publish(lake)
+    exchanges, runs = logged_runs(spark, data_dir, "api_exchanges")
+    counts = gold.counts(lake).withColumn("run_at", moment(None)).limit(0)
+    for run_at in runs:
+        daily.refresh(lake, RecordedSource(exchanges), run_at, retries=_RETRIES)
+        counts = counts.union(gold.counts(lake).withColumn("run_at", moment(run_at)))
+    return daily.refresh_log(lake).select("run_at", "outcome", "would_delete").distinct().join(counts, "run_at")
 
 
 def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +93,71 @@ def refresh_skip_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     Each run's row counts the four kinds of change and the rows afterwards, and tells if the table was ``rewritten``.
     """
     lake = lake_with_table(spark, data_dir)
+    for snapshot, run_at in _kept_snapshots(spark, data_dir):
+        daily.refresh_from_snapshot(lake, snapshot, run_at)
+    return daily.merge_log(lake)
+
+
+def merge_undo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: merge the shortest kept snapshot in its turn, take it back, and catch up with the later ones.
+
+    Returns the stored table, which is as if that run had never been, with each row's two gold counts.
+    """
+    lake, records = lake_with_table(spark, data_dir), load(spark, data_dir, "snapshot_records")
+    shortest = records.groupBy("run_at").agg(F.count_distinct("id").alias("ids")).orderBy("ids", "run_at").first()
+    if shortest:
+        silver.backfill(lake, records.where(F.col("run_at") < moment(shortest.run_at)))
+        daily.refresh_from_snapshot(lake, as_snapshot(of_run(records, shortest.run_at), BREWERIES), shortest.run_at)
+        daily.undo(lake, shortest.run_at)
+        silver.backfill(lake, records)
+    gold.catch_up(lake)
+    return _with_gold_counts(silver.current_rows(lake), lambda mart: lake.gold(mart).read())
+
+
+def plain_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables as plain Parquet before and after the newest snapshot is merged, and read the fixed paths.
+
+    Returns what any other tool would find there: each stored row, with its two gold counts.
+    """
+    lake, records = lake_with_partitioned_table(spark, data_dir), load(spark, data_dir, "snapshot_records")
+    plain.publish(lake)
+    if run_at := last_run(records):
+        silver.merge_snapshot(lake, as_snapshot(of_run(records, run_at), BREWERIES), run_at)
+    plain.publish(lake)
+    read = spark.read.parquet
+    return _with_gold_counts(read(plain.silver_path(lake)), lambda mart: read(plain.gold_path(lake, mart)))
+
+
+def superseded_file_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the kept snapshots one by one while keeping a single version of each table, and count what is left.
+
+    The counts come from all data files under each table's root and not from its version files, so a superseded file
+    that stayed would show as too many rows.
+    """
+    lake = lake_with_partitioned_table(spark, data_dir, Settings(keep_versions=1))
+    gold.publish(lake)
+    for snapshot, run_at in _kept_snapshots(spark, data_dir):
+        daily.refresh_from_snapshot(lake, snapshot, run_at)
+
+    def in_files(name: str, table: Table, group: str, live_rows: Column) -> DataFrame:
+        reader = spark.read.schema(f"{group} string, deleted_at timestamp_ntz, total_count bigint")
+        rows = reader.parquet(table.root, recursiveFileLookup=True)
+        groups = rows.groupBy(F.lit(name).alias("table_name"), F.col(group).alias("group_value"))
+        return groups.agg(F.count("*").alias("file_rows"), live_rows.alias("live_rows"))
+
+    found = in_files("silver", lake.silver, lake.silver.version().stored_as("state"), F.count_if(is_live()))
+    for mart, (group,) in lake.settings.marts.items():
+        found = found.union(in_files(mart, lake.gold(mart), group, F.sum("total_count")))
+    return found
+
+
+def _kept_snapshots(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, datetime]]:
     records, calendar = kept_runs(spark, data_dir)
     by_run = materialize(records, split_by=["run_at"])
-    for run_at in calendar.runs:
-        daily.refresh_from_snapshot(lake, as_snapshot(of_run(by_run, run_at), BREWERIES), run_at)
-    return daily.merge_log(lake)
+    return ((as_snapshot(of_run(by_run, run_at), BREWERIES), run_at) for run_at in calendar.runs)
+
+
+def _with_gold_counts(rows: DataFrame, gold_table: Callable[[str], DataFrame]) -> DataFrame:
+    for mart, group, name in (("location", "state", "location_count"), ("brewery_type", "brewery_type", "type_count")):
+        rows = lookup(rows, gold_table(mart), [group]).withColumn(name, F.zeroifnull("total_count")).drop("total_count")
+    return rows

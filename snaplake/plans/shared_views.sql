@@ -95,6 +95,10 @@ raw_metadata AS (
     UNION ALL
     SELECT 'fetched', run_at, feed_id, try_cast(body AS JSON)
     FROM (SELECT DISTINCT run_at, feed_id, 0 AS page FROM api_responses) LEFT JOIN answers USING (run_at, feed_id, page)
+    UNION ALL
+    SELECT 'exchanged', run_at, feed_id, try_cast(body AS JSON)
+    FROM (SELECT DISTINCT run_at, feed_id, 1 AS stage_try, 0 AS page FROM api_exchanges)
+    LEFT JOIN exchanged_answers USING (run_at, feed_id, stage_try, page)
 ),
 
 feed_plans AS (
@@ -113,6 +117,13 @@ fetched_pages AS (
     QUALIFY page = row_number() OVER (PARTITION BY run_at, feed_id ORDER BY page)
 ),
 
+exchanged_pages AS (
+    SELECT run_at, feed_id, page, body
+    FROM exchanged_answers JOIN feed_plans USING (run_at, feed_id)
+    WHERE origin = 'exchanged' AND stage_try = 1 AND page BETWEEN 1 AND planned_pages AND body <> ''
+    QUALIFY page = row_number() OVER (PARTITION BY run_at, feed_id ORDER BY page)
+),
+
 fetched_feeds AS (
     SELECT f.* EXCLUDE (origin),
         CASE
@@ -144,6 +155,8 @@ raw_pages AS (
         SELECT 'landed' AS origin, run_at, feed_id, page, body FROM bronze_pages
         UNION ALL
         SELECT 'fetched', * FROM fetched_pages
+        UNION ALL
+        SELECT 'exchanged', * FROM exchanged_pages
     )
 ),
 

@@ -47,6 +47,10 @@ class Settings:
 
     A snapshot is not merged if it lacks more than ``max_delete_share`` of the live rows, has a null in one of the
     ``never_null`` fields, or has only nulls in one of the ``never_all_null`` fields.
+
+    With ``keep_versions``, a job removes the files that it wrote itself once they belong to none of that many last
+    versions of their table. An undo needs two. With ``publish_plain``, each refresh ends by copying the stored table
+    and the gold tables to fixed paths as plain Parquet.
     """
 
     schema: RecordSchema = BREWERIES
@@ -59,6 +63,8 @@ class Settings:
     max_delete_share: float | None = None
     never_null: Sequence[str] = ()
     never_all_null: Sequence[str] = ()
+    keep_versions: int | None = None
+    publish_plain: bool = False
 
     def __post_init__(self) -> None:
         used = {*self.partition_by, *(column for columns in self.marts.values() for column in columns)}
@@ -69,6 +75,8 @@ class Settings:
             raise ValueError(f"A lake uses these names for columns of its own: {reserved}")
         if self.per_page < 1:
             raise ValueError("per_page must be positive")
+        if self.keep_versions is not None and self.keep_versions < 1:
+            raise ValueError("keep_versions must be positive")
         if not set(self.null_checked) <= set(self.schema.payload):
             raise ValueError(f"never_null and never_all_null may name only the fields {self.schema.payload}")
         if not 0 <= (self.max_delete_share or 0) <= 1:

@@ -33,8 +33,14 @@ class Files:
         """The visible entries of a folder, sorted; none if the folder is absent. Any other failure raises."""
         if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        # Joined in the JVM, a listing of any length comes over in one call.
+        entries = self._hadoop("FileUtil").stat2Paths(self._system.listStatus(self._path(folder)))
+        joined = self._jvm.org.apache.commons.lang3.StringUtils.join(entries, "\0")
+        names = (entry.rpartition("/")[2] for entry in joined.split("\0"))
+        return sorted(name for name in names if name and not name.startswith((".", "_")))
+
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
@@ -53,9 +59,13 @@ class Files:
         try:
             yield made
         finally:
-            self._system.delete(self._path(made), True)
+            self.remove(made)
             self._system.cancelDeleteOnExit(self._path(made))
 
+    def remove(self, made: str) -> None:
+        """Remove a folder with all that is in it. It must be one that the caller has made under a unique name."""
+        self._system.delete(self._path(made), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -74,19 +84,20 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.exists(path):
-            self.move(draft, path)
+        self.move(draft, path, replace)
+
+    def move(self, source: str, target: str, replace: bool = False) -> None:
+        """Rename in one step. Unless ``replace`` is set, an existing target makes this fail."""
+        if not self.exists(target):
+            if not self._system.rename(self._path(source), self._path(target)):
+                raise OSError(f"Could not move {source} to {target}")
         elif replace:
             modes = self._hadoop("Options$Rename")
             overwrite = modes.values()[modes.OVERWRITE.ordinal() :][:1]
             context = self._hadoop("FileContext").getFileContext(self._system.getUri(), self._conf)
-            context.rename(self._path(draft), self._path(path), overwrite)
+            context.rename(self._path(source), self._path(target), overwrite)
         else:
-            raise FileExistsError(path)
-
-    def move(self, source: str, target: str) -> None:
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not move {source} to {target}")
+            raise FileExistsError(target)
 
     def _hadoop(self, class_name: str):
         return getattr(self._jvm, f"org.apache.hadoop.fs.{class_name}")

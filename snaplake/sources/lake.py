@@ -7,15 +7,17 @@
     bronze/last_run_metadata.json                       the pointer to the latest published run
     silver/current_values                               the current-state table
     gold/<mart>                                         live counts
+    published/silver, published/<mart>.parquet          copies of both as plain Parquet, for other tools
     quarantine/<name>, logs/<name>                      rows that were set aside, and what the jobs did
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,8 @@ from snaplake.sources.table import Table
 POINTER = "bronze/last_run_metadata.json"
 SILVER = "silver/current_values"
 
+_AREAS_WITH_TABLES = ("archive", "bronze", "gold", "logs", "quarantine", "silver")
+
 
 class Lake:
     """Access to the tables under ``root``. What the jobs have done so far is always read from storage.
@@ -76,21 +80,43 @@ class Lake:
         rows = self.landed(run_at, "pages").read()
         return rows.where("stop IS NULL") if "stop" in rows.columns else rows
 
+    def stored_tables(self) -> Iterator[Table]:
+        """Every table under the root, whichever job wrote it. They are found from their files, and are for reading."""
+        waiting = [f"{self.root}/{area}" for area in _AREAS_WITH_TABLES]
+        while waiting:
+            folder = waiting.pop()
+            if (table := Table(self.spark, folder)).exists():
+                yield table
+            else:
+                waiting += filter(self.files.is_folder, (f"{folder}/{name}" for name in self.files.names_in(folder)))
+
+    def remove_superseded(self) -> list[str]:
+        """Apply ``keep_versions`` to what was written through this object. Returns the folders removed."""
+        if (keep := self.settings.keep_versions) is None:
+            return []
+        return [folder for table in list(self._tables.values()) for folder in table.remove_superseded(keep)]
+
+    def marker(self, name: str) -> dict[str, Any] | None:
+        """What a small JSON file under the root says; None if it was never written."""
+        path = f"{self.root}/{name}"
+        return json.loads(self.files.read_text(path)) if self.files.exists(path) else None
+
+    def set_marker(self, name: str, **values: Any) -> None:
+        self._before_commit(name)
+        self.files.write_text(f"{self.root}/{name}", json.dumps(values), replace=True)
+
     def published_run(self) -> datetime | None:
         """The run that the pointer names; None before the first one is published."""
-        path = f"{self.root}/{POINTER}"
-        if not self.files.exists(path):
+        if (pointer := self.marker(POINTER)) is None:
             return None
-        seconds, _, fraction = json.loads(self.files.read_text(path))["last_run_directory"].partition("/")
+        seconds, _, fraction = pointer["last_run_directory"].partition("/")
         return datetime.strptime(seconds, RUN_DIR_FORMAT).replace(microsecond=int(fraction or 0))
 
     def publish(self, run_at: datetime) -> None:
         """Point at a run that has landed completely. The pointer never moves back in time."""
         current = self.published_run()
         if current is None or current < run_at:
-            self._before_commit(POINTER)
-            pointer = json.dumps({"last_run_directory": run_directory(run_at)})
-            self.files.write_text(f"{self.root}/{POINTER}", pointer, replace=True)
+            self.set_marker(POINTER, last_run_directory=run_directory(run_at))
 
 
 def run_directory(run_at: datetime) -> str:

@@ -61,15 +61,14 @@ class RecordedSource:
         return until_first_stop(answers, wanted)
 
     def _with_logged(self, run_at: datetime, requests: DataFrame, summary: Column, wanted: Wanted) -> DataFrame:
-        """The requests with an aggregate of their logged attempts as ``logged``. One shuffle brings them together."""
+        """The requests with an aggregate of their logged attempts as ``logged``; null if there are none."""
         attempts = of_run(self._responses, run_at).where(
             (F.col("stage_try") == self._try_no)
             & F.col("attempt").between(1, self._max_attempts)
             & ((F.col("page") == METADATA_PAGE) if wanted == "metadata" else (F.col("page") > METADATA_PAGE))
         )
-        both = attempts.unionByName(requests.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-        by_request = both.groupBy("feed_id", *METADATA_REQUEST)
-        return by_request.agg(summary.alias("logged"), F.max("asked").alias("asked")).where("asked").drop("asked")
+        request = ["feed_id", *METADATA_REQUEST]
+        return requests.join(attempts.groupBy(*request).agg(summary.alias("logged")), request, "left")
 
 
 class RehearsedHttpSource(RecordedSource):
@@ -87,7 +86,7 @@ class RehearsedHttpSource(RecordedSource):
 
 
 def _logged_transport(request: Mapping) -> Transport:
-    logged = {entry["attempt"]: entry for entry in request["logged"] if entry["http_status"] is not None}
+    logged = {entry["attempt"]: entry for entry in request["logged"] or [] if entry["http_status"] is not None}
     attempts = count(1)
 
     def transport(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, str | None]:

@@ -5,9 +5,9 @@
     <root>/_versions/0000000002.json            the folders that make up the table now
     <root>/write=2-5f1c0e9a/state=Veskamond/part-....parquet
 
-A stopped write leaves the previous version readable, and a job may read the table that it is replacing. Nothing is
-ever deleted here: ``unused_folders`` tells a retention policy what it may take. One job at a time may change a table.
-Of two writes that overlap all the same, the slower fails when it finds its version number taken.
+A stopped write leaves the previous version readable, and a job may read the table that it is replacing. A job can
+remove the superseded folders that it wrote itself, and ``unused_folders`` tells a retention policy about the others.
+One job at a time may change a table. Of two writes that overlap, the slower fails when it finds its number taken.
 """
 
 from __future__ import annotations
@@ -25,11 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaplake.functions.folders import NULL_FOLDER, folder_name
+from snaplake.operators.skew import lookup
 from snaplake.session import local_frame, prepare, scoped_conf
 from snaplake.sources.files import NO_CHECKSUM_FILES, Files
 
 _WRITE_FOLDER = re.compile(r"write=(?P<number>[0-9]+)-[0-9a-f]{8}")
 
+# A change to more top-level partitions than this rewrites the table as a whole, instead of listing their names.
+MAX_NAMED_PARTITIONS = 10_000
+
 
 @dataclass(frozen=True)
 class Version:
@@ -96,6 +100,7 @@ class Table:
         self._clustered = clustered
         self._files = Files(spark, root)
         self._known: Version | None = None
+        self._written_here: set[str] = set()
         self._listed: tuple[Version, DataFrame] | None = None
 
     def version(self) -> Version | None:
@@ -162,25 +167,34 @@ class Table:
         Partitions whose values occur in ``covering`` are replaced too, and so disappear if they get no rows.
         """
         previous = self._compatible_version(rows)
+        covered = self._partition_names(covering) if previous and covering is not None else set()
+        if covered is None:
+            column = self.partition_by[0]
+            replaced = rows.select(column).union(covering.select(column)).distinct()
+            others = lookup(self.read(), replaced, [column], "left_anti")
+            self.replace(rows.unionByName(others, allowMissingColumns=True), **marks)
+            return
         written = self._write(previous, rows)
-        stale = set(self._files.names_in(f"{self.root}/{written}"))
-        if previous and covering is not None:
-            stale |= self._partition_names(covering)
-        _, kept = self._split_folders(previous, stale)
+        _, kept = self._split_folders(previous, covered.union(self._files.names_in(f"{self.root}/{written}")))
         self._commit(previous, rows, [*kept, written], marks)
 
     def update_partitions(self, covering: DataFrame, change: Callable[[DataFrame], DataFrame], **marks: Any) -> None:
         """Pass the top-level partitions whose values occur in ``covering`` through ``change``, and read no others.
 
-        A table that is not partitioned as it should be, such as an adopted one, goes through ``change`` as a whole.
+        ``change`` may add rows to any of those partitions, and must leave the rows of others as they are: a table that
+        is not partitioned as it should be, such as an adopted one, goes through it as a whole.
         """
         previous = self.version()
-        if not (previous and previous.partition_by and previous.partition_by == self.partition_by):
+        is_partitioned = previous and previous.partition_by and previous.partition_by == self.partition_by
+        covered = self._partition_names(covering) if is_partitioned else None
+        if covered is None:
             self.replace(change(self.read()), **marks)
-            return
-        touched, kept = self._split_folders(previous, self._partition_names(covering))
-        if touched:
-            rows = change(previous.restore_columns(self._open(previous, touched)))
+        elif covered:
+            touched, kept = self._split_folders(previous, covered)
+            # Pruning the listing of the whole version is quicker than listing the touched folders anew.
+            names = F.split(F.lit("/".join(folder.rpartition("=")[2] for folder in touched)), "/")
+            in_touched = F.array_contains(names, F.coalesce(self.partition_by[0], F.lit(NULL_FOLDER)))
+            rows = change(previous.restore_columns(self._scan(previous).where(in_touched)))
             self._commit(self._compatible_version(rows), rows, [*kept, self._write(previous, rows)], marks)
 
     def restore(self, number: int, **marks: Any) -> None:
@@ -191,24 +205,41 @@ class Table:
                 raise FileNotFoundError(f"Version {number} of {self.root} has lost its folder {folder}")
         self._publish(replace(earlier, number=current.number + 1, marks={**current.marks, **marks}))
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped writes, which the current version no longer needs.
+    def folders(self) -> list[str]:
+        """Where the files of the current version lie."""
+        version = self.version()
+        if version and version.adopted:
+            return [version.adopted]
+        return [f"{self.root}/{folder}" for folder in version.folders] if version else []
+
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """Folders of earlier versions and of stopped writes, which none of the last ``keep_versions`` needs.
 
-        A folder that is meant for the next version may still be being written, and is never among them.
+        A folder that is meant for the next version may still be being written, and is never among them. Neither are
+        adopted files, nor anything that is not named exactly as a write of a table is.
         """
-        version = self.version()
-        if version is None:
-            return []
-        used = set(version.folders)
+        if keep_versions < 1:
+            raise ValueError("The current version must be kept")
+        newest = self.version_number()
+        kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
+        used = {folder for number in kept for folder in self._read_version(number).folders}
         partly_used = {folder.partition("/")[0] for folder in used} - used
         unused = []
         for write in self._files.names_in(self.root):
             if write in partly_used:
-                unused += [f"{write}/{name}" for name in self._files.names_in(f"{self.root}/{write}")]
-            elif (named := _WRITE_FOLDER.fullmatch(write)) and int(named["number"]) <= version.number:
+                partitions = (name for name in self._files.names_in(f"{self.root}/{write}") if "=" in name)
+                unused += [f"{write}/{name}" for name in partitions]
+            elif (named := _WRITE_FOLDER.fullmatch(write)) and int(named["number"]) <= newest:
                 unused.append(write)
         return [f"{self.root}/{folder}" for folder in unused if folder not in used]
 
+    def remove_superseded(self, keep_versions: int = 1) -> list[str]:
+        """Remove those of the ``unused_folders`` that were written through this object, and return them."""
+        own = [folder for folder in self.unused_folders(keep_versions) if folder in self._written_here]
+        for folder in own:
+            self._files.remove(folder)
+        return own
+
     def _version_file(self, number: int) -> str:
         return f"{self.root}/_versions/{number:010d}.json"
 
@@ -218,22 +249,23 @@ class Table:
     def _scan(self, version: Version) -> DataFrame:
         """The files of a version. They never change, so they are listed once."""
         if self._listed is None or self._listed[0] != version:
-            self._listed = version, self._open(version, version.folders)
+            self._listed = version, self._open(version)
         return self._listed[1]
 
-    def _open(self, version: Version, folders: Sequence[str]) -> DataFrame:
+    def _open(self, version: Version) -> DataFrame:
         if version.adopted:
             return self.spark.read.schema(version.schema).parquet(version.adopted)
         columns = [T.StructField(version.stored_as(field.name), field.dataType) for field in version.schema]
         columns += [T.StructField(name, T.StringType()) for name in ("write", *version.partition_by)]
         reader = self.spark.read.schema(T.StructType(columns)).option("basePath", self.root)
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in version.folders))
 
-    def _partition_names(self, rows: DataFrame) -> set[str]:
-        """The names of the top-level folders that the rows belong in."""
+    def _partition_names(self, rows: DataFrame) -> set[str] | None:
+        """The names of the top-level folders that the rows belong in; None if they are too many to name."""
         column = self.partition_by[0]
         names = rows.select(column).distinct().select(folder_name(F.col(column), rows.schema[column].dataType))
-        return {f"{column}={name}" for (name,) in names.collect()}
+        found = names.toDF("name").orderBy("name").limit(MAX_NAMED_PARTITIONS + 1).collect()
+        return {f"{column}={name}" for (name,) in found} if len(found) <= MAX_NAMED_PARTITIONS else None
 
     def _split_folders(self, version: Version | None, names: set[str]) -> tuple[list[str], list[str]]:
         """The top-level partition folders of a version: those with one of the names, and the others."""
@@ -258,16 +290,16 @@ class Table:
 
     def _write(self, previous: Version | None, rows: DataFrame) -> str:
         folder = f"write={previous.number + 1 if previous else 1}-{uuid.uuid4().hex[:8]}"
-        if not self.partition_by:
-            rows.write.options(**NO_CHECKSUM_FILES).parquet(f"{self.root}/{folder}")
-            return folder
+        path = f"{self.root}/{folder}"
         exact = {_exact(column): F.col(column) for column in self.partition_by}
         names = {column: folder_name(F.col(column), rows.schema[column].dataType) for column in self.partition_by}
         laid_out = rows.withColumns({**exact, **names})
-        if not self._clustered:
+        if self.partition_by and not self._clustered:
             # Rebalancing splits a large partition over many tasks and gives a small one a single file.
             laid_out = laid_out.hint("rebalance", *self.partition_by)
-        laid_out.write.options(**NO_CHECKSUM_FILES).partitionBy(*self.partition_by).parquet(f"{self.root}/{folder}")
+        laid_out.write.options(**NO_CHECKSUM_FILES).partitionBy(*self.partition_by).parquet(path)
+        partitions = self._files.names_in(path) if self.partition_by else []
+        self._written_here.update([path, *(f"{path}/{name}" for name in partitions)])
         return folder
 
     def _commit(self, previous: Version | None, rows: DataFrame, folders: list[str], marks: dict[str, Any]) -> None:

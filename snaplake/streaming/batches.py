@@ -44,9 +44,14 @@ def start(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start calling ``apply`` with each batch, resuming from the checkpoint that the lake keeps under ``name``."""
+
+    def apply_and_tidy(rows: DataFrame, number: int) -> None:
+        apply(lake, Batch(name, number, rows))
+        lake.remove_superseded()
+
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{lake.root}/streams/{name}")
-        .foreachBatch(lambda rows, number: apply(lake, Batch(name, number, rows)))
+        .foreachBatch(apply_and_tidy)
     )
     return (writer.trigger(**trigger) if trigger else writer).start()

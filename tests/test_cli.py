@@ -2,10 +2,12 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import duckdb
 import pytest
 
+from snaplake import cli
 from snaplake.cli import main
 from snaplake.plans import catalogue
 from tests.builders import (
@@ -46,6 +48,22 @@ def test_each_stage_runs_alone_from_what_the_one_before_stored(run, lake, tmp_pa
     assert_same_rows(lake.gold("location").read(), [("North", 1), ("South", 1)])
 
 
+def test_headers_can_be_added_and_overridden(run, monkeypatch):
+    monkeypatch.setattr(cli, "HttpSource", source := Mock())
+    monkeypatch.setattr(cli.bronze, "ingest", Mock())
+    run("bronze", "--pages-url", "https://directory.example", "--header", "from: team", "--header", "X-Note: a:b")
+    assert source.call_args.args[1].policy.headers == {"From": "team", "Accept": "application/json", "X-Note": "a:b"}
+
+
+def test_other_tools_are_told_where_to_read(spark, run, lake, capsys):
+    for state in ("Old", "New"):
+        lake.silver.replace(table_of(spark, live(1, state=state)))
+    assert (run("files"), run("publish")) == (0, 0)
+    stored, published, location, _ = capsys.readouterr().out.split()
+    for files in (f"{stored}/*/*.parquet", f"{published}/*.parquet", location):
+        assert duckdb.sql(f"SELECT state FROM '{files}'").fetchall() == [("New",)]
+
+
 def test_an_incomplete_download_fails_but_can_be_salvaged(run, lake, tmp_path):
     files = download(tmp_path / "files", 201, body_of(listing(1)))
     assert run("refresh", "--page-files", files, "--run-at", day(1), "--stage-retries", 0) == 1

@@ -1,10 +1,14 @@
 """The three stages together, and their recovery from a stop at any point."""
 
+from pathlib import Path
+from unittest.mock import Mock
+
 import pytest
 
-from snaplake import Lake
+from snaplake import Lake, Settings
 from snaplake.errors import RunRefusedError
-from snaplake.jobs import daily, gold
+from snaplake.jobs import daily, gold, plain
+from snaplake.plans.daily import daily_refresh_restart
 from snaplake.sources.lake import POINTER, SILVER
 from snaplake.sources.recorded import RecordedSource
 from tests.builders import (
@@ -37,10 +41,10 @@ def test_a_failed_stage_leaves_the_later_tables_alone(spark, lake):
     assert_same_rows(
         daily.refresh_log(lake),
         [
-            (day(1), "refreshed", "location", "North", 1),
-            (day(1), "refreshed", "brewery_type", "micro", 1),
-            (day(2), "bronze_failed", None, None, None),
-            (day(3), "silver_refused", None, None, None),
+            (day(1), "refreshed", 0, "location", "North", 1),
+            (day(1), "refreshed", 0, "brewery_type", "micro", 1),
+            (day(2), "bronze_failed", None, None, None, None),
+            (day(3), "silver_refused", None, None, None, None),
         ],
     )
 
@@ -101,3 +105,37 @@ def test_an_unchanged_snapshot_is_logged_and_touches_no_table(spark, lake):
     log = daily.merge_log(lake).select("run_at", "new_rows", "stored_rows", "rewritten")
     assert_same_rows(log, [(day(1), 1, 1, True), (day(2), 0, 1, False)])
     assert [table.version_number() for table in (lake.silver, *map(lake.gold, lake.settings.marts))] == [1, 1, 1]
+
+
+def test_a_refresh_keeps_the_files_of_untouched_states_and_moves_gold_without_a_recount(spark, lake, monkeypatch):
+    stored = [live(1, state="Same"), live(2), live(2, name="Copy"), live(None), tombstone(3, state=None)]
+    lake.silver.replace(table_of(spark, *stored))
+    gold.publish(lake)
+    before = set(lake.silver.read().inputFiles())
+    page = body_of(listing(1, state="Same"), listing(2, state=""), listing(3, brewery_type=None), listing(4))
+    with monkeypatch.context() as patched:
+        patched.setattr(gold, "live_counts", Mock(side_effect=AssertionError))
+        daily.refresh(lake, RecordedSource(responses_of(spark, served(page))), day(1), retries=NO_RETRIES)
+    assert [Path(path).parent.name for path in before & set(lake.silver.read().inputFiles())] == ["state=Same"]
+    assert [len(lake.gold(mart).read().inputFiles()) for mart in lake.settings.marts] == [1, 1]
+    moved = gold.counts(lake).collect()
+    gold.publish(lake)
+    assert_same_rows(moved, gold.counts(lake))
+
+
+def test_the_recovery_drill_is_stopped_at_each_of_its_three_points(spark, small_tables, caplog):
+    daily_refresh_restart(spark, small_tables)
+    stops = [str(record.args[0]) for record in caplog.records if record.msg.startswith("Stopped before")]
+    assert stops == [POINTER, SILVER, "gold/brewery_type"]
+
+
+def test_plain_reads_of_the_fixed_paths_show_only_the_current_tables(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), Settings(publish_plain=True))
+    states = [None, "", "01", "__HIVE_DEFAULT_PARTITION__"]
+    daily.refresh_from_snapshot(lake, snapshot_of(spark, *(listing(n, state=s) for n, s in enumerate(states))), day(1))
+    assert_same_rows(spark.read.parquet(plain.silver_path(lake)).select("state"), zip(states))
+    lake.silver.replace(table_of(spark, live(1)))
+    assert plain.publish(lake) and not plain.publish(lake)
+    assert_same_rows(spark.read.parquet(plain.silver_path(lake)), [live(1).values()])
+    assert Path(plain.gold_path(lake, "location")).is_file()
+    assert_same_rows(spark.read.parquet(plain.gold_path(lake, "location")), [("North", 1)])

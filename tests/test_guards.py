@@ -3,7 +3,7 @@
 import pytest
 
 from snaplake import BREWERIES, Lake, Settings
-from snaplake.errors import MassDeleteError, NullValuesError
+from snaplake.errors import MassDeleteError, MassDeleteError, NullValuesError
 from snaplake.jobs import guards, silver
 from snaplake.plans.inputs import load
 from snaplake.plans.silver import guarded_backfill

@@ -3,7 +3,8 @@
 import pytest
 
 from snaplake import BREWERIES, RecordSchema
-from snaplake.operators.merge import change_counts, diff, merge
+from snaplake.jobs import silver
+from snaplake.operators.merge import diff, merge
 from snaplake.operators.snapshots import as_snapshot, key_offenders
 from tests.builders import day, frame, listing, live, records_of, snapshot_of, table_of, tombstone, uuid
 from tests.comparison import assert_same_rows
@@ -43,8 +44,10 @@ def test_each_kind_of_change_has_its_effect(snapshot, stored):
     assert_same_rows(merge(snapshot, stored, BREWERIES, NOW).select(*OUTCOME), expected)
 
 
-def test_counts_cover_the_changes_and_the_resulting_table(snapshot, stored):
-    counts = change_counts(merge(snapshot, stored, BREWERIES, NOW)).first()
+def test_counts_cover_the_changes_and_the_resulting_table(lake, snapshot, stored):
+    lake.silver.replace(stored)
+    counts = silver.merge_snapshot(lake, snapshot, NOW)
+    assert_same_rows(lake.silver.read(), merge(snapshot, stored, BREWERIES, NOW).drop("change_type"))
     assert (counts.new_rows, counts.updated_rows, counts.deleted_rows, counts.reinserted_rows) == (1, 4, 2, 2)
     assert (counts.stored_rows, counts.live_rows) == (12, 9)
 

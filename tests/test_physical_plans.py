@@ -46,7 +46,7 @@ def test_absences_read_only_keys_and_run_times(spark, small_tables):
 def test_a_wave_of_requests_takes_only_its_own_pages_from_a_response_log(spark, small_tables):
     responses = load(spark, small_tables, "api_responses")
     requests = page_requests(feed_plans(load(spark, small_tables, "bronze_metadata")), first=2, last=7)
-    answers = RecordedSource(responses).fetch(first_run(responses), requests)
+    answers = RecordedSource(responses).fetch(first_run(responses), requests, "pages")
     assert "GreaterThanOrEqual(page,2), LessThanOrEqual(page,7)" in final_plan(answers)
 
 

@@ -6,10 +6,11 @@ from unittest.mock import Mock
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from snaplake import BREWERIES, Lake, Settings
+from snaplake import BREWERIES, Lake, RecordSchema, Settings
 from snaplake.errors import MassDeleteError, SchemaDriftError
 from snaplake.jobs import maintenance, silver
 from snaplake.operators.merge import merge
+from snaplake.session import local_frame
 from tests.builders import body_of, day, land_run, listing, live, records_of, snapshot_of, table_of, tombstone, uuid
 from tests.comparison import assert_same_rows
 
@@ -33,6 +34,37 @@ def test_nothing_is_written_for_a_rerun_or_an_unchanged_snapshot(spark, lake):
     assert len(list(Path(lake.silver.root).glob("write=*"))) == lake.silver.version_number() == 2
 
 
+def test_an_unchanged_run_keeps_older_runs_out(spark, lake):
+    for number, records in ((1, [listing(1)]), (2, [listing(1, name="Old"), listing(2)]), (3, [listing(1)])):
+        land_run(lake, day(number), body_of(*records), publish=number != 2)
+        counts = silver.sync(lake)
+    assert not counts.changed and silver.sync(lake) == counts
+    assert silver.salvage(lake, day(2)) is None
+    assert silver.backfill(lake, records_of(spark, [listing(1)], [listing(2)])) == 0
+    assert lake.silver.version_number() == 1
+
+
+def test_no_merge_caches_anything_and_a_first_load_has_no_join(spark, lake, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", Mock(side_effect=AssertionError))
+    monkeypatch.setattr(silver, "match", match := Mock(wraps=silver.match))
+    for number in (1, 2):
+        land_run(lake, day(number), body_of(listing(number)))
+        assert silver.sync(lake).changed and match.call_count == number - 1
+
+
+def test_a_table_with_two_keys_is_backfilled_and_merged_in_partitions_of_one(spark, tmp_path):
+    schema = RecordSchema({"shop": "VARCHAR", "sku": "BIGINT", "price": "DOUBLE"}, ("shop", "sku"))
+    lake = Lake(spark, str(tmp_path), Settings(schema, partition_by=["shop"], marts={}))
+    rows = [("a", 1, 1.0, day(1)), ("b", 1, 2.0, day(1)), ("a", None, 3.0, day(1)), ("a", 1, 4.0, day(2))]
+    records = local_frame(spark, rows, "shop string, sku bigint, price double, run_at timestamp_ntz")
+    assert silver.backfill(lake, records, order=["price"]) == 2
+    silver.merge_snapshot(lake, local_frame(spark, [("a", 1, 4.0), ("c", 1, 5.0)], schema.record_type()), day(3))
+    assert_same_rows(
+        lake.silver.read().drop("created_at"),
+        [("a", 1, 4.0, day(2), None), ("b", 1, 2.0, day(2), day(2)), ("c", 1, 5.0, day(3), None)],
+    )
+
+
 def test_one_refusal_names_the_faults_of_the_run_and_of_the_table(spark, lake):
     lake.silver.replace(table_of(spark, live(1)).drop("deleted_at"))
     land_run(lake, day(1), body_of(listing(1, rating=4)))
@@ -152,6 +184,16 @@ def test_an_undone_merge_is_not_repeated_and_the_next_run_follows_on(spark, lake
     assert not silver.merge_snapshot(lake, snapshot_of(spark, listing(1)), day(2)).changed
 
 
+def test_only_the_last_merged_run_can_be_undone_by_name_and_only_once(spark, lake):
+    for number in (1, 2):
+        silver.merge_snapshot(lake, snapshot_of(spark, listing(number)), day(number))
+    with pytest.raises(ValueError, match="not the last"):
+        silver.undo_merge(lake, day(1))
+    for _ in range(2):
+        silver.undo_merge(lake, day(2))
+    assert (lake.silver.version_number(), lake.silver.read().count()) == (3, 1)
+
+
 def test_undoing_a_first_load_leaves_an_empty_table(spark, lake):
     silver.merge_snapshot(lake, snapshot_of(spark, listing(1)), day(1))
     silver.undo_merge(lake)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from snaplake.session import local_frame
+from snaplake.sources import table as table_module
 from snaplake.sources.table import Table
 from tests.comparison import assert_same_rows
 
@@ -73,6 +74,29 @@ def test_replacing_partitions_keeps_the_files_of_the_others(table, rows):
     assert [Path(path).name for path in table.unused_folders()] == ["state=__HIVE_DEFAULT_PARTITION__", "state=changed"]
 
 
+def test_a_change_to_very_many_partitions_gives_the_same_table_without_naming_them(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_NAMED_PARTITIONS", 1)
+    table.replace(rows(("kept", 1), ("changed", 2), (None, 3), ("", 3)))
+    table.replace_partitions(rows(("changed", 4), ("new", 5)), covering=rows((None, 0), ("", 0)))
+    table.update_partitions(rows(("new", 0), ("changed", 0)), lambda some: some.where("value <> 5"))
+    assert_same_rows(table.read(), [("kept", 1), ("changed", 4)])
+    assert len(table.folders()) == 1
+
+
+def test_only_superseded_folders_that_a_job_wrote_itself_are_removed(spark, table, rows):
+    Table(spark, table.root, ["state"]).replace(rows(("A", 0)))
+    table.replace(rows(("A", 1), ("B", 1)))
+    lookalike = Path(table.folders()[0] + "_old")
+    lookalike.mkdir()
+    for value in (2, 3):
+        table.replace_partitions(rows(("A", value)))
+    assert [Path(folder).name for folder in table.remove_superseded(keep_versions=2)] == ["state=A"]
+    assert [len(table.remove_superseded()) for _ in range(2)] == [1, 0]
+    assert [Path(folder).name.partition("-")[0] for folder in table.unused_folders()] == ["write=1"]
+    assert lookalike.exists()
+    assert_same_rows(table.read(), [("A", 3), ("B", 1)])
+
+
 def test_appends_keep_earlier_rows_and_marks_and_refuse_other_columns(table, rows):
     table.append(rows(("A", 1)), first=True)
     table.append(rows(("A", 1)), second=True)
