@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from snaplake.functions.times import moment
 from snaplake.jobs import archive
-from snaplake.operators.history import continue_versions, versions
+from snaplake.operators.history import absent_keys, continue_versions, versions
 from snaplake.operators.pages import READING_ORDER
 from snaplake.operators.snapshots import RunCalendar
 from snaplake.session import local_frame
 from snaplake.sources.lake import Lake
+from snaplake.sources.scratch import workspace
 from snaplake.sources.table import Table
 
+# The keys whose versions are all closed, with the number of the last, so that one that returns can go on counting.
+ABSENT_KEYS = "silver/absent_keys"
+
 
 def version_table(lake: Lake) -> Table:
     """It is partitioned by ``valid_to``, so the versions that a run closed are written once and never again."""
@@ -33,13 +37,23 @@ def record_versions(lake: Lake, records: DataFrame, order: Sequence[str] = ("rec
     table, schema, recorded_run = version_table(lake), lake.settings.schema, last_recorded_run(lake)
     pending = records.where(F.col("run_at") > moment(recorded_run))
     calendar = RunCalendar.of(pending)
-    marks = {"recorded_run": max(calendar.runs, default=recorded_run).isoformat()}
-    if not table.exists():
-        table.replace(versions(pending, schema, calendar, order), **marks)
-    elif calendar.runs:
+    if table.exists() and not calendar.runs:
+        return 0
+    absent, newest_run = lake.by_run(ABSENT_KEYS), max(calendar.runs, default=recorded_run)
+    with workspace(lake.spark) as save:
+        if recorded_run == datetime.min:
+            recorded = known = save(versions(pending, schema, calendar, order))
+        else:
+            was_open, was_absent = table.read(valid_to=[None]), _absent_after(lake, recorded_run)
+            recorded = save(continue_versions(was_open, was_absent, pending, schema, calendar, order))
+            known = recorded.unionByName(was_absent, allowMissingColumns=True)
+        if calendar.runs:
+            # The list for the run before stays beside the new one, in case the history is not committed after it.
+            outdated = absent.read().where(F.col("run_at") != moment(recorded_run)) if absent.exists() else None
+            now_absent = absent_keys(known, schema.keys).withColumn("run_at", moment(newest_run))
+            absent.replace_partitions(now_absent, covering=outdated)
         still_open = local_frame(lake.spark, [(None,)], "valid_to timestamp_ntz")
-        continued = continue_versions(table.read(), pending, schema, calendar, order)
-        table.replace_partitions(continued, covering=still_open, **marks)
+        table.replace_partitions(recorded, still_open, recorded_run=newest_run.isoformat(), lists_absent_keys=True)
     return len(calendar)
 
 
@@ -54,3 +68,10 @@ def records_as_of(lake: Lake, time: datetime) -> DataFrame:
     endings = RunCalendar.of(table.read().select(F.col("valid_to").alias("run_at")).dropna())
     not_ended = table.read(valid_to=[None, *endings.after(time)])
     return not_ended.where(F.col("valid_from") <= moment(time)).select(*lake.settings.schema.names)
+
+
+def _absent_after(lake: Lake, recorded_run: datetime) -> DataFrame:
+    """A history that was written without that list is read whole this once."""
+    if not version_table(lake).mark("lists_absent_keys"):
+        return absent_keys(version_table(lake).read(), lake.settings.schema.keys)
+    return lake.by_run(ABSENT_KEYS).read(run_at=[recorded_run]).drop("run_at")

@@ -163,22 +163,25 @@ def versions(
 
 
 def continue_versions(
-    history: DataFrame,
+    open_versions: DataFrame,
+    absent: DataFrame,
     records: DataFrame,
     schema: RecordSchema,
     calendar: RunCalendar,
     order: Sequence[str] = ("record_id",),
 ) -> DataFrame:
-    """The open versions of ``history`` as the later runs in ``records`` leave them, and the versions that those add.
+    """The ``open_versions`` of a history as the later runs in ``records`` leave them, and the versions that those add.
 
-    The open versions stand in for the last snapshot that the history covers, so no earlier one is read again.
+    The open versions stand in for the last snapshot that the history covers, and ``absent`` gives the last
+    ``version_no`` of every other key. So neither earlier snapshots nor closed versions are read again.
     """
     handover = calendar.runs[0] - datetime.resolution
-    last_snapshot = history.where(F.col("valid_to").isNull()).select(*schema.names, moment(handover).alias("run_at"))
+    last_snapshot = open_versions.select(*schema.names, moment(handover).alias("run_at"))
     both = records.unionByName(last_snapshot, allowMissingColumns=True)
     continued = versions(both, schema, RunCalendar((handover, *calendar.runs)), order)
 
-    past = history.groupBy(*schema.keys).agg(F.count("valid_to").alias("_closed"), F.max("valid_from").alias("_since"))
+    present = open_versions.select(*schema.keys, F.col("version_no") - 1, "valid_from")
+    past = present.union(absent.select(*schema.keys, "version_no", F.lit(None))).toDF(*schema.keys, "_closed", "_since")
     was_open = F.col("valid_from") == moment(handover)
     return (
         continued.join(past, list(schema.keys), "left")
@@ -188,6 +191,12 @@ def continue_versions(
     )
 
 
+def absent_keys(some_versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have no open version among these, each with its last ``version_no``."""
+    last = some_versions.groupBy(*keys).agg(F.max(F.struct("version_no", "valid_to")).alias("_last"))
+    return last.select(*keys, "_last.*").where(F.col("valid_to").isNotNull())
+
+
 def lookup_as_of(requests: DataFrame, history: DataFrame, schema: RecordSchema, calendar: RunCalendar) -> DataFrame:
     """Answer each request from the output of ``versions``, as of the last run at or before its ``requested_at``.
 

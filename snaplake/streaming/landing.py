@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snaplake.operators.pages import PAGE_KEY, READING_ORDER, judge_pages, rejects
 from snaplake.operators.paging import FEED_KEY, feed_plans, is_planned
 from snaplake.operators.skew import lookup
-from snaplake.operators.snapshots import RunCalendar, has_key
+from snaplake.operators.snapshots import RunCalendar, has_key, latest_per_key
 from snaplake.session import cached
 from snaplake.sources.lake import Lake
 from snaplake.streaming.batches import Batch, Trigger, start
@@ -20,16 +22,19 @@ QUARANTINE = "quarantine/stream_rejects"
 ARRIVALS = "logs/arrivals"
 PROGRESS = "logs/feed_progress"
 
+_COMPACTED_AFTER = {4**power for power in range(1, 32)}
 _PROGRESS_COLUMNS = (
     "run_at timestamp_ntz, feed_id bigint, planned_pages bigint, landed_pages bigint, is_complete boolean, "
-    "completed_at timestamp_ntz"
+    "completed_at timestamp_ntz, batch int"
 )
 
 
 def ingest_pages(lake: Lake, pages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
     """Parse pages and upsert one record per run and key: the last in reading order, with the number of ``copies``.
 
-    Unreadable pages and elements without a valid key go to quarantine. A batch rewrites only the runs that it touches.
+    Unreadable pages and elements without a valid key go to quarantine. A batch appends its own records, and
+    ``ingested_records`` merges the copies. A run is compacted whenever its number of batches has grown fourfold, so the
+    rows written stay in proportion to those that arrive.
     """
     return start(lake, "page_ingest", pages, upsert_records, trigger)
 
@@ -41,26 +46,23 @@ def upsert_records(lake: Lake, batch: Batch) -> None:
     with cached(judge_pages(batch.rows, schema)) as judged:
         if batch.is_new_to(quarantine):
             quarantine.append(rejects(judged.where(~has_key(schema.keys))), **batch.marks)
-        arrived = judged.where(has_key(schema.keys)).withColumn("copies", F.lit(1).cast("bigint"))
-        known = records.read_or_empty(_record_columns(lake), run_at=RunCalendar.of(judged).runs)
-        last = F.max_by(F.struct(*schema.payload, *READING_ORDER), F.struct(*READING_ORDER))
-        combined = (
-            known.unionByName(arrived.select(*known.columns))
-            .groupBy("run_at", *schema.keys)
-            .agg(last.alias("last"), F.sum("copies").alias("copies"))
-        )
-        records.replace_partitions(combined.select("*", "last.*").select(*known.columns), **batch.marks)
+        runs, batches = RunCalendar.of(judged).runs, Counter(records.mark("batches_per_run"))
+        batches.update(run_at.isoformat() for run_at in runs)
+        arrived = judged.where(has_key(schema.keys)).withColumn("copies", F.lit(1))
+        records.append(_one_per_key(lake, arrived), batches_per_run=dict(batches), **batch.marks)
+    if due := [run_at for run_at in runs if batches[run_at.isoformat()] in _COMPACTED_AFTER]:
+        records.replace_partitions(_one_per_key(lake, records.read(run_at=due)))
 
 
 def ingested_records(lake: Lake) -> DataFrame:
-    return lake.by_run(RECORDS).read_or_empty(_record_columns(lake)).drop("array_position")
+    return _one_per_key(lake, lake.by_run(RECORDS).read_or_empty(_record_columns(lake))).drop("array_position")
 
 
 def watch_completeness(lake: Lake, metadata: DataFrame, pages: DataFrame, trigger: Trigger = None) -> StreamingQuery:
     """Keep, for each run and feed, whether and when all its planned pages have landed. Page bodies are not read.
 
     Pages may come before the metadata that says which of them count, so arrivals are logged, and each batch judges
-    the runs that it touches again from that log.
+    the feeds that it touches again from that log, and appends their verdicts.
     """
     plans = feed_plans(metadata, lake.settings.per_page).select(*FEED_KEY, "landed_at", "planned_pages")
     arrivals = plans.unionByName(pages.select(*PAGE_KEY, "landed_at"), allowMissingColumns=True)
@@ -73,12 +75,20 @@ def update_progress(lake: Lake, batch: Batch) -> None:
         if batch.is_new_to(arrivals):
             arrivals.append(arrived, **batch.marks)
         if batch.is_new_to(progress):
-            touched = arrivals.read(run_at=RunCalendar.of(arrived).runs)
-            progress.replace_partitions(_judge_feeds(touched), **batch.marks)
+            of_runs = arrivals.read(run_at=RunCalendar.of(arrived).runs)
+            touched = lookup(of_runs, arrived.select(*FEED_KEY).distinct(), FEED_KEY, "left_semi")
+            progress.append(_judge_feeds(touched).withColumn("batch", F.lit(batch.number)), **batch.marks)
 
 
 def feed_progress(lake: Lake) -> DataFrame:
-    return lake.by_run(PROGRESS).read_or_empty(_PROGRESS_COLUMNS)
+    return latest_per_key(lake.by_run(PROGRESS).read_or_empty(_PROGRESS_COLUMNS), FEED_KEY, ["batch"]).drop("batch")
+
+
+def _one_per_key(lake: Lake, records: DataFrame) -> DataFrame:
+    schema = lake.settings.schema
+    last = F.max_by(F.struct(*schema.payload, *READING_ORDER), F.struct(*READING_ORDER))
+    combined = records.groupBy("run_at", *schema.keys).agg(last.alias("last"), F.sum("copies").alias("copies"))
+    return combined.select("*", "last.*").select(*_record_columns(lake).names)
 
 
 def _judge_feeds(arrivals: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Keeping the history table current, a few runs at a time."""
 
+import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,8 +10,8 @@ from snaplake import BREWERIES
 from snaplake.jobs import history
 from snaplake.operators.history import versions
 from snaplake.operators.snapshots import RunCalendar
-from tests.builders import day, listing, records_of
-from tests.comparison import assert_same_rows
+from tests.builders import Interruption, day, interrupted, listing, records_of
+from tests.comparison import assert_same_rows, final_plan
 
 RUNS = [
     [listing(1), listing(2), listing(3, name=None)],
@@ -36,6 +38,19 @@ def test_closed_versions_are_not_written_again(spark, lake):
     assert [Path(path).parent.name for path in kept] == ["valid_to=20240303-000000"]
 
 
+def test_closed_versions_are_not_read_again_even_after_a_stop(spark, lake, monkeypatch):
+    history.record_versions(lake, records_of(spark, *RUNS[:3]))
+    for closed in Path(history.version_table(lake).root).glob("*/valid_to=2*/*.parquet"):
+        # Made-up damage, which would fail any read of the file.
+        closed.write_bytes(b"not parquet at all")
+    with pytest.raises(Interruption):
+        history.record_versions(interrupted(lake, "silver/versions"), records_of(spark, *RUNS))
+    monkeypatch.setattr(history, "continue_versions", step := Mock(wraps=history.continue_versions))
+    history.record_versions(lake, records_of(spark, *RUNS))
+    assert re.search(r"PartitionFilters: \[[^]]*valid_to", final_plan(step.call_args.args[0]))
+    assert_same_rows(history.version_table(lake).read(valid_to=[None]).select("version_no"), [(2,), (4,)])
+
+
 def test_the_history_gives_back_the_snapshot_of_any_time(spark, lake):
     history.record_versions(lake, records_of(spark, *RUNS))
     for number, records in enumerate([[], *RUNS, RUNS[-1]]):

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -62,6 +63,20 @@ def test_an_earlier_page_that_lands_later_does_not_win(spark, lake):
     assert_same_rows(lake.table(landing.QUARANTINE).read().select("raw_text"), [("<html>",)])
 
 
+def test_many_batches_of_pages_write_rows_in_proportion_to_their_records(spark, lake):
+    for number in range(20):
+        landing.upsert_records(lake, Batch("page_ingest", number, pages_of(spark, body_of(listing(number)))))
+    assert landing.ingested_records(lake).count() == 20
+    assert spark.read.parquet(lake.by_run(landing.RECORDS).root).count() <= 2 * 20
+
+
+def test_the_state_of_the_alerts_lies_off_the_heap(spark, lake):
+    inbox = in_two_deliveries(responses_of(spark, [response(1, "[]")]), "false")
+    inbox.deliver(0)
+    catch_up(alerts.watch_failures, lake, inbox)
+    assert "RocksDBStateStoreProvider" in Path(lake.root, "streams/request_alerts/offsets/0").read_text()
+
+
 def test_pages_may_land_before_their_metadata(spark, lake):
     announced = [
         {"run_at": day(1), "feed_id": feed_id, "landed_at": day(2), "body": f'{{"total": {total}}}'}
