@@ -35,7 +35,7 @@ class Files:
             return []
         # Joined in the JVM, a listing of any length comes over in one call.
         entries = self._hadoop("FileUtil").stat2Paths(self._system.listStatus(self._path(folder)))
-        joined = self._jvm.org.apache.commons.lang3.StringUtils.join(entries, "\0")
+        joined = self._jvm.scala.Predef.genericWrapArray(entries).mkString("\0")
         names = (entry.rpartition("/")[2] for entry in joined.split("\0"))
         return sorted(name for name in names if name and not name.startswith((".", "_")))
 
