@@ -19,9 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     edges = materialize(_simple(edges))
     while not edges.isEmpty():
-        lots = [F.struct(F.xxhash64(F.lit(len(passes)), end), F.col(end).alias("node")) for end in ("a", "b")]
-        chosen = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("drawn"))
-        merged_into = chosen.groupBy("node").agg(F.min("drawn")["node"].alias("label"))
+        merged_into = materialize(_choose_labels(edges, len(passes)))
         passes.append(merged_into)
         edges = materialize(_simple(_relabel(_relabel(edges, "a", merged_into), "b", merged_into)))
     if not passes:
@@ -56,6 +54,15 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     return reached
 
 
+def _choose_labels(edges: DataFrame, pass_no: int) -> DataFrame:
+    """By lot a star would only halve in each pass, so in every other pass a leaf goes to its one neighbour."""
+    lots = [F.struct(F.xxhash64(F.lit(pass_no), end), F.col(end).alias("node")) for end in ("a", "b")]
+    ends = F.array(*(F.struct(F.col(own).alias("node"), F.col(other).alias("other")) for own, other in ("ab", "ba")))
+    by_node = edges.select(F.inline(ends), F.least(*lots).alias("drawn")).groupBy("node")
+    is_pruned = (F.count("*") == 1) & F.lit(pass_no % 2 == 0)
+    return by_node.agg(F.when(is_pruned, F.min("other")).otherwise(F.min("drawn")["node"]).alias("label"))
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops and repeats."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
