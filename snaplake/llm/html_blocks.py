@@ -26,6 +26,10 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Elements, roles, class names and ids that mark the article itself.
+_ARTICLE_NAMES = frozenset(
+    "article article-body content entry entry-content main main-content post post-body post-content story".split()
+)
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # For an element whose end tag may be left out: the starts that end it, unless a new list or table lies in between.
@@ -131,11 +135,13 @@ class _Splitter(HTMLParser):
 
     def _open(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent, is_block = self._current, tag in _BLOCK_TAGS
-        element = Element(tag, parent, parent.depth + 1, tag in _FURNITURE_TAGS or _named_as_furniture(attributes))
+        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+        element = Element(tag, parent, parent.depth + 1, tag in _FURNITURE_TAGS or _mark_furniture(names))
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         element.unseen = parent.unseen or hidden or tag in _UNSEEN_TAGS
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        is_article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
+        is_part_of_one = parent.article and parent.article.tag == "article" and tag != "article"
+        is_article = is_block and not is_part_of_one and not _ARTICLE_NAMES.isdisjoint([tag, *names.split()])
         element.article = element if is_article else parent.article
         element.holder = None if is_block else self._holder()
         self.elements.append(element)
@@ -161,8 +167,5 @@ class _Splitter(HTMLParser):
         self._pieces, self._linked_chars, self._after_break = [], 0, False
 
 
-def _named_as_furniture(attributes: dict[str, str | None]) -> bool:
-    if not attributes:
-        return False
-    names = _QUALIFIER.sub("", " ".join(attributes.get(key) or "" for key in ("class", "id", "role")))
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(names)))
+def _mark_furniture(names: str) -> bool:
+    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(_QUALIFIER.sub("", names))))

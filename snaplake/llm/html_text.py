@@ -43,8 +43,8 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     furniture, articles = _regions(blocks, elements)
     blocks = _without(blocks, furniture, articles)
     labels = [_classify(block, rules, bool(articles)) for block in blocks]
-    if not articles and CONTENT not in labels:
-        labels = [CONTENT if label == LIKELY else label for label in labels]
+    if not articles:
+        labels = _benefit_of_doubt(blocks, labels, rules)
     # The borders of an article vouch for the blocks next to them, whereas those of a page speak against them.
     labels = _inherit(blocks, labels, border=CONTENT if articles else BOILERPLATE)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label == CONTENT)
@@ -108,6 +108,19 @@ def _classify(block: Block, rules: BlockRules, in_article: bool) -> str:
     return LIKELY if stop_density >= rules.low_stop_density or in_article else BOILERPLATE
 
 
+def _benefit_of_doubt(blocks: Sequence[Block], labels: Sequence[str], rules: BlockRules) -> list[str]:
+    """Where no article is marked, likely blocks stand in if none is content, and prose vouches for siblings."""
+    if CONTENT not in labels:
+        labels = [CONTENT if label == LIKELY else label for label in labels]
+    prose = {(block.element.parent, block.element.tag) for block, label in zip(blocks, labels) if label == CONTENT}
+    return [
+        _classify(block, rules, in_article=True)
+        if label == BOILERPLATE and block.element.tag == "p" and (block.element.parent, "p") in prose
+        else label
+        for block, label in zip(blocks, labels)
+    ]
+
+
 def _inherit(blocks: Sequence[Block], labels: Sequence[str], border: str) -> list[str]:
     """The second pass: an undecided block takes the label of its nearest decided neighbours.
 

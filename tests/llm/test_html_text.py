@@ -13,6 +13,7 @@ from tests.llm.corpus import assert_passed_through, prose, with_clashing_columns
 
 # The pages in this file are made up for the test.
 ONE, TWO, CHATTER = prose(1, 70), prose(2, 70), prose(3, 70)
+NOUNS = ", ".join(["hops", "malt", "yeast", "water"] * 5)
 LINKS = '<div><a href="/">Home</a> <a href="/news">News</a></div>'
 
 PAGES = {
@@ -28,6 +29,8 @@ PAGES = {
         f"<div>Imprint</div>{LINKS}<div>{'cheap offer ' * 20}</div>",
         ["Title", ONE, "Yes.", TWO, "End."],
     ),
+    "a paragraph without stop words": (f"<div><p>{ONE}<p>{NOUNS}<p>{TWO}</div>", [ONE, NOUNS, TWO]),
+    "a named article": (f'{LINKS}<div class="post"><h1>Title</h1><p>{NOUNS}</div><p>{CHATTER}', ["Title", NOUNS]),
     "flat page": (f"{LINKS}<h2>Title</h2><p>{ONE}</p><p>Share</p>{LINKS}", ["Title", ONE]),
     "a form around everything": (
         f'<body class="sidebar"><form>{LINKS}<h1>Title</h1><p>{ONE}</form></body>',

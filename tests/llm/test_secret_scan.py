@@ -2,8 +2,6 @@ import hashlib
 import random
 import re
 
-import pytest
-
 from snaplake.llm import queries
 from snaplake.llm.secret_scan import RULES, find_secrets
 from snaplake.llm.trigrams import EVERY_TEXT, TrigramIndex, query_for
