@@ -49,7 +49,7 @@ _REPORT = (
 def ingest(lake: Lake, source: PagedSource, run_at: datetime, strict: bool = False) -> bool:
     """Land one run, publish it unless a feed failed, and tell whether it was published.
 
-    With ``strict``, the run must also pass ``publish_if_complete``, and can be resumed until it does.
+    With ``strict``, the run must have records, on every planned page, and can be resumed until it does.
     """
     return land(lake, source, run_at, strict) and _publish(lake, run_at, strict)
 
@@ -82,14 +82,15 @@ def land(lake: Lake, source: PagedSource, run_at: datetime, strict: bool = False
     sound = {"complete"} if strict else {"complete", "truncated"}
     if lake.landed(run_at, "report").exists() and _progress(lake, run_at).keys() <= sound:
         return True
-    try_no = _land_metadata(lake, source, run_at)
+    pages, try_no = lake.landed(run_at, "pages"), _land_metadata(lake, source, run_at)
     unfinished = feed_plans(lake.landed(run_at, "metadata").read(), lake.settings.per_page)
     first_page, span = 1, FIRST_WAVE_PAGES
     while True:
         requests = _missing_pages(lake, run_at, unfinished, first_page, source.pages_per_commit or span)
         if source.pages_per_commit:
             requests = requests.orderBy("page", "feed_id").limit(source.pages_per_commit)
-        _land_pages(lake, source.fetch(run_at, requests, "records" if strict else "pages"), run_at, try_no)
+        answers = source.fetch(run_at, requests, "records" if strict else "pages")
+        pages.append(_as_landed(answers, run_at, try_no), has_unchecked=pages.mark("has_unchecked") or not strict)
         lake.landed(run_at, "report").replace(_feed_report(lake, run_at, try_no))
         progress = _progress(lake, run_at)
         if "unfinished" not in progress:
@@ -116,9 +117,13 @@ def publish_if_complete(lake: Lake, metadata: DataFrame, pages: DataFrame) -> Da
 
 
 def _publish(lake: Lake, run_at: datetime, strict: bool) -> bool:
-    if strict:
+    """Pages that were checked as they landed are not parsed again; those of an earlier, lenient try have to be."""
+    if strict and lake.landed(run_at, "pages").mark("has_unchecked"):
         metadata = latest_per_key(lake.landed(run_at, "metadata").read(), ["feed_id"], ["try_no"])
         return not publish_if_complete(lake, metadata, lake.pages(run_at)).where("publishable").isEmpty()
+    if strict and lake.pages(run_at).isEmpty():
+        log.error("Run %s has no records at all", run_at)
+        return False
     lake.publish(run_at)
     return True
 
@@ -142,21 +147,19 @@ def _missing_pages(lake: Lake, run_at: datetime, plans: DataFrame, first_page: i
     return requests.select("feed_id", "page", "per_page", "sort_by")
 
 
-def _land_pages(lake: Lake, answers: DataFrame, run_at: datetime, try_no: int) -> None:
-    """Append the answers. One that stops its feed leaves a row without a body, whose ``stop`` names the outcome."""
+def _as_landed(answers: DataFrame, run_at: datetime, try_no: int) -> DataFrame:
+    """An answer that stops its feed leaves a row without a body, whose ``stop`` names the outcome."""
     stop = F.when(~F.col("answered"), "request_failed").when(F.col("page") == 1, "empty_first_page")
     body = F.when(~F.col("stops"), F.col("body"))
-    lake.landed(run_at, "pages").append(
-        answers.select(
-            moment(run_at).alias("run_at"),
-            "feed_id",
-            "page",
-            F.lit(try_no).alias("try_no"),
-            "attempts",
-            F.when(F.col("stops"), stop.otherwise("truncated")).alias("stop"),
-            F.octet_length(body).alias("bytes"),
-            body.alias("body"),
-        )
+    return answers.select(
+        moment(run_at).alias("run_at"),
+        "feed_id",
+        "page",
+        F.lit(try_no).alias("try_no"),
+        "attempts",
+        F.when(F.col("stops"), stop.otherwise("truncated")).alias("stop"),
+        F.octet_length(body).alias("bytes"),
+        body.alias("body"),
     )
 
 
