@@ -6,7 +6,7 @@ WITH RECURSIVE contents AS (
 filled AS (
     SELECT *
     FROM (SELECT run_no, count(COLUMNS(* EXCLUDE (run_no, id))) FROM contents GROUP BY run_no)
-    UNPIVOT (n FOR field_name IN (COLUMNS(* EXCLUDE (run_no, total))))
+    UNPIVOT (n FOR field_name IN (COLUMNS(* EXCLUDE (run_no))))
 ),
 lossy AS (
     SELECT DISTINCT run_no FROM filled
