@@ -37,9 +37,18 @@ def test_a_short_snapshot_is_refused(spark, guarded, merge):
     assert guarded.silver.version_number() == 1
 
 
-def test_a_share_right_at_the_limit_passes_although_floating_point_disagrees():
+def test_a_share_right_at_the_limit_passes_although_floating_point_disagrees(spark, tmp_path):
     assert 29 > 0.29 * 100
-    guards.check_deletes(Settings(max_delete_share=0.29), deleted_rows=29, live_rows=100)
+    lake = Lake(spark, str(tmp_path), Settings(max_delete_share=0.29))
+    guards.check_limits(lake, snapshot_of(spark), day(1), would_delete=29, live_rows=100)
+
+
+def test_a_held_run_has_every_broken_limit_on_record(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), Settings(max_delete_share=0.25, never_null=["name"]))
+    lake.silver.replace(table_of(spark, live(1), live(2)))
+    with pytest.raises(MassDeleteError, match="lacks 1 of 2.*name is null"):
+        silver.merge_snapshot(lake, snapshot_of(spark, listing(1, name=None)), day(1))
+    assert (lake.by_run(guards.HELD_BACK).read().count(), lake.silver.version_number()) == (2, 1)
 
 
 def test_a_backfill_passes_over_bad_runs_and_judges_the_next_by_the_last_good_one(spark, guarded):
