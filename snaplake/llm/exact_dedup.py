@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.llm.columns import keyed, single_spaced, unkeyed
+from snaplake.llm.columns import growing, keyed, single_spaced, unkeyed
 from snaplake.operators.skew import lookup
 from snaplake.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def mark_exact_copies(docs: DataFrame, salts: int = 64, digest: Callable[[Column
     """
     content = single_spaced(F.col("text"))
     rows = keyed(docs).withColumn("digest", digest(content))
-    repeated = materialize(rows.groupBy("digest").count().where("count > 1").select("digest"))
+    repeated = growing(materialize(rows.groupBy("digest").count().where("count > 1").select("digest")))
 
     alone = lookup(rows, repeated, ["digest"], "left_anti").withColumns(
         {"keep_id": F.col("rest.doc_id"), "group_size": F.lit(1).cast("bigint"), "kept": F.lit(True)}
@@ -38,7 +38,8 @@ def mark_exact_copies(docs: DataFrame, salts: int = 64, digest: Callable[[Column
     sharing = materialize(
         lookup(rows, repeated, ["digest"], "left_semi").withColumn("serial", F.monotonically_increasing_id())
     ).withColumn("content", content)
-    grouped = lookup(sharing, materialize(_winners(sharing, salts)), ["digest", "content"], "inner").withColumns(
+    winners = growing(materialize(_winners(sharing, salts)))
+    grouped = lookup(sharing, winners, ["digest", "content"], "inner").withColumns(
         {"keep_id": F.col("winner.doc_id"), "kept": F.col("serial") == F.col("winner.serial")}
     )
 
