@@ -6,7 +6,7 @@ may be edits, a line keeps at least one segment intact, and the two lengths tell
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +76,7 @@ def similar_lines(lines: DataFrame, max_edits: int, min_length: int, save: Save)
         return one_way & (F.bit_count(probe["sketch"].bitwiseXOR(entry["sketch"])) <= 4 * max_edits - gap)
 
     item = F.struct("line_id", "length", "sketch").alias("item")
-    probes, index = (suspects.select(keys(max_edits), item) for keys in (_probe_keys, _segment_keys))
+    probes, index = (keys(suspects, max_edits).select("key", item) for keys in (_probe_keys, _segment_keys))
     candidates = tiled_join(probes, index, may_match, save)
     pairs = candidates.select("probe.line_id", "entry.line_id").toDF("longer_id", "shorter_id").distinct()
     for side in ("longer", "shorter"):
@@ -89,22 +89,27 @@ def similar_lines(lines: DataFrame, max_edits: int, min_length: int, save: Save)
 
 def _sharing_a_segment(lines: DataFrame, max_edits: int) -> DataFrame:
     """The ids of the lines that hit a segment of another, or are hit. A bucket is reduced to one row, not paired."""
-    segments = lines.select(_segment_keys(max_edits), "line_id")
+    segments = _segment_keys(lines, max_edits)
     buckets = segments.groupBy("key").agg(F.min("line_id").alias("lowest"), (F.count("*") > 1).alias("shared"))
-    hits = lines.select(_probe_keys(max_edits), "line_id").join(buckets, "key")
+    hits = _probe_keys(lines, max_edits).join(buckets, "key")
     # Every line probes its own segments too, so the members of a shared bucket all report themselves.
     foreign = hits.where(F.col("shared") | (F.col("lowest") != F.col("line_id")))
     return foreign.select(F.explode(F.array("line_id", "lowest")).alias("line_id")).distinct()
 
 
-def _segment_keys(max_edits: int) -> Column:
-    """A row for each segment of a line."""
-    return F.explode(F.array(*(_key(max_edits, 0, number, 0) for number in range(max_edits + 1)))).alias("key")
+def _segment_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """A row with a ``key`` for each segment of a line."""
+    return _with_keys(lines, (_key(max_edits, 0, number, 0) for number in range(max_edits + 1)))
 
 
-def _probe_keys(max_edits: int) -> Column:
-    """A row for each substring of a line that may be the intact segment of a line that is no longer."""
-    return F.explode(F.array(*(_key(max_edits, *probe) for probe in _probes(max_edits)))).alias("key")
+def _probe_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """A row with a ``key`` for each substring of a line that may be the intact segment of a line that is no longer."""
+    return _with_keys(lines, (_key(max_edits, *probe) for probe in _probes(max_edits)))
+
+
+def _with_keys(lines: DataFrame, keys: Iterable[Column]) -> DataFrame:
+    """At a fixed width per character, a substring is found without reading the line from its start."""
+    return lines.withColumn("code_points", F.encode("line", "UTF-32")).withColumn("key", F.explode(F.array(*keys)))
 
 
 def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
@@ -123,7 +128,7 @@ def _key(max_edits: int, gap: int, number: int, shift: int) -> Column:
     """The key under which a line shorter by ``gap`` files its segment ``number``, were it here moved by ``shift``."""
     length = (F.col("length") - gap).cast("bigint")
     start, end = (F.floor(length * border / (max_edits + 1)).cast("int") for border in (number, number + 1))
-    return F.xxhash64(length, F.lit(number), F.substring("line", start + shift + 1, end - start))
+    return F.xxhash64(length, F.lit(number), F.substring("code_points", 4 * (start + shift) + 1, 4 * (end - start)))
 
 
 def _bigram_parities(line: Column) -> Column:
