@@ -50,8 +50,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row, its ``doc_id``, ``source``, ``token_ids``, ``n_tokens`` and whether they decode to its text."""
-    vocabulary = multilingual_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text"), vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs.select("doc_id", "source", "text"), multilingual_vocabulary())
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     round_trips = (F.col("decoded_text") == text_or_empty()).alias("round_trips")
     return decoded.select("doc_id", "source", "token_ids", n_tokens, round_trips)

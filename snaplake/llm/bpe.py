@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,11 @@ from snaplake.llm.transducers import MergeTransducer, Utf8Stream
 # The usual split ahead of byte-level merges: contractions, then runs of letters, digits, other marks or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers the ids of so many pieces of at most so many characters. Others are encoded each time.
+BLOCK_TOKENS = 1024
+
+Machine = TypeVar("Machine", "Encoder", "Decoder")
+
+# An encoder remembers the ids of so many pieces of at most so many characters. Others are encoded each time.
 _REMEMBERED_PIECES, _REMEMBERED_LENGTH = 300_000, 40
 
 
@@ -47,35 +52,47 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text gives no ids. Each row is encoded on its own, so repeated rows agree.
     """
-
-    @F.arrow_udf("array<int>")
-    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(vocabulary)
-        for texts in batches:
-            encoded = [encoder.encode(text) for text in python_texts(texts)]
-            yield pa.array(encoded, pa.list_(pa.int32()))
-
-    return with_fields(docs, F.struct(encode_batches("text").alias("token_ids")))
+    machine = _per_worker(docs, vocabulary)
+    to_ids = F.arrow_udf(lambda texts: machine(Encoder).encode_batch(texts), "array<int>")
+    return with_fields(docs, F.struct(to_ids("text").alias("token_ids")))
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary, block_tokens: int = 1024) -> DataFrame:
+def decode(encoded: DataFrame, vocabulary: Vocabulary, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """Add ``decoded_text``, decoded from ``token_ids`` in blocks of ``block_tokens``. No row is shuffled.
 
     A null or empty list gives an empty text. Null and unknown ids, and bytes that form no character, give U+FFFD.
     """
+    machine = _per_worker(encoded, vocabulary)
+    to_text = F.arrow_udf(lambda id_lists: machine(Decoder).decode_batch(id_lists, block_tokens), "string")
+    return with_fields(encoded, F.struct(to_text("token_ids").alias("decoded_text")))
 
-    @F.arrow_udf("string")
-    def decode_batch(id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.flatten().fill_null(-1).to_numpy()
-        ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
-        texts = (
-            "".join(decoder.stream(own[at : at + block_tokens] for at in range(0, len(own), block_tokens)))
-            for own in np.split(ids, ends)[:-1]
-        )
-        return pa.array(texts, pa.string())
 
-    decoder = Decoder(vocabulary)
-    return with_fields(encoded, F.struct(decode_batch("token_ids").alias("decoded_text")))
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+    machine = _per_worker(docs, vocabulary)
+
+    @F.arrow_udf("token_ids array<int>, decoded_text string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = machine(Encoder).encode_batch(texts)
+        return pa.StructArray.from_arrays([ids, machine(Decoder).decode_batch(ids)], ["token_ids", "decoded_text"])
+
+    return with_fields(docs, there_and_back("text"))
+
+
+def _per_worker(frame: DataFrame, vocabulary: Vocabulary) -> Callable[[type[Machine]], Machine]:
+    """A function that gives a task its worker's encoder or decoder.
+
+    A worker keeps the value of a broadcast from task to task, and with it the states that the encoder has built.
+    """
+    shared = frame.sparkSession.sparkContext.broadcast((dict(vocabulary.ranks), vocabulary.split_pattern, {}))
+
+    def machine(kind: type[Machine]) -> Machine:
+        ranks, split_pattern, built = shared.value
+        if kind.__name__ not in built:
+            built[kind.__name__] = kind(Vocabulary(ranks, split_pattern))
+        return built[kind.__name__]
+
+    return machine
 
 
 class Encoder(dict):
@@ -91,6 +108,9 @@ class Encoder(dict):
         pieces = self._splitter.findall(text, concurrent=False)
         return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.intc)
 
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self.encode(text) for text in python_texts(texts)], pa.list_(pa.int32()))
+
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
         # A piece that is a token is taken whole, even if no series of merges leads to it.
@@ -119,3 +139,12 @@ class Decoder:
             known = np.minimum(np.asarray(block).astype(np.uint64), self._unknown)
             yield characters.feed(b"".join(self._tokens[known].tolist()))
         yield characters.finish()
+
+    def decode_batch(self, id_lists: pa.Array, block_tokens: int = BLOCK_TOKENS) -> pa.Array:
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        ends = np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
+        texts = (
+            "".join(self.stream(own[at : at + block_tokens] for at in range(0, len(own), block_tokens)))
+            for own in np.split(ids, ends)[:-1]
+        )
+        return pa.array(texts, pa.string())

@@ -70,9 +70,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the text that they decode to."""
-    vocabulary = multilingual_vocabulary()
-    encoded = bpe.encode(_texts(spark, data_dir), vocabulary).select("doc_id", "token_ids")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(_texts(spark, data_dir), multilingual_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.arrow_udf(_sha256_of_ids, "string")("token_ids").alias("ids_sha256"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import marshal
 from collections.abc import Mapping
 
 # A guess at how the pending bytes are cut: the tokens finished so far, and the bytes read of the next one.
@@ -22,7 +23,7 @@ class MergeTransducer:
     again on demand, which bounds the memory and changes no result.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 300_000) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 350_000) -> None:
         self._ranks = ranks
         self._max_transitions = max_transitions
         self._unfinished = {token[:end] for token in ranks for end in range(1, len(token))}
@@ -39,7 +40,7 @@ class MergeTransducer:
 
     def step(self, state: int, byte: int) -> tuple[tuple[int, ...], int]:
         """Build a transition: the ranks that are certain after one more byte, and the next state."""
-        guesses = self._advance(self._guesses[state >> 8], bytes([byte]))
+        guesses = self._advance(marshal.loads(self._guesses[state >> 8]), bytes([byte]))
         agreed = 0
         for column in zip(*(finished for finished, _ in guesses)):
             if column.count(column[0]) < len(column):
@@ -53,9 +54,9 @@ class MergeTransducer:
         transition = self._transitions[state + byte] = output, self._state_of(undecided)
         return transition
 
-    def flush(self, state: int) -> list[int]:
+    def flush(self, state: int) -> tuple[int, ...]:
         """The ranks still owed if the input ends in this state."""
-        return [self._ranks[token] for token in self._guesses[state >> 8][0][0]]
+        return self._owed[state >> 8]
 
     def _advance(self, guesses: tuple[_Guess, ...], byte: bytes) -> list[_Guess]:
         """The guesses that survive a byte. Exactly one of them ends a token with it, and that one comes first."""
@@ -69,10 +70,11 @@ class MergeTransducer:
         return [ending, *reversed(alive)]
 
     def _survives(self, *tokens: bytes) -> bool:
-        """Whether merging the bytes of these tokens by rank gives just these tokens."""
-        if tokens not in self._verdicts:
-            self._verdicts[tokens] = self._merged(b"".join(tokens)) == tokens
-        return self._verdicts[tokens]
+        """Whether merging the bytes of one or two tokens by rank gives just these tokens."""
+        pair = self._ranks[tokens[0]] << 32 | self._ranks[tokens[-1]] << 1 | len(tokens) - 1
+        if pair not in self._verdicts:
+            self._verdicts[pair] = self._merged(b"".join(tokens)) == tokens
+        return self._verdicts[pair]
 
     def _merged(self, data: bytes) -> tuple[bytes, ...]:
         rank_of = self._ranks.get
@@ -90,16 +92,20 @@ class MergeTransducer:
 
     def _state_of(self, guesses: tuple[_Guess, ...]) -> int:
         """States are multiples of 256, so that a state plus a byte names a transition."""
-        state = self._states.setdefault(guesses, len(self._guesses) << 8)
+        # Packed, the guesses take a fraction of the memory. In this version of the format, equal values pack alike.
+        packed = marshal.dumps(guesses, 2)
+        state = self._states.setdefault(packed, len(self._guesses) << 8)
         if len(self._states) > len(self._guesses):
-            self._guesses.append(guesses)
+            self._guesses.append(packed)
+            self._owed.append(tuple(self._ranks[token] for token in guesses[0][0]))
         return state
 
     def _forget(self) -> None:
         self._transitions: dict[int, tuple[tuple[int, ...], int]] = {}
-        self._states: dict[tuple[_Guess, ...], int] = {}
-        self._guesses: list[tuple[_Guess, ...]] = []
-        self._verdicts: dict[tuple[bytes, ...], bool] = {}
+        self._states: dict[bytes, int] = {}
+        self._guesses: list[bytes] = []
+        self._owed: list[tuple[int, ...]] = []
+        self._verdicts: dict[int, bool] = {}
         self.start = self._state_of((((), b""),))
 
 
