@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from snaplake.operators.pages import PAGE_KEY, judge_pages, rejects, spread_over_cores
 from snaplake.operators.snapshots import RunCalendar
-from snaplake.session import cached
 from snaplake.sources.lake import Lake
+from snaplake.sources.scratch import workspace
 from snaplake.sources.table import Table
 
 ARCHIVE = "archive/records"
@@ -23,7 +23,8 @@ def compact(lake: Lake, pages: DataFrame) -> None:
     Exactly the runs in ``pages`` are replaced in both tables, even a run that no longer has rows for one of them.
     """
     runs = pages.select("run_at")
-    with cached(judge_pages(pages, lake.settings.schema)) as judged:
+    with workspace(lake.spark) as save:
+        judged = save(judge_pages(pages, lake.settings.schema))
         lake.by_run(QUARANTINE).replace_partitions(rejects(judged), covering=runs)
         records = judged.where(F.col("verdict") == "ok").drop("verdict", "raw_text")
         _archive(lake).replace_partitions(records, covering=runs)
