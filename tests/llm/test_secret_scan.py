@@ -30,7 +30,7 @@ FORMAT_CASES = {
 
 def base_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 8]
+    found = [("assign", *m.span()) for m in re.finditer(assign, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(found, key=lambda span: span[1])
@@ -84,3 +84,8 @@ def test_known_formats_are_found_and_other_columns_pass_through(spark):
     rows = find_secrets(docs).orderBy("doc_id").collect()
     assert [[found.kind for found in row.secrets] for row in rows] == [[kind] for kind in FORMAT_CASES]
     assert_passed_through(rows)
+
+
+def test_an_assignment_is_spanned_from_its_name_and_judged_by_its_value(spark):
+    docs = documents(spark, [(1, "😀 Token = '" + "ab" * 16 + "' password=short")])
+    assert_same_rows(find_secrets(docs).first().secrets, [("assign", 2, 43), ("hex", 11, 43)])
