@@ -19,6 +19,9 @@ CONTACT_FIELDS = ("phone", "website_url", "street", "address_2", "latitude")
 # name, has little say, and no word has to be left out.
 _SMOOTHING = 10
 
+# A task holds a score for each of its rows and types. Rows are dealt out so that it has no more than about so many.
+SCORES_PER_TASK = 150_000
+
 
 def contact_terms() -> Column:
     """For each contact field, a term that tells whether it is filled in."""
@@ -34,7 +37,7 @@ def suggest_types(examples: DataFrame, rows: DataFrame) -> DataFrame:
     typed = examples.where(F.col("brewery_type").isNotNull()).withColumnRenamed("brewery_type", "_type")
     sizes = materialize(typed.groupBy("_type").agg(F.count("*").alias("size")))
     commonest = F.min_by("_type", F.struct(-F.col("size"), "_type"))
-    total, usual_size, usual_type = sizes.agg(F.sum("size"), F.max("size"), commonest).first()
+    types, total, usual_size, usual_type = sizes.agg(F.count("*"), F.sum("size"), F.max("size"), commonest).first()
     if not total:
         return rows.withColumn("predicted_type", F.lit(None).cast("string"))
 
@@ -43,12 +46,18 @@ def suggest_types(examples: DataFrame, rows: DataFrame) -> DataFrame:
     lift = F.log1p(F.col("count") / (_SMOOTHING * prior)).cast("decimal(20, 12)")
     model = counts.select("_term", "_type", prior.alias("_prior"), lift.alias("_lift"))
 
+    # The task that joins a common term sees most rows, so it hands the evidence on without summing any.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() * types // SCORES_PER_TASK)
+    terms = rows.select("*", F.xxhash64(*rows.columns).alias("_row"), _terms())
+    evidence = lookup(terms, model, ["_term"]).repartition(tasks, "_row")
+
     # Sums of decimals do not depend on the order of adding, so neither do the predictions.
-    evidence = lookup(rows.select("*", _terms()), model, ["_term"]).groupBy(*rows.columns, "_type", "_prior")
-    scored = evidence.agg((-F.log("_prior") - F.sum("_lift")).alias("_cost"))
+    per_type = evidence.groupBy("_row", *rows.columns, "_type", "_prior")
+    scored = per_type.agg((-F.log("_prior") - F.sum("_lift")).alias("_cost"))
     best = F.min(F.when(F.col("_type").isNotNull(), F.struct("_cost", "_type")))
     by_default = F.struct((-F.log(F.lit(usual_size / total))).alias("_cost"), F.lit(usual_type).alias("_type"))
-    return scored.groupBy(*rows.columns).agg(F.least(best, by_default)["_type"].alias("predicted_type"))
+    predicted = F.least(best, by_default)["_type"].alias("predicted_type")
+    return scored.groupBy("_row", *rows.columns).agg(predicted).drop("_row")
 
 
 def _terms() -> Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaplake import BREWERIES
+from snaplake.models import brewery_type
 from snaplake.models.brewery_type import suggest_types
 from snaplake.models.common import is_held_out
 from snaplake.models.delisting import delisting_risk
@@ -38,6 +39,15 @@ def test_every_one_of_many_types_can_be_predicted(spark):
     assert_same_rows(predicted, zip(names, names))
 
 
+def test_more_rows_to_score_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(brewery_type, "SCORES_PER_TASK", 40)
+    kinds = ["micro", "nano", "large", "brewpub"] * 50
+    rows = snapshot_of(spark, *(listing(n, name=f"{kind} Brewing", brewery_type=kind) for n, kind in enumerate(kinds)))
+    predicted = suggest_types(rows, rows).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([(row.brewery_type, row.predicted_type) for row in predicted], zip(kinds, kinds))
+    assert max(Counter(row.task for row in predicted).values()) <= 25
+
+
 def test_states_are_predicted_from_coordinates(spark, tables):
     rows = predictions.predict_missing_state(spark, tables).dropna(subset="known_state").collect()
     assert sum(row.known_state == row.predicted_state for row in rows) >= 0.85 * len(rows)
