@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass, fields
 from datetime import datetime
 from typing import TypeVar
@@ -84,12 +84,12 @@ def refresh_log(lake: Lake) -> DataFrame:
     return _refresh_journal(lake).read_or_empty(_REFRESH_LOG)
 
 
-def refresh_from_snapshot(lake: Lake, snapshot: DataFrame, run_at: datetime) -> None:
-    """Merge a parsed snapshot and log the counts. If it changes nothing, neither silver nor gold is written."""
+def refresh_from_snapshot(lake: Lake, snapshot: DataFrame, run_at: datetime, order: Sequence[str] = ()) -> None:
+    """``silver.merge_snapshot``, logging the counts. If it changes nothing, neither silver nor gold is written."""
     journal = lake.table("logs/merges")
     if run_at <= journal.time_mark("logged_run"):
         return
-    counts = silver.merge_snapshot(lake, snapshot, run_at)
+    counts = silver.merge_snapshot(lake, snapshot, run_at, order)
     if counts is None:
         return
     if counts.changed:

@@ -33,18 +33,23 @@ class KeyFilter:
     keys: Sequence[str]
 
     @classmethod
-    def build(cls, rows: DataFrame, keys: Sequence[str]) -> KeyFilter:
-        """The filter of the non-null keys of ``rows``. Neither repeats nor row order affect it."""
+    def build(cls, rows: DataFrame, keys: Sequence[str], most_blocks: int | None = None) -> KeyFilter:
+        """The filter of the non-null keys of ``rows``. Neither repeats nor row order affect it.
+
+        One that is held to ``most_blocks`` has more false positives, but never misses a key.
+        """
         keyed = rows.where(has_key(keys))
         distinct_keys = keyed.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
         blocks = max(1, math.ceil(distinct_keys * BITS_PER_KEY / (len(_WORDS) * _WORD_BITS)))
+        blocks = min(blocks, most_blocks or blocks)
         words = [F.bit_or(_bit(keys, word)).alias(word) for word in _WORDS]
         return cls(keyed.groupBy(_block(keys, blocks).alias("block")).agg(*words), blocks, keys)
 
     def screen(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: false if the row's key is certainly not in the filter, and true if it may be."""
-        all_set = reduce(operator.and_, (F.col(word).bitwiseAND(_bit(self.keys, word)) != 0 for word in _WORDS))
-        probed = rows.withColumn("block", _block(self.keys, self.blocks)).join(self.bits, "block", "left")
+        bits = self.bits.toDF(*(f"_{column}" for column in self.bits.columns))
+        all_set = reduce(operator.and_, (F.col(f"_{word}").bitwiseAND(_bit(self.keys, word)) != 0 for word in _WORDS))
+        probed = rows.withColumn("_block", _block(self.keys, self.blocks)).join(bits, "_block", "left")
         return probed.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(name))
 
 

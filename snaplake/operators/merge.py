@@ -1,7 +1,7 @@
 """Change data capture by comparing a full snapshot with the current-state table.
 
 ``match`` joins the two once and labels every row. The diff, the merged table and the counts are projections of that.
-A job keeps only the changed rows of it, and ``patch`` applies those to the part of the table that they touch.
+A job matches only the keys that ``possible_changes`` catches, and ``patch`` puts their rows back into the table.
 
 =========== ============== ================= ===========================================================
 In snapshot In the table   ``change_type``   Effect of the merge
@@ -24,8 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.times import moment
-from snaplake.operators.skew import broadcast_if_few, lookup, outer_join
+from snaplake.operators.sieve import Sieve, digest
+from snaplake.operators.skew import outer_join
+from snaplake.operators.snapshots import has_key
 from snaplake.schema import RecordSchema
+from snaplake.sources.scratch import Save
 
 CHANGES = ("new", "deleted", "reinserted", "updated")
 
@@ -111,17 +114,31 @@ def merge(
     return unpack_payload(apply_changes(matches, as_of), schema, [*stored.columns, "change_type"])
 
 
-def patch(stored: DataFrame, changes: DataFrame, schema: RecordSchema, as_of: datetime, n_changes: int) -> DataFrame:
-    """Apply the ``n_changes`` changed rows of a ``match`` to the stored rows, or to a part that has all they concern.
+def possible_changes(records: DataFrame, stored: DataFrame, schema: RecordSchema, save: Save) -> Sieve:
+    """A sieve for the keys that a merge of the records has to look at. Only hashes are shuffled to find them.
 
-    Rows of one key may fare differently, so those of a changed key are labelled once more against its new payload.
+    A key needs no look if it has nothing but tombstones, or if it has a single record and otherwise just live rows
+    with the same digest. Keys that share a hash are looked at together.
     """
-    per_key = changes.where(~is_change("new")).groupBy(*schema.keys).agg(F.first("incoming").alias("incoming"))
-    concerned = broadcast_if_few(per_key.withColumn("_concerned", F.lit(True)), n_changes)
-    change_type = F.when(F.col("_concerned"), F.expr(_CHANGE_TYPE)).otherwise("unchanged")
-    known = lookup(pack_stored(stored, schema), concerned, schema.keys).withColumn("change_type", change_type)
-    labelled = known.drop("_concerned").unionByName(changes.where(is_change("new")))
-    return unpack_payload(apply_changes(labelled, as_of), schema, stored.columns)
+    tag = F.xxhash64(*(F.col(key).try_cast(schema.record_type()[key].dataType) for key in schema.keys))
+
+    def narrow(rows: DataFrame, kind: Column) -> DataFrame:
+        return rows.select(tag.alias("tag"), *digest(schema.names), kind.alias("kind"))
+
+    sent = narrow(records, F.when(has_key(schema.keys), "sent").otherwise("keyless"))
+    held = narrow(stored, F.when(is_live(), "live").otherwise("tombstone"))
+    settled = """
+        min(high) = max(high) AND min(low) = max(low)
+            AND count_if(kind = 'sent') = 1 AND count_if(kind = 'live') = greatest(count(*) - 1, 1)
+        OR count_if(kind = 'tombstone') = count(*)
+    """
+    keys = sent.union(held).groupBy("tag").agg(F.expr(settled).alias("settled"))
+    return Sieve.of(tag, keys.where("NOT settled").select("tag"), save)
+
+
+def patch(stored: DataFrame, matches: DataFrame, schema: RecordSchema, as_of: datetime, sieve: Sieve) -> DataFrame:
+    """Replace the stored rows that the sieve catches by what their ``match`` makes of them, new keys included."""
+    return sieve.others(stored).unionByName(unpack_payload(apply_changes(matches, as_of), schema, stored.columns))
 
 
 def moves(changes: DataFrame, schema: RecordSchema, column: str) -> DataFrame:

@@ -13,7 +13,7 @@ from snaplake.functions.times import moment
 from snaplake.jobs import daily, gold, plain, silver
 from snaplake.operators.merge import is_live
 from snaplake.operators.skew import lookup
-from snaplake.operators.snapshots import as_snapshot, last_run, of_run
+from snaplake.operators.snapshots import last_run, of_run
 from snaplake.plans.inputs import kept_runs, lake_with_partitioned_table, lake_with_table, load, logged_runs
 from snaplake.schema import BREWERIES
 from snaplake.settings import Settings
@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 # A response log does not get better with time, so a stage that broke down is run again at once.
 _RETRIES = daily.StageRetries(delay=0)
 
+# Of the copies of a key in a kept snapshot, the last in this order counts.
+_ORDER = ("record_id",)
+
 
 class ForcedStop(BaseException):
     """Ends the job as abruptly as a killed process would: no stage can catch it or retry."""
@@ -94,7 +97,7 @@ def refresh_skip_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = lake_with_table(spark, data_dir)
     for snapshot, run_at in _kept_snapshots(spark, data_dir):
-        daily.refresh_from_snapshot(lake, snapshot, run_at)
+        daily.refresh_from_snapshot(lake, snapshot, run_at, _ORDER)
     return daily.merge_log(lake)
 
 
@@ -107,7 +110,7 @@ def merge_undo(spark: SparkSession, data_dir: str) -> DataFrame:
     shortest = records.groupBy("run_at").agg(F.count_distinct("id").alias("ids")).orderBy("ids", "run_at").first()
     if shortest:
         silver.backfill(lake, records.where(F.col("run_at") < moment(shortest.run_at)))
-        daily.refresh_from_snapshot(lake, as_snapshot(of_run(records, shortest.run_at), BREWERIES), shortest.run_at)
+        daily.refresh_from_snapshot(lake, of_run(records, shortest.run_at), shortest.run_at, _ORDER)
         daily.undo(lake, shortest.run_at)
         silver.backfill(lake, records)
     gold.catch_up(lake)
@@ -122,7 +125,7 @@ def plain_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, records = lake_with_partitioned_table(spark, data_dir), load(spark, data_dir, "snapshot_records")
     plain.publish(lake)
     if run_at := last_run(records):
-        silver.merge_snapshot(lake, as_snapshot(of_run(records, run_at), BREWERIES), run_at)
+        silver.merge_snapshot(lake, of_run(records, run_at), run_at, _ORDER)
     plain.publish(lake)
     read = spark.read.parquet
     return _with_gold_counts(read(plain.silver_path(lake)), lambda mart: read(plain.gold_path(lake, mart)))
@@ -137,7 +140,7 @@ def superseded_file_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_partitioned_table(spark, data_dir, Settings(keep_versions=1))
     gold.publish(lake)
     for snapshot, run_at in _kept_snapshots(spark, data_dir):
-        daily.refresh_from_snapshot(lake, snapshot, run_at)
+        daily.refresh_from_snapshot(lake, snapshot, run_at, _ORDER)
 
     def in_files(name: str, table: Table, group: str, live_rows: Column) -> DataFrame:
         reader = spark.read.schema(f"{group} string, deleted_at timestamp_ntz, total_count bigint")
@@ -154,7 +157,7 @@ def superseded_file_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 def _kept_snapshots(spark: SparkSession, data_dir: str) -> Iterator[tuple[DataFrame, datetime]]:
     records, calendar = kept_runs(spark, data_dir)
     by_run = materialize(records, split_by=["run_at"])
-    return ((as_snapshot(of_run(by_run, run_at), BREWERIES), run_at) for run_at in calendar.runs)
+    return ((of_run(by_run, run_at), run_at) for run_at in calendar.runs)
 
 
 def _with_gold_counts(rows: DataFrame, gold_table: Callable[[str], DataFrame]) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import Any
@@ -34,6 +34,11 @@ _WRITE_FOLDER = re.compile(r"write=(?P<number>[0-9]+)-[0-9a-f]{8}")
 # A change to more top-level partitions than this rewrites the table as a whole, instead of listing their names.
 MAX_NAMED_PARTITIONS = 10_000
 
+# Rows that an update keeps skip the shuffle unless their file is smaller than this. A partition then gains a file for
+# its changed rows, so every so many versions all rows are shuffled, which gathers them in few files again.
+SMALL_FILE_BYTES = 32 * 1024
+VERSIONS_PER_COMPACTION = 20
+
 
 @dataclass(frozen=True)
 class Version:
@@ -178,11 +183,21 @@ class Table:
         _, kept = self._split_folders(previous, covered.union(self._files.names_in(f"{self.root}/{written}")))
         self._commit(previous, rows, [*kept, written], marks)
 
-    def update_partitions(self, covering: DataFrame, change: Callable[[DataFrame], DataFrame], **marks: Any) -> None:
+    def update_partitions(
+        self,
+        covering: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+        **marks: Any,
+    ) -> None:
         """Pass the top-level partitions whose values occur in ``covering`` through ``change``, and read no others.
 
         ``change`` may add rows to any of those partitions, and must leave the rows of others as they are: a table that
         is not partitioned as it should be, such as an adopted one, goes through it as a whole.
+
+        A ``change`` that only drops rows and adds some from elsewhere can come with ``keep``, which does the dropping
+        alone. The larger files then go through that instead, and are written anew by the tasks that read them. Added
+        rows that fall outside the partitions are taken to be stored already.
         """
         previous = self.version()
         is_partitioned = previous and previous.partition_by and previous.partition_by == self.partition_by
@@ -194,8 +209,14 @@ class Table:
             # Pruning the listing of the whole version is quicker than listing the touched folders anew.
             names = F.split(F.lit("/".join(folder.rpartition("=")[2] for folder in touched)), "/")
             in_touched = F.array_contains(names, F.coalesce(self.partition_by[0], F.lit(NULL_FOLDER)))
-            rows = change(previous.restore_columns(self._scan(previous).where(in_touched)))
-            self._commit(self._compatible_version(rows), rows, [*kept, self._write(previous, rows)], marks)
+            scanned, in_place = self._scan(previous).where(in_touched), None
+            if keep and previous.number % VERSIONS_PER_COMPACTION:
+                is_small = scanned.metadataColumn("_metadata")["file_size"] < SMALL_FILE_BYTES
+                scanned, in_place = scanned.where(is_small), keep(previous.restore_columns(scanned.where(~is_small)))
+            rows = change(previous.restore_columns(scanned))
+            compatible = self._compatible_version(rows)
+            written = self._write(previous, rows, in_place, only=covered if keep else ())
+            self._commit(compatible, rows, [*kept, written], marks)
 
     def restore(self, number: int, **marks: Any) -> None:
         """Commit the files of an earlier version once more. Nothing is copied, so retention must not have taken any."""
@@ -288,15 +309,27 @@ class Table:
             raise ValueError(f"The rows do not have the columns and partitioning of {self.root}")
         return version
 
-    def _write(self, previous: Version | None, rows: DataFrame) -> str:
-        folder = f"write={previous.number + 1 if previous else 1}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{folder}"
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are stored: with folder names in the partition columns, and the exact values beside them."""
         exact = {_exact(column): F.col(column) for column in self.partition_by}
         names = {column: folder_name(F.col(column), rows.schema[column].dataType) for column in self.partition_by}
-        laid_out = rows.withColumns({**exact, **names})
+        return rows.withColumns({**exact, **names})
+
+    def _write(
+        self, previous: Version | None, rows: DataFrame, in_place: DataFrame | None = None, only: Collection[str] = ()
+    ) -> str:
+        """Write the rows, or those in the ``only`` top-level folders. Rows that are ``in_place`` are not shuffled."""
+        folder = f"write={previous.number + 1 if previous else 1}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{folder}"
+        laid_out = self._laid_out(rows)
+        if only:
+            names = ", ".join(f"'{name.partition('=')[2]}'" for name in sorted(only))
+            laid_out = laid_out.where(f"`{self.partition_by[0]}` IN ({names})")
         if self.partition_by and not self._clustered:
             # Rebalancing splits a large partition over many tasks and gives a small one a single file.
             laid_out = laid_out.hint("rebalance", *self.partition_by)
+        if in_place is not None:
+            laid_out = self._laid_out(in_place).unionByName(laid_out)
         laid_out.write.options(**NO_CHECKSUM_FILES).partitionBy(*self.partition_by).parquet(path)
         partitions = self._files.names_in(path) if self.partition_by else []
         self._written_here.update([path, *(f"{path}/{name}" for name in partitions)])

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from snaplake import Lake, build_session
+from snaplake.jobs import silver
 from snaplake.operators import skew
+from snaplake.sources import table
 from tests.awkward_tables import awkward_rows, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -69,3 +71,10 @@ def lake(spark: SparkSession, tmp_path) -> Lake:
 def low_hot_key_threshold(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make three rows enough for a key to take the way of hot keys."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+
+
+@pytest.fixture
+def no_small_tables(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make every stored table, and each of its files, take the way of large ones through a merge."""
+    monkeypatch.setattr(silver, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(table, "SMALL_FILE_BYTES", 0)
