@@ -9,11 +9,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaplake.session import prepare
+from snaplake.session import prepare, scoped_conf
 from snaplake.sources.files import NO_CHECKSUM_FILES, Files
 
 Save = Callable[[DataFrame], DataFrame]
 
+# A task that splits its rows keeps up to so many files open, each with small buffers.
+_OPEN_FILES = 16
+_SMALL_BUFFERS = {"parquet.block.size": 8 << 20, "parquet.dictionary.page.size": 256 << 10}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a session on one machine may fall back on a temporary one."""
@@ -61,8 +65,22 @@ def workspace(spark: SparkSession) -> Iterator[Save]:
         yield lambda frame: _write_and_read(frame, f"{folder}/{uuid.uuid4().hex}")
 
 
+def write_split(frame: DataFrame, path: str, split_by: Sequence[str]) -> None:
+    """Write a working table with a folder for each value of ``split_by``.
+
+    Spark would first sort all rows of a task by their folder, and spill them if they are many. Here they go straight
+    to their files, and a task sorts only what is left once it has ``_OPEN_FILES``.
+    """
+    writer = frame.write.mode("append").options(compression="zstd", **_SMALL_BUFFERS, **NO_CHECKSUM_FILES)
+    with scoped_conf(frame.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
+        writer.partitionBy(*split_by).parquet(path)
+
+
 def _write_and_read(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
     spark = prepare(frame.sparkSession)
-    frame.write.mode("append").options(compression="zstd", **NO_CHECKSUM_FILES).partitionBy(*split_by).parquet(path)
+    if split_by:
+        write_split(frame, path, split_by)
+    else:
+        frame.write.mode("append").options(compression="zstd", **NO_CHECKSUM_FILES).parquet(path)
     written = spark.read.schema(frame.schema).parquet(path)
     return written.select(*frame.columns) if split_by else written
