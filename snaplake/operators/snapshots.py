@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.functions.times import moment
-from snaplake.operators.skew import hot_key_filter, lookup
+from snaplake.operators.skew import broadcast_if_few, hot_key_filter, lookup
 from snaplake.schema import RecordSchema
 from snaplake.session import local_frame
 from snaplake.sources.scratch import Save, materialize
@@ -117,5 +117,6 @@ def key_offenders(records: DataFrame, keys: Sequence[str], order: Sequence[str],
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     groups = records.groupBy("run_at", *keys).agg(F.count("*").alias("_copies"), F.max(position).alias("_kept"))
     suspects = save(groups.where((F.col("_copies") > 1) | ~has_key(keys)))
+    suspects = broadcast_if_few(suspects, suspects.count())
     reason = F.when(~has_key(keys), "null_id").when(position != F.col("_kept"), "superseded")
     return lookup(records, suspects, ["run_at", *keys], "inner").select(*records.columns, reason.alias("reason"))

@@ -8,6 +8,7 @@ from snaplake.operators.merge import diff, merge
 from snaplake.operators.snapshots import as_snapshot, key_offenders
 from tests.builders import day, frame, listing, live, records_of, snapshot_of, table_of, tombstone, uuid
 from tests.comparison import assert_same_rows
+from tests.traffic import BULK_BYTES, bulky, shuffled_bytes
 
 THEN, NOW = day(0), day(1)
 OUTCOME = ("id", "change_type", "name", "created_at", "updated_at", "deleted_at")
@@ -104,3 +105,12 @@ def test_the_last_copy_of_a_key_counts_and_the_others_are_offenders(spark):
     assert_same_rows(as_snapshot(records, BREWERIES).select("id", "name"), [(uuid(1), None), (uuid(2), "Hop")])
     offenders = key_offenders(records, BREWERIES.keys, ["record_id"]).select("record_id", "reason")
     assert_same_rows(offenders, [(0, "superseded"), (1, "null_id"), (3, None)])
+
+
+def test_a_few_offenders_are_found_without_shuffling_the_records(spark):
+    records = records_of(spark, [listing(number % 199, name=bulky(number)) for number in range(200)])
+
+    def find():
+        assert [row.id for row in key_offenders(records, ["id"], ["record_id"]).collect()] == [uuid(0)] * 2
+
+    assert shuffled_bytes(spark, find) < 0.2 * 200 * BULK_BYTES
