@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snaplake.functions.times import microseconds
 from snaplake.sources.files import Files
-from snaplake.sources.scratch import temporary_folder
+from snaplake.sources.scratch import temporary_folder, write_split
 
 DELIVERIES = 3
 
@@ -25,7 +25,7 @@ class Inbox:
         spark = rows.sparkSession
         self._root = temporary_folder(spark, "inbox")
         self._files = Files(spark, self._root)
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{self._root}/waiting")
+        write_split(rows.withColumn("delivery", delivery), f"{self._root}/waiting", ["delivery"])
         self._files.make_folder(f"{self._root}/arrived")
         reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         self.stream = reader.parquet(f"{self._root}/arrived")

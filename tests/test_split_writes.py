@@ -2,8 +2,10 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from snaplake.sources.scratch import materialize
+from snaplake.streaming.playback import Inbox
 from tests.comparison import assert_same_rows
 
 
@@ -24,3 +26,8 @@ def test_a_frame_is_split_without_sorting_it_first_into_any_number_of_folders(sp
     rows = spark.range(0, 200, numPartitions=1).selectExpr("id", "id % 40 AS run")
     assert_same_rows(materialize(materialize(rows, split_by=["run"])), rows)
     assert [files > 1 for files in open_files] == [True, False]
+
+
+def test_deliveries_are_prepared_without_sorting_their_rows(spark, open_files):
+    Inbox(spark.range(9), F.col("id") % 3)
+    assert [files >= 3 for files in open_files] == [True]
