@@ -330,7 +330,8 @@ class Table:
             laid_out = laid_out.hint("rebalance", *self.partition_by)
         if in_place is not None:
             laid_out = self._laid_out(in_place).unionByName(laid_out)
-        laid_out.write.options(**NO_CHECKSUM_FILES).partitionBy(*self.partition_by).parquet(path)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        laid_out.write.options(compression=codec, **NO_CHECKSUM_FILES).partitionBy(*self.partition_by).parquet(path)
         partitions = self._files.names_in(path) if self.partition_by else []
         self._written_here.update([path, *(f"{path}/{name}" for name in partitions)])
         return folder

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from snaplake.session import local_frame
+from snaplake.session import local_frame, scoped_conf
 from snaplake.sources import table as table_module
 from snaplake.sources.table import Table
 from tests.comparison import assert_same_rows
@@ -133,3 +133,10 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     table = Table(session, str(tmp_path), ["state"])
     table.replace(session.range(60_000).selectExpr("IF(id % 3 = 0, 'hot', string(id % 20)) AS state", "id"))
     assert sum("/state=hot/" in path for path in table.read().inputFiles()) > 1
+
+
+def test_files_are_compressed_with_zstd_unless_the_session_names_a_codec(spark, table, rows):
+    table.replace(rows(("A", 1)))
+    with scoped_conf(spark, "spark.sql.parquet.compression.codec", "snappy"):
+        table.append(rows(("B", 2)))
+    assert [Path(file).suffixes[-2] for file in sorted(table.read().inputFiles())] == [".zstd", ".snappy"]
