@@ -36,16 +36,9 @@ class PageFileSource:
         files = self._spark.read.text(self._folder, wholetext=True).select("_metadata.file_name", "value")
         page_file = F.format_string(self._page_file, "page")
         file_name = F.when(F.col("page") == METADATA_PAGE, self._metadata_file).otherwise(page_file)
-        answers = (
-            requests.withColumn("file_name", file_name)
-            .join(files, "file_name", "left")
-            .select(
-                "feed_id",
-                "page",
-                F.col("value").isNotNull().alias("answered"),
-                F.lit(1).alias("attempts"),
-                F.lit(0.0).alias("waited_seconds"),
-                F.col("value").alias("body"),
-            )
-        )
-        return until_first_stop(answers, wanted)
+        outcome = {"answered": F.col("value").isNotNull(), "attempts": F.lit(1), "body": F.col("value")}
+
+        def answer(asked: DataFrame) -> DataFrame:
+            return asked.withColumn("file_name", file_name).join(files, "file_name", "left").withColumns(outcome)
+
+        return until_first_stop(requests, answer, wanted)

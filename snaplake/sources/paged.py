@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from typing import Literal, Protocol
 
@@ -39,11 +40,16 @@ class PagedSource(Protocol):
         """
 
 
-def until_first_stop(answers: DataFrame, wanted: Wanted) -> DataFrame:
-    """For a source that answers all requests at once: add ``stops``, and leave out what a client would not ask for."""
+def until_first_stop(requests: DataFrame, answer: Callable[[DataFrame], DataFrame], wanted: Wanted) -> DataFrame:
+    """For a source that answers all requests at once: add ``stops``, and leave out what a client would not ask for.
+
+    ``answer`` adds ``answered``, ``attempts`` and ``body`` to requests. The stops are joined with the requests and not
+    with the answers, so that no body is shuffled for their sake.
+    """
+    answers, columns = answer(requests), ("feed_id", "page", "answered", "attempts", "body")
     if wanted == "metadata":
-        return answers.withColumn("stops", F.lit(False))
+        return answers.select(*columns, F.lit(False).alias("stops"))
     content = F.array_size(json_elements("body")) if wanted == "records" else F.octet_length("body")
     stops = answers.where(F.zeroifnull(content) == 0).groupBy("feed_id").agg(F.min("page").alias("stop"))
-    asked = lookup(answers, stops, ["feed_id"]).where("stop IS NULL OR page <= stop")
-    return asked.withColumn("stops", F.col("page").eqNullSafe(F.col("stop"))).drop("stop")
+    asked = lookup(requests, stops, ["feed_id"]).where("stop IS NULL OR page <= stop")
+    return answer(asked).select(*columns, F.col("page").eqNullSafe(F.col("stop")).alias("stops"))

@@ -51,24 +51,31 @@ class RecordedSource:
 
     def fetch(self, run_at: datetime, requests: DataFrame, wanted: Wanted) -> DataFrame:
         first_success = F.min_by(F.struct("attempt", "body"), F.when(succeeded(), F.col("attempt")))
-        answers = self._with_logged(run_at, requests, first_success, wanted).select(
-            "feed_id",
-            "page",
-            F.col("logged").isNotNull().alias("answered"),
-            F.coalesce("logged.attempt", F.lit(self._max_attempts)).alias("attempts"),
-            "logged.body",
-        )
-        return until_first_stop(answers, wanted)
+        outcome = {
+            "answered": F.col("logged").isNotNull(),
+            "attempts": F.coalesce("logged.attempt", F.lit(self._max_attempts)),
+            "body": F.col("logged.body"),
+        }
+
+        def answer(asked: DataFrame) -> DataFrame:
+            return self._with_logged(run_at, asked, first_success, wanted).withColumns(outcome)
+
+        return until_first_stop(requests, answer, wanted)
 
     def _with_logged(self, run_at: datetime, requests: DataFrame, summary: Column, wanted: Wanted) -> DataFrame:
-        """The requests with an aggregate of their logged attempts as ``logged``; null if there are none."""
+        """The requests with an aggregate of their logged attempts as ``logged``, or of a row of nulls if there is none.
+
+        The aggregate comes after the join and reuses its partitioning, so the bodies are shuffled once.
+        """
         attempts = of_run(self._responses, run_at).where(
             (F.col("stage_try") == self._try_no)
             & F.col("attempt").between(1, self._max_attempts)
             & ((F.col("page") == METADATA_PAGE) if wanted == "metadata" else (F.col("page") > METADATA_PAGE))
         )
         request = ["feed_id", *METADATA_REQUEST]
-        return requests.join(attempts.groupBy(*request).agg(summary.alias("logged")), request, "left")
+        # Bodies compress so well that the size of their files might tempt Spark to broadcast them.
+        logged = attempts.select(*request, "attempt", "http_status", "body").hint("merge")
+        return logged.join(requests, request, "right").groupBy(*requests.columns).agg(summary.alias("logged"))
 
 
 class RehearsedHttpSource(RecordedSource):

@@ -22,6 +22,7 @@ from tests.builders import (
     uuid,
 )
 from tests.comparison import assert_same_rows
+from tests.traffic import BULK_BYTES, bulky, shuffled_bytes
 
 
 def ingest(lake, responses, run_at=day(1), **options):
@@ -131,3 +132,12 @@ def test_compacting_a_run_again_replaces_that_run_alone(spark, lake):
         [(day(1), "ok", uuid(1)), (day(1), "not_object", None), (day(2), "ok", uuid(3))],
     )
     assert lake.by_run(archive.QUARANTINE).read().first().raw_text == "5"
+
+
+def test_logged_bodies_are_shuffled_once_on_their_way_into_the_lake(spark, lake, tmp_path):
+    responses = [*served(*(body_of(bulky(number)) for number in range(200))), *served("[1]", "[]", "[1]", feed_id=2)]
+    sent = ("IF(page = 0, 0, 200) AS per_page", f"IF(page = 0, '', '{lake.settings.sort_by}') AS sort_by")
+    responses_of(spark, responses).selectExpr("*", *sent).write.parquet(str(tmp_path / "log"))
+    source = RecordedSource(spark.read.parquet(str(tmp_path / "log")))
+    assert shuffled_bytes(spark, lambda: bronze.land(lake, source, day(1), strict=True)) < 1.5 * 200 * BULK_BYTES
+    assert landed_pages(lake).count() == 201
