@@ -90,13 +90,19 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     return latest.select(*keys, "_latest.*").select(*frame.columns)
 
 
-def latest_per_slot(frame: DataFrame, keys: Sequence[str], slot: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_slot(
+    frame: DataFrame,
+    keys: Sequence[str],
+    slot: Sequence[str],
+    order: Sequence[str],
+    hot_keys: Sequence[int] | None = None,
+) -> DataFrame:
     """``latest_per_key`` by keys and slot (such as the run), partitioned by the keys alone.
 
     Windows and joins by key can then follow without moving the rows a second time. Hot keys are reduced to one row
-    per slot beforehand, so that no task receives all their copies.
+    per slot beforehand, so that no task receives all their copies. They are looked for unless given.
     """
-    is_hot = hot_key_filter(frame, keys)
+    is_hot = hot_key_filter(frame, keys, hot_keys)
     if is_hot is not None:
         frame = frame.where(~is_hot).unionByName(latest_per_key(frame.where(is_hot), [*keys, *slot], order))
     return latest_per_key(frame.repartition(*keys), [*keys, *slot], order)

@@ -6,6 +6,8 @@ costs no more than a state store would, and it stays in the JVM, reduces hot key
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,11 +17,13 @@ from snaplake.functions.times import moment
 from snaplake.jobs import silver
 from snaplake.operators.history import payload_changed
 from snaplake.operators.marts import GROUP, each_mart, mart_columns
-from snaplake.operators.skew import MAX_BROADCAST_ROWS
+from snaplake.operators.sieve import Sieve, digest
+from snaplake.operators.skew import MAX_BROADCAST_ROWS, find_hot_keys, hot_key_filter
 from snaplake.operators.snapshots import has_key, latest_per_key, latest_per_slot
 from snaplake.schema import RecordSchema
 from snaplake.session import cached
 from snaplake.sources.lake import Lake
+from snaplake.sources.scratch import Save, workspace
 from snaplake.streaming.batches import Batch, Trigger, start
 
 EVENTS = "silver/change_events"
@@ -32,6 +36,9 @@ BATCHES_PER_COMPACTION = 20
 
 _RECENCY = ("run_at", "record_id")
 
+# Of the sightings of a key in one run, the last in this order counts.
+_PRECEDENCE = ("event_no", "record_id")
+
 
 def sync_continuously(lake: Lake, records: DataFrame, trigger: Trigger = None) -> StreamingQuery:
     """Merge runs into the stored table as they arrive. They must arrive whole and in order; a batch may hold several.
@@ -51,19 +58,28 @@ def emit_change_events(lake: Lake, records: DataFrame, trigger: Trigger = None)
 
 
 def append_events(lake: Lake, batch: Batch) -> None:
-    """The events are committed first: until the last seen values follow, a repeated batch finds the same events."""
+    """Find by digests which sightings may be events, and shuffle and compare in full only those.
+
+    The events are committed first: until the last seen values follow, a repeated batch finds the same events.
+    """
     schema, events, last_seen = lake.settings.schema, lake.table(EVENTS), lake.table(LAST_SEEN)
     if not batch.is_new_to(last_seen):
         return
     polled = batch.rows.where(has_key(schema.keys)).select(
         *schema.keys, "run_at", "record_id", F.struct(*schema.payload).alias("payload"), F.lit(0).alias("event_no")
     )
-    sightings = last_seen.read_or_empty(polled.schema).unionByName(polled)
-    with cached(_number_changes(sightings, schema)) as changes:
-        if batch.is_new_to(events):
-            fresh = changes.where("fresh").select("run_at", *schema.keys, "event_no", "change_type", "changed_fields")
-            events.append(fresh, **batch.marks)
-        last_seen.replace(changes.where("latest").select(*polled.columns), **batch.marks)
+    stored = last_seen.read_or_empty(polled.schema)
+    sightings = stored.unionByName(polled)
+    hot_keys = find_hot_keys(sightings, schema.keys)
+    with workspace(lake.spark) as save:
+        by_key, by_run = _possible_events(sightings, schema, hot_keys, save)
+        compared = by_key.caught(stored.unionByName(by_run.caught(polled)))
+        with cached(_number_changes(compared, schema, hot_keys)) as changes:
+            if batch.is_new_to(events):
+                columns = ("run_at", *schema.keys, "event_no", "change_type", "changed_fields")
+                events.append(changes.where("fresh").select(*columns), **batch.marks)
+            latest = changes.where("latest").select(*polled.columns)
+            last_seen.replace(by_key.others(stored).unionByName(latest), **batch.marks)
 
 
 def emitted_events(lake: Lake) -> DataFrame:
@@ -130,13 +146,44 @@ def _move_counts(lake: Lake, known: DataFrame, arrived: DataFrame, batch: Batch)
     counts.replace(moved, newest_run=newest_run.isoformat(), **batch.marks)
 
 
-def _number_changes(sightings: DataFrame, schema: RecordSchema) -> DataFrame:
+def _possible_events(
+    sightings: DataFrame, schema: RecordSchema, hot_keys: Sequence[int], save: Save
+) -> tuple[Sieve, Sieve]:
+    """Sieves for the keys that may have an event, and for the runs in which each may. No payload is shuffled.
+
+    A run needs no look if every copy in it has the digest of the sighting before. The digest covers the key, so keys
+    that share a hash are not taken for each other. Hot keys stay out of the window, and all their runs are caught.
+    """
+    key_tag = F.xxhash64(*(F.col(key).cast("string") for key in schema.keys))
+    values = {f"_value_{name}": F.col("payload")[name] for name in schema.payload}
+    tagged = sightings.withColumns({"_key": key_tag, **values})
+    is_hot, is_polled = hot_key_filter(sightings, schema.keys, hot_keys), F.col("event_no") == 0
+    ordinary = tagged if is_hot is None else tagged.where(~is_hot)
+
+    window = Window.partitionBy("_key").orderBy("run_at", *_PRECEDENCE)
+    high_stays, low_stays = (F.lag(half).over(window).eqNullSafe(F.col(half)) for half in ("high", "low"))
+    suspects = (
+        ordinary.select("_key", "run_at", *_PRECEDENCE, *digest([*schema.keys, *values]))
+        .withColumn("repeats", high_stays & low_stays)
+        .where(is_polled & ~F.col("repeats"))
+        .select("_key", "run_at")
+    )
+    if is_hot is not None:
+        suspects = suspects.union(tagged.where(is_hot & is_polled).select("_key", "run_at").distinct())
+    suspects = save(suspects)
+    return (
+        Sieve.of(key_tag, suspects.select("_key"), save),
+        Sieve.of(F.xxhash64(key_tag, "run_at"), suspects.select(F.xxhash64("_key", "run_at")), save),
+    )
+
+
+def _number_changes(sightings: DataFrame, schema: RecordSchema, hot_keys: Sequence[int]) -> DataFrame:
     """Keep the sightings that differ from the one before, numbered on from the key's stored one, which comes first."""
     window = Window.partitionBy(*schema.keys).orderBy("run_at")
     is_new = F.col("previous").isNull()
     differing = [F.when(~F.col("payload")[name].eqNullSafe(F.col("previous")[name]), name) for name in schema.payload]
     return (
-        latest_per_slot(sightings, schema.keys, ["run_at"], ["event_no", "record_id"])
+        latest_per_slot(sightings, schema.keys, ["run_at"], _PRECEDENCE, hot_keys)
         .withColumn("previous", F.lag("payload").over(window))
         .where(is_new | payload_changed())
         .withColumns(
@@ -148,4 +195,5 @@ def _number_changes(sightings: DataFrame, schema: RecordSchema) -> DataFrame:
                 "changed_fields": F.when(~is_new, F.concat_ws(",", *differing)),
             }
         )
+        .drop("previous")
     )
