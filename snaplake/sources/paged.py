@@ -6,7 +6,7 @@ from collections.abc import Callable
 from datetime import datetime
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.functions.json_values import json_elements
@@ -49,7 +49,17 @@ def until_first_stop(requests: DataFrame, answer: Callable[[DataFrame], DataFram
     answers, columns = answer(requests), ("feed_id", "page", "answered", "attempts", "body")
     if wanted == "metadata":
         return answers.select(*columns, F.lit(False).alias("stops"))
+    return answer(asked_for(requests, answers.where(~has_content(wanted)))).select(*columns, "stops")
+
+
+def has_content(wanted: Wanted) -> Column:
+    """Whether the ``body`` of a page is what is ``wanted``, so that its feed goes on."""
     content = F.array_size(json_elements("body")) if wanted == "records" else F.octet_length("body")
-    stops = answers.where(F.zeroifnull(content) == 0).groupBy("feed_id").agg(F.min("page").alias("stop"))
+    return F.zeroifnull(content) != 0
+
+
+def asked_for(requests: DataFrame, lacking: DataFrame) -> DataFrame:
+    """Each feed's requests up to its first among those ``lacking`` content, which ``stops`` it."""
+    stops = lacking.groupBy("feed_id").agg(F.min("page").alias("stop"))
     asked = lookup(requests, stops, ["feed_id"]).where("stop IS NULL OR page <= stop")
-    return answer(asked).select(*columns, F.col("page").eqNullSafe(F.col("stop")).alias("stops"))
+    return asked.select(*requests.columns, F.col("page").eqNullSafe(F.col("stop")).alias("stops"))

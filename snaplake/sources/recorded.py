@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from snaplake.operators.snapshots import of_run
 from snaplake.settings import PER_PAGE, SORT_BY
 from snaplake.sources.http import FIRST_ERROR_STATUS, HttpClient, RequestPolicy, Transport, send_requests
-from snaplake.sources.paged import METADATA_PAGE, METADATA_REQUEST, Wanted, until_first_stop
+from snaplake.sources.paged import METADATA_PAGE, METADATA_REQUEST, Wanted, asked_for, has_content
+
+_REQUEST = ["feed_id", *METADATA_REQUEST]
 
 
 def succeeded() -> Column:
@@ -50,32 +52,24 @@ class RecordedSource:
         return of_run(self._responses, run_at).select("feed_id").distinct()
 
     def fetch(self, run_at: datetime, requests: DataFrame, wanted: Wanted) -> DataFrame:
-        first_success = F.min_by(F.struct("attempt", "body"), F.when(succeeded(), F.col("attempt")))
-        outcome = {
-            "answered": F.col("logged").isNotNull(),
-            "attempts": F.coalesce("logged.attempt", F.lit(self._max_attempts)),
-            "body": F.col("logged.body"),
-        }
-
-        def answer(asked: DataFrame) -> DataFrame:
-            return self._with_logged(run_at, asked, first_success, wanted).withColumns(outcome)
-
-        return until_first_stop(requests, answer, wanted)
-
-    def _with_logged(self, run_at: datetime, requests: DataFrame, summary: Column, wanted: Wanted) -> DataFrame:
-        """The requests with an aggregate of their logged attempts as ``logged``, or of a row of nulls if there is none.
-
-        The aggregate comes after the join and reuses its partitioning, so the bodies are shuffled once.
-        """
+        successes = self._attempts(run_at, wanted).where(succeeded())
+        if wanted == "metadata":
+            first = _with_logged(requests, successes, F.min_by(F.struct("attempt", "body"), "attempt"))
+            answers = first.select(*_REQUEST, "logged.*", F.lit(False).alias("stops"))
+        else:
+            answers = _answer_pages(requests, successes, wanted)
+        answered = F.col("attempt").isNotNull().alias("answered")
+        attempts = F.coalesce("attempt", F.lit(self._max_attempts)).alias("attempts")
+        return answers.select("feed_id", "page", answered, attempts, "body", "stops")
+
+    def _attempts(self, run_at: datetime, wanted: Wanted) -> DataFrame:
+        """The logged attempts that a client could have made in this try."""
         attempts = of_run(self._responses, run_at).where(
             (F.col("stage_try") == self._try_no)
             & F.col("attempt").between(1, self._max_attempts)
             & ((F.col("page") == METADATA_PAGE) if wanted == "metadata" else (F.col("page") > METADATA_PAGE))
         )
-        request = ["feed_id", *METADATA_REQUEST]
-        # Bodies compress so well that the size of their files might tempt Spark to broadcast them.
-        logged = attempts.select(*request, "attempt", "http_status", "body").hint("merge")
-        return logged.join(requests, request, "right").groupBy(*requests.columns).agg(summary.alias("logged"))
+        return attempts.select(*_REQUEST, "attempt", "http_status", "body")
 
 
 class RehearsedHttpSource(RecordedSource):
@@ -89,7 +83,32 @@ class RehearsedHttpSource(RecordedSource):
     def fetch(self, run_at: datetime, requests: DataFrame, wanted: Wanted) -> DataFrame:
         all_attempts = F.collect_set(F.struct("attempt", "http_status", "body"))
         client = self._client.for_feeds(requests)
-        return send_requests(self._with_logged(run_at, requests, all_attempts, wanted), client, wanted)
+        return send_requests(_with_logged(requests, self._attempts(run_at, wanted), all_attempts), client, wanted)
+
+
+def _with_logged(requests: DataFrame, attempts: DataFrame, summary: Column) -> DataFrame:
+    """The requests with an aggregate of their attempts as ``logged``, or of a row of nulls if there is none.
+
+    The aggregate comes after the join and reuses its partitioning, so the attempts are shuffled once.
+    """
+    # Bodies compress so well that the size of their files might tempt Spark to broadcast them.
+    joined = attempts.hint("merge").join(requests, _REQUEST, "right")
+    return joined.groupBy(*requests.columns).agg(summary.alias("logged"))
+
+
+def _answer_pages(requests: DataFrame, successes: DataFrame, wanted: Wanted) -> DataFrame:
+    """The pages that a client would ask for, with their first successful ``attempt``, its ``body`` and ``stops``.
+
+    All is decided on narrow rows, and the bodies then stream past a hash table of those. A task thus holds and sorts
+    only the bodies of requests that the log answers more than once.
+    """
+    judged = successes.select(*_REQUEST, "attempt", has_content(wanted).alias("goes_on"))
+    first = F.min(F.struct("attempt", "goes_on"))
+    summary = F.struct(first.alias("first"), (F.count("*") > 1).alias("repeated"))
+    outcomes = _with_logged(requests, judged, summary).select(*_REQUEST, "logged.first.*", "logged.repeated")
+    asked = asked_for(outcomes, outcomes.where("goes_on IS NOT TRUE")).hint("shuffle_hash")
+    answers = successes.join(asked, [*_REQUEST, "attempt"], "right")
+    return answers.where("repeated").dropDuplicates(_REQUEST).unionByName(answers.where("NOT repeated"))
 
 
 def _logged_transport(request: Mapping) -> Transport:
