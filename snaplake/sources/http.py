@@ -19,6 +19,7 @@ from http.client import HTTPException
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from snaplake.session import local_frame
@@ -26,6 +27,9 @@ from snaplake.sources.paged import METADATA_PAGE, Wanted
 
 FIRST_ERROR_STATUS = 400
 
+# So many feeds per worker are dealt out by their length. Any others are short enough to be spread by their hash.
+_DEALT_PER_WORKER = 250
+
 _ANSWER = pa.schema(
     {
         "feed_id": pa.int64(),
@@ -106,10 +110,6 @@ class HttpClient:
         query = {"page": request["page"], "per_page": request["per_page"], "sort": request["sort_by"]}
         return base + ("&" if "?" in base else "?") + urllib.parse.urlencode(query)
 
-    def for_feeds(self, requests: DataFrame) -> HttpClient:
-        """This client with no more workers than there are feeds to ask, as the ticks of an idle one would be lost."""
-        return replace(self, workers=max(1, min(self.workers, requests.select("feed_id").distinct().count())))
-
     def answers(self, requests: Iterable[Mapping], worker: int, wanted: Wanted = "pages") -> Iterator[dict]:
         """Send one worker's requests, sorted by feed and page. Once a page stops a feed, its others are skipped."""
         clock = self.new_clock()
@@ -157,12 +157,37 @@ class HttpSource:
         return local_frame(self._spark, [(feed_id,) for feed_id in set(self._feed_ids)], "feed_id bigint")
 
     def fetch(self, run_at: datetime, requests: DataFrame, wanted: Wanted) -> DataFrame:
-        return send_requests(requests, self._client.for_feeds(requests), wanted)
+        return send_requests(requests, deal_feeds(requests, self._client.workers), self._client, wanted)
+
+
+def deal_feeds(requests: DataFrame, workers: int) -> list[list[int]]:
+    """Deal out the longest feeds, each to the worker with the fewest requests so far. Returns their hashes per worker.
+
+    The ticks of an idle worker are lost, so a fetch lasts as long as its largest share. For the same reason a worker
+    that gets no feed is left out.
+    """
+    lengths = requests.groupBy(F.xxhash64("feed_id").alias("feed")).count()
+    loads, dealt = [0] * max(1, workers), {}
+    for feed, length in lengths.orderBy(F.desc("count"), "feed").limit(_DEALT_PER_WORKER * len(loads)).collect():
+        worker = loads.index(min(loads))
+        loads[worker] += length
+        dealt.setdefault(worker, []).append(feed)
+    return list(dealt.values())
 
 
-def send_requests(requests: DataFrame, client: HttpClient, wanted: Wanted) -> DataFrame:
-    """Give each feed to one worker, so that a stop ends it for all. Under a shared rate limit more would not help."""
-    shares = requests.repartitionByRange(client.workers, "feed_id").sortWithinPartitions("feed_id", "page")
+def send_requests(requests: DataFrame, dealt: Sequence[Sequence[int]], client: HttpClient, wanted: Wanted) -> DataFrame:
+    """Give each feed to one worker, so that a stop ends it for all. Under a shared rate limit more would not help.
+
+    ``dealt`` comes from ``deal_feeds``. The feeds that it does not name go to its workers by their hash.
+    """
+    client = replace(client, workers=max(1, len(dealt)))
+    feed = F.xxhash64("feed_id")
+    worker = F.pmod(feed, client.workers).cast("int")
+    for number, own in enumerate(dealt):
+        # Hundreds of hashes are planned more quickly as one text than as a literal each.
+        hashes = F.split(F.lit(",".join(map(str, own))), ",").cast("array<bigint>")
+        worker = F.when(F.array_contains(hashes, feed), number).otherwise(worker)
+    shares = requests.repartitionById(client.workers, worker).sortWithinPartitions("feed_id", "page")
     return shares.mapInArrow(partial(client.answer_partition, wanted), from_arrow_schema(_ANSWER))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from snaplake.operators.snapshots import of_run
 from snaplake.settings import PER_PAGE, SORT_BY
-from snaplake.sources.http import FIRST_ERROR_STATUS, HttpClient, RequestPolicy, Transport, send_requests
+from snaplake.sources.http import FIRST_ERROR_STATUS, HttpClient, RequestPolicy, Transport, deal_feeds, send_requests
 from snaplake.sources.paged import METADATA_PAGE, METADATA_REQUEST, Wanted, asked_for, has_content
 
 _REQUEST = ["feed_id", *METADATA_REQUEST]
@@ -82,8 +82,8 @@ class RehearsedHttpSource(RecordedSource):
 
     def fetch(self, run_at: datetime, requests: DataFrame, wanted: Wanted) -> DataFrame:
         all_attempts = F.collect_set(F.struct("attempt", "http_status", "body"))
-        client = self._client.for_feeds(requests)
-        return send_requests(_with_logged(requests, self._attempts(run_at, wanted), all_attempts), client, wanted)
+        logged = _with_logged(requests, self._attempts(run_at, wanted), all_attempts)
+        return send_requests(logged, deal_feeds(requests, self._client.workers), self._client, wanted)
 
 
 def _with_logged(requests: DataFrame, attempts: DataFrame, summary: Column) -> DataFrame:

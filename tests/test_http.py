@@ -3,6 +3,7 @@
 import json
 import urllib.error
 import urllib.request
+from collections import Counter
 from itertools import pairwise
 from urllib.parse import parse_qs, urlparse
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from snaplake.jobs import bronze
+from snaplake.session import local_frame
 from snaplake.sources.http import HttpClient, HttpSource, RequestPolicy, http_get
 from tests.builders import day
 from tests.comparison import assert_same_rows
@@ -137,3 +139,27 @@ def test_a_crash_loses_only_the_pages_since_the_last_commit(spark, lake, tmp_pat
     calls = tmp_path / "second"
     assert bronze.ingest(lake, source_of_100_pages(spark, calls, lambda page: "[]", pages_per_commit=40), day(1))
     assert (len(calls.read_text().splitlines()), lake.pages(day(1)).count()) == (20, 100)
+
+
+def fetch_feeds(spark, lengths):
+    """Fetch feeds of so many pages each with four workers, and return the feed, page and worker of every answer."""
+    rows = [(feed_id, page, 200, "id:asc") for feed_id, pages in lengths.items() for page in range(pages, 0, -1)]
+    requests = local_frame(spark, rows, "feed_id bigint, page int, per_page int, sort_by string")
+    client = HttpClient(URL, f"{URL}/meta", RequestPolicy(page_pause=0), 4, lambda request: lambda *sent: (200, "[]"))
+    answers = HttpSource(spark, client).fetch(day(1), requests, "pages")
+    return answers.selectExpr("feed_id", "page", "spark_partition_id() AS worker").collect()
+
+
+@pytest.mark.parametrize("lengths", [[10] * 4 + [30] * 4, [1] * 20 + [40] + [1] * 100], ids=["long last", "one long"])
+def test_workers_get_equal_shares_of_feeds_that_differ_in_length(spark, lengths):
+    answers = fetch_feeds(spark, dict(enumerate(lengths)))
+    assert Counter(answer.worker for answer in answers) == {0: 40, 1: 40, 2: 40, 3: 40}
+
+
+@pytest.mark.parametrize("feed_ids", [[], [2**40, -1], range(3_000)], ids=["none", "few", "many"])
+def test_each_feed_is_fetched_whole_and_in_order_by_one_worker(spark, feed_ids):
+    pages = {}
+    for feed_id, page, worker in fetch_feeds(spark, dict.fromkeys(feed_ids, 3)):
+        pages.setdefault((feed_id, worker), []).append(page)
+    assert list(pages.values()) == [[1, 2, 3]] * len(feed_ids)
+    assert {worker for _, worker in pages} == set(range(min(4, len(feed_ids))))
